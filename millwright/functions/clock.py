@@ -17,19 +17,9 @@ DAY = 24 * HOUR
 _WIRE_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}(?:\d{3})?Z\z"
 
 
-def is_well_formed(text: ColumnOrName) -> Column:
-    """Whether a time text has the wire layout and names a real date and time. Never null."""
-    return cast_instant(text).isNotNull() & as_column(text).rlike(_WIRE_LAYOUT)
-
-
-def cast_instant(text: ColumnOrName) -> Column:
-    """The instant of a time text that is already known to be well-formed."""
-    return as_column(text).try_cast("timestamp")
-
-
 def parse_instant(text: ColumnOrName) -> Column:
-    """The instant of a time text, or null unless it is well-formed."""
-    return F.when(as_column(text).rlike(_WIRE_LAYOUT), cast_instant(text))
+    """The instant of a time text; null unless it has the wire layout and names a real time."""
+    return F.when(as_column(text).rlike(_WIRE_LAYOUT), as_column(text).try_cast("timestamp"))
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -35,6 +35,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator, which Spark will not copy into each filter on it."""
+    return F.explode(F.array(value))
+
+
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The name of the first true condition, or null."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))

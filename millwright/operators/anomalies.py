@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright import rules
-from millwright.functions.clock import MINUTE, SECOND, seconds_between, shifted
+from millwright.functions.clock import MINUTE, seconds_between, shifted
 from millwright.functions.columns import is_true
 from millwright.functions.numbers import or_zero, ratio
 from millwright.operators.envelopes import exceeds, is_outside, with_healthy_ranges

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright import rules
-from millwright.functions.clock import cast_instant, is_well_formed, parse_instant
-from millwright.functions.columns import all_of, first_that_holds, is_true
+from millwright.functions.clock import parse_instant
+from millwright.functions.columns import all_of, computed_once, first_that_holds, is_true
 from millwright.functions.numbers import finite
 from millwright.schemas import DOUBLE, EVENTS, INSPECTIONS, Feed
 
@@ -19,15 +19,17 @@ def accepted_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     tidy = {f.name: finite(f.name) for f in feed.schema if f.dataType == DOUBLE}
     return (
-        raw.where(all_of(_requirements(feed).values()))
-        .withColumns({"event_time": cast_instant("event_time"), **tidy, **_one_spelling(feed)})
-        .withColumnRenamed("event_time", "ts")
+        raw.withColumn("ts", computed_once(parse_instant("event_time")))
+        .where(all_of(_requirements(feed, F.col("ts")).values()))
+        .withColumns({**tidy, **_one_spelling(feed)})
+        .select(*("ts" if name == "event_time" else name for name in raw.columns))
     )
 
 
 def rejection_cause(feed: Feed) -> Column:
     """The first reason why a raw row is not usable, or null if it is."""
-    return first_that_holds({cause: ~is_true(met) for cause, met in _requirements(feed).items()})
+    needs = _requirements(feed, parse_instant("event_time"))
+    return first_that_holds({cause: ~is_true(met) for cause, met in needs.items()})
 
 
 def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -83,9 +85,9 @@ def normalize(raw: DataFrame, feed: Feed, zone: str, fill_defaults: bool = True)
     )
 
 
-def _requirements(feed: Feed) -> dict[str, Column]:
+def _requirements(feed: Feed, instant: Column) -> dict[str, Column]:
     """What a row needs in order to be usable, by the cause to report if it falls short."""
-    needs = {"no_machine": F.col("machine_id") != "", "bad_time": is_well_formed("event_time")}
+    needs = {"no_machine": F.col("machine_id") != "", "bad_time": instant.isNotNull()}
     if feed is EVENTS:
         needs["unknown_status"] = F.col("status").isin(*WIRE_STATUSES)
     if feed is INSPECTIONS:

@@ -13,7 +13,7 @@ from millwright.functions.numbers import or_zero, ratio
 from millwright.operators.frames import union_all
 from millwright.operators.production import COUNTS, production_facts
 from millwright.operators.series import up_to_here
-from millwright.operators.shifts import UTC, daily_shifts, occurrences
+from millwright.operators.shifts import UTC, daily_shifts, with_overlapping_shifts
 from millwright.operators.states import is_failure, is_running, is_scheduled, time_us_where
 
 SHIFT_KEY = ["machine_id", "shift_date", "shift_no"]
@@ -46,16 +46,13 @@ def oee_by_shift(
 
     Time outside all shifts is dropped, and overlapping shifts each count in full.
     """
-    schedules = machines.select("machine_id", "cycle_time", daily_shifts().alias("_shifts"))
-    covering = occurrences(F.col("_shifts"), F.col("start_us"), F.col("end_us"), zone)
+    schedules = machines.select("machine_id", "cycle_time", daily_shifts().alias("shifts"))
     bounds = [
         F.timestamp_micros("opens_us").alias("shift_start"),
         F.timestamp_micros("closes_us").alias("shift_end"),
     ]
     return (
-        production_facts(signals)
-        .join(schedules, "machine_id")
-        .select("*", F.inline(covering))
+        with_overlapping_shifts(production_facts(signals).join(schedules, "machine_id"), zone)
         .groupBy(*SHIFT_KEY, "target_efficiency", "cycle_time", "opens_us", "closes_us")
         .agg(*_parts_in_bucket())
         .select(

@@ -1,6 +1,6 @@
 """Robust scores of readings against each machine's own fault-free behaviour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import any_of, is_true, named
@@ -14,39 +14,60 @@ from millwright.session import materialize
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 
+# Groups up to this many readings fit in one task, where Spark's own median is the fastest way.
+ONE_TASK_READINGS = 200_000
+
 _GROUP = ["machine_id", "_state"]
 _BASELINE = [*_GROUP, "_sensor"]
 
 
-def outlier_scores(labelled: DataFrame, threshold: float = 3.5) -> DataFrame:
+def outlier_scores(
+    labelled: DataFrame, threshold: float = 3.5, one_task_readings: int = ONE_TASK_READINGS
+) -> DataFrame:
     """Modified z-scores per sensor, from the exact median and MAD per machine and status.
 
     ``labelled`` are readings with ``status`` and ``is_anomaly``. Faulty readings are scored but do
-    not shape the baseline.
+    not shape the baseline. Groups are counted first, and the large ones are spread over many tasks.
     """
     readings = materialize(labelled.select(*READINGS.key, "status", "is_anomaly", *SENSORS))
     readings = readings.withColumn("_state", F.coalesce("status", F.lit("unknown")))
+    sizes = readings.groupBy(*_GROUP).count()
+    large_groups = materialize(sizes.where(F.col("count") > one_task_readings))
+    if large_groups.isEmpty():
+        based = _with_local_baselines(readings)
+    else:
+        small, large = (join_lookup(readings, large_groups, how, _GROUP) for how in ("anti", "semi"))
+        spread = join_lookup(large, _spread_baselines(large), "left", _GROUP)
+        based = _with_local_baselines(small).unionByName(spread)
+
     scores = {
         f"{s}_z": ratio(F.col(s) - F.col(f"{s}_median"), MAD_TO_SIGMA * F.col(f"{s}_mad"))
         for s in SENSORS
     }
     is_outlier = is_true(any_of(F.abs(name) > threshold for name in scores))
-    return (
-        join_lookup(readings, _baselines(readings.where(~F.col("is_anomaly"))), "left", _GROUP)
-        .select(*READINGS.key, "status", *named(scores))
-        .withColumn("is_outlier", is_outlier)
-    )
+    return based.select(*READINGS.key, "status", *named(scores)).withColumn("is_outlier", is_outlier)
+
+
+def _healthy(sensor: str) -> Column:
+    return F.when(~F.col("is_anomaly"), F.col(sensor).cast("double"))
+
+
+def _with_local_baselines(readings: DataFrame) -> DataFrame:
+    """Add ``<sensor>_median`` and ``<sensor>_mad``, each group in one task."""
+    group = Window.partitionBy(*_GROUP)
+    deviations = {s: F.abs(_healthy(s) - F.col(f"{s}_median")) for s in SENSORS}
+    centred = readings.withColumns({f"{s}_median": F.median(_healthy(s)).over(group) for s in SENSORS})
+    return centred.withColumns({f"{s}_mad": F.median(d).over(group) for s, d in deviations.items()})
 
 
-def _baselines(healthy: DataFrame) -> DataFrame:
-    """One row per machine and status with ``<sensor>_median`` and ``<sensor>_mad``."""
-    values = F.posexplode(F.array(*(F.col(sensor).cast("double") for sensor in SENSORS)))
-    counts = histogram(healthy.select(*_GROUP, values.alias("_sensor", "value")), _BASELINE)
+def _spread_baselines(readings: DataFrame) -> DataFrame:
+    """One row per group with ``<sensor>_median`` and ``<sensor>_mad``, from histograms."""
+    values = F.posexplode(F.array(*map(_healthy, SENSORS))).alias("_sensor", "value")
+    counts = histogram(readings.select(*_GROUP, values), _BASELINE)
     middle = (F.col("lower") + F.col("upper")) / 2
     medians = middle_values(counts, _BASELINE).select(*_BASELINE, middle.alias("median"))
-    offset = F.col("value") - F.col("median")
-    deviations = join_lookup(counts, medians, keys=_BASELINE).select(
-        *_BASELINE, "median", F.abs(offset).alias("value"), "weight", F.col("value").alias("_origin")
+    deviations = join_lookup(counts, medians, keys=_BASELINE).withColumns(
+        {"_origin": F.col("value"), "value": F.abs(F.col("value") - F.col("median"))}
     )
 
     def of_sensor(index: int, statistic: Column) -> Column:

@@ -100,9 +100,10 @@ class Series:
         )
         copies = placed.withColumn("_at_edge", all_edge | (passed < before) | (left < after))
         copies = copies.withColumn("_among_edges", F.explode(sides))
-        added = dict(columns(self._meeting(F.col("_among_edges"))))
+        added = dict(columns(self._lanes))
         return (
-            copies.withColumns(added)
+            _with_lane(copies, F.col("_among_edges"))
+            .withColumns(added)
             .where(F.col("_among_edges") == F.col("_at_edge"))
             .select(*rows.columns, *added)
         )
@@ -119,12 +120,14 @@ class Series:
         of each slice, with those aggregates as columns, and its value goes to the whole slice.
         """
         totals = {name: total.over(throughout(self.inside)) for name, total in summary.items()}
+        summarised = sliced(rows, self.order[0]).withColumns(
+            {**totals, "_is_first": F.row_number().over(self.inside) == 1}
+        )
         return (
-            sliced(rows, self.order[0])
-            .withColumns({**totals, "_is_first": F.row_number().over(self.inside) == 1})
-            .withColumn(CARRY, carry(self._meeting(F.col("_is_first"))))
+            _with_lane(summarised, F.col("_is_first"))
+            .withColumn(CARRY, carry(self._lanes))
             .withColumn(CARRY, F.first(CARRY).over(throughout(self.inside)))
-            .drop("_is_first", *totals)
+            .drop("_is_first", "_lane", *totals)
         )
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -158,11 +161,16 @@ class Series:
         number = F.col("_offset") + F.row_number().over(self.inside)
         return placed.join(offsets, [SLICE, *self.keys]).select(*rows.columns, number.alias(name))
 
-    def _meeting(self, chosen: Column) -> WindowSpec:
-        """A window in which the chosen rows of all slices meet; the rest stay in their slice."""
-        return Window.partitionBy(F.when(~chosen, F.col(SLICE)), *self.keys).orderBy(*self.order)
+    @property
+    def _lanes(self) -> WindowSpec:
+        return Window.partitionBy("_lane", *self.keys).orderBy(*self.order)
 
 
 def per_machine(*order: str) -> Series:
     """The series of each machine's rows in the given order."""
     return Series(("machine_id",), order)
+
+
+def _with_lane(rows: DataFrame, chosen: Column) -> DataFrame:
+    """The chosen rows of all slices meet in one lane; the others stay in the lane of their slice."""
+    return rows.withColumn("_lane", F.when(~chosen, F.col(SLICE)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import DAY, HOUR, MINUTE
+from millwright.functions.columns import named
 from millwright.functions.numbers import floor_div
 from millwright.operators.frames import join_lookup
 
@@ -34,48 +35,61 @@ def daily_shifts() -> Column:
     return F.filter(F.transform("shift_schedule", parsed), lambda shift: shift["end"].isNotNull())
 
 
-def occurrences(shifts: Column, start_us: Column, end_us: Column, zone: str = UTC) -> Column:
-    """The occurrences of ``daily_shifts`` that overlap a non-empty half-open span.
+def with_overlapping_shifts(spans: DataFrame, zone: str = UTC) -> DataFrame:
+    """One row per span ``[start_us, end_us)`` and occurrence of its ``shifts`` that it overlaps.
 
-    Shifts follow the wall clock of ``zone`` and belong to the date on which they start, so a night
+    ``shifts`` are the machine's ``daily_shifts``. They follow the wall clock of ``zone``, so a night
     shift is an hour shorter or longer when the clocks change.
     """
-
-    def local_day(micros: Column) -> Column:
-        if zone != UTC:
-            micros = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), zone))
-        return floor_div(micros, DAY)
-
-    def instant(wall_us: Column) -> Column:
-        if zone == UTC:
-            return wall_us
-        return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(wall_us), zone))
-
-    def on_day(day: Column) -> Column:
-        return F.transform(
-            shifts,
-            lambda shift: F.struct(
-                shift["shift_no"].alias("shift_no"),
-                F.date_from_unix_date(day.cast("int")).alias("shift_date"),
-                shift["target_efficiency"].alias("target_efficiency"),
-                instant(day * DAY + shift["start"]).alias("opens_us"),
-                instant(day * DAY + shift["end"]).alias("closes_us"),
-            ),
-        )
-
-    def overlaps(shift: Column) -> Column:
-        return F.greatest(shift["opens_us"], start_us) < F.least(shift["closes_us"], end_us)
-
-    days = F.sequence(local_day(start_us) - 1, local_day(end_us - 1))
-    return F.filter(F.flatten(F.transform(days, on_day)), overlaps)
+    start_us, end_us = F.col("start_us"), F.col("end_us")
+    days = F.sequence(_local_day(start_us, zone) - 1, _local_day(end_us - 1, zone))
+    return (
+        spans.withColumn("_day", F.explode(days))
+        .withColumn("_shift", F.explode("shifts"))
+        .withColumns(_occurrence(F.col("_shift"), F.col("_day"), zone))
+        .where(F.greatest("opens_us", start_us) < F.least("closes_us", end_us))
+        .drop("_day", "_shift", "shifts")
+    )
 
 
 def with_shift(rows: DataFrame, machines: DataFrame, zone: str = UTC) -> DataFrame:
     """One row per input row and shift covering its ``ts``; null shift columns if none does."""
-    schedules = machines.select("machine_id", daily_shifts().alias("_shifts"))
+    schedules = machines.select("machine_id", daily_shifts().alias("shifts"))
     at = F.unix_micros("ts")
+
+    def started(days_ago: int) -> Column:
+        day = _local_day(at, zone) - days_ago
+        return F.transform("shifts", lambda shift: F.struct(*named(_occurrence(shift, day, zone))))
+
+    covering = F.filter(
+        F.concat(started(1), started(0)),
+        lambda shift: (shift["opens_us"] <= at) & (at < shift["closes_us"]),
+    )
     return (
         join_lookup(rows, schedules, "left")
-        .select(*rows.columns, F.inline_outer(occurrences(F.col("_shifts"), at, at + 1, zone)))
+        .select(*rows.columns, F.inline_outer(covering))
         .drop("opens_us", "closes_us")
     )
+
+
+def _occurrence(shift: Column, day: Column, zone: str) -> dict[str, Column]:
+    """A daily shift on the local day, counted from the epoch, on which it starts."""
+
+    def instant_us(wall_us: Column) -> Column:
+        if zone == UTC:
+            return wall_us
+        return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(wall_us), zone))
+
+    return {
+        "shift_no": shift["shift_no"],
+        "shift_date": F.date_from_unix_date(day.cast("int")),
+        "target_efficiency": shift["target_efficiency"],
+        "opens_us": instant_us(day * DAY + shift["start"]),
+        "closes_us": instant_us(day * DAY + shift["end"]),
+    }
+
+
+def _local_day(instant_us: Column, zone: str) -> Column:
+    if zone != UTC:
+        instant_us = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(instant_us), zone))
+    return floor_div(instant_us, DAY)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright import rules
-from millwright.functions.clock import is_well_formed
+from millwright.functions.clock import parse_instant
 from millwright.functions.columns import all_that_hold, any_of, is_true
 from millwright.operators.cleaning import WIRE_STATUSES
 from millwright.operators.frames import union_all
@@ -34,7 +34,7 @@ def _violations(feed: Feed) -> dict[str, Column]:
     counter = "operating_hours" if feed is READINGS else "cycle_count"
     broken = {
         "bad_id": ~is_true(F.col(feed.id).rlike(rf"\A{feed.id_prefix}[0-9a-f]{{12}}\z")),
-        "bad_time": ~is_well_formed("event_time"),
+        "bad_time": parse_instant("event_time").isNull(),
         "no_machine": ~is_true(F.col("machine_id") != ""),
         "negative_counter": F.col(counter) < 0,
     }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import SECOND, shifted
-from millwright.functions.columns import all_of, is_true
+from millwright.functions.columns import all_of, computed_once, is_true
 from millwright.functions.numbers import finite
 from millwright.operators.series import per_machine
 
@@ -89,7 +89,7 @@ def parse_console_events(logs: DataFrame) -> DataFrame:
 
     numbers = [column for column, data_type in _COLUMN_TYPES.items() if data_type != "string"]
     return (
-        logs.withColumn("_texts", F.explode(F.array(F.coalesce(*map(captured, LINE_FORMS)))))
+        logs.withColumn("_texts", computed_once(F.coalesce(*map(captured, LINE_FORMS))))
         .where(F.col("_texts").isNotNull())
         .withColumns({column: typed(column, kind) for column, kind in _COLUMN_TYPES.items()})
         .where(all_of(text(column).isNull() | F.col(column).isNotNull() for column in numbers))

@@ -22,10 +22,9 @@ def export_topics(records: DataFrame, path: str) -> None:
 
 def read_exported_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines written by ``export_topics``, with their topic."""
-    lines = scan(spark, path, "text", record(value=TEXT, topic=TEXT), lineSep="\n")
-    return lines.select(
-        F.coalesce("topic", F.lit("")).alias("topic"), F.col("value").alias("line_text")
-    )
+    lines = _read_lines(spark, path)
+    topic = F.col("topic") if "topic" in lines.columns else F.lit("")
+    return lines.select(topic.alias("topic"), "line_text")
 
 
 def read_export(
@@ -39,11 +38,9 @@ def read_export(
 
     An export that was written in parts keeps them in a folder named ``file_name=<name>``.
     """
-    in_parts = "file_name" in spark.read.text(path).columns
-    schema = record(value=TEXT, file_name=TEXT) if in_parts else record(value=TEXT)
-    lines = scan(spark, path, "text", schema, streaming, files_per_batch, lineSep="\n")
-    name = F.coalesce("file_name", F.lit("")) if in_parts else F.col("_metadata.file_name")
-    return decode_lines(lines.select(name.alias("file_name"), F.col("value").alias("line_text")), feed)
+    lines = _read_lines(spark, path, streaming, files_per_batch)
+    name = F.col("file_name" if "file_name" in lines.columns else "_metadata.file_name")
+    return decode_lines(lines.select(name.alias("file_name"), "line_text"), feed)
 
 
 def decode_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -61,3 +58,14 @@ def decode_lines(lines: DataFrame, feed: Feed) -> DataFrame:
             F.when(F.col("_payload").isNull(), text).alias("corrupt_line"),
         )
     )
+
+
+def _read_lines(
+    spark: SparkSession, path: str, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
+    """Each ``line_text``, and a text column for each level of ``name=value`` folders above it."""
+    _, *levels = names = spark.read.text(path).columns
+    schema = record(**dict.fromkeys(names, TEXT))
+    lines = scan(spark, path, "text", schema, streaming, files_per_batch, lineSep="\n")
+    folder_values = (F.coalesce(level, F.lit("")).alias(level) for level in levels)
+    return lines.select(F.col("value").alias("line_text"), "_metadata", *folder_values)

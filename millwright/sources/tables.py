@@ -159,8 +159,11 @@ class Table:
         rows = rows.select(*self.schema.names)
         if not self.date_column:
             return rows.write
+        dated = rows.withColumn(self.date_column, self.date_of)
         # Rebalancing merges small dates and splits large ones, so files come out at a useful size.
-        dated = rows.withColumn(self.date_column, self.date_of).hint("rebalance", self.date_column)
+        # Without adaptive execution, as in a stateful stream, it would put each date in one task.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            dated = dated.hint("rebalance", self.date_column)
         return dated.write.partitionBy(self.date_column)
 
     def _folders(self, dates: Container[date]) -> list[str]:
