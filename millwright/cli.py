@@ -90,7 +90,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int, help="most input files in one batch")
         command.add_argument("--lateness", default=DRAIN.lateness, help="default: %(default)s")
     else:
-        convert = _instant if isinstance(default, datetime) else type(default)
+        is_instant = parameter.annotation in (datetime, datetime | None)
+        convert = _instant if is_instant else parameter.annotation
         command.add_argument(flag, type=convert, default=default, help="default: %(default)s")
 
 

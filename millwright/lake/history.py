@@ -15,12 +15,16 @@ from millwright.functions.clock import utc_date
 from millwright.operators.frames import join_lookup
 from millwright.operators.production import SIGNAL_SCHEMA
 from millwright.session import materialize
-from millwright.sources.tables import ALL_DATES, DateRange, Table, distinct_dates
+from millwright.sources.tables import ALL_DATES, Table, distinct_dates
 
 
 def closing_signals(signals: DataFrame, *periods: Column) -> DataFrame:
-    """The few signals per machine and period that have the same effect on later time as all."""
-    roles = F.array_compact(F.array("status", F.when(F.col("counter").isNotNull(), "counter")))
+    """The few signals per machine and period that affect later time just as all of them do.
+
+    They include the period's very last signal, so they also show when a machine was active.
+    """
+    kind = F.coalesce("status", F.lit("inspection"))
+    roles = F.when(F.col("counter").isNull(), F.array(kind)).otherwise(F.array(kind, F.lit("counter")))
     recency = F.struct("ts", F.when(F.col("_role") == "counter", F.col("counter")), "id")
     return (
         signals.withColumn("_role", F.explode(roles))
@@ -45,33 +49,28 @@ class SignalHistory:
 
     def replay(
         self, arrivals: DataFrame, restart_at: Callable[[Column], Column]
-    ) -> tuple[DataFrame, DataFrame, DateRange]:
+    ) -> tuple[DataFrame, DataFrame]:
         """What to recompute after the signals ``arrivals`` have been stored.
 
-        Time changes from the machine event before a machine's first arrival on. ``restart_at`` moves
-        that instant back to where the first affected bucket can start. The result is the signals
-        that give exact results from there on, each machine's ``restart_ts``, and the affected dates.
+        Time changes from the machine event before a machine's first arrival on. ``restart_at``
+        moves that instant back to where the first affected bucket can start. The result is the
+        signals that give exact results from there on, and each machine's ``restart_ts``.
         """
         arrival_dates = distinct_dates(arrivals, utc_date("ts"))
         self.close_days(arrival_dates)
+        closings = self.closings.read()
+
         firsts = arrivals.groupBy("machine_id").agg(F.min("ts").alias("_first"))
-        preceding = (
-            join_lookup(self._since(min(arrival_dates, default=date.max)), firsts)
-            .where(~F.col("is_inspection") & (F.col("ts") < F.col("_first")))
-            .groupBy("machine_id")
-            .agg(F.max("ts").alias("_preceding"))
-        )
+        precedes = ~F.col("is_inspection") & (F.col("ts") < F.col("_first"))
+        since = F.coalesce(F.max(F.when(precedes, F.col("ts"))), F.min("_first"))
         restarts = materialize(
-            firsts.join(preceding, "machine_id", "left").select(
-                "machine_id", restart_at(F.coalesce("_preceding", "_first")).alias("restart_ts")
-            )
+            join_lookup(self.signals_on(arrival_dates).unionByName(closings), firsts)
+            .groupBy("machine_id")
+            .agg(restart_at(since).alias("restart_ts"))
         )
-        first_date = min(distinct_dates(restarts, utc_date("restart_ts")), default=date.max)
-        signals = join_lookup(self._since(first_date), restarts)
+
         is_past = F.col("ts") < F.col("restart_ts")
+        needed = distinct_dates(closings.join(restarts, "machine_id").where(~is_past), utc_date("ts"))
+        signals = join_lookup(self.signals_on(needed).unionByName(closings), restarts)
         condensed = closing_signals(signals.where(is_past)).unionByName(signals.where(~is_past))
-        return condensed.drop("restart_ts"), restarts, DateRange(first_date)
-
-    def _since(self, day: date) -> DataFrame:
-        """All signals from this date on, and the closing ones of earlier dates."""
-        return self.closings.read(DateRange(end=day)).unionByName(self.signals_on(DateRange(day)))
+        return condensed.drop("restart_ts"), restarts

@@ -4,8 +4,6 @@ Every step compares with what is stored or recomputes from it. So the order in w
 does not matter, and a merge that was stopped can simply be run again.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +11,12 @@ from millwright.functions.clock import DAY, MINUTE, bucket_no, bucket_start, shi
 from millwright.functions.columns import is_true
 from millwright.lake.layout import ORIGIN, ORIGIN_FIELDS, Lake
 from millwright.operators.cleaning import accepted_rows, first_delivery, rejection_cause
-from millwright.operators.frames import join_lookup
 from millwright.operators.oee import oee_by_shift, with_change_kind
 from millwright.operators.production import production_signals
 from millwright.operators.rollups import ROLLUP_KEY, WINDOW_MINUTES, sensor_rollup
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, RECORD_KEY, Feed
 from millwright.session import materialize, run_together
-from millwright.sources.tables import Table
+from millwright.sources.tables import Table, dates_from
 from millwright.sources.topics import decode_records, feed_rows, undecodable_cause
 
 
@@ -29,15 +26,15 @@ def merge_records(lake: Lake, records: DataFrame, machines: DataFrame) -> None:
     origin = F.struct(*ORIGIN_FIELDS).alias(ORIGIN.name)
     arrivals = {feed: accepted_rows(feed_rows(decoded, feed, origin), feed) for feed in FEEDS}
 
-    def silver_merge(feed: Feed) -> Callable[[], None]:
-        return lambda: _merge_into_silver(lake.silver(feed), arrivals[feed], feed)
+    def merge_feed(feed: Feed) -> None:
+        _merge_into_silver(lake.silver(feed), arrivals[feed], feed)
 
     def merge_readings() -> None:
-        _merge_into_silver(lake.silver(READINGS), arrivals[READINGS], READINGS)
+        merge_feed(READINGS)
         _update_rollup(lake, arrivals[READINGS])
 
     def merge_production() -> None:
-        run_together(silver_merge(EVENTS), silver_merge(INSPECTIONS))
+        run_together(lambda: merge_feed(EVENTS), lambda: merge_feed(INSPECTIONS))
         _update_gold(lake, production_signals(arrivals[EVENTS], arrivals[INSPECTIONS]), machines)
 
     run_together(
@@ -64,10 +61,11 @@ def _unusable(decoded: DataFrame) -> DataFrame:
 def _merge_into_silver(table: Table, arrivals: DataFrame, feed: Feed) -> None:
     """Append new events. Dates are rewritten only if an earlier record of a known event turns up."""
     events = first_delivery(arrivals, feed, ORIGIN.name)
+    table.apply_pending_update()
     if not table.exists():
         table.append(events)
         return
-    stored = table.read(table.dates_of(arrivals))
+    stored = table.read(table.dates_of(arrivals)).join(events, feed.key, "semi")
     known = stored.select(*feed.key, F.struct(ORIGIN.name).alias("_stored"))
     compared = materialize(events.join(known, feed.key, "left"))
     earlier = compared.where(F.col(ORIGIN.name) < F.col("_stored")[ORIGIN.name]).drop("_stored")
@@ -82,7 +80,7 @@ def _update_rollup(lake: Lake, arrivals: DataFrame) -> None:
     period = bucket_no("ts", max(WINDOW_MINUTES) * MINUTE).alias("_period")
     touched = arrivals.select("machine_id", period).distinct()
     readings = silver.read(silver.dates_of(arrivals)).select("*", period)
-    affected = readings.join(touched, touched.columns, "left_semi")
+    affected = readings.join(touched, touched.columns, "semi")
     lake.sensor_rollup.upsert(sensor_rollup(affected), ROLLUP_KEY)
 
 
@@ -92,10 +90,11 @@ def _update_gold(lake: Lake, arrivals: DataFrame, machines: DataFrame) -> None:
     def midnight_of_day_before(instant: Column) -> Column:
         return bucket_start(shifted(instant, -DAY), DAY)
 
-    signals, restarts, dates = lake.history.replay(arrivals, midnight_of_day_before)
+    signals, restarts = lake.history.replay(arrivals, midnight_of_day_before)
     is_recomputed = is_true(F.col("shift_date") >= utc_date("restart_ts"))
     fresh = oee_by_shift(signals, machines).join(restarts, "machine_id").where(is_recomputed)
-    lake.gold.update(
-        lambda stored: join_lookup(stored, restarts, "left").where(~is_recomputed).unionByName(fresh),
-        dates,
-    )
+
+    def with_fresh(stored: DataFrame) -> DataFrame:
+        return stored.join(restarts, "machine_id", "left").where(~is_recomputed).unionByName(fresh)
+
+    lake.gold.update(with_fresh, dates_from(restarts, utc_date("restart_ts")))

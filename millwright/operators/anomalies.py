@@ -110,7 +110,7 @@ def detector_evaluation(labelled: DataFrame, episodes: DataFrame, machines: Data
         )
     )
     logged = (
-        join_lookup(episodes, machines.select("machine_id"), "left_semi")
+        join_lookup(episodes, machines.select("machine_id"), "semi", spread_by="log_id")
         .where(F.col("anomaly_type").isin(*rules.FAULT_TYPES))
         .select("anomaly_type", "log_id")
     )

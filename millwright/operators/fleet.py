@@ -41,7 +41,7 @@ def tally_entries(events: DataFrame, readings: DataFrame, inspections: DataFrame
         [
             events.select("machine_id", state, counter),
             readings.select("machine_id", hours.alias("hours")),
-            inspections.select("machine_id", counter, *named(parts)),
+            inspections.select(*INSPECTIONS.key, counter, *named(parts)),
         ]
     )
 

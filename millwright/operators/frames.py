@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.session import fits_in_a_broadcast, positive_setting
+
+SALT_SETTING = "spark.millwright.saltBuckets"
+DEFAULT_SALT_BUCKETS = 32
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Missing columns are null."""
@@ -13,15 +18,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, how: str = "inner", keys: Sequence[str] = ("machine_id",)
+    facts: DataFrame,
+    lookup: DataFrame,
+    how: str = "inner",
+    keys: Sequence[str] = ("machine_id",),
+    spread_by: str = "ts",
 ) -> DataFrame:
-    """Join many facts to a table with one row per key, in a way that survives a hot key.
+    """Join many facts, batch or stream, to a table with one row per key, surviving a hot key.
 
-    Lookups grow with the fleet, so there is no broadcast hint: Spark broadcasts the table when its
-    size is under the threshold, and otherwise shuffles and splits skewed partitions. It refuses to
-    split when a later step on the same keys would inherit the join's partitioning. Joining on a
-    hash of the keys as well leaves nothing to inherit.
+    Lookups grow with the fleet, so one is broadcast only while it is under the session's threshold.
+    Beyond that the join is salted: the facts of a key are spread by a hash of ``spread_by``, and
+    each lookup row goes to all of its key's buckets. ``how`` must keep to the rows of the facts.
     """
-    digest = F.xxhash64(*keys).alias("_digest")
-    joined = facts.select("*", digest).join(lookup.select("*", digest), [*keys, "_digest"], how)
-    return joined.drop("_digest")
+    if fits_in_a_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    buckets = positive_setting(facts.sparkSession, SALT_SETTING, DEFAULT_SALT_BUCKETS)
+    spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(buckets)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

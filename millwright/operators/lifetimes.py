@@ -38,9 +38,7 @@ def failure_life_fit(intervals: DataFrame, machines: DataFrame) -> DataFrame:
     spells that advances all types at once, so no type's spells are ever gathered in one place.
     """
     types = machines.select("machine_id", "machine_type")
-    spells = materialize(
-        join_lookup(failure_spells(intervals), types).select("machine_type", "run_us", "failed")
-    )
+    spells = materialize(join_lookup(failure_spells(intervals), types, spread_by="spell_no"))
     fits = materialize(_first_guess(spells))
     for _ in range(_MAX_PASSES):
         fits = materialize(_improve(fits, spells))
@@ -74,7 +72,7 @@ def _improve(fits: DataFrame, spells: DataFrame) -> DataFrame:
     weight = F.exp(shape * log_life)
     moving = fits.where("is_moving").select("machine_type", "shape", "longest_us")
     moments = (
-        join_lookup(spells, moving, keys=["machine_type"])
+        join_lookup(spells, moving, keys=["machine_type"], spread_by="run_us")
         .groupBy("machine_type")
         .agg(
             F.sum(weight).alias("mass"),

@@ -13,10 +13,9 @@ from millwright.functions.numbers import or_zero, ratio
 from millwright.operators.frames import union_all
 from millwright.operators.production import COUNTS, production_facts
 from millwright.operators.series import up_to_here
-from millwright.operators.shifts import UTC, daily_shifts, with_overlapping_shifts
+from millwright.operators.shifts import SHIFT_KEY, UTC, daily_shifts, with_overlapping_shifts
 from millwright.operators.states import is_failure, is_running, is_scheduled, time_us_where
 
-SHIFT_KEY = ["machine_id", "shift_date", "shift_no"]
 TIMES = ("scheduled_s", "run_s")
 PARTS = (*TIMES, *COUNTS)
 MEASURES_SCHEMA = (

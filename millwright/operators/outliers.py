@@ -66,7 +66,7 @@ def _spread_baselines(readings: DataFrame) -> DataFrame:
     counts = histogram(readings.select(*_GROUP, values), _BASELINE)
     middle = (F.col("lower") + F.col("upper")) / 2
     medians = middle_values(counts, _BASELINE).select(*_BASELINE, middle.alias("median"))
-    deviations = join_lookup(counts, medians, keys=_BASELINE).withColumns(
+    deviations = join_lookup(counts, medians, keys=_BASELINE, spread_by="value").withColumns(
         {"_origin": F.col("value"), "value": F.abs(F.col("value") - F.col("median"))}
     )
 

@@ -9,6 +9,7 @@ The totals equal those of ``state_intervals`` and ``cycle_deltas`` with a third
 """
 
 import math
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,13 @@ from millwright.functions.numbers import or_zero, round_down
 from millwright.operators.counters import has_counter, parts_made
 from millwright.operators.frames import union_all
 from millwright.operators.series import before_here, slice_width
-from millwright.operators.states import is_failure, is_repair, is_running, is_scheduled
+from millwright.operators.states import (
+    is_failure,
+    is_repair,
+    is_running,
+    is_scheduled,
+    observed_until,
+)
 
 SIGNAL_KEY = ["machine_id", "ts", "is_inspection", "id"]
 SIGNAL_SCHEMA = (
@@ -29,8 +36,16 @@ SIGNAL_SCHEMA = (
 COUNTS = ("cycles", "good", "inspected")
 
 
-def production_signals(events: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Clean events and inspections as one narrow table, batch or stream. Replays may stay."""
+def production_signals(
+    events: DataFrame, inspections: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """Clean events and inspections as one narrow table, batch or stream. Replays may stay.
+
+    In batch, ``as_of`` drops later rows and lets each machine's last status hold until then.
+    """
+    if as_of is not None:
+        events = observed_until(events, as_of)
+        inspections = inspections.where(F.col("ts") <= F.lit(as_of))
     counter = F.when(has_counter(), F.col("cycle_count")).alias("counter")
 
     def signals(rows: DataFrame, id_column: str, is_inspection: bool, value: Column) -> DataFrame:

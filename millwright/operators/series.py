@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.clock import SECOND, bucket_no
 from millwright.functions.numbers import or_zero
+from millwright.session import positive_setting
 
 SLICE = "_slice"
 CARRY = "_carry"
@@ -23,10 +24,7 @@ DEFAULT_SLICE_SECONDS = 600
 
 def slice_width(rows: DataFrame) -> int:
     """The session's slice width in microseconds."""
-    seconds = int(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
-    if seconds <= 0:
-        raise ValueError(f"{SLICE_SETTING} must be positive, not {seconds}")
-    return seconds * SECOND
+    return positive_setting(rows.sparkSession, SLICE_SETTING, DEFAULT_SLICE_SECONDS) * SECOND
 
 
 def sliced(rows: DataFrame, instant: str = "ts") -> DataFrame:

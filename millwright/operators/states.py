@@ -1,6 +1,7 @@
 """The periods that machines spent in each status, and reports on that time."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from millwright.functions.clock import (
 from millwright.functions.columns import ColumnOrName, as_column, look_up
 from millwright.functions.numbers import or_zero, ratio
 from millwright.operators.asof import asof_join
+from millwright.operators.frames import join_lookup, union_all
 from millwright.operators.series import CARRY, before_here, per_machine, sliced, throughout
+from millwright.operators.shifts import SHIFT_KEY, UTC, daily_shifts, with_overlapping_shifts
 
 
 def duration_us() -> Column:
@@ -52,6 +55,18 @@ def is_scheduled(status: ColumnOrName = "status", repair: ColumnOrName = "is_rep
     return ~as_column(status).isin("planned_downtime", "maintenance") | as_column(repair)
 
 
+def observed_until(events: DataFrame, as_of: datetime) -> DataFrame:
+    """The events up to ``as_of``, and one more per machine that holds its status until then."""
+    known = events.where(F.col("ts") <= F.lit(as_of))
+    holding = (
+        known.groupBy("machine_id")
+        .agg(F.max(F.struct("ts", "event_id", "status")).alias("_last"))
+        .where(F.col("_last.ts") < F.lit(as_of))
+        .select("machine_id", F.lit(as_of).alias("ts"), "_last.event_id", "_last.status")
+    )
+    return union_all([known, holding])
+
+
 def state_intervals(events: DataFrame, carried: Sequence[str] = ("reason",)) -> DataFrame:
     """One row per unbroken stay of a machine in a status, numbered by ``seq``.
 
@@ -137,16 +152,19 @@ def split_intervals(intervals: DataFrame, width: int = HOUR) -> DataFrame:
 
 def time_in_state(intervals: DataFrame) -> DataFrame:
     """Seconds per machine, UTC date and status, and their share of that day's known time."""
-    one_day = Window.partitionBy("machine_id", "state_date")
-    return (
-        split_intervals(intervals, DAY)
-        .groupBy("machine_id", utc_date("window_start").alias("state_date"), "status")
-        .agg(F.sum(duration_us()).alias("_us"))
-        .withColumns(
-            {"duration_s": F.col("_us") / SECOND, "share": F.col("_us") / F.sum("_us").over(one_day)}
-        )
-        .drop("_us")
-    )
+    pieces = split_intervals(intervals, DAY).withColumn("state_date", utc_date("window_start"))
+    return _time_shares(pieces, ["machine_id", "state_date"], duration_us())
+
+
+def time_in_state_by_shift(intervals: DataFrame, machines: DataFrame, zone: str = UTC) -> DataFrame:
+    """Seconds per registered machine, shift and status, and their share of the shift's known time."""
+    spans = intervals.withColumns(
+        {"start_us": F.unix_micros("start_ts"), "end_us": F.unix_micros("end_ts")}
+    ).where(duration_us() > 0)
+    schedules = machines.select("machine_id", daily_shifts().alias("shifts"))
+    pieces = with_overlapping_shifts(join_lookup(spans, schedules, spread_by="start_us"), zone)
+    overlap_us = F.least("end_us", "closes_us") - F.greatest("start_us", "opens_us")
+    return _time_shares(pieces, SHIFT_KEY, overlap_us)
 
 
 def dwell_conformance(
@@ -215,19 +233,27 @@ def with_status(rows: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def state_progress(readings: DataFrame, intervals: DataFrame) -> DataFrame:
-    """How long the machine had been in its state at each reading, and how far through it was."""
+def with_progress(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add the interval that each row falls in, the time since its start, and the share of it done."""
     stays = intervals.select(
-        "machine_id", F.col("start_ts").alias("ts"), "seq", "status", "duration_s"
+        "machine_id", F.col("start_ts").alias("ts"), "seq", "status", "is_open", "duration_s"
     )
     elapsed = seconds_between("stay.ts", "ts")
     progress = F.least(F.lit(1.0), ratio(elapsed, "stay.duration_s", empty=0))
-    return asof_join(readings.select("metric_id", "machine_id", "ts"), stay=stays).select(
-        "metric_id",
-        "machine_id",
-        "ts",
+    return asof_join(rows, stay=stays).select(
+        *rows.columns,
         "stay.seq",
         "stay.status",
+        "stay.is_open",
         elapsed.alias("time_in_state_s"),
         F.when(F.col("stay").isNotNull(), progress).alias("progress"),
     )
+
+
+def _time_shares(pieces: DataFrame, bucket: list[str], length_us: Column) -> DataFrame:
+    share = F.col("_us") / F.sum("_us").over(Window.partitionBy(*bucket))
+    return (
+        pieces.groupBy(*bucket, "status")
+        .agg(F.sum(length_us).alias("_us"))
+        .select(*bucket, "status", (F.col("_us") / SECOND).alias("duration_s"), share.alias("share"))
+    )

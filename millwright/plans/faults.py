@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.wear import wear
-from millwright.operators import anomalies, cleaning, features, labels
+from millwright.operators import anomalies, cleaning, features, labels, nominal
 from millwright.plans.plant import Plant
 from millwright.rules import EPISODE_GAP_SECONDS
 from millwright.schemas import READINGS
@@ -25,6 +25,13 @@ def label_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.drop("episode_start")
 
 
+def fault_rate_vs_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often faults start on each machine, against the rate that its registry entry declares."""
+    plant = Plant(spark, data_dir)
+    labelled = labels.with_labels(plant.readings, plant.episodes)
+    return nominal.fault_rate_vs_declared(labelled, plant.episodes, plant.machines)
+
+
 def inject_faults(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Recorded readings with the effects of the planned faults applied and labelled."""
     plant = Plant(spark, data_dir)

@@ -44,15 +44,19 @@ def decode_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Type broker records into one table per topic; quarantine corrupt ones and other topics."""
     folder = work_dir(spark, output_dir)
     records = Plant(spark, data_dir).table("topic_records")
-    decoded = materialize(topics.decode_records(records.dropDuplicates(RECORD_KEY)))
+    decoded = materialize(
+        topics.decode_records(records.dropDuplicates(RECORD_KEY))
+        .withColumn("cause", topics.undecodable_cause())
+        .withColumn("payload", F.when(F.col("cause").isNotNull(), F.col("payload")))
+    )
 
     def save_typed(feed: Feed) -> DataFrame:
         typed = topics.readable(decoded, feed).select(*RECORD_KEY, "id", *feed.schema.names[1:])
         return save(typed, f"{folder}/decoded/{feed.table}")
 
     def save_quarantine() -> DataFrame:
-        caused = decoded.select(*records.columns, topics.undecodable_cause().alias("cause"))
-        stored = save(caused.dropna(subset="cause"), f"{folder}/quarantine/undecodable")
+        undecodable = decoded.dropna(subset="cause").select(*records.columns, "cause")
+        stored = save(undecodable, f"{folder}/quarantine/undecodable")
         return stored.where(F.col("topic").isin(topics.TOPICS))
 
     tables = run_together(save_quarantine, *(partial(save_typed, feed) for feed in FEEDS))

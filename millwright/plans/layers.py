@@ -1,13 +1,14 @@
 """Jobs that fill the lake in batch. ``output_dir`` is the lake's root."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.lake import loads, merges
 from millwright.lake.layout import Lake
 from millwright.operators.oee import oee_by_shift
+from millwright.operators.production import production_signals
 from millwright.operators.registry import rejected_entries
 from millwright.operators.rollups import sensor_rollup
 from millwright.plans.plant import Plant
@@ -60,12 +61,16 @@ def silver_sensor_rollup(
 
 
 def gold_oee_by_shift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """The main job: rebuild the Gold table of equipment effectiveness per machine and shift."""
+    """The main job: rebuild the Gold table of equipment effectiveness per machine and shift.
+
+    Time counts up to each machine's last event, or up to ``as_of`` if that is given.
+    """
     plant = Plant(spark, data_dir)
     table = Lake(spark, work_dir(spark, output_dir)).gold
-    table.replace(oee_by_shift(plant.signals, plant.machines))
+    signals = production_signals(plant.accepted(EVENTS), plant.accepted(INSPECTIONS), as_of)
+    table.replace(oee_by_shift(signals, plant.machines))
     return table.read()
 
 

@@ -8,10 +8,14 @@ from millwright.rules import WARNING_YIELD
 from millwright.schemas import INSPECTIONS
 
 
+def quality_rate(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
+    """Inspected and good parts, and their ratio, per machine and window of time."""
+    return quality.yield_by_window(Plant(spark, data_dir).inspections, minutes)
+
+
 def quality_alerts(spark: SparkSession, data_dir: str, threshold: float = WARNING_YIELD) -> DataFrame:
     """Machine-hours whose inspection yield is below the warning threshold."""
-    yields = quality.yield_by_window(Plant(spark, data_dir).inspections)
-    return quality.quality_alerts(yields, threshold)
+    return quality.quality_alerts(quality_rate(spark, data_dir), threshold)
 
 
 def defect_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

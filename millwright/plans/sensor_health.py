@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import envelopes, outliers, sensors
+from millwright.operators import envelopes, nominal, outliers, sensors
+from millwright.operators.states import with_progress
 from millwright.plans.plant import Plant
 from millwright.rules import SENSORS
 from millwright.schemas import READINGS
@@ -37,6 +38,12 @@ def envelope_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.envelope_violations(plant.readings_with_status, plant.machines)
 
 
+def ramp_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor strayed from its typical curve in each warm-up and cool-down."""
+    plant = Plant(spark, data_dir)
+    return nominal.ramp_deviations(with_progress(plant.readings, plant.intervals), plant.machines)
+
+
 def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of each sensor per machine type and status, for tuning limits."""
     plant = Plant(spark, data_dir)

@@ -1,7 +1,2 @@
 -- Machine-hours with a yield below nine in ten.
-SELECT
-    machine_id, date_trunc('hour', ts) AS window_start, count(*) AS inspected,
-    count(*) FILTER (result = 'ok') AS good, good / inspected AS quality, 'warning' AS alert_level
-FROM clean_inspections
-GROUP BY machine_id, window_start
-HAVING 10 * good < 9 * inspected
+SELECT *, 'warning' AS alert_level FROM hourly_yield WHERE 10 * good < 9 * inspected

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import lifetimes, maintenance, reliability
+from millwright.operators import lifetimes, maintenance, nominal, reliability
 from millwright.operators.states import with_status
 from millwright.plans.plant import Plant
 from millwright.rules import DUE_WEAR
@@ -58,6 +58,12 @@ def reliability_vs_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.reliability_vs_targets(plant.intervals, plant.machines)
 
 
+def stops_vs_nominal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's failures, breaks and setups, against what its wear and running time predict."""
+    plant = Plant(spark, data_dir)
+    return nominal.stops_vs_nominal(plant.readings_with_status, plant.intervals)
+
+
 def expected_time_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected hours from entering each status until the next unplanned stop, per machine type."""
     plant = Plant(spark, data_dir)

@@ -99,6 +99,9 @@ DEFECT_CHANCE_PER_WEAR = 0.15
 BASE_FAILURE_CHANCE = 0.005
 FAILURE_GROWTH_PER_WEAR = 3
 
+# Nominal chances of the other stops in a running tick without a failure, tried in this order.
+STOP_CHANCES = {"planned_downtime": 0.02, "setup": 0.05}
+
 
 class Envelope(NamedTuple):
     """A healthy range. Both bounds rise by ``per_wear`` between no wear and full wear."""
@@ -120,6 +123,12 @@ ENVELOPES = {
     "cooldown": ((19.5, 48), (0, 2.2), (0, 30), (1.8, 6), (0, 5)),
 }
 
+# Typical values at the start and at the end of the two ramps, in the same order and units.
+RAMPS = {
+    "warmup": ((22.5, 45), (1, 2.5), (0, 50), (1.8, 6), (5, 15)),
+    "cooldown": ((45, 22.5), (2.1, 0.1), (30, 0), (6, 1.8), (5, 0)),
+}
+
 
 class FaultEffect(NamedTuple):
     """What a fault does: ``sensor`` becomes ``low`` to ``high`` times the column ``base``.

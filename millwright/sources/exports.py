@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millwright.functions.payloads import parse_payload, payload_field
 from millwright.schemas import RECORD_KEY, TEXT, Feed, record
 from millwright.sources.scans import scan
+from millwright.sources.tables import WHOLE_TABLE
 
 
 def export_topics(records: DataFrame, path: str) -> None:
@@ -15,6 +16,7 @@ def export_topics(records: DataFrame, path: str) -> None:
         .dropDuplicates(RECORD_KEY)
         .select("topic", F.regexp_replace("payload", r"[\r\n]", " "))
         .write.partitionBy("topic")
+        .options(**WHOLE_TABLE)
         .mode("overwrite")
         .text(path)
     )

@@ -3,6 +3,7 @@
 Tables are plain Parquet folders that any reader can open. They expect one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,27 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from millwright.functions.clock import utc_date
-from millwright.functions.columns import all_of
 from millwright.schemas import LONG
 from millwright.session import materialize
 from millwright.sources import folders
 
-_WRITTEN = "_SUCCESS"
-_APPLIED = "_APPLIED"
+# What an overwrite replaces, whatever the session's default is.
+WHOLE_TABLE = {"partitionOverwriteMode": "static"}
+_WRITTEN_FOLDERS = {"partitionOverwriteMode": "dynamic"}
 
 
 @dataclass(frozen=True)
-class DateRange:
-    """The dates from ``first`` up to but excluding ``end``."""
+class DatesFrom:
+    """All dates from ``first`` on."""
 
     first: date = date.min
-    end: date | None = None
 
     def __contains__(self, day: date) -> bool:
-        return self.first <= day and (self.end is None or day < self.end)
+        return day >= self.first
 
 
-ALL_DATES = DateRange()
+ALL_DATES = DatesFrom()
 
 
 def stored_schema(schema: StructType | str) -> StructType:
@@ -45,10 +45,15 @@ def distinct_dates(rows: DataFrame, day: Column) -> set[date]:
     return {row[0] for row in rows.select(day).dropna().distinct().collect()}
 
 
+def dates_from(rows: DataFrame, day: Column) -> DatesFrom:
+    """All dates from the earliest value of a date expression on."""
+    return DatesFrom(rows.agg(F.min(day)).first()[0] or date.max)
+
+
 def save(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``rows``, and read it back."""
     writer = rows.write.partitionBy(folder_per) if folder_per else rows.write
-    writer.mode("overwrite").parquet(path)
+    writer.options(**WHOLE_TABLE).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -94,30 +99,34 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add all rows."""
+        self.apply_pending_update()
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add one row for each key that is not stored yet. A key must determine its date."""
+        self.apply_pending_update()
         fresh = rows.dropDuplicates(list(keys))
         if self.exists():
-            fresh = materialize(fresh)
-            stored = self.read(self.dates_of(fresh))
-            is_stored = all_of(fresh[key].eqNullSafe(stored[key]) for key in keys)
-            fresh = fresh.join(stored, is_stored, "left_anti")
+            key = F.struct(*keys).alias("_key")
+            stored = self.read(self.dates_of(rows)).select(key)
+            # Looking the few new keys up first lets Spark scan the stored ones without a shuffle.
+            known = stored.join(fresh.select(key), "_key", "semi")
+            fresh = fresh.select("*", key).join(known, "_key", "anti")
         self.append(fresh)
 
     def replace(self, rows: DataFrame, dates: Container[date] = ALL_DATES) -> None:
         """Make ``rows``, which must not be read from this table, the content of these dates."""
-        if dates is ALL_DATES:
-            self._writer(rows).mode("overwrite").parquet(self.path)
-        else:
+        if dates is not ALL_DATES:
             self.update(lambda _: rows, dates)
+            return
+        self.apply_pending_update()
+        self._writer(rows).options(**WHOLE_TABLE).mode("overwrite").parquet(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store rows in place of those with the same key. Only their dates are rewritten."""
         rows = materialize(rows)
         self.update(
-            lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows),
+            lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows),
             self.dates_of(rows),
         )
 
@@ -127,33 +136,43 @@ class Table:
         """Replace the rows of these dates by ``change`` of them, which must stay on these dates.
 
         Overwriting Parquet is not atomic. The new content is therefore first written beside the
-        table, and an update that was stopped while copying it in is completed by the next one.
+        table and noted as pending, so that the next write can finish a copy that was stopped.
         """
-        staging = Table(self.spark, f"{self.path}.next", self.schema, self.date_column, self.date_of)
-        if staging._has(_WRITTEN) and not staging._has(_APPLIED):
-            self._copy_from(staging)
-        before = self.dates(dates)
+        self.apply_pending_update()
         content = change(self.read(dates))
         if not self.exists(dates):
             self._overwrite_folders(content)
             return
+        staging = self._staging()
         staging.replace(content)
-        for emptied in sorted(set(before) - set(staging.dates())):
-            nothing = self.read(()).drop(self.date_column)
-            nothing.write.mode("overwrite").parquet(self._folder(emptied))
-        self._copy_from(staging)
+        emptied = sorted(set(self.dates(dates)) - set(staging.dates()))
+        folders.write_text(self.spark, self._pending_note, json.dumps(emptied, default=str))
+        self.apply_pending_update()
+
+    def apply_pending_update(self) -> None:
+        """Copy in the content of an update that is still pending, if there is one."""
+        has_note = folders.exists(self.spark, self._pending_note)
+        note = folders.read_text(self.spark, self._pending_note) if has_note else ""
+        if not note:
+            return
+        for emptied in map(date.fromisoformat, json.loads(note)):
+            self.read(()).drop(self.date_column).write.mode("overwrite").parquet(self._folder(emptied))
+        self._overwrite_folders(self._staging().read())
+        folders.write_text(self.spark, self._pending_note, "")
 
     def dates_of(self, rows: DataFrame) -> Container[date]:
         """The dates under which these rows are stored."""
         return distinct_dates(rows, self.date_of) if self.date_column else ALL_DATES
 
-    def _copy_from(self, staging: "Table") -> None:
-        self._overwrite_folders(staging.read())
-        folders.write_text(self.spark, f"{staging.path}/{_APPLIED}", "")
+    @property
+    def _pending_note(self) -> str:
+        return f"{self.path}.pending"
+
+    def _staging(self) -> "Table":
+        return Table(self.spark, f"{self.path}.next", self.schema, self.date_column, self.date_of)
 
     def _overwrite_folders(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._writer(rows).options(**_WRITTEN_FOLDERS).mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
@@ -169,14 +188,11 @@ class Table:
     def _folders(self, dates: Container[date]) -> list[str]:
         if self.date_column:
             return [self._folder(day) for day in self.dates(dates)]
-        return [self.path] if self._has(_WRITTEN) else []
+        return [self.path] if folders.exists(self.spark, self.path) else []
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day.isoformat()}"
 
-    def _has(self, marker: str) -> bool:
-        return folders.exists(self.spark, f"{self.path}/{marker}")
-
 
 class RevisedTable:
     """A table of windows that late data may revise: writes append, and the newest revision counts.

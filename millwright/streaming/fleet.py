@@ -16,16 +16,11 @@ from millwright.operators.fleet import (
     tally_entries,
 )
 from millwright.operators.frames import union_all
-from millwright.schemas import EVENTS, INSPECTIONS, READINGS, Feed
+from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, Feed
 from millwright.session import materialize
 from millwright.sources.tables import Table, save
 from millwright.streaming.runner import DRAIN, StreamOptions, run_batches
 
-_COUNTED_SCHEMA = (
-    "inspection_id string, machine_id string, ts timestamp, cycle_count bigint, result string, "
-    "batch_no bigint"
-)
-
 
 def track_fleet_board(
     raw_events: DataFrame, raw_readings: DataFrame, folder: str, options: StreamOptions = DRAIN
@@ -46,34 +41,29 @@ def track_machine_statistics(
     inspections are therefore kept in a table rather than in the stream's state.
     """
     spark = machines.sparkSession
-    needed = {
-        EVENTS: ["status", "cycle_count"],
-        READINGS: ["operating_hours"],
-        INSPECTIONS: ["cycle_count", "result"],
-    }
-    arrivals = union_all(
-        accepted_rows(raw[feed], feed).select(F.lit(feed.kind).alias("kind"), *feed.key, *columns)
-        for feed, columns in needed.items()
-    )
-    counted = Table(spark, f"{folder}/counted", _COUNTED_SCHEMA, "event_date", utc_date("ts"))
+    entries = tally_entries(*(accepted_rows(raw[feed], feed) for feed in FEEDS))
+    counted_schema = f"{TALLY_SCHEMA}, batch_no bigint, inspection_id string, ts timestamp"
+    counted = Table(spark, f"{folder}/counted", counted_schema, "event_date", utc_date("ts"))
     tallies = Table(spark, f"{folder}/tallies", f"{TALLY_SCHEMA}, batch_no bigint")
+    greatest = [F.max(name).alias(name) for name in entries.columns if name not in INSPECTIONS.key]
+    is_inspection = F.col(INSPECTIONS.id).isNotNull()
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        batch_no = F.lit(batch_id).cast("long")
-        batch = materialize(batch.withColumn("batch_no", batch_no))
-        events, readings, inspections = (batch.where(F.col("kind") == f.kind) for f in needed)
-        counted.append_new(inspections, INSPECTIONS.key)
-        fresh = counted.read(counted.dates_of(inspections)).where(F.col("batch_no") == batch_no)
+        batch_no = F.lit(batch_id).cast("long").alias("batch_no")
+        is_of_this_batch = F.col("batch_no") == batch_id
+        # One row per inspection, and one per machine for all its events and readings.
+        condensed = materialize(batch.groupBy(*INSPECTIONS.key).agg(*greatest, batch_no))
+        counted.append_new(condensed.where(is_inspection), INSPECTIONS.key)
+        first_seen = counted.read(counted.dates_of(condensed)).where(is_of_this_batch)
+        news = union_all([condensed.where(~is_inspection), first_seen, machines.select("machine_id")])
 
-        def with_batch(stored: DataFrame) -> DataFrame:
-            if not stored.where(F.col("batch_no") == batch_no).isEmpty():
-                return stored
-            entries = [stored, tally_entries(events, readings, fresh), machines.select("machine_id")]
-            return merge_tallies(union_all(entries)).withColumn("batch_no", batch_no)
+        def with_news(stored: DataFrame) -> DataFrame:
+            unapplied = merge_tallies(news).join(stored.where(is_of_this_batch), "machine_id", "anti")
+            return merge_tallies(union_all([stored, unapplied])).select("*", batch_no)
 
-        tallies.update(with_batch)
+        tallies.update(with_news)
 
-    run_batches(arrivals, folder, options, absorb)
+    run_batches(entries, folder, options, absorb)
     report = statistics_report(tallies.read())
     save(fleet_summary(report, machines), f"{folder}/fleet_summary")
     return report

@@ -24,7 +24,7 @@ from millwright.operators.states import duration_us, is_running, state_intervals
 from millwright.operators.transitions import is_legal
 from millwright.schemas import EVENTS, INSPECTIONS
 from millwright.session import materialize
-from millwright.sources.tables import DateRange, RevisedTable, Table, distinct_dates
+from millwright.sources.tables import RevisedTable, Table, dates_from
 from millwright.streaming.runner import DRAIN, StreamOptions, run_batches
 
 INTERVAL_SCHEMA = (
@@ -43,10 +43,9 @@ def track_state_intervals(raw: DataFrame, folder: str, options: StreamOptions =
     intervals = Table(spark, f"{folder}/intervals", INTERVAL_SCHEMA, "end_date", end_date)
 
     def absorb(batch: DataFrame, _: int) -> None:
-        batch = materialize(batch)
         events.append_new(batch, EVENTS.key)
-        firsts = batch.groupBy("machine_id").agg(F.min("ts").alias("_first"))
-        dates = DateRange(min(distinct_dates(batch, utc_date("ts")), default=date.max))
+        firsts = materialize(batch.groupBy("machine_id").agg(F.min("ts").alias("_first")))
+        dates = dates_from(firsts, utc_date("_first"))
         recent = join_lookup(events.read(dates), firsts).where(F.col("ts") >= F.col("_first"))
         intervals.update(lambda stored: _continue_intervals(stored, firsts, recent), dates)
 
@@ -80,9 +79,8 @@ def track_oee(
     windows = RevisedTable(spark, f"{folder}/windows", schema, keys, "window_start")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
         stored.append_new(batch, SIGNAL_KEY)
-        signals, restarts, _ = history.replay(batch, lambda ts: bucket_start(ts, minutes * MINUTE))
+        signals, restarts = history.replay(batch, lambda ts: bucket_start(ts, minutes * MINUTE))
         recomputed = oee_by_window(signals, machines, minutes).join(restarts, "machine_id")
         windows.revise(recomputed.where(F.col("window_start") >= F.col("restart_ts")), batch_id)
 
@@ -98,7 +96,7 @@ def _continue_intervals(stored: DataFrame, firsts: DataFrame, recent: DataFrame)
     """
     first = F.col("_first")
     is_stale = first.isNotNull() & (F.col("is_open") | (F.col("end_ts") >= first))
-    marked = join_lookup(stored, firsts, "left")
+    marked = join_lookup(stored, firsts, "left", spread_by="seq")
     own_us = F.when(is_running(), duration_us()).otherwise(0)
     anchors = marked.where(is_stale & (F.col("start_ts") < first)).select(
         "machine_id",
@@ -111,7 +109,8 @@ def _continue_intervals(stored: DataFrame, firsts: DataFrame, recent: DataFrame)
     replayed = union_all([recent, anchors.select("machine_id", "ts", "status")])
     rebuilt = with_running_time(state_intervals(replayed, carried=()))
     carried_us = F.when(F.col("maintenance_no") == 0, F.col("_carried_us"))
-    continued = join_lookup(rebuilt, anchors.drop("ts", "status"), "left").withColumns(
+    anchored = join_lookup(rebuilt, anchors.drop("ts", "status"), "left", spread_by="seq")
+    continued = anchored.withColumns(
         {
             "seq": F.col("seq") + or_zero("_earlier"),
             "is_repair": F.col("is_repair") | is_true((F.col("seq") == 1) & F.col("_was_repair")),

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import MINUTE, bucket_no, utc_date
+from millwright.functions.clock import MINUTE, bucket_start, shifted, utc_date
 from millwright.operators.cleaning import accepted_rows, clean_rows
 from millwright.operators.frames import union_all
 from millwright.operators.quality import (
@@ -37,7 +37,7 @@ def track_quality_alerts(raw: DataFrame, folder: str, options: StreamOptions = D
         changed = materialize(batch)
 
         def reassessed(stored: DataFrame) -> DataFrame:
-            unchanged = stored.join(changed, ["machine_id", "window_start"], "left_anti")
+            unchanged = stored.join(changed, ["machine_id", "window_start"], "anti")
             return unchanged.unionByName(quality_alerts(changed))
 
         standing.update(reassessed, standing.dates_of(changed))
@@ -69,19 +69,19 @@ def track_reject_context(
     )
     evidence = Table(spark, f"{folder}/evidence", arrivals.schema, "event_date", utc_date("ts"))
     contexts = RevisedTable(spark, f"{folder}/rejects", CONTEXT_SCHEMA, INSPECTIONS.key, "ts")
-    block = bucket_no("ts", CONTEXT_MINUTES * MINUTE).alias("_block")
+    width = CONTEXT_MINUTES * MINUTE
+    block = bucket_start("ts", width).alias("_block")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
         evidence.append_new(batch, [*INSPECTIONS.key, READINGS.id])
-        touched = batch.select("machine_id", block).distinct()
-        days = distinct_dates(batch, utc_date("ts"))
+        touched = materialize(batch.select("machine_id", block).distinct())
+        days = distinct_dates(touched, utc_date("_block"))
         stored = evidence.read({day + timedelta(step) for day in days for step in (-1, 0, 1)})
 
         def near_touched(rows: DataFrame, *steps: int) -> DataFrame:
-            around = F.explode(F.array(*(F.col("_block") + step for step in steps)))
+            around = F.explode(F.array(*(shifted("_block", step * width) for step in steps)))
             blocks = touched.select("machine_id", around.alias("_block"))
-            return rows.select("*", block).join(blocks, blocks.columns, "left_semi")
+            return rows.select("*", block).join(blocks, blocks.columns, "semi")
 
         stale = near_touched(stored.where(is_reject()), 0, 1)
         relevant = near_touched(stored.where(F.col(READINGS.id).isNotNull()), -1, 0, 1)

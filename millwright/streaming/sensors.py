@@ -1,7 +1,5 @@
 """Live sensor windows, alerts and fault episodes."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from millwright.operators.sensors import ALERT_KEY, sensor_alerts
 from millwright.rules import EPISODE_GAP_SECONDS
 from millwright.schemas import READINGS
 from millwright.session import materialize
-from millwright.sources.tables import DateRange, RevisedTable, Table, distinct_dates
+from millwright.sources.tables import DatesFrom, RevisedTable, Table, dates_from
 from millwright.streaming.runner import DRAIN, StreamOptions, run_appending, run_batches
 
 EPISODE_SCHEMA = (
@@ -65,9 +63,8 @@ def track_anomaly_episodes(
     bursts = RevisedTable(spark, f"{folder}/bursts", updates.schema, cell_key, "cell_start")
     episodes = Table(spark, f"{folder}/episodes", EPISODE_SCHEMA, "end_date", utc_date("end_ts"))
 
-    def dates_reached(starts: DataFrame) -> DateRange:
-        reach = utc_date(shifted("_since", -gap_seconds * SECOND))
-        return DateRange(min(distinct_dates(starts, reach), default=date.max))
+    def dates_reached(starts: DataFrame) -> DatesFrom:
+        return dates_from(starts, utc_date(shifted("_since", -gap_seconds * SECOND)))
 
     def first_starts(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*FAULT_KEY).agg(F.min("start_ts").alias("_since"))

@@ -128,7 +128,7 @@ def test_stopped_merge_can_simply_be_run_again(spark, merge, tmp_path, monkeypat
     def stop(*_):
         raise RuntimeError("stopped on purpose")
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
         patch.setattr(merges, "_update_gold", stop)
         patch.setattr(merges, "_update_rollup", stop)
         merge(*second)

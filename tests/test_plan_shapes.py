@@ -11,6 +11,7 @@ from millwright.operators.frames import join_lookup
 from millwright.operators.series import per_machine
 from millwright.operators.states import state_intervals
 from millwright.plans import effectiveness, fleet_reports, machine_states, sensor_health
+from tests.comparison import assert_same_rows
 
 READ_ONLY_JOBS = [job for job in cli.jobs().values() if "output_dir" not in job.__annotations__]
 
@@ -83,14 +84,15 @@ def test_one_machine_is_spread_over_all_tasks(one_busy_machine, operator):
     assert result.task.value_counts(normalize=True).max() < 0.2
 
 
-def test_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(one_busy_machine):
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lookup_beyond_the_broadcast_threshold_is_salted(one_busy_machine, how):
     session = one_busy_machine.sparkSession
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     name = F.when(F.col("event_id") > 50, "busy").otherwise(F.col("event_id").cast("string"))
     facts = one_busy_machine.withColumn("machine_id", name)
-    lookup = session.createDataFrame([("busy", 2), ("7", 3)], "machine_id string, factor int")
-    totals = join_lookup(facts, lookup).groupBy("machine_id").sum("event_id", "factor")
-    assert len(totals.collect()) == 2
-    assert "skew=true" in physical_plan(totals)
+    lookup = session.sql("SELECT * FROM VALUES ('busy', 2), ('7', 3) AS known (machine_id, factor)")
+    broadcast = join_lookup(facts, lookup, how)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    salted = join_lookup(facts, lookup, how)
+    assert "Broadcast" in physical_plan(broadcast) and "Broadcast" not in physical_plan(salted)
+    assert_same_rows(salted, broadcast)
+    assert salted.select(F.spark_partition_id()).toPandas().value_counts().max() < 40_000 / 3

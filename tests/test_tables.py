@@ -62,15 +62,16 @@ def test_update_that_stopped_after_wiping_the_old_rows_loses_nothing(table, rows
     table.upsert(rows(("a", 0, 1), ("b", 0, 2)), ["name"])
 
     def wipe_and_stop(self, _):
-        self.replace(rows())
+        rows().write.mode("overwrite").parquet(self.path)
         raise RuntimeError("stopped on purpose")
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
         patch.setattr(Table, "_overwrite_folders", wipe_and_stop)
         table.upsert(rows(("b", 0, 5)), ["name"])
     assert table.read().isEmpty()
+    table.append_new(rows(("a", 0, 9), ("c", 0, 3)), ["name"])
     table.upsert(rows(("b", 0, 5)), ["name"])
-    assert rows_of(table.read(), "name", "value") == [("a", 1), ("b", 5)]
+    assert rows_of(table.read(), "name", "value") == [("a", 1), ("b", 5), ("c", 3)]
 
 
 def test_newest_revision_counts(spark, tmp_path, rows):

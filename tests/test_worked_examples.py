@@ -68,6 +68,14 @@ def test_effectiveness_of_two_shifts(spark, evening):
     ]
 
 
+def test_last_status_holds_until_a_given_instant(spark, evening):
+    as_of = at(clock("22:30"))
+    gold = layers.gold_oee_by_shift(spark, evening, as_of=as_of)
+    assert rows_of(gold, "shift_no", "run_s", "cycles") == [(2, 4200, 325), (3, 1800, 0)]
+    still_open = machine_states.state_intervals(spark, evening, as_of).where("is_open")
+    assert rows_of(still_open, "seq", "status", "end_ts") == [(5, "running", as_of)]
+
+
 def test_lost_status_change_is_found(spark, evening):
     breaks = machine_states.sequence_breaks(spark, evening)
     assert rows_of(breaks, "ts", "break_kind") == [(at(clock("21:50")), "cycle_outside_running")]
