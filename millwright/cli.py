@@ -23,7 +23,7 @@ from millwright.plans import (
     upkeep,
 )
 from millwright.session import build_session
-from millwright.streaming.runner import DRAIN, StreamOptions
+from millwright.streaming.runner import DRAIN, LIVE, StreamOptions
 
 _JOB_MODULES = (
     ingestion,
@@ -86,7 +86,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "dates":
         command.add_argument(flag, type=date.fromisoformat, nargs="+", help="default: all dates")
     elif parameter.name == "options":
-        command.add_argument("--every", help='keep running, with a batch every "1 minute" or so')
+        command.add_argument(
+            "--every", nargs="?", const=LIVE.every, help="keep running; default pace: %(const)s"
+        )
         command.add_argument("--files-per-batch", type=int, help="most input files in one batch")
         command.add_argument("--lateness", default=DRAIN.lateness, help="default: %(default)s")
     else:

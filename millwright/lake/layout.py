@@ -63,6 +63,15 @@ class Lake:
         )
         return self._dated("silver/state_intervals", schema, "state_date", "start_ts")
 
+    @property
+    def fault_episodes(self) -> Table:
+        """The fault episodes named in the console logs."""
+        schema = (
+            "log_id bigint, machine_id string, anomaly_type string, start_ts timestamp, "
+            "end_ts timestamp, stated_s int, is_closed boolean"
+        )
+        return self._dated("silver/fault_episodes", schema, "start_date", "start_ts")
+
     @property
     def history(self) -> SignalHistory:
         """Silver's events and inspections, with the state in which each date closed."""

@@ -170,7 +170,7 @@ def time_in_state_by_shift(intervals: DataFrame, machines: DataFrame, zone: str
 def dwell_conformance(
     intervals: DataFrame, bounds: Mapping[str, tuple[int, int]] = rules.DWELL_SECONDS
 ) -> DataFrame:
-    """Judge each interval short, ok or long. An open one may still grow, so it is never short."""
+    """Mark each interval short, ok or long. An open one may still grow, so it is never short."""
     shortest = look_up("status", {status: F.lit(low) for status, (low, _) in bounds.items()})
     longest = look_up("status", {status: F.lit(high) for status, (_, high) in bounds.items()})
     verdict = (

@@ -42,7 +42,7 @@ def is_timed(source: ColumnOrName, target: ColumnOrName) -> Column:
 
 
 def check_transitions(events: DataFrame) -> DataFrame:
-    """Judge each reported change by the pair of statuses that it names itself."""
+    """Check each reported change by the pair of statuses that it names itself."""
     return events.where(is_change()).select(
         *EVENTS.key,
         "previous_status",

@@ -14,6 +14,7 @@ from millwright.operators.rollups import sensor_rollup
 from millwright.plans.plant import Plant
 from millwright.schemas import EVENTS, INSPECTIONS, READINGS, Feed
 from millwright.session import work_dir
+from millwright.sources.console import fault_episodes
 
 
 def load_machine_registry(
@@ -60,6 +61,15 @@ def silver_sensor_rollup(
     return table.read()
 
 
+def silver_fault_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the Silver table of fault episodes, so that jobs on the lake need no console logs."""
+    table = Lake(spark, work_dir(spark, output_dir)).fault_episodes
+    table.replace(fault_episodes(Plant(spark, data_dir).table("console_logs")))
+    return table.read()
+
+
 def gold_oee_by_shift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
@@ -90,7 +100,8 @@ def refresh_lake(
 def merge_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a delivery of broker records, however late, and return Gold with what changed."""
     plant, lake = Plant(spark, data_dir), Lake(spark, work_dir(spark, output_dir))
-    return merges.merge_and_compare(lake, plant.table("topic_records"), plant.machines)
+    machines = loads.load_machines(lake, plant.table("machine_registry"))
+    return merges.merge_and_compare(lake, plant.table("topic_records"), machines)
 
 
 def _load_silver(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:

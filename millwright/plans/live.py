@@ -1,7 +1,8 @@
 """Streaming jobs over the files of a data folder.
 
-By default a job works off the files that are there and stops; ``StreamOptions(every="1 minute")``
-keeps it running. Given the same ``output_dir`` again, it resumes where it left off.
+By default a job works off the files that are there and stops; ``options=LIVE`` keeps it running
+and refreshes its table every minute. Given the same ``output_dir`` again, it resumes where it
+left off.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.clock import utc_date
 from millwright.lake.layout import Lake
+from millwright.lake.loads import load_machines
 from millwright.operators.frames import union_all
 from millwright.plans.plant import Plant
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS
@@ -31,7 +33,8 @@ def broker_to_gold(
 ) -> DataFrame:
     """Take broker records through Bronze and Silver to effectiveness per machine and shift."""
     plant, lake = Plant(spark, data_dir), Lake(spark, work_dir(spark, output_dir))
-    ingestion.broker_to_gold(plant.stream("topic_records", options), plant.machines, lake, options)
+    machines = load_machines(lake, plant.table("machine_registry"))
+    ingestion.broker_to_gold(plant.stream("topic_records", options), machines, lake, options)
     return lake.gold.read()
 
 

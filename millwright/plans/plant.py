@@ -21,7 +21,7 @@ from millwright.streaming.runner import StreamOptions
 class Plant:
     """Lazy frames over a folder of raw input tables, or over the root of a lake.
 
-    On a lake, clean rows and machines come straight from Silver, without parsing or deduplicating.
+    On a lake, rows come straight from Silver, which spares each job the parsing and deduplicating.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -46,21 +46,21 @@ class Plant:
 
     def accepted(self, feed: Feed) -> DataFrame:
         """A feed's usable rows with replays left in, for work that replays cannot affect."""
-        silver = self._silver(feed)
-        return accepted_rows(self.table(feed.table), feed) if silver is None else silver
+        if self._lake:
+            return self._lake.silver(feed).read().select(*feed.clean_schema.names)
+        return accepted_rows(self.table(feed.table), feed)
 
     def clean(self, feed: Feed, only: Column | None = None) -> DataFrame:
         """A feed's clean rows, or just those that meet the condition ``only``."""
-        silver = self._silver(feed)
-        if silver is None:
-            return clean_rows(self.table(feed.table), feed, only=only)
-        return silver if only is None else silver.where(only)
+        if self._lake:
+            return self.accepted(feed) if only is None else self.accepted(feed).where(only)
+        return clean_rows(self.table(feed.table), feed, only=only)
 
     @cached_property
     def machines(self) -> DataFrame:
         """The registered machines."""
-        if self._is_lake:
-            return self.spark.read.parquet(Lake(self.spark, self.data_dir).machines_path)
+        if self._lake:
+            return self.spark.read.parquet(self._lake.machines_path)
         return machine_dimension(self.table("machine_registry"))
 
     @cached_property
@@ -101,6 +101,8 @@ class Plant:
     @cached_property
     def episodes(self) -> DataFrame:
         """The fault episodes named in the console logs."""
+        if self._lake and self._lake.fault_episodes.exists():
+            return self._lake.fault_episodes.read()
         return fault_episodes(self.table("console_logs"))
 
     @cached_property
@@ -114,11 +116,7 @@ class Plant:
         return with_labels(self.readings, self.episodes, self.events)
 
     @cached_property
-    def _is_lake(self) -> bool:
-        has_raw_feeds = any(has_input(self.spark, self.data_dir, feed.table) for feed in FEEDS)
-        return not has_raw_feeds and Lake(self.spark, self.data_dir).exists()
-
-    def _silver(self, feed: Feed) -> DataFrame | None:
-        if not self._is_lake:
-            return None
-        return Lake(self.spark, self.data_dir).silver(feed).read().select(*feed.clean_schema.names)
+    def _lake(self) -> Lake | None:
+        lake = Lake(self.spark, self.data_dir)
+        raw_feeds = (has_input(self.spark, self.data_dir, feed.table) for feed in FEEDS)
+        return lake if lake.exists() and not any(raw_feeds) else None

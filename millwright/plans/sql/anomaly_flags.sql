@@ -9,5 +9,7 @@ UNION ALL
 SELECT metric_id, machine_id, ts, 'pressure_drop', status, pressure
 FROM specified WHERE status = 'running' AND pressure <= 0.6e0 * optimal_pressure
 UNION ALL
-SELECT metric_id, machine_id, ts, if(sensor = 'speed_rpm', 'speed_fluctuation', 'power_surge'), status, sensor_value
+SELECT
+    metric_id, machine_id, ts, if(sensor = 'speed_rpm', 'speed_fluctuation', 'power_surge'),
+    status, sensor_value
 FROM envelope_violations WHERE sensor = 'speed_rpm' OR (sensor = 'power_consumption' AND sensor_value > high)

@@ -3,7 +3,9 @@ WITH labelled AS (
     SELECT * FROM reading_labels SEMI JOIN registered_machines USING (machine_id) WHERE is_anomaly
 ),
 compared AS (
-    SELECT anomaly_type, ts, episode_log_id, sensor_value IS NOT NULL AS flagged, is_anomaly IS NOT NULL AS known
+    SELECT
+        anomaly_type, ts, episode_log_id,
+        sensor_value IS NOT NULL AS flagged, is_anomaly IS NOT NULL AS known
     FROM anomaly_flags FULL JOIN labelled USING (metric_id, machine_id, ts, anomaly_type)
 ),
 delays AS (
@@ -20,7 +22,8 @@ SELECT
     true_positives / nullif(true_positives + false_negatives, 0) AS recall,
     count(log_id) AS episodes, count(delay_us) AS detected_episodes, avg(delay_us) / 1e6 AS mean_delay_s
 FROM (
-    VALUES ('temperature_spike'), ('vibration_anomaly'), ('pressure_drop'), ('speed_fluctuation'), ('power_surge')
+    VALUES ('temperature_spike'), ('vibration_anomaly'), ('pressure_drop'),
+        ('speed_fluctuation'), ('power_surge')
 ) faults (anomaly_type)
 LEFT JOIN (SELECT * FROM compared UNION ALL BY NAME SELECT * FROM delays) USING (anomaly_type)
 GROUP BY anomaly_type

@@ -1,9 +1,11 @@
 -- Energy per machine, date and status.
 WITH held AS (
     SELECT *, least(
-        300, (epoch_us(lead(ts, 1, ts) OVER (PARTITION BY machine_id ORDER BY ts, metric_id)) - epoch_us(ts)) / 1e6
+        300,
+        (epoch_us(lead(ts, 1, ts) OVER history) - epoch_us(ts)) / 1e6
     ) AS span
     FROM readings_with_status
+    WINDOW history AS (PARTITION BY machine_id ORDER BY ts, metric_id)
 )
 SELECT
     machine_id, ts::DATE AS reading_date, status, count(*) AS readings,

@@ -1,6 +1,7 @@
 -- Flags of one machine and fault that are at most two minutes apart.
 WITH paused AS (
-    SELECT *, ts - lag(ts) OVER (PARTITION BY machine_id, anomaly_type ORDER BY ts) AS pause FROM anomaly_flags
+    SELECT *, ts - lag(ts) OVER (PARTITION BY machine_id, anomaly_type ORDER BY ts) AS pause
+    FROM anomaly_flags
 ),
 numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 120 SECOND) OVER (

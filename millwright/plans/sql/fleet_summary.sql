@@ -1,6 +1,8 @@
 -- Fleet totals with subtotals by line and type.
 SELECT
-    CASE grouping(line_name, machine_type) WHEN 0 THEN 'line_type' WHEN 1 THEN 'line' ELSE 'fleet' END AS level,
+    CASE grouping(line_name, machine_type)
+        WHEN 0 THEN 'line_type' WHEN 1 THEN 'line' ELSE 'fleet'
+    END AS level,
     line_name, machine_type, count(*) AS machines,
     coalesce(sum(total_cycles), 0)::BIGINT AS total_cycles,
     coalesce(sum(good_parts + bad_parts), 0)::BIGINT AS inspected,

@@ -1,6 +1,8 @@
 -- Running hours since the last maintenance, at the end of each interval.
 WITH numbered AS (
-    SELECT *, count(*) FILTER (status = 'maintenance') OVER (PARTITION BY machine_id ORDER BY seq) AS maintenance_no
+    SELECT *, count(*) FILTER (status = 'maintenance') OVER (
+        PARTITION BY machine_id ORDER BY seq
+    ) AS maintenance_no
     FROM timed_intervals
 )
 SELECT

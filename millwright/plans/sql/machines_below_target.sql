@@ -1,5 +1,5 @@
 -- The three machines per line that miss their shift targets most.
-WITH judged AS (
+WITH compared AS (
     SELECT
         machine_id, round(oee, 9) < target_efficiency AS is_missed,
         row_number() OVER (PARTITION BY machine_id ORDER BY shift_date, shift_no) AS n
@@ -7,10 +7,12 @@ WITH judged AS (
     WHERE is_missed IS NOT NULL
 ),
 streaks AS (
-    SELECT *, n - max(if(is_missed, 0, n)) OVER (PARTITION BY machine_id ORDER BY n) AS streak FROM judged
+    SELECT *, n - max(if(is_missed, 0, n)) OVER (PARTITION BY machine_id ORDER BY n) AS streak FROM compared
 ),
 records AS (
-    SELECT machine_id, count(*) AS shifts, count(*) FILTER (is_missed) AS missed, max(streak) AS longest_streak
+    SELECT
+        machine_id, count(*) AS shifts, count(*) FILTER (is_missed) AS missed,
+        max(streak) AS longest_streak
     FROM streaks
     GROUP BY ALL
 )

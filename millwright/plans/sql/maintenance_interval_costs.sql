@@ -30,5 +30,7 @@ costs AS (
 SELECT
     machine_type, interval_hours, expected_failures,
     (4 + expected_failures * repair_hours) / interval_hours AS downtime_per_hour,
-    (row_number() OVER (PARTITION BY machine_type ORDER BY downtime_per_hour, interval_hours))::INTEGER AS place
+    (row_number() OVER (
+        PARTITION BY machine_type ORDER BY downtime_per_hour, interval_hours
+    ))::INTEGER AS place
 FROM costs

@@ -13,7 +13,9 @@ WITH times AS (
 outputs AS (
     SELECT
         machine_id,
-        cycle_time * (SELECT coalesce(sum(delta), 0) FROM cycle_deltas WHERE machine_id = m.machine_id) AS ideal_s,
+        cycle_time * (
+            SELECT coalesce(sum(delta), 0) FROM cycle_deltas WHERE machine_id = m.machine_id
+        ) AS ideal_s,
         (
             SELECT coalesce(avg((result = 'ok')::INTEGER), 1)
             FROM clean_inspections WHERE machine_id = m.machine_id

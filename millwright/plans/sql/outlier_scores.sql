@@ -1,6 +1,8 @@
 -- Modified z-scores against the fault-free readings of the same machine and status.
 WITH centred AS (
-    SELECT *, median(if(is_anomaly, NULL, sensor_value)) OVER (PARTITION BY machine_id, status, sensor) AS centre
+    SELECT *, median(if(is_anomaly, NULL, sensor_value)) OVER (
+        PARTITION BY machine_id, status, sensor
+    ) AS centre
     FROM sensor_values JOIN reading_labels USING (metric_id, machine_id, ts)
 ),
 scored AS (

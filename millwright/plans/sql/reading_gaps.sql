@@ -11,6 +11,8 @@ ticks AS (
     WHERE step IS NOT NULL
     GROUP BY machine_id
 )
-SELECT machine_id, gap_start, gap_end, step / 1e6 AS gap_s, tick / 1e6 AS tick_s, step // tick - 1 AS missing_readings
+SELECT
+    machine_id, gap_start, gap_end, step / 1e6 AS gap_s, tick / 1e6 AS tick_s,
+    step // tick - 1 AS missing_readings
 FROM steps JOIN ticks USING (machine_id)
 WHERE step > 2 * tick

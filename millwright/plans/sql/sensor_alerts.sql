@@ -1,6 +1,8 @@
 -- Temperatures and vibrations near or above the machine's limit.
 WITH limited AS (
-    SELECT *, CASE sensor WHEN 'temperature' THEN max_temperature WHEN 'vibration' THEN max_vibration END AS max_value
+    SELECT *, CASE sensor
+        WHEN 'temperature' THEN max_temperature WHEN 'vibration' THEN max_vibration
+    END AS max_value
     FROM sensor_values JOIN registered_machines USING (machine_id)
 )
 SELECT

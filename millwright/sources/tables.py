@@ -4,6 +4,7 @@ Tables are plain Parquet folders that any reader can open. They expect one write
 """
 
 import json
+import secrets
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -100,7 +101,9 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add all rows."""
         self.apply_pending_update()
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under the usual attempt number, the commit would adopt the files of a killed append too.
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add one row for each key that is not stored yet. A key must determine its date."""

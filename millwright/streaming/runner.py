@@ -1,6 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,7 +12,8 @@ from millwright.sources.tables import stored_schema
 
 logger = logging.getLogger(__name__)
 
-_CHECK_EVERY_SECONDS = 30
+_POLL_SECONDS = 0.1
+_CHECK_EVERY_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,7 @@ class StreamOptions:
 
 
 DRAIN = StreamOptions()
+LIVE = StreamOptions(every="1 minute")
 
 
 def start_batches(
@@ -63,12 +66,16 @@ def run_appending(rows: DataFrame, folder: str, name: str, options: StreamOption
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. An error in one, or an interrupt, stops them all."""
     try:
-        for query in queries:
-            while not query.awaitTermination(_CHECK_EVERY_SECONDS):
+        next_check = time.monotonic() + _CHECK_EVERY_SECONDS
+        while any(query.isActive for query in queries):
+            # An interrupt arrives cleanly during a sleep, but not during a wait inside the JVM.
+            time.sleep(_POLL_SECONDS)
+            if time.monotonic() > next_check:
+                next_check += _CHECK_EVERY_SECONDS
                 _check(queries)
         _check(queries)
     except KeyboardInterrupt:
-        logger.info("Interrupted; the next start resumes from the last finished batch")
+        logger.warning("Interrupted; the next start resumes after the last finished batch")
     finally:
         for query in queries:
             query.stop()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.ml.forests import feature_vector, fit_chance, with_chance
 from millwright.ml.inputs import single_reading_inputs
+from millwright.ml.storage import load_model
 from millwright.operators.cleaning import clean_rows
 from millwright.operators.features import with_spec_ratios
 from millwright.schemas import READINGS
@@ -17,7 +18,7 @@ from millwright.streaming.runner import DRAIN, StreamOptions, run_appending
 
 def fit_detector(labelled: DataFrame, machines: DataFrame) -> PipelineModel:
     """Learn ``is_anomaly`` from nothing but a reading and its machine, so scoring needs no state."""
-    examples = _with_features(labelled, machines).select("features", "is_anomaly")
+    examples = _with_features(labelled, machines).select(*READINGS.key, "features", "is_anomaly")
     return fit_chance(materialize(examples), "is_anomaly")
 
 
@@ -37,7 +38,7 @@ def track_scores(
 ) -> DataFrame:
     """Append the saved detector's score for each reading from ``since`` on."""
     readings = clean_rows(raw, READINGS, options.lateness, only=F.col("ts") >= F.lit(since))
-    scores = score_readings(readings, machines, PipelineModel.load(model_path))
+    scores = score_readings(readings, machines, load_model(raw.sparkSession, PipelineModel, model_path))
     return run_appending(scores, folder, "scores", options)
 
 

@@ -1,6 +1,6 @@
 """A small random plant, made up for the tests, that is as awkward as the input formats allow.
 
-Instants lie on or a microsecond beside round times, so that rows tie with each other and with the
+Instants lie on or a microsecond beside whole minutes, so that rows tie with each other and with the
 edges of slices, windows and shifts. Payloads and log lines are corrupted on purpose.
 """
 

@@ -11,7 +11,7 @@ from millwright.lake import merges
 from millwright.lake.layout import Lake
 from millwright.operators.rollups import sensor_rollup
 from millwright.operators.states import split_intervals
-from millwright.plans import fleet_reports, layers
+from millwright.plans import faults, fleet_reports, layers
 from millwright.plans.plant import Plant
 from millwright.plans.sql import statement, statement_over_records
 from millwright.schemas import EVENTS, INSPECTIONS, READINGS
@@ -77,8 +77,10 @@ def test_refresh_replaces_its_dates_and_no_others(spark, awkward_dir, tmp_path):
 
 def test_reports_read_a_lake_like_the_raw_tables(spark, awkward_dir, tmp_path):
     layers.refresh_lake(spark, awkward_dir, str(tmp_path))
-    expected = duckdb_over(awkward_dir).sql(statement("fleet_summary")).to_arrow_table()
-    assert_same_rows(fleet_reports.fleet_summary(spark, str(tmp_path)), expected)
+    layers.silver_fault_episodes(spark, awkward_dir, str(tmp_path))
+    for job in (fleet_reports.fleet_summary, faults.detector_evaluation):
+        expected = duckdb_over(awkward_dir).sql(statement(job.__name__)).to_arrow_table()
+        assert_same_rows(job(spark, str(tmp_path)), expected)
 
 
 @pytest.fixture

@@ -43,6 +43,13 @@ def test_known_keys_are_not_appended_again(table, rows):
     assert rows_of(table.read(), "value") == [(1,), (2,), (3,)]
 
 
+def test_files_of_a_killed_append_are_not_adopted_by_the_next(dated, rows):
+    finished_task = f"{dated.path}/_temporary/0/task_202503280000_0001_m_000000/day={FIRST}"
+    rows(("a", 0, 1)).write.parquet(finished_task)
+    dated.append_new(rows(("a", 0, 1)), ["name"])
+    assert rows_of(dated.read(), "name") == [("a",)]
+
+
 def test_upsert_replaces_by_key(table, rows):
     table.upsert(rows(("a", 0, 1), ("b", 0, 2), ("c", 1, 3)), ["name"])
     for _ in range(2):
