@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import DAY, MINUTE, bucket_no, bucket_start, shifted, utc_date
 from millwright.functions.columns import is_true
 from millwright.lake.layout import ORIGIN, ORIGIN_FIELDS, Lake
-from millwright.operators.cleaning import accepted_rows, first_delivery, rejection_cause
+from millwright.operators.cleaning import accepted_rows, rejection_cause
+from millwright.operators.frames import first_per_key
 from millwright.operators.oee import oee_by_shift, with_change_kind
 from millwright.operators.production import production_signals
 from millwright.operators.rollups import ROLLUP_KEY, WINDOW_MINUTES, sensor_rollup
@@ -60,7 +61,7 @@ def _unusable(decoded: DataFrame) -> DataFrame:
 
 def _merge_into_silver(table: Table, arrivals: DataFrame, feed: Feed) -> None:
     """Append new events. Dates are rewritten only if an earlier record of a known event turns up."""
-    events = first_delivery(arrivals, feed, ORIGIN.name)
+    events = first_per_key(arrivals, feed.key, ORIGIN.name)
     table.apply_pending_update()
     if not table.exists():
         table.append(events)

@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import ColumnOrName
 from millwright.session import fits_in_a_broadcast, positive_setting
 
 SALT_SETTING = "spark.millwright.saltBuckets"
@@ -17,6 +18,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """The first row of each key in the given order. Each task keeps only its own first one."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

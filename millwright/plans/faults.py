@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.wear import wear
 from millwright.operators import anomalies, cleaning, features, labels, nominal
+from millwright.operators.frames import first_per_key
 from millwright.plans.plant import Plant
 from millwright.rules import EPISODE_GAP_SECONDS
 from millwright.schemas import READINGS
@@ -80,7 +81,7 @@ def labelled_sensor_dataset(
     malformed = F.when(F.col("corrupt_line").isNotNull(), "malformed_line")
     unusable = lines.withColumn("cause", F.coalesce(malformed, cleaning.rejection_cause(READINGS)))
     accepted = cleaning.accepted_rows(lines, READINGS)
-    readings = cleaning.first_delivery(accepted, READINGS, "file_name", "line_no")
+    readings = first_per_key(accepted, READINGS.key, "file_name", "line_no")
     dataset = labels.with_labels(readings, plant.episodes).select(
         *READINGS.clean_schema.names, wear().alias("wear"), "is_anomaly", "anomaly_type"
     )

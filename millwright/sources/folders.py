@@ -26,6 +26,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files a folder holds, and their total size."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     file_system, location = _locate(spark, path)

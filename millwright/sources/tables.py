@@ -9,11 +9,12 @@ from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from millwright.functions.clock import utc_date
+from millwright.operators.frames import first_per_key
 from millwright.schemas import LONG
 from millwright.session import materialize
 from millwright.sources import folders
@@ -22,6 +23,9 @@ from millwright.sources import folders
 WHOLE_TABLE = {"partitionOverwriteMode": "static"}
 _WRITTEN_FOLDERS = {"partitionOverwriteMode": "dynamic"}
 
+# A date is worth compacting if it has several files, and they average less than this.
+_SMALL_FILE_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class DatesFrom:
@@ -152,6 +156,14 @@ class Table:
         folders.write_text(self.spark, self._pending_note, json.dumps(emptied, default=str))
         self.apply_pending_update()
 
+    def compact(self, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the dates that frequent appends have scattered over small files."""
+        self.apply_pending_update()
+        sizes = {day: folders.files_and_bytes(self.spark, self._folder(day)) for day in self.dates()}
+        scattered = {day for day, (files, size) in sizes.items() if files > 1 + size // _SMALL_FILE_BYTES}
+        if scattered:
+            self.update(tidy, scattered)
+
     def apply_pending_update(self) -> None:
         """Copy in the content of an update that is still pending, if there is one."""
         has_note = folders.exists(self.spark, self._pending_note)
@@ -222,6 +234,11 @@ class RevisedTable:
 
     def read(self, dates: Container[date] = ALL_DATES) -> DataFrame:
         """The current row of each key."""
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("revision"))
-        ranked = self.log.read(dates).withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age", "revision")
+        return self._newest(self.log.read(dates)).drop("revision")
+
+    def compact(self) -> None:
+        """Merge small files, and drop the superseded rows in them."""
+        self.log.compact(self._newest)
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        return first_per_key(revisions, self.keys, F.desc("revision"))

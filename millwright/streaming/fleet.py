@@ -63,7 +63,7 @@ def track_machine_statistics(
 
         tallies.update(with_news)
 
-    run_batches(entries, folder, options, absorb)
+    run_batches(entries, folder, options, absorb, [counted])
     report = statistics_report(tallies.read())
     save(fleet_summary(report, machines), f"{folder}/fleet_summary")
     return report

@@ -1,14 +1,14 @@
 """Streams that fill a lake. They find replays by comparing with it, so no lateness is too great."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from millwright.lake.layout import Lake
 from millwright.lake.loads import load_feed
 from millwright.lake.merges import merge_records
-from millwright.schemas import RECORD_KEY, Feed
+from millwright.schemas import FEEDS, RECORD_KEY, Feed
 from millwright.streaming.runner import DRAIN, StreamOptions, start_batches, wait_for
 
 
@@ -18,20 +18,20 @@ def ingest_bronze(records: DataFrame, lake: Lake, options: StreamOptions = DRAIN
     def land(batch: DataFrame, _: int) -> None:
         lake.bronze.append_new(batch, RECORD_KEY)
 
-    wait_for(start_batches(records, f"{lake.root}/checkpoints/bronze", options, land))
+    wait_for(start_batches(records, f"{lake.root}/checkpoints/bronze", options, land, [lake.bronze]))
 
 
 def ingest_feeds(raw: Mapping[Feed, DataFrame], lake: Lake, options: StreamOptions = DRAIN) -> None:
     """Append each clean event of the feeds to its Silver table once."""
 
-    def load(feed: Feed, batch: DataFrame, _: int) -> None:
-        load_feed(lake, feed, batch)
+    def start(feed: Feed) -> StreamingQuery:
+        def load(batch: DataFrame, _: int) -> None:
+            load_feed(lake, feed, batch)
 
-    queries = [
-        start_batches(rows, f"{lake.root}/checkpoints/{feed.table}", options, partial(load, feed))
-        for feed, rows in raw.items()
-    ]
-    wait_for(*queries)
+        checkpoint = f"{lake.root}/checkpoints/{feed.table}"
+        return start_batches(raw[feed], checkpoint, options, load, [lake.silver(feed)])
+
+    wait_for(*map(start, raw))
 
 
 def broker_to_gold(
@@ -42,4 +42,5 @@ def broker_to_gold(
     def merge(batch: DataFrame, _: int) -> None:
         merge_records(lake, batch, machines)
 
-    wait_for(start_batches(records, f"{lake.root}/checkpoints/layers", options, merge))
+    appended = [lake.bronze, lake.rejected_records, *map(lake.silver, FEEDS)]
+    wait_for(start_batches(records, f"{lake.root}/checkpoints/layers", options, merge, appended))

@@ -49,7 +49,7 @@ def track_state_intervals(raw: DataFrame, folder: str, options: StreamOptions =
         recent = join_lookup(events.read(dates), firsts).where(F.col("ts") >= F.col("_first"))
         intervals.update(lambda stored: _continue_intervals(stored, firsts, recent), dates)
 
-    run_batches(arrivals, folder, options, absorb)
+    run_batches(arrivals, folder, options, absorb, [events])
     finished = intervals.read().where(~F.col("is_open"))
     return finished.withColumns(
         {
@@ -84,7 +84,7 @@ def track_oee(
         recomputed = oee_by_window(signals, machines, minutes).join(restarts, "machine_id")
         windows.revise(recomputed.where(F.col("window_start") >= F.col("restart_ts")), batch_id)
 
-    run_batches(arrivals, folder, options, absorb)
+    run_batches(arrivals, folder, options, absorb, [stored, windows])
     return windows.read()
 
 

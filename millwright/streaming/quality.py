@@ -87,5 +87,5 @@ def track_reject_context(
         relevant = near_touched(stored.where(F.col(READINGS.id).isNotNull()), -1, 0, 1)
         contexts.revise(reject_context(stale, relevant), batch_id)
 
-    run_batches(arrivals, folder, options, absorb)
+    run_batches(arrivals, folder, options, absorb, [evidence, contexts])
     return contexts.read()

@@ -2,13 +2,13 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millwright.sources.tables import stored_schema
+from millwright.sources.tables import RevisedTable, Table, stored_schema
 
 logger = logging.getLogger(__name__)
 
@@ -28,11 +28,13 @@ class StreamOptions:
             State older than this is released, and later rows are dropped with a warning. The
             default is fifteen times the two days by which feeds are known to lag. ``None`` keeps
             all state. Jobs that compare with stored tables accept any lateness.
+        compact_after: The number of batches after which the small files that they left are merged.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     lateness: str | None = "30 days"
+    compact_after: int = 100
 
 
 DRAIN = StreamOptions()
@@ -44,16 +46,31 @@ def start_batches(
     checkpoint: str,
     options: StreamOptions,
     on_batch: Callable[[DataFrame, int], None],
+    appended: Sequence[Table | RevisedTable] = (),
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``on_batch``, which must be safe to repeat."""
-    return _writer(rows, checkpoint, options).outputMode("update").foreachBatch(on_batch).start()
+    """Hand each batch of new or changed rows to ``on_batch``, which must be safe to repeat.
+
+    The tables that it has ``appended`` to are compacted now and then, between two batches.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        on_batch(batch, batch_id)
+        if (batch_id + 1) % options.compact_after == 0:
+            for table in appended:
+                table.compact()
+
+    return _writer(rows, checkpoint, options).outputMode("update").foreachBatch(handle).start()
 
 
 def run_batches(
-    rows: DataFrame, folder: str, options: StreamOptions, on_batch: Callable[[DataFrame, int], None]
+    rows: DataFrame,
+    folder: str,
+    options: StreamOptions,
+    on_batch: Callable[[DataFrame, int], None],
+    appended: Sequence[Table | RevisedTable] = (),
 ) -> None:
     """Run ``start_batches`` to its end, with the checkpoint inside the job's folder."""
-    wait_for(start_batches(rows, f"{folder}/checkpoint", options, on_batch))
+    wait_for(start_batches(rows, f"{folder}/checkpoint", options, on_batch, appended))
 
 
 def run_appending(rows: DataFrame, folder: str, name: str, options: StreamOptions) -> DataFrame:

@@ -83,7 +83,7 @@ def track_anomaly_episodes(
 
         episodes.update(rebuilt, dates_reached(first_starts(changed)))
 
-    run_batches(updates, folder, options, absorb)
+    run_batches(updates, folder, options, absorb, [bursts])
     return episodes.read()
 
 
@@ -92,5 +92,5 @@ def _track_windows(
 ) -> DataFrame:
     path = f"{folder}/windows"
     table = RevisedTable(windows.sparkSession, path, windows.schema, keys, "window_start")
-    run_batches(windows, folder, options, table.revise)
+    run_batches(windows, folder, options, table.revise, [table])
     return table.read()

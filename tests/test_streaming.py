@@ -76,13 +76,13 @@ def second_batch_twice():
     """Repeat a batch, as Spark does when a job stops before it has recorded the batch."""
     start_batches = runner.start_batches
 
-    def start_repeating(rows, checkpoint, options, on_batch):
+    def start_repeating(rows, checkpoint, options, on_batch, appended):
         def twice(batch, batch_id):
             on_batch(batch, batch_id)
             if batch_id == 1:
                 on_batch(batch, batch_id)
 
-        return start_batches(rows, checkpoint, options, twice)
+        return start_batches(rows, checkpoint, options, twice, appended)
 
     with pytest.MonkeyPatch.context() as patch:
         for module in (runner, ingestion):
@@ -95,7 +95,8 @@ def test_restarted_stream_with_late_rows_matches_batch(
     spark, awkward_dir, tmp_path, second_batch_twice, side_by_side, job
 ):
     def check(job):
-        *_, table = run_in_parts(spark, job, tempfile.mkdtemp(dir=tmp_path), deliveries())
+        folder = tempfile.mkdtemp(dir=tmp_path)
+        *_, table = run_in_parts(spark, job, folder, deliveries(), compact_after=2)
         assert_same_rows(table, duckdb_over(awkward_dir).sql(STATEMENTS[job]).to_arrow_table())
 
     side_by_side(check)

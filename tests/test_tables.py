@@ -82,8 +82,20 @@ def test_update_that_stopped_after_wiping_the_old_rows_loses_nothing(table, rows
 
 
 def test_newest_revision_counts(spark, tmp_path, rows):
-    table = RevisedTable(spark, str(tmp_path), SCHEMA, ["name"], "ts")
+    table = RevisedTable(spark, f"{tmp_path}/table", SCHEMA, ["name"], "ts")
     table.revise(rows(("a", 0, 1), ("b", 0, 2)), 0)
     for _ in range(2):
         table.revise(rows(("a", 0, 7)), 1)
     assert rows_of(table.read(), "name", "value") == [("a", 7), ("b", 2)]
+    table.compact()
+    assert rows_of(table.log.read(), "name", "value", "revision") == [("a", 7, 1), ("b", 2, 0)]
+
+
+def test_compaction_merges_scattered_dates_only(dated, rows):
+    for entry in [("a", 0, 1), ("b", 0, 2), ("c", 1, 3)]:
+        dated.append(rows(entry))
+    before = set(Path(dated.path).rglob("*.parquet"))
+    dated.compact()
+    after = set(Path(dated.path).rglob("*.parquet"))
+    assert (len(after), len(after & before)) == (2, 1)
+    assert rows_of(dated.read(), "value") == [(1,), (2,), (3,)]
