@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.clock import bucket_no
 from millwright.functions.columns import any_of
 from millwright.operators.frames import union_all
-from millwright.operators.series import SLICE, per_machine, sliced, up_to_here
+from millwright.operators.series import SLICE, per_machine, slice_width, sliced, up_to_here
 
 
 def asof_join(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def asof_join(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
     ``rows`` one shuffle.
     """
     probes = sliced(rows).withColumn("_is_probe", F.lit(True))
-    entries = sliced(union_all(_packed(lookup, name) for name, lookup in lookups.items()))
+    entries = union_all(_packed(lookup, name) for name, lookup in lookups.items())
+    entries = entries.withColumn(SLICE, bucket_no("ts", slice_width(rows)))
     seeds = _slice_seeds(probes, entries, list(lookups))
     so_far = up_to_here(per_machine("ts", "_is_probe").inside)
     return (

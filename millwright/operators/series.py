@@ -12,19 +12,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import SECOND, bucket_no
+from millwright.functions.clock import DAY, SECOND, bucket_no
 from millwright.functions.numbers import or_zero
 from millwright.session import positive_setting
 
 SLICE = "_slice"
 CARRY = "_carry"
 SLICE_SETTING = "spark.millwright.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 600
+
+_USUAL_SLICE_SECONDS = (600, 300, 60, 30, 10, 5, 1)
+_WEEK_SECONDS = 7 * DAY // SECOND
 
 
 def slice_width(rows: DataFrame) -> int:
-    """The session's slice width in microseconds."""
-    return positive_setting(rows.sparkSession, SLICE_SETTING, DEFAULT_SLICE_SECONDS) * SECOND
+    """The session's slice width in microseconds.
+
+    Unless it is set, it narrows as the session's shuffle partitions grow: a machine that sends a
+    third of a week's rows gets at least a third as many slices as there are partitions.
+    """
+    spark = rows.sparkSession
+    widest = 3 * _WEEK_SECONDS / spark._jconf.numShufflePartitions()
+    default = next((seconds for seconds in _USUAL_SLICE_SECONDS if seconds <= widest), 1)
+    return positive_setting(spark, SLICE_SETTING, default) * SECOND
 
 
 def sliced(rows: DataFrame, instant: str = "ts") -> DataFrame:

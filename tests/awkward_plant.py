@@ -44,7 +44,7 @@ REASONS = [None, "", "jam", "Jam", 'said "stop"\nand left', "主軸の異音", "
 @cache
 def tables() -> dict[str, list[dict]]:
     """The rows of all input tables, in random order and with replays."""
-    make = _Maker(random.Random(11))
+    make = _Maker(random.Random(11), SENDERS)
     return {
         "machine_registry": _registry(),
         "machine_events": make.many(make.event, 700),
@@ -57,6 +57,21 @@ def tables() -> dict[str, list[dict]]:
     }
 
 
+@cache
+def sparse_tables() -> dict[str, list[dict]]:
+    """Many machines with a few rows each, days apart: each is its own trial of carrying state."""
+    names = [f"m{number}" for number in range(120)]
+    make = _Maker(random.Random(12), names)
+    schedules = [entry["shift_schedule"] for entry in _registry()[:3]]
+    return {
+        "machine_registry": [machine(name, shift_schedule=make.pick(schedules)) for name in names],
+        "machine_events": make.many(make.event, 1100),
+        "sensor_metrics": make.many(make.reading, 12_000),
+        "quality_events": make.many(make.inspection, 600),
+        "topic_records": make.with_replays(make.records(1800)),
+    }
+
+
 def _registry() -> list[dict]:
     targets = {"base_uptime": 0.9, "mtbf_hours": 5.0, "mttr_hours": 2.0}
     odd_shifts = [("00:00", "08:15"), ("8:00", "16:00"), ("08:00", "08:00"), (None, "10:00")]
@@ -73,8 +88,9 @@ def _registry() -> list[dict]:
 
 
 class _Maker:
-    def __init__(self, chance: random.Random):
+    def __init__(self, chance: random.Random, senders: list[str | None]):
         self.chance = chance
+        self.senders = senders
         self.pick = chance.choice
 
     def many(self, make_row, count: int) -> list[dict]:
@@ -100,7 +116,7 @@ class _Maker:
             text = text[:-4] + "Z"
         return row | {
             id_column: self.rarely(row[id_column], row[id_column].upper(), row[id_column][4:]),
-            "machine_id": self.pick(SENDERS),
+            "machine_id": self.pick(self.senders),
             "event_time": self.rarely(text, text, *BAD_TIMES),
         }
 
@@ -184,7 +200,7 @@ class _Maker:
         ]
 
     def log_line(self) -> dict:
-        name, fault = self.pick(SENDERS), self.rarely(self.pick(FAULT_TYPES), "gremlins")
+        name, fault = self.pick(self.senders), self.rarely(self.pick(FAULT_TYPES), "gremlins")
         start = f"[ANOMALY INJECTED] {name}: {fault} for {self.pick([0, 30, 60, 180, 90000])}s"
         end = f"[ANOMALY ENDED] {name}:{self.pick(['', ' over'])}"
         printed = [
@@ -201,7 +217,7 @@ class _Maker:
     def fault_plan(self, number: int) -> dict:
         return {
             "plan_id": number,
-            "machine_id": self.pick(SENDERS),
+            "machine_id": self.pick(self.senders),
             "anomaly_type": self.rarely(self.pick(FAULT_TYPES), None, "POWER_SURGE"),
             "start_ts": self.rarely(at(self.seconds()), None),
             "duration_s": self.rarely(self.pick([30, 60, 180, 700]), None, 0, -30, 4000),

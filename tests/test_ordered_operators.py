@@ -13,7 +13,14 @@ from millwright.functions.clock import SECOND, shifted
 from millwright.operators.asof import asof_join
 from millwright.operators.medians import histogram, middle_values
 from millwright.operators.outliers import outlier_scores
-from millwright.operators.series import SLICE_SETTING, before_here, per_machine, sliced, up_to_here
+from millwright.operators.series import (
+    SLICE_SETTING,
+    before_here,
+    per_machine,
+    slice_width,
+    sliced,
+    up_to_here,
+)
 from millwright.operators.spans import aggregate_spans
 from millwright.plans import effectiveness, machine_states, upkeep
 from millwright.plans.plant import Plant
@@ -164,6 +171,13 @@ def test_results_do_not_depend_on_session_settings(spark, awkward_dir, side_by_s
     side_by_side(check)
 
 
+@pytest.mark.parametrize("partitions, seconds", [(8, 600), (3000, 600), (20_000, 60), (10**7, 1)])
+def test_slices_narrow_on_larger_clusters(spark, partitions, seconds):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    assert slice_width(session.range(1)) == seconds * SECOND
+
+
 def test_slice_width_must_be_positive(spark):
     with pytest.raises(ValueError, match="must be positive"):
         sliced(frame(with_slices_of(spark, 0), SCHEMA, []))

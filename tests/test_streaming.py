@@ -1,5 +1,6 @@
 """Streams end up with the batch result, whatever the batches, their order, and stops in between."""
 
+import re
 import tempfile
 from pathlib import Path
 
@@ -102,6 +103,35 @@ def test_restarted_stream_with_late_rows_matches_batch(
     side_by_side(check)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.broker_to_gold,
+        live.stream_anomaly_episodes,
+        live.stream_oee,
+        live.stream_reject_context,
+        live.stream_state_intervals,
+    ],
+)
+def test_partial_recomputation_is_right_for_any_order_of_days(spark, tmp_path, side_by_side, job):
+    def part_of(position: int, row: dict) -> int:
+        day = re.search(r"-(\d\d)T", str(row.get("event_time") or row.get("payload")))
+        return int(day[1]) % 4 if day and position % 7 else position % 2
+
+    def check(job):
+        folder = tempfile.mkdtemp(dir=tmp_path)
+        for part in range(4):
+            tables = {
+                name: [row for position, row in enumerate(rows) if part_of(position, row) == part]
+                for name, rows in awkward_plant.sparse_tables().items()
+            }
+            write_plant(folder, part, **tables)
+        table = job(spark, folder, options=StreamOptions(files_per_batch=1))
+        assert_same_rows(table, duckdb_over(folder).sql(STATEMENTS[job]).to_arrow_table())
+
+    side_by_side(check)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 @pytest.mark.parametrize("plant", ["sample", "empty"])
 def test_stream_in_one_batch_matches_batch(spark, sample_dir, empty_dir, side_by_side, plant, job):
