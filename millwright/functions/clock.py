@@ -1,6 +1,7 @@
 """Time as whole microseconds since the epoch: sums are exact and buckets follow the UTC clock."""
 
-from datetime import UTC, date, datetime, time
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,29 @@ DAY = 24 * HOUR
 _WIRE_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}(?:\d{3})?Z\z"
 
 
+@dataclass(frozen=True)
+class DateRange:
+    """The UTC dates from ``first`` to ``last``, both included."""
+
+    first: date = date.min
+    last: date = date.max
+
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
+    def holds_text(self, text: ColumnOrName) -> Column:
+        """Whether a well-formed time text is on these dates. It is not parsed, so scans can skip."""
+        return as_column(text).between(self.first.isoformat(), f"{self.last.isoformat()}T24")
+
+
+ALL_DATES = DateRange()
+
+
+def date_of(instant: datetime) -> date:
+    """The UTC date of a Python instant."""
+    return instant.astimezone(UTC).date()
+
+
 def parse_instant(text: ColumnOrName) -> Column:
     """The instant of a time text; null unless it has the wire layout and names a real time."""
     return F.when(as_column(text).rlike(_WIRE_LAYOUT), as_column(text).try_cast("timestamp"))
@@ -56,8 +80,3 @@ def buckets_touched(start_us: ColumnOrName, end_us: ColumnOrName, width: int) ->
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(bucket_no(instant, DAY).cast("int"))
-
-
-def midnight(day: date) -> datetime:
-    """The instant at which a UTC date begins."""
-    return datetime.combine(day, time.min, UTC)

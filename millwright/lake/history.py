@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import utc_date
+from millwright.functions.clock import ALL_DATES, utc_date
 from millwright.operators.frames import join_lookup
 from millwright.operators.production import SIGNAL_SCHEMA
 from millwright.session import materialize
-from millwright.sources.tables import ALL_DATES, Table, distinct_dates
+from millwright.sources.tables import Table, distinct_dates
 
 
 def closing_signals(signals: DataFrame, *periods: Column) -> DataFrame:

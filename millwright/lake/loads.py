@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import DAY, utc_date
+from millwright.functions.clock import ALL_DATES, DAY, DateRange, utc_date
 from millwright.lake.history import closing_signals
 from millwright.lake.layout import ORIGIN, Lake
 from millwright.operators.cleaning import accepted_rows, clean_rows, rejected_rows
@@ -18,10 +18,7 @@ from millwright.operators.rollups import sensor_rollup
 from millwright.operators.states import split_intervals, state_intervals
 from millwright.schemas import EVENTS, INSPECTIONS, READINGS, Feed
 from millwright.session import materialize, run_together
-from millwright.sources.tables import ALL_DATES, save
-
-# A shift that starts on one date has ended two midnights later.
-SHIFT_REACH = timedelta(days=2)
+from millwright.sources.tables import save
 
 
 def load_machines(lake: Lake, registry: DataFrame) -> DataFrame:
@@ -65,7 +62,7 @@ def refresh_layers(
     def replace_feed(feed: Feed) -> None:
         rows = raw[feed]
         if dates is not None:
-            rows = rows.where(_sent_between(min(dates), max(dates) + timedelta(days=1)))
+            rows = rows.where(DateRange(min(dates), max(dates)).holds_text("event_time"))
         clean = in_scope(clean_rows(rows, feed), utc_date("ts"))
         lake.silver(feed).replace(_without_origin(clean), scope)
 
@@ -89,11 +86,6 @@ def refresh_layers(
     run_together(replace_readings, replace_signals, replace_production)
 
 
-def _sent_between(first: date, end: date) -> Column:
-    """A filter on the raw time text, whose layout sorts by date, so that it reaches the scan."""
-    return (F.col("event_time") >= first.isoformat()) & (F.col("event_time") < end.isoformat())
-
-
 def _all_signals(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     return production_signals(*(accepted_rows(raw[feed], feed) for feed in (EVENTS, INSPECTIONS)))
 
@@ -101,16 +93,16 @@ def _all_signals(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 def _signals_around(raw: Mapping[Feed, DataFrame], dates: Collection[date]) -> DataFrame:
     """The signals that the shifts of these dates need. Other dates are condensed while scanning.
 
-    Earlier signals carry status and counter in. A later event shows that the last status lasted.
+    Night shifts reach into the next date. Earlier signals carry status and counter in, and a later
+    event shows that the last status lasted.
     """
-    first, end = min(dates), max(dates) + SHIFT_REACH
+    is_needed = DateRange(min(dates), max(dates) + timedelta(days=1)).holds_text("event_time")
 
     def signals(sent: Column) -> DataFrame:
         return _all_signals({feed: rows.where(sent) for feed, rows in raw.items()})
 
-    outside = (F.col("event_time") < first.isoformat()) | (F.col("event_time") >= end.isoformat())
-    condensed = closing_signals(signals(outside), utc_date("ts") < first)
-    return union_all([signals(_sent_between(first, end)), condensed])
+    condensed = closing_signals(signals(~is_needed), utc_date("ts") < min(dates))
+    return union_all([signals(is_needed), condensed])
 
 
 def _daily_intervals(signals: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.functions.clock import DateRange, date_of
 from millwright.operators import fleet
 from millwright.plans.plant import Plant
 from millwright.schemas import EVENTS, READINGS
@@ -26,7 +27,7 @@ def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The latest status and sensor reading of every machine at a point in time."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, data_dir, DateRange(last=date_of(as_of)))
     return fleet.fleet_snapshot(plant.accepted(EVENTS), plant.accepted(READINGS), as_of)
 
 

@@ -79,8 +79,8 @@ def export_topics_jsonl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export every topic to JSON Lines files for offline work, and return the written lines."""
-    path = f"{work_dir(spark, output_dir)}/topic_export"
-    exports.export_topics(Plant(spark, data_dir).table("topic_records"), path)
+    records = Plant(spark, data_dir).table("topic_records")
+    path = exports.export_topics(records, work_dir(spark, output_dir))
     return exports.read_exported_lines(spark, path)
 
 

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from millwright.functions.clock import ALL_DATES, DateRange
 from millwright.lake.layout import Lake
 from millwright.operators.cleaning import accepted_rows, clean_rows
 from millwright.operators.counters import cycle_deltas
@@ -22,11 +23,13 @@ class Plant:
     """Lazy frames over a folder of raw input tables, or over the root of a lake.
 
     On a lake, rows come straight from Silver, which spares each job the parsing and deduplicating.
+    Accepted and clean rows are limited to ``dates``, and files of other dates are skipped.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.dates = dates
 
     def table(self, name: str) -> DataFrame:
         """A raw input table."""
@@ -47,14 +50,14 @@ class Plant:
     def accepted(self, feed: Feed) -> DataFrame:
         """A feed's usable rows with replays left in, for work that replays cannot affect."""
         if self._lake:
-            return self._lake.silver(feed).read().select(*feed.clean_schema.names)
-        return accepted_rows(self.table(feed.table), feed)
+            return self._lake.silver(feed).read(self.dates).select(*feed.clean_schema.names)
+        return accepted_rows(self._raw(feed), feed)
 
     def clean(self, feed: Feed, only: Column | None = None) -> DataFrame:
         """A feed's clean rows, or just those that meet the condition ``only``."""
         if self._lake:
             return self.accepted(feed) if only is None else self.accepted(feed).where(only)
-        return clean_rows(self.table(feed.table), feed, only=only)
+        return clean_rows(self._raw(feed), feed, only=only)
 
     @cached_property
     def machines(self) -> DataFrame:
@@ -115,6 +118,10 @@ class Plant:
         """Clean readings with the status in force and their fault label."""
         return with_labels(self.readings, self.episodes, self.events)
 
+    def _raw(self, feed: Feed) -> DataFrame:
+        raw = self.table(feed.table)
+        return raw if self.dates == ALL_DATES else raw.where(self.dates.holds_text("event_time"))
+
     @cached_property
     def _lake(self) -> Lake | None:
         lake = Lake(self.spark, self.data_dir)

@@ -9,8 +9,12 @@ from millwright.sources.scans import scan
 from millwright.sources.tables import WHOLE_TABLE
 
 
-def export_topics(records: DataFrame, path: str) -> None:
-    """Replace the export at ``path``: one folder per topic, one line per record with a payload."""
+def export_topics(records: DataFrame, folder: str) -> str:
+    """Write an export inside ``folder``, in place of an earlier one, and return its path.
+
+    It has one folder per topic, and one line per record that has a payload.
+    """
+    path = f"{folder}/topic_export"
     (
         records.where(F.col("payload") != "")
         .dropDuplicates(RECORD_KEY)
@@ -20,6 +24,7 @@ def export_topics(records: DataFrame, path: str) -> None:
         .mode("overwrite")
         .text(path)
     )
+    return path
 
 
 def read_exported_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,14 +6,13 @@ Tables are plain Parquet folders that any reader can open. They expect one write
 import json
 import secrets
 from collections.abc import Callable, Container, Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from millwright.functions.clock import utc_date
+from millwright.functions.clock import ALL_DATES, DateRange, utc_date
 from millwright.operators.frames import first_per_key
 from millwright.schemas import LONG
 from millwright.session import materialize
@@ -27,19 +26,6 @@ _WRITTEN_FOLDERS = {"partitionOverwriteMode": "dynamic"}
 _SMALL_FILE_BYTES = 4 << 20
 
 
-@dataclass(frozen=True)
-class DatesFrom:
-    """All dates from ``first`` on."""
-
-    first: date = date.min
-
-    def __contains__(self, day: date) -> bool:
-        return day >= self.first
-
-
-ALL_DATES = DatesFrom()
-
-
 def stored_schema(schema: StructType | str) -> StructType:
     """Names and types only, without the watermark that a stream's columns carry."""
     return StructType.fromDDL(schema if isinstance(schema, str) else schema.simpleString())
@@ -50,9 +36,9 @@ def distinct_dates(rows: DataFrame, day: Column) -> set[date]:
     return {row[0] for row in rows.select(day).dropna().distinct().collect()}
 
 
-def dates_from(rows: DataFrame, day: Column) -> DatesFrom:
+def dates_from(rows: DataFrame, day: Column) -> DateRange:
     """All dates from the earliest value of a date expression on."""
-    return DatesFrom(rows.agg(F.min(day)).first()[0] or date.max)
+    return DateRange(rows.agg(F.min(day)).first()[0] or date.max)
 
 
 def save(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
@@ -123,7 +109,7 @@ class Table:
 
     def replace(self, rows: DataFrame, dates: Container[date] = ALL_DATES) -> None:
         """Make ``rows``, which must not be read from this table, the content of these dates."""
-        if dates is not ALL_DATES:
+        if dates != ALL_DATES:
             self.update(lambda _: rows, dates)
             return
         self.apply_pending_update()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import SECOND, shifted, utc_date
+from millwright.functions.clock import SECOND, DateRange, shifted, utc_date
 from millwright.functions.columns import is_true
 from millwright.operators.anomalies import FAULT_KEY, flag_bursts, merge_bursts, over_limit_flags
 from millwright.operators.cleaning import accepted_rows, clean_rows, deduplicate
@@ -13,7 +13,7 @@ from millwright.operators.sensors import ALERT_KEY, sensor_alerts
 from millwright.rules import EPISODE_GAP_SECONDS
 from millwright.schemas import READINGS
 from millwright.session import materialize
-from millwright.sources.tables import DatesFrom, RevisedTable, Table, dates_from
+from millwright.sources.tables import RevisedTable, Table, dates_from
 from millwright.streaming.runner import DRAIN, StreamOptions, run_appending, run_batches
 
 EPISODE_SCHEMA = (
@@ -63,7 +63,7 @@ def track_anomaly_episodes(
     bursts = RevisedTable(spark, f"{folder}/bursts", updates.schema, cell_key, "cell_start")
     episodes = Table(spark, f"{folder}/episodes", EPISODE_SCHEMA, "end_date", utc_date("end_ts"))
 
-    def dates_reached(starts: DataFrame) -> DatesFrom:
+    def dates_reached(starts: DataFrame) -> DateRange:
         return dates_from(starts, utc_date(shifted("_since", -gap_seconds * SECOND)))
 
     def first_starts(rows: DataFrame) -> DataFrame:

@@ -57,6 +57,13 @@ def test_scans_are_pruned_and_filtered(spark, sample_dir):
     assert "PushedFilters: [IsNotNull(machine_id), Not(EqualTo(machine_id,)), In(status" in plan
 
 
+def test_time_limit_reaches_the_scan_of_unparsed_times(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = physical_plan(fleet_reports.fleet_snapshot(session, sample_dir))
+    assert plan.count("LessThanOrEqual(event_time,2025-03-30T24)") == 2
+
+
 @pytest.fixture
 def one_busy_machine(spark):
     session = spark.newSession()
