@@ -37,22 +37,13 @@ def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.withColumn("cause", rejection_cause(feed)).where(F.col("cause").isNotNull())
 
 
-def deduplicate(rows: DataFrame, keys: list[str], lateness: str | None = None) -> DataFrame:
-    """One row per key. On a stream, ``lateness`` bounds how long keys are remembered."""
-    if rows.isStreaming and lateness:
-        rows = rows.withWatermark("ts", lateness)
-    return rows.dropDuplicates(keys)
-
-
-def clean_rows(
-    raw: DataFrame, feed: Feed, lateness: str | None = None, only: Column | None = None
-) -> DataFrame:
-    """The accepted rows of a batch or stream, each event once.
+def clean_rows(raw: DataFrame, feed: Feed, only: Column | None = None) -> DataFrame:
+    """The accepted rows, each event once.
 
     Rows that fail the condition ``only`` are dropped first, which spares them the shuffle.
     """
     accepted = accepted_rows(raw, feed)
-    return deduplicate(accepted if only is None else accepted.where(only), feed.key, lateness)
+    return (accepted if only is None else accepted.where(only)).dropDuplicates(feed.key)
 
 
 def normalize(raw: DataFrame, feed: Feed, zone: str, fill_defaults: bool = True) -> DataFrame:

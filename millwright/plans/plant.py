@@ -14,6 +14,7 @@ from millwright.operators.registry import machine_dimension
 from millwright.operators.sensors import ALERT_KEY, sensor_alerts
 from millwright.operators.states import state_intervals, with_status
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, Feed
+from millwright.session import fits_in_a_broadcast
 from millwright.sources.console import fault_episodes
 from millwright.sources.inputs import has_input, read_input
 from millwright.streaming.runner import StreamOptions
@@ -98,8 +99,10 @@ class Plant:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        """Sensor alerts. Replays are dropped among the few alerts, not among all readings."""
-        return sensor_alerts(self.accepted(READINGS), self.machines).dropDuplicates(ALERT_KEY)
+        """Sensor alerts. While the join needs no shuffle, only the few alerts are deduplicated."""
+        if fits_in_a_broadcast(self.machines):
+            return sensor_alerts(self.accepted(READINGS), self.machines).dropDuplicates(ALERT_KEY)
+        return sensor_alerts(self.readings, self.machines)
 
     @cached_property
     def episodes(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import MINUTE, bucket_start, shifted, utc_date
-from millwright.operators.cleaning import accepted_rows, clean_rows
+from millwright.operators.cleaning import accepted_rows
 from millwright.operators.frames import union_all
 from millwright.operators.quality import (
     CONTEXT_MINUTES,
@@ -18,6 +18,7 @@ from millwright.operators.quality import (
 from millwright.schemas import INSPECTIONS, READINGS
 from millwright.session import materialize
 from millwright.sources.tables import RevisedTable, Table, distinct_dates
+from millwright.streaming.replays import clean_stream
 from millwright.streaming.runner import DRAIN, StreamOptions, run_batches
 
 CONTEXT_SCHEMA = (
@@ -28,7 +29,7 @@ CONTEXT_SCHEMA = (
 
 def track_quality_alerts(raw: DataFrame, folder: str, options: StreamOptions = DRAIN) -> DataFrame:
     """Keep the list of machine-hours with a low yield, withdrawing those that recover."""
-    yields = yield_by_window(clean_rows(raw, INSPECTIONS, options.lateness))
+    yields = yield_by_window(clean_stream(raw, INSPECTIONS, options.lateness))
     schema = quality_alerts(yields).schema
     day = utc_date("window_start")
     standing = Table(raw.sparkSession, f"{folder}/alerts", schema, "window_date", day)

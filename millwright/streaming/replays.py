@@ -1,0 +1,38 @@
+"""Dropping replays from a stream."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from millwright.operators.cleaning import accepted_rows
+from millwright.schemas import Feed
+
+
+def thinned_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's accepted rows, less the replays that lie close together in one task.
+
+    On a stream Spark shuffles every copy before it deduplicates, so a producer stuck on one event
+    would flood a single task. This leaves one copy per Arrow batch, and needs no shuffle.
+    """
+    keys = feed.key
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    accepted = accepted_rows(raw, feed)
+    return accepted.mapInArrow(first_copies, accepted.schema)
+
+
+def each_once(rows: DataFrame, keys: list[str], lateness: str | None) -> DataFrame:
+    """One row per key, which must include ``ts``. ``lateness`` bounds how long keys are kept."""
+    return (rows.withWatermark("ts", lateness) if lateness else rows).dropDuplicates(keys)
+
+
+def clean_stream(raw: DataFrame, feed: Feed, lateness: str | None) -> DataFrame:
+    """A feed's accepted rows, each event once."""
+    return each_once(thinned_rows(raw, feed), feed.key, lateness)

@@ -6,13 +6,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.clock import DateRange, date_of
 from millwright.ml.forests import feature_vector, fit_chance, with_chance
 from millwright.ml.inputs import single_reading_inputs
 from millwright.ml.storage import load_model
-from millwright.operators.cleaning import clean_rows
 from millwright.operators.features import with_spec_ratios
 from millwright.schemas import READINGS
 from millwright.session import materialize
+from millwright.streaming.replays import each_once, thinned_rows
 from millwright.streaming.runner import DRAIN, StreamOptions, run_appending
 
 
@@ -37,7 +38,8 @@ def track_scores(
     options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Append the saved detector's score for each reading from ``since`` on."""
-    readings = clean_rows(raw, READINGS, options.lateness, only=F.col("ts") >= F.lit(since))
+    recent = thinned_rows(raw.where(DateRange(date_of(since)).holds_text("event_time")), READINGS)
+    readings = each_once(recent.where(F.col("ts") >= F.lit(since)), READINGS.key, options.lateness)
     scores = score_readings(readings, machines, load_model(raw.sparkSession, PipelineModel, model_path))
     return run_appending(scores, folder, "scores", options)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import SECOND, DateRange, shifted, utc_date
 from millwright.functions.columns import is_true
 from millwright.operators.anomalies import FAULT_KEY, flag_bursts, merge_bursts, over_limit_flags
-from millwright.operators.cleaning import accepted_rows, clean_rows, deduplicate
 from millwright.operators.frames import union_all
 from millwright.operators.rollups import ROLLUP_KEY, sensor_rollup, sliding_means
 from millwright.operators.sensors import ALERT_KEY, sensor_alerts
@@ -14,6 +13,7 @@ from millwright.rules import EPISODE_GAP_SECONDS
 from millwright.schemas import READINGS
 from millwright.session import materialize
 from millwright.sources.tables import RevisedTable, Table, dates_from
+from millwright.streaming.replays import clean_stream, each_once, thinned_rows
 from millwright.streaming.runner import DRAIN, StreamOptions, run_appending, run_batches
 
 EPISODE_SCHEMA = (
@@ -24,13 +24,13 @@ EPISODE_SCHEMA = (
 
 def track_sensor_rollup(raw: DataFrame, folder: str, options: StreamOptions = DRAIN) -> DataFrame:
     """Keep sensor statistics per machine in windows of 1, 5 and 60 minutes."""
-    windows = sensor_rollup(clean_rows(raw, READINGS, options.lateness))
+    windows = sensor_rollup(clean_stream(raw, READINGS, options.lateness))
     return _track_windows(windows, ROLLUP_KEY, folder, options)
 
 
 def track_sliding_means(raw: DataFrame, folder: str, options: StreamOptions = DRAIN) -> DataFrame:
     """Keep five-minute moving means per machine, advancing every minute."""
-    windows = sliding_means(clean_rows(raw, READINGS, options.lateness))
+    windows = sliding_means(clean_stream(raw, READINGS, options.lateness))
     return _track_windows(windows, ["machine_id", "window_start"], folder, options)
 
 
@@ -38,8 +38,8 @@ def raise_sensor_alerts(
     raw: DataFrame, machines: DataFrame, folder: str, options: StreamOptions = DRAIN
 ) -> DataFrame:
     """Append each alert once, as its reading arrives. Only alerts are remembered, not readings."""
-    alerts = sensor_alerts(accepted_rows(raw, READINGS), machines)
-    once = deduplicate(alerts, ALERT_KEY, options.lateness)
+    alerts = sensor_alerts(thinned_rows(raw, READINGS), machines)
+    once = each_once(alerts, ALERT_KEY, options.lateness)
     return run_appending(once, folder, "alerts", options)
 
 
@@ -56,8 +56,8 @@ def track_anomaly_episodes(
     stream pools flags into bursts, and each batch rebuilds the episodes that its bursts can reach.
     """
     spark = raw.sparkSession
-    flags = over_limit_flags(accepted_rows(raw, READINGS), machines)
-    once = deduplicate(flags, [*READINGS.key, "anomaly_type"], options.lateness)
+    flags = over_limit_flags(thinned_rows(raw, READINGS), machines)
+    once = each_once(flags, [*READINGS.key, "anomaly_type"], options.lateness)
     updates = flag_bursts(once, gap_seconds)
     cell_key = [*FAULT_KEY, "cell_start"]
     bursts = RevisedTable(spark, f"{folder}/bursts", updates.schema, cell_key, "cell_start")

@@ -22,7 +22,7 @@ from millwright.operators.series import (
     up_to_here,
 )
 from millwright.operators.spans import aggregate_spans
-from millwright.plans import effectiveness, machine_states, upkeep
+from millwright.plans import effectiveness, faults, machine_states, upkeep
 from millwright.plans.plant import Plant
 from millwright.plans.sql import statement
 from tests.builders import at, dicts_of, frame, rows_of
@@ -158,6 +158,7 @@ def test_large_groups_get_the_same_outlier_scores_as_small_ones(spark, awkward_d
         (machine_states.state_intervals, "state_intervals"),
         (upkeep.hours_since_maintenance, "hours_since_maintenance"),
         (effectiveness.oee_hourly, "oee_by_hour"),
+        (faults.alerts_before_failures, "alerts_before_failures"),
     ],
 )
 def test_results_do_not_depend_on_session_settings(spark, awkward_dir, side_by_side, seconds, job, name):

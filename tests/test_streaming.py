@@ -9,8 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from millwright.plans import live
 from millwright.plans.sql import statement, statement_over_records
+from millwright.schemas import READINGS
+from millwright.sources.inputs import read_input
 from millwright.sources.tables import Table
 from millwright.streaming import ingestion, runner
+from millwright.streaming.replays import thinned_rows
 from millwright.streaming.runner import StreamOptions
 from tests import awkward_plant
 from tests.builders import (
@@ -143,6 +146,13 @@ def test_stream_in_one_batch_matches_batch(spark, sample_dir, empty_dir, side_by
     side_by_side(check)
 
 
+def test_storm_of_replays_is_thinned_before_any_shuffle(spark, tmp_path):
+    stuck = reading(0)
+    namesakes = [stuck | {"machine_id": "M2"}, reading(1, metric_id=stuck["metric_id"])]
+    raw = read_input(spark, write_plant(tmp_path, sensor_metrics=[stuck] * 5000 + namesakes), READINGS.table)
+    assert rows_of(thinned_rows(raw, READINGS), "machine_id") == [("M1",), ("M1",), ("M2",)]
+
+
 def test_quality_alert_is_withdrawn_when_the_yield_recovers(spark, tmp_path):
     parts = [
         {"quality_events": [inspection(10, "nok")]},
