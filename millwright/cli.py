@@ -91,6 +91,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
         command.add_argument("--files-per-batch", type=int, help="most input files in one batch")
         command.add_argument("--lateness", default=DRAIN.lateness, help="default: %(default)s")
+        command.add_argument(
+            "--compact-after", type=int, default=DRAIN.compact_after, help="default: %(default)s batches"
+        )
     else:
         is_instant = parameter.annotation in (datetime, datetime | None)
         convert = _instant if is_instant else parameter.annotation

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import DAY, HOUR, bucket_start
-from millwright.functions.columns import grouping_level, message, named
+from millwright.functions.columns import ColumnOrName, grouping_level, message, named
 from millwright.functions.numbers import or_zero, ratio
 from millwright.functions.wear import wear
 from millwright.operators.counters import has_counter
@@ -18,6 +18,8 @@ from millwright.operators.transitions import is_change, is_cycle
 from millwright.rules import SENSORS
 from millwright.schemas import EVENTS, INSPECTIONS, READINGS, Feed
 
+# A machine's tally: its latest values, each with the time that makes it the latest, and its parts.
+LATEST = ("state", "counter", "hours")
 TALLY_SCHEMA = (
     "machine_id string, state struct<ts: timestamp, event_id: string, status: string>, "
     "counter struct<ts: timestamp, cycle_count: bigint>, "
@@ -49,13 +51,13 @@ def tally_entries(events: DataFrame, readings: DataFrame, inspections: DataFrame
 def merge_tallies(entries: DataFrame) -> DataFrame:
     """One tally per machine. Tallies can be merged again, in any order."""
     return entries.groupBy("machine_id").agg(
-        *(F.max(latest).alias(latest) for latest in ("state", "counter", "hours")),
+        *(F.max(latest).alias(latest) for latest in LATEST),
         *(or_zero(F.sum(parts)).alias(parts) for parts in ("good_parts", "bad_parts")),
     )
 
 
-def statistics_report(tallies: DataFrame) -> DataFrame:
-    """Tallies as the per-machine report, with quality and wear in percent."""
+def statistics_report(tallies: DataFrame, *kept: ColumnOrName) -> DataFrame:
+    """Tallies as the per-machine report, with quality and wear in percent, and the ``kept`` columns."""
     hours = or_zero("hours.operating_hours")
     good, bad = F.col("good_parts"), F.col("bad_parts")
     return tallies.select(
@@ -67,6 +69,7 @@ def statistics_report(tallies: DataFrame) -> DataFrame:
         F.bround(ratio(100 * good, good + bad, empty=100), 2).alias("quality_rate"),
         F.bround(hours, 2).alias("operating_hours"),
         F.bround(100 * wear(hours), 2).alias("wear_factor"),
+        *kept,
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import utc_date
 from millwright.operators.cleaning import accepted_rows
 from millwright.operators.fleet import (
+    LATEST,
     TALLY_SCHEMA,
     fleet_snapshot,
     fleet_summary,
@@ -44,7 +45,9 @@ def track_machine_statistics(
     entries = tally_entries(*(accepted_rows(raw[feed], feed) for feed in FEEDS))
     counted_schema = f"{TALLY_SCHEMA}, batch_no bigint, inspection_id string, ts timestamp"
     counted = Table(spark, f"{folder}/counted", counted_schema, "event_date", utc_date("ts"))
-    tallies = Table(spark, f"{folder}/tallies", f"{TALLY_SCHEMA}, batch_no bigint")
+    bookkeeping = [*LATEST, "batch_no"]
+    schema = statistics_report(counted.read(()), *bookkeeping).schema
+    statistics = Table(spark, f"{folder}/statistics", schema)
     greatest = [F.max(name).alias(name) for name in entries.columns if name not in INSPECTIONS.key]
     is_inspection = F.col(INSPECTIONS.id).isNotNull()
 
@@ -59,11 +62,11 @@ def track_machine_statistics(
 
         def with_news(stored: DataFrame) -> DataFrame:
             unapplied = merge_tallies(news).join(stored.where(is_of_this_batch), "machine_id", "anti")
-            return merge_tallies(union_all([stored, unapplied])).select("*", batch_no)
+            return statistics_report(merge_tallies(union_all([stored, unapplied])), *LATEST, batch_no)
 
-        tallies.update(with_news)
+        statistics.update(with_news)
 
     run_batches(entries, folder, options, absorb, [counted])
-    report = statistics_report(tallies.read())
+    report = statistics.read().drop(*bookkeeping)
     save(fleet_summary(report, machines), f"{folder}/fleet_summary")
     return report

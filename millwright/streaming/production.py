@@ -29,7 +29,8 @@ from millwright.streaming.runner import DRAIN, StreamOptions, run_batches
 
 INTERVAL_SCHEMA = (
     "machine_id string, seq bigint, status string, start_ts timestamp, end_ts timestamp, "
-    "is_repair boolean, next_status string, is_open boolean, running_us bigint"
+    "is_repair boolean, next_status string, is_legal_exit boolean, running_hours double, "
+    "is_open boolean, running_us bigint"
 )
 
 
@@ -50,13 +51,7 @@ def track_state_intervals(raw: DataFrame, folder: str, options: StreamOptions =
         intervals.update(lambda stored: _continue_intervals(stored, firsts, recent), dates)
 
     run_batches(arrivals, folder, options, absorb, [events])
-    finished = intervals.read().where(~F.col("is_open"))
-    return finished.withColumns(
-        {
-            "is_legal_exit": is_legal("status", "next_status"),
-            "running_hours": F.col("running_us") / HOUR,
-        }
-    ).drop("is_open", "running_us")
+    return intervals.read().where(~F.col("is_open")).drop("is_open", "running_us")
 
 
 def track_oee(
@@ -108,13 +103,15 @@ def _continue_intervals(stored: DataFrame, firsts: DataFrame, recent: DataFrame)
     )
     replayed = union_all([recent, anchors.select("machine_id", "ts", "status")])
     rebuilt = with_running_time(state_intervals(replayed, carried=()))
-    carried_us = F.when(F.col("maintenance_no") == 0, F.col("_carried_us"))
+    running_us = F.col("running_us") + or_zero(F.when(F.col("maintenance_no") == 0, F.col("_carried_us")))
     anchored = join_lookup(rebuilt, anchors.drop("ts", "status"), "left", spread_by="seq")
     continued = anchored.withColumns(
         {
             "seq": F.col("seq") + or_zero("_earlier"),
             "is_repair": F.col("is_repair") | is_true((F.col("seq") == 1) & F.col("_was_repair")),
-            "running_us": F.col("running_us") + or_zero(carried_us),
+            "is_legal_exit": F.when(~F.col("is_open"), is_legal("status", "next_status")),
+            "running_hours": running_us / HOUR,
+            "running_us": running_us,
         }
     )
     return union_all([marked.where(~is_stale), continued])
