@@ -60,17 +60,17 @@ class SignalHistory:
         self.close_days(arrival_dates)
         closings = self.closings.read()
 
-        firsts = arrivals.groupBy("machine_id").agg(F.min("ts").alias("_first"))
+        firsts = materialize(arrivals.groupBy("machine_id").agg(F.min("ts").alias("_first")))
         precedes = ~F.col("is_inspection") & (F.col("ts") < F.col("_first"))
         since = F.coalesce(F.max(F.when(precedes, F.col("ts"))), F.min("_first"))
         restarts = materialize(
-            join_lookup(self.signals_on(arrival_dates).unionByName(closings), firsts)
+            join_lookup(self.signals_on(arrival_dates).unionByName(closings), firsts, count=True)
             .groupBy("machine_id")
             .agg(restart_at(since).alias("restart_ts"))
         )
 
         is_past = F.col("ts") < F.col("restart_ts")
         needed = distinct_dates(closings.join(restarts, "machine_id").where(~is_past), utc_date("ts"))
-        signals = join_lookup(self.signals_on(needed).unionByName(closings), restarts)
+        signals = join_lookup(self.signals_on(needed).unionByName(closings), restarts, count=True)
         condensed = closing_signals(signals.where(is_past)).unionByName(signals.where(~is_past))
         return condensed.drop("restart_ts"), restarts

@@ -30,14 +30,16 @@ def join_lookup(
     how: str = "inner",
     keys: Sequence[str] = ("machine_id",),
     spread_by: str = "ts",
+    count: bool = False,
 ) -> DataFrame:
     """Join many facts, batch or stream, to a table with one row per key, surviving a hot key.
 
     Lookups grow with the fleet, so one is broadcast only while it is under the session's threshold.
     Beyond that the join is salted: the facts of a key are spread by a hash of ``spread_by``, and
     each lookup row goes to all of its key's buckets. ``how`` must keep to the rows of the facts.
+    With ``count``, a lookup that is estimated to be too large is counted before it is salted.
     """
-    if fits_in_a_broadcast(lookup):
+    if fits_in_a_broadcast(lookup, count):
         return facts.join(F.broadcast(lookup), list(keys), how)
     buckets = positive_setting(facts.sparkSession, SALT_SETTING, DEFAULT_SALT_BUCKETS)
     spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(buckets)))

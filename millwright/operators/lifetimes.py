@@ -72,7 +72,7 @@ def _improve(fits: DataFrame, spells: DataFrame) -> DataFrame:
     weight = F.exp(shape * log_life)
     moving = fits.where("is_moving").select("machine_type", "shape", "longest_us")
     moments = (
-        join_lookup(spells, moving, keys=["machine_type"], spread_by="run_us")
+        join_lookup(spells, moving, keys=["machine_type"], spread_by="run_us", count=True)
         .groupBy("machine_type")
         .agg(
             F.sum(weight).alias("mass"),

@@ -36,7 +36,8 @@ def outlier_scores(
     if large_groups.isEmpty():
         based = _with_local_baselines(readings)
     else:
-        small, large = (join_lookup(readings, large_groups, how, _GROUP) for how in ("anti", "semi"))
+        small = join_lookup(readings, large_groups, "anti", _GROUP, count=True)
+        large = join_lookup(readings, large_groups, "semi", _GROUP, count=True)
         spread = join_lookup(large, _spread_baselines(large), "left", _GROUP)
         based = _with_local_baselines(small).unionByName(spread)
 

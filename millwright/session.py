@@ -46,10 +46,16 @@ def positive_setting(spark: SparkSession, name: str, default: int) -> int:
     return value
 
 
-def fits_in_a_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put the rows under the session's broadcast threshold."""
+def fits_in_a_broadcast(rows: DataFrame, count: bool = False) -> bool:
+    """Whether Spark's size statistics put the rows under the session's broadcast threshold.
+
+    The statistics take an aggregate to be as large as its input. For one that is cheap to read,
+    ``count`` lets its actual number of rows decide instead.
+    """
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+        return True
+    return count and rows.count() * rows._jdf.schema().defaultSize() <= threshold
 
 
 def shared_dir(spark: SparkSession) -> str:

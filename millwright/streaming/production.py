@@ -47,7 +47,7 @@ def track_state_intervals(raw: DataFrame, folder: str, options: StreamOptions =
         events.append_new(batch, EVENTS.key)
         firsts = materialize(batch.groupBy("machine_id").agg(F.min("ts").alias("_first")))
         dates = dates_from(firsts, utc_date("_first"))
-        recent = join_lookup(events.read(dates), firsts).where(F.col("ts") >= F.col("_first"))
+        recent = join_lookup(events.read(dates), firsts, count=True).where(F.col("ts") >= F.col("_first"))
         intervals.update(lambda stored: _continue_intervals(stored, firsts, recent), dates)
 
     run_batches(arrivals, folder, options, absorb, [events])
@@ -91,7 +91,7 @@ def _continue_intervals(stored: DataFrame, firsts: DataFrame, recent: DataFrame)
     """
     first = F.col("_first")
     is_stale = first.isNotNull() & (F.col("is_open") | (F.col("end_ts") >= first))
-    marked = join_lookup(stored, firsts, "left", spread_by="seq")
+    marked = join_lookup(stored, firsts, "left", spread_by="seq", count=True)
     own_us = F.when(is_running(), duration_us()).otherwise(0)
     anchors = marked.where(is_stale & (F.col("start_ts") < first)).select(
         "machine_id",

@@ -41,7 +41,8 @@ def track_quality_alerts(raw: DataFrame, folder: str, options: StreamOptions = D
             unchanged = stored.join(changed, ["machine_id", "window_start"], "anti")
             return unchanged.unionByName(quality_alerts(changed))
 
-        standing.update(reassessed, standing.dates_of(changed))
+        if dates := standing.dates_of(changed):
+            standing.update(reassessed, dates)
 
     run_batches(yields, folder, options, reassess)
     return standing.read()

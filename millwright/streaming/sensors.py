@@ -71,6 +71,8 @@ def track_anomaly_episodes(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
+        if changed.isEmpty():
+            return
         bursts.revise(changed, batch_id)
 
         def rebuilt(stored: DataFrame) -> DataFrame:

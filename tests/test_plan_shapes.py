@@ -11,6 +11,7 @@ from millwright.operators.frames import join_lookup
 from millwright.operators.series import per_machine
 from millwright.operators.states import state_intervals
 from millwright.plans import effectiveness, fleet_reports, machine_states, sensor_health
+from millwright.session import fits_in_a_broadcast
 from tests.comparison import assert_same_rows
 
 READ_ONLY_JOBS = [job for job in cli.jobs().values() if "output_dir" not in job.__annotations__]
@@ -91,6 +92,14 @@ def test_one_machine_is_spread_over_all_tasks(one_busy_machine, operator):
     assert result.task.value_counts(normalize=True).max() < 0.2
 
 
+def test_counting_tells_a_small_aggregate_from_a_large_one(one_busy_machine):
+    one_busy_machine.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    small, large = (one_busy_machine.groupBy(key).count() for key in ("status", "ts"))
+    assert not fits_in_a_broadcast(small)
+    assert fits_in_a_broadcast(small, count=True)
+    assert not fits_in_a_broadcast(large, count=True)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_beyond_the_broadcast_threshold_is_salted(one_busy_machine, how):
     session = one_busy_machine.sparkSession
