@@ -36,7 +36,7 @@ def join_lookup(
 
     Lookups grow with the fleet, so one is broadcast only while it is under the session's threshold.
     Beyond that the join is salted: the facts of a key are spread by a hash of ``spread_by``, and
-    each lookup row goes to all of its key's buckets. ``how`` must keep to the rows of the facts.
+    each lookup row goes to all of its key's buckets. ``how`` is inner, left, semi or anti.
     With ``count``, a lookup that is estimated to be too large is counted before it is salted.
     """
     if fits_in_a_broadcast(lookup, count):

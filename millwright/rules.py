@@ -159,4 +159,5 @@ EPISODE_GAP_SECONDS = 120
 # A broker record is late when it arrives more than this long after its event.
 LATE_SECONDS = 600
 
+# The wall clock that local shifts and local time stamps follow, unless a job is told otherwise.
 PLANT_ZONE = "Europe/Berlin"
