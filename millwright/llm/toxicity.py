@@ -10,35 +10,41 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.batches import flat_map_rows
-from millwright.llm.staging import scratch
+from millwright.llm.staging import Store, scratch
 from millwright.llm.text import texts_of
 
 _WORD = re.compile(r"\w+")
 # Words also count by their first letters, so that one inflection teaches about the others.
 _STEM_LETTERS = 4
 _BATCH_ROWS = 256
+# By chance alone, few terms explain this many nats of the labels. The weight of a term that explains
+# less must also outweigh the noise of its documents.
+_CLEAR_EVIDENCE = 5
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    Terms are counted in all labelled documents, and the ``max_terms`` that say most about the label
-    get parameters. Those are fitted on at most ``max_examples`` documents, drawn by a hash of their id.
+    Terms are counted in all labelled documents, and up to ``max_terms`` of them get parameters.
+    Those are fitted on at most ``max_examples`` documents, drawn by a hash of their id.
     So at most ``max_examples * max_terms`` bits leave the cluster, whatever the corpus.
+
+    ``sparsity`` is the cost of a unit of weight for a term that clearly goes with the label. ``decay`` is
+    the pull on a term's factors, in units of the pairing that chance alone would give it.
     """
 
     max_examples: int = 50_000
     max_terms: int = 4096
     factors: int = 8
-    steps: int = 1500
+    steps: int = 1000
     learning_rate: float = 0.5
-    sparsity: float = 1.0
+    sparsity: float = 0.05
+    decay: float = 0.6
     seed: int = 0
 
 
@@ -77,7 +83,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
                 "doc_id long, toxic int, terms array<int>",
             )
         )
-        terms, evidence = _telling_terms(examples, training.max_terms)
+        terms, evidence = _telling_terms(examples, training.max_terms, store)
         bits, toxic = _sample(examples, terms, training)
     return _descend(terms, evidence, bits, toxic, training)
 
@@ -110,19 +116,23 @@ def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logit / 2)) / 2
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose presence explains most of the labels, sorted, and how much each explains."""
+def _telling_terms(examples: DataFrame, limit: int, store: Store) -> tuple[np.ndarray, np.ndarray]:
+    """The terms to learn about, sorted, and how much of the labels each explains alone.
+
+    Half are those that explain most. Half are the most frequent, which may well tell only in pairs.
+    """
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
+    counts = store(counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("hits")))
 
     def surprise(hits: Column, n: Column) -> Column:
         return sum(F.when(part > 0, part * F.ln(n / part)).otherwise(0.0) for part in (hits, n - hits))
 
     n, hits = F.col("n"), F.col("hits")
     gain = surprise(F.lit(toxic), F.lit(total)) - surprise(hits, n) - surprise(toxic - hits, total - n)
-    best = counts.select("term", gain.alias("gain")).orderBy(F.desc("gain"), "term").limit(limit)
-    found = best.toArrow().sort_by("term")
+    rated = counts.withColumn("gain", gain)
+    telling, frequent = (rated.orderBy(F.desc(merit), "term").limit(limit // 2) for merit in ("gain", "n"))
+    found = telling.union(frequent).distinct().toArrow().sort_by("term")
     return found["term"].to_numpy(), found["gain"].to_numpy()
 
 
@@ -145,37 +155,43 @@ def _sample(examples: DataFrame, terms: np.ndarray, training: Training) -> tuple
 def _descend(
     terms: np.ndarray, evidence: np.ndarray, bits: np.ndarray, toxic: np.ndarray, training: Training
 ) -> ToxicityModel:
-    """Minimise the logistic loss by AdaGrad, shrinking each term's parameters towards zero after a step.
-
-    Among many terms, some go with the label by chance. The less a term explains, the harder it is shrunk.
-    """
-    random = np.random.default_rng(training.seed)
-    bias = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1))
-    # Column 0 holds the weights, and the others the factors.
-    parameters = random.normal(0, 0.05, (len(terms), 1 + training.factors)).astype(np.float32)
-    squares, bias_squares = np.full((len(terms), 1), 1e-4, np.float32), 1e-2
-    doubt = 1 + 10 / (1 + np.square(evidence / 8))
-    penalty = (training.sparsity * doubt[:, None] / max(1, len(toxic)) / 10).astype(np.float32)
-
-    for _ in range(training.steps if len(toxic) else 0):
-        batch = random.choice(len(toxic), min(_BATCH_ROWS, len(toxic)), replace=False)
-        present = np.unpackbits(bits[batch], axis=1, count=len(terms)).astype(np.float32)
-        own_pairs = np.square(parameters[:, 1:]).sum(axis=1, keepdims=True)
-        sums = present @ np.hstack([parameters[:, :1] - own_pairs / 2, parameters[:, 1:]])
-        logit = bias + sums[:, 0] + np.square(sums[:, 1:]).sum(axis=1) / 2
-        error = ((_sigmoid(logit) - toxic[batch]) / len(batch)).astype(np.float32)
-
-        sums[:, 0] = 1
-        gradient = present.T @ (sums * error[:, None])
-        gradient[:, 1:] -= parameters[:, 1:] * gradient[:, :1]
-        squares += np.square(gradient).sum(axis=1, keepdims=True)
+    """Minimise the logistic loss by AdaGrad, shrinking weights and factors towards zero after each step."""
+    rows, random = len(toxic), np.random.default_rng(training.seed)
+    bias = np.log((toxic.sum() + 0.5) / (rows - toxic.sum() + 1))
+    weights = np.zeros(len(terms), np.float32)
+    factors = random.normal(0, 0.05, (len(terms), training.factors)).astype(np.float32)
+    squares, bias_squares = np.full(len(terms), 1e-3, np.float32), 1e-2
+
+    def presence(chosen: np.ndarray | slice) -> np.ndarray:
+        return np.unpackbits(bits[chosen], axis=1, count=len(terms)).astype(np.float32)
+
+    documents, pairings = np.zeros((2, len(terms)))
+    for first in range(0, rows, _BATCH_ROWS):
+        present = presence(slice(first, first + _BATCH_ROWS))
+        documents += present.sum(axis=0)
+        pairings += present.sum(axis=1) @ present
+    factor_cost = training.decay * np.sqrt(pairings)
+    weight_cost = training.sparsity + _sigmoid(_CLEAR_EVIDENCE - evidence) * (1 + np.sqrt(documents) / 4)
+    # Weights move by what their term tells per document, or thousands of common words would act as the bias.
+    strength = np.sqrt(np.clip(evidence / np.maximum(documents, 1), 0, 4)).astype(np.float32)
+
+    for _ in range(training.steps if rows else 0):
+        batch = random.choice(rows, min(_BATCH_ROWS, rows), replace=False)
+        present = presence(batch)
+        sums = present @ factors
+        pairs = (np.square(sums).sum(axis=1) - present @ np.square(factors).sum(axis=1)) / 2
+        error = ((_sigmoid(bias + present @ weights + pairs) - toxic[batch]) / len(batch)).astype(np.float32)
+
+        by_weight = error @ present
+        by_factor = present.T @ (sums * error[:, None]) - factors * by_weight[:, None]
+        squares += np.square(by_weight) + np.square(by_factor).sum(axis=1)
         pace = training.learning_rate / np.sqrt(squares)
-        parameters -= pace * gradient
-        for part in (parameters[:, :1], parameters[:, 1:]):
-            size = np.linalg.norm(part, axis=1, keepdims=True)
-            part *= np.maximum(0, 1 - pace * penalty / np.maximum(size, 1e-12))
+        weights -= pace * strength * by_weight
+        shrinkage = pace * strength * weight_cost / rows
+        weights -= np.clip(weights, -shrinkage, shrinkage)
+        factors -= pace[:, None] * by_factor
+        factors /= (1 + pace * factor_cost / rows)[:, None]
         bias_squares += error.sum() ** 2
         bias -= training.learning_rate * error.sum() / np.sqrt(bias_squares)
 
-    fitted = parameters.astype(np.float64)
-    return ToxicityModel(terms, float(bias), fitted[:, 0], fitted[:, 1:])
+    return ToxicityModel(terms, float(bias), weights.astype(np.float64), factors.astype(np.float64))

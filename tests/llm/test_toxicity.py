@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -28,11 +29,11 @@ def remarks(count: int) -> tuple[list, list]:
 
 
 def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
-    rows, labels = remarks(1500)
+    rows, labels = remarks(2500)
 
     def accuracy(training: Training) -> float:
-        model = fit_toxicity(frame(spark, rows), spark.createDataFrame(labels[:1000], LABELS), training)
-        return np.mean([(model.score(rows[n][1]) >= 0.5) == toxic for n, toxic in labels[1000:]])
+        model = fit_toxicity(frame(spark, rows), spark.createDataFrame(labels[:2000], LABELS), training)
+        return np.mean([(model.score(rows[n][1]) >= 0.5) == toxic for n, toxic in labels[2000:]])
 
     assert accuracy(Training()) > 0.95
     assert accuracy(Training(factors=0)) < 0.6
@@ -44,7 +45,7 @@ def test_the_model_ignores_partitioning_and_repeats(spark):
     once = fit_toxicity(frame(spark, rows).coalesce(1), spark.createDataFrame(labels, LABELS), training)
     noisy = spark.createDataFrame(labels * 2 + [(0, None), (1, 7), (None, 1), (999, 1)], LABELS)
     again = fit_toxicity(frame(spark, rows[::-1] + rows[:50]), noisy, training)
-    assert len(once.terms) == 50
+    assert 25 <= len(once.terms) <= 50
     assert (once.weights == again.weights).all() and (once.factors == again.factors).all()
     other = fit_toxicity(frame(spark, rows), noisy, replace(training, max_examples=200))
     assert other.bias != once.bias
@@ -58,10 +59,11 @@ def test_odd_rows_get_a_score_with_any_labels(spark, rows):
         assert all(0 <= row.score < 0.5 for row in scored)
 
 
-def test_held_out_documents_of_the_sample(spark, sample_dir):
-    toxic = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
-    scored = queries.toxicity_scores(spark, sample_dir).collect()
+def test_held_out_documents_of_the_larger_sample(spark, sample_dir):
+    folder = Path(sample_dir).with_name("sf0.1")
+    toxic = {row["doc_id"]: row["toxic"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
+    scored = queries.toxicity_scores(spark, str(folder)).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     outcomes = [(row.predicted, toxic[row.doc_id]) for row in scored if row.held_out and row.doc_id in toxic]
-    assert outcomes.count((1, 1)) >= 0.7 * sum(label for _, label in outcomes)
-    assert outcomes.count((1, 0)) <= 0.03 * len(outcomes)
+    assert outcomes.count((1, 1)) >= 0.85 * sum(label for _, label in outcomes)
+    assert outcomes.count((1, 0)) <= 0.005 * len(outcomes)
