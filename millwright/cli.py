@@ -90,14 +90,23 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             "--every", nargs="?", const=LIVE.every, help="keep running; default pace: %(const)s"
         )
         command.add_argument("--files-per-batch", type=int, help="most input files in one batch")
-        command.add_argument("--lateness", default=DRAIN.lateness, help="default: %(default)s")
+        command.add_argument(
+            "--catch-up-after", type=int, default=DRAIN.catch_up_after, help="default: %(default)s batches"
+        )
         command.add_argument(
             "--compact-after", type=int, default=DRAIN.compact_after, help="default: %(default)s batches"
         )
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif parameter.annotation == Sequence[int]:
+        command.add_argument(flag, type=int, nargs="+", default=default, help="default: %(default)s")
     else:
         is_instant = parameter.annotation in (datetime, datetime | None)
         convert = _instant if is_instant else parameter.annotation
-        command.add_argument(flag, type=convert, default=default, help="default: %(default)s")
+        if default is parameter.empty:
+            command.add_argument(flag, type=convert, required=True)
+        else:
+            command.add_argument(flag, type=convert, default=default, help="default: %(default)s")
 
 
 def _instant(text: str) -> datetime:

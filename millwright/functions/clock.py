@@ -1,7 +1,8 @@
 """Time as whole microseconds since the epoch: sums are exact and buckets follow the UTC clock."""
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = date(1970, 1, 1)
+
 # How producers write an instant: ISO 8601 with 3 or 6 fraction digits and a closing Z.
 _WIRE_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}(?:\d{3})?Z\z"
 
@@ -25,9 +28,6 @@ class DateRange:
     first: date = date.min
     last: date = date.max
 
-    def __contains__(self, day: date) -> bool:
-        return self.first <= day <= self.last
-
     def holds_text(self, text: ColumnOrName) -> Column:
         """Whether a well-formed time text is on these dates. It is not parsed, so scans can skip."""
         return as_column(text).between(self.first.isoformat(), f"{self.last.isoformat()}T24")
@@ -35,6 +35,34 @@ class DateRange:
 
 ALL_DATES = DateRange()
 
+# UTC clock hours, numbered from the epoch.
+Hours = Collection[int]
+
+
+def first_hour(day: date) -> int:
+    """The number of the hour with which a date begins."""
+    return 24 * (day - _EPOCH).days
+
+
+def date_of_hour(hour: int) -> date:
+    """The date on which a numbered hour lies."""
+    return _EPOCH + timedelta(days=hour // 24)
+
+
+def hours_on(dates: DateRange | Iterable[date]) -> Hours:
+    """All hours of these dates."""
+    if isinstance(dates, DateRange):
+        return range(first_hour(dates.first), first_hour(dates.last) + 24)
+    return {first_hour(day) + hour for day in dates for hour in range(24)}
+
+
+ALL_HOURS = hours_on(ALL_DATES)
+
+
+def last_hour_start() -> Column:
+    """An instant in the last possible hour, under which to file what has not ended yet."""
+    return F.timestamp_micros(F.lit(ALL_HOURS[-1] * HOUR))
+
 
 def date_of(instant: datetime) -> date:
     """The UTC date of a Python instant."""
@@ -71,12 +99,6 @@ def bucket_start(instant: ColumnOrName, width: int) -> Column:
     return F.timestamp_micros(round_down(F.unix_micros(instant), width))
 
 
-def buckets_touched(start_us: ColumnOrName, end_us: ColumnOrName, width: int) -> Column:
-    """The starts, in microseconds, of all buckets that a non-empty half-open span overlaps."""
-    last = round_down(as_column(end_us) - 1, width)
-    return F.sequence(round_down(start_us, width), last, F.lit(width))
-
-
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(bucket_no(instant, DAY).cast("int"))

@@ -1,21 +1,20 @@
 """Recomputing effectiveness from some point on without reading all that came before.
 
-Status and counter carry forward without limit, so a date cannot be computed from its own rows. But
+Status and counter carry forward without limit, so an hour cannot be computed from its own rows. But
 all that the past contributes fits in a few of its rows: the last event of each status, which also
 tells a repair from planned maintenance, and the last counter.
 """
 
-from collections.abc import Callable, Container
-from datetime import date
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import ALL_DATES, utc_date
+from millwright.functions.clock import ALL_HOURS, HOUR, Hours, bucket_no, last_hour_start
 from millwright.operators.frames import join_lookup
 from millwright.operators.production import SIGNAL_SCHEMA
 from millwright.session import materialize
-from millwright.sources.tables import Table, distinct_dates
+from millwright.sources.tables import Table, distinct_hours
 
 
 def closing_signals(signals: DataFrame, *periods: Column) -> DataFrame:
@@ -23,54 +22,80 @@ def closing_signals(signals: DataFrame, *periods: Column) -> DataFrame:
 
     They include the period's very last signal, so they also show when a machine was active.
     """
-    kind = F.coalesce("status", F.lit("inspection"))
-    roles = F.when(F.col("counter").isNull(), F.array(kind)).otherwise(F.array(kind, F.lit("counter")))
-    recency = F.struct("ts", F.when(F.col("_role") == "counter", F.col("counter")), "id")
-    return (
-        signals.withColumn("_role", F.explode(roles))
-        .groupBy("machine_id", "_role", *periods)
-        .agg(F.max_by(F.struct(*signals.columns), recency).alias("_last"))
-        .select("_last.*")
-    )
+    return _last_in_each_role(signals, *periods).drop("role")
 
 
 class SignalHistory:
-    """Stored production signals, read by ``signals_on``, and a table of each date's closing ones."""
+    """Stored production signals, read by ``signals_in``, and a table of each hour's closing ones.
 
-    def __init__(
-        self, spark: SparkSession, path: str, signals_on: Callable[[Container[date]], DataFrame]
-    ):
-        self.closings = Table(spark, path, SIGNAL_SCHEMA, "event_date", utc_date("ts"))
-        self.signals_on = signals_on
+    A closing signal is filed under the date on which a later one takes over its role, or under the last
+    possible date until then. So the folders from any date on hold all that earlier dates pass on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, signals_in: Callable[[Hours], DataFrame]):
+        schema = f"{SIGNAL_SCHEMA}, role string, superseded_ts timestamp"
+        self.closings = Table(spark, path, schema, "superseded_date", "superseded_ts", hourly=False)
+        self.signals_in = signals_in
+
+    def close_hours(self, hours: Hours = ALL_HOURS) -> None:
+        """Bring the closing signals up to date after the signals of these hours have changed."""
+        hour = bucket_no("ts", HOUR)
+        fresh = _last_in_each_role(self.signals_in(hours), hour)
+        successor = F.lead("ts").over(Window.partitionBy("machine_id", "role").orderBy("ts"))
+        filing = {"superseded_ts": F.coalesce(successor, last_hour_start())}
 
-    def close_days(self, dates: Container[date] = ALL_DATES) -> None:
-        """Bring the closing signals up to date after the signals of these dates have changed."""
-        self.closings.replace(closing_signals(self.signals_on(dates), utc_date("ts")), dates)
+        def with_fresh(stored: DataFrame) -> DataFrame:
+            others = stored.where(~hour.isin(*hours)).drop(*filing)
+            return others.unionByName(fresh).withColumns(filing)
+
+        if hours == ALL_HOURS:
+            self.closings.replace(fresh.withColumns(filing))
+        else:
+            self.closings.update(with_fresh, _dates_from(hours))
 
     def replay(
-        self, arrivals: DataFrame, restart_at: Callable[[Column], Column]
+        self, arrivals: DataFrame, with_restart: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, DataFrame]:
         """What to recompute after the signals ``arrivals`` have been stored.
 
-        Time changes from the machine event before a machine's first arrival on. ``restart_at``
-        moves that instant back to where the first affected bucket can start. The result is the
-        signals that give exact results from there on, and each machine's ``restart_ts``.
+        Time changes from the machine event before a machine's first arrival on: its ``changed_ts``.
+        ``with_restart`` adds ``restart_ts``, where the first affected bucket starts. The result is the
+        signals that give exact results from there on, and those rows of the affected machines.
         """
-        arrival_dates = distinct_dates(arrivals, utc_date("ts"))
-        self.close_days(arrival_dates)
-        closings = self.closings.read()
+        hours = distinct_hours(arrivals)
+        self.close_hours(hours)
 
         firsts = materialize(arrivals.groupBy("machine_id").agg(F.min("ts").alias("_first")))
         precedes = ~F.col("is_inspection") & (F.col("ts") < F.col("_first"))
-        since = F.coalesce(F.max(F.when(precedes, F.col("ts"))), F.min("_first"))
-        restarts = materialize(
-            join_lookup(self.signals_on(arrival_dates).unionByName(closings), firsts, count=True)
-            .groupBy("machine_id")
-            .agg(restart_at(since).alias("restart_ts"))
-        )
+        changed = F.coalesce(F.max(F.when(precedes, F.col("ts"))), F.min("_first")).alias("changed_ts")
+        nearby = self.signals_in(hours).unionByName(self._closings_in(_dates_from(hours)))
+        changes = join_lookup(nearby, firsts, count=True).groupBy("machine_id").agg(changed)
+        restarts = materialize(with_restart(changes))
 
         is_past = F.col("ts") < F.col("restart_ts")
-        needed = distinct_dates(closings.join(restarts, "machine_id").where(~is_past), utc_date("ts"))
-        signals = join_lookup(self.signals_on(needed).unionByName(closings), restarts, count=True)
+        starts = restarts.select("machine_id", "restart_ts")
+        closings = self._closings_in(self.closings.hours_from(starts, "restart_ts"))
+        active = distinct_hours(closings.join(starts, "machine_id").where(~is_past))
+        signals = join_lookup(self.signals_in(active).unionByName(closings), starts, count=True)
         condensed = closing_signals(signals.where(is_past)).unionByName(signals.where(~is_past))
         return condensed.drop("restart_ts"), restarts
+
+    def _closings_in(self, hours: Hours) -> DataFrame:
+        return self.closings.read(hours).drop("role", "superseded_ts")
+
+
+def _dates_from(hours: Hours) -> range:
+    """All hours from the midnight before the first of these on."""
+    return range(min(hours, default=ALL_HOURS.stop) // 24 * 24, ALL_HOURS.stop)
+
+
+def _last_in_each_role(signals: DataFrame, *periods: Column) -> DataFrame:
+    kind = F.coalesce("status", F.lit("inspection"))
+    roles = F.when(F.col("counter").isNull(), F.array(kind)).otherwise(F.array(kind, F.lit("counter")))
+    recency = F.struct("ts", F.when(F.col("role") == "counter", F.col("counter")), "id")
+    return (
+        signals.withColumn("role", F.explode(roles))
+        .groupBy("machine_id", "role", *periods)
+        .agg(F.max_by(F.struct(*signals.columns), recency).alias("_last"))
+        .select("_last.*", "role")
+    )

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from millwright.functions.clock import utc_date
 from millwright.lake.history import SignalHistory
 from millwright.operators.oee import MEASURES_SCHEMA
 from millwright.operators.production import production_signals
@@ -25,7 +24,7 @@ ORIGIN = StructField("origin", StructType([_RECORDS[name] for name in ORIGIN_FIE
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables under one root folder. All but the small ones have a folder per UTC date."""
+    """The tables under one root folder. The large ones have a folder per UTC hour, others per date."""
 
     spark: SparkSession
     root: str
@@ -49,6 +48,10 @@ class Lake:
         schema = StructType([*feed.clean_schema, ORIGIN])
         return self._dated(f"silver/{feed.table}", schema, "event_date", "ts")
 
+    def unmerged_hours(self, feed: Feed) -> Table:
+        """The starts of the hours to which loads have added rows that the derived tables may lack."""
+        return Table(self.spark, f"{self.root}/silver/unmerged/{feed.table}", "ts timestamp")
+
     @property
     def sensor_rollup(self) -> Table:
         """Sensor statistics per machine in windows of 1, 5 and 60 minutes."""
@@ -61,7 +64,7 @@ class Lake:
             "machine_id string, status string, is_repair boolean, start_ts timestamp, "
             "end_ts timestamp, duration_s double"
         )
-        return self._dated("silver/state_intervals", schema, "state_date", "start_ts")
+        return self._dated("silver/state_intervals", schema, "state_date", "start_ts", hourly=False)
 
     @property
     def fault_episodes(self) -> Table:
@@ -70,16 +73,16 @@ class Lake:
             "log_id bigint, machine_id string, anomaly_type string, start_ts timestamp, "
             "end_ts timestamp, stated_s int, is_closed boolean"
         )
-        return self._dated("silver/fault_episodes", schema, "start_date", "start_ts")
+        return self._dated("silver/fault_episodes", schema, "start_date", "start_ts", hourly=False)
 
     @property
     def history(self) -> SignalHistory:
-        """Silver's events and inspections, with the state in which each date closed."""
+        """Silver's events and inspections, with the state in which each hour closed."""
         events, inspections = self.silver(EVENTS), self.silver(INSPECTIONS)
         return SignalHistory(
             self.spark,
-            f"{self.root}/silver/day_closings",
-            lambda dates: production_signals(events.read(dates), inspections.read(dates)),
+            f"{self.root}/silver/closings",
+            lambda hours: production_signals(events.read(hours), inspections.read(hours)),
         )
 
     @property
@@ -95,12 +98,14 @@ class Lake:
     def rejected_records(self) -> Table:
         """Broker records that gave no clean event, with the cause."""
         schema = StructType([*_RECORDS, _CAUSE])
-        return self._dated("quarantine/records", schema, "ingest_date", "broker_ts")
+        return self._dated("quarantine/records", schema, "ingest_date", "broker_ts", hourly=False)
 
     def rejected_rows(self, feed: Feed) -> Table:
         """Raw rows of a feed that were not clean, with the cause."""
         schema = StructType([*feed.schema, _CAUSE])
         return Table(self.spark, f"{self.root}/quarantine/{feed.table}", schema)
 
-    def _dated(self, name: str, schema: StructType | str, date_column: str, instant: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, date_column, utc_date(instant))
+    def _dated(
+        self, name: str, schema: StructType | str, date_column: str, instant: str, hourly: bool = True
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, date_column, instant, hourly)

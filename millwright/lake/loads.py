@@ -1,12 +1,12 @@
 """Filling a lake from raw tables: adding loads, and rebuilding all or some dates."""
 
-from collections.abc import Collection, Container, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import ALL_DATES, DAY, DateRange, utc_date
+from millwright.functions.clock import ALL_HOURS, DAY, HOUR, DateRange, bucket_start, hours_on, utc_date
 from millwright.lake.history import closing_signals
 from millwright.lake.layout import ORIGIN, Lake
 from millwright.operators.cleaning import accepted_rows, clean_rows, rejected_rows
@@ -33,10 +33,13 @@ def load_machines(lake: Lake, registry: DataFrame) -> DataFrame:
 def load_feed(lake: Lake, feed: Feed, raw: DataFrame) -> None:
     """Add raw rows to Silver and their rejects to quarantine. Known rows add nothing.
 
-    Tables derived from Silver are left to ``refresh_layers``.
+    The hours are noted, so that the next merge brings the tables derived from Silver up to date.
     """
+    accepted = accepted_rows(raw, feed)
+    hours = accepted.select(bucket_start("ts", HOUR).alias("ts"))
     run_together(
-        lambda: lake.silver(feed).append_new(_without_origin(accepted_rows(raw, feed)), feed.key),
+        lambda: lake.unmerged_hours(feed).append_new(hours, ["ts"]),
+        lambda: lake.silver(feed).append_new(_without_origin(accepted), feed.key),
         lambda: lake.rejected_rows(feed).append_new(rejected_rows(raw, feed), feed.schema.names),
     )
 
@@ -54,7 +57,7 @@ def refresh_layers(
     """
     if dates is not None and not dates:
         return
-    scope: Container[date] = ALL_DATES if dates is None else dates
+    scope = ALL_HOURS if dates is None else hours_on(dates)
 
     def in_scope(rows: DataFrame, day: Column) -> DataFrame:
         return rows if dates is None else rows.where(day.isin(list(dates)))
@@ -72,11 +75,11 @@ def refresh_layers(
 
     def replace_signals() -> None:
         run_together(lambda: replace_feed(EVENTS), lambda: replace_feed(INSPECTIONS))
-        lake.history.close_days(scope)
+        lake.history.close_hours(scope)
 
     def replace_production() -> None:
         signals = _all_signals(raw) if dates is None else materialize(_signals_around(raw, dates))
-        intervals = in_scope(_daily_intervals(signals), utc_date("start_ts"))
+        intervals = in_scope(daily_intervals(signals), utc_date("start_ts"))
         shifts = in_scope(oee_by_shift(signals, machines), F.col("shift_date"))
         run_together(
             lambda: lake.state_intervals.replace(intervals, scope),
@@ -84,6 +87,16 @@ def refresh_layers(
         )
 
     run_together(replace_readings, replace_signals, replace_production)
+    if dates is None:
+        for feed in raw:
+            lake.unmerged_hours(feed).clear()
+
+
+def daily_intervals(signals: DataFrame) -> DataFrame:
+    """The state intervals that production signals show, cut at midnight."""
+    events = signals.where(~F.col("is_inspection")).dropDuplicates(SIGNAL_KEY)
+    intervals = state_intervals(events.withColumnRenamed("id", EVENTS.id), carried=())
+    return split_intervals(intervals, DAY)
 
 
 def _all_signals(raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -105,11 +118,5 @@ def _signals_around(raw: Mapping[Feed, DataFrame], dates: Collection[date]) -> D
     return union_all([signals(is_needed), condensed])
 
 
-def _daily_intervals(signals: DataFrame) -> DataFrame:
-    events = signals.where(~F.col("is_inspection")).dropDuplicates(SIGNAL_KEY)
-    intervals = state_intervals(events.withColumnRenamed("id", EVENTS.id), carried=())
-    return split_intervals(intervals, DAY)
-
-
 def _without_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ORIGIN.name, F.lit(None).cast(ORIGIN.dataType))

@@ -7,43 +7,62 @@ does not matter, and a merge that was stopped can simply be run again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import DAY, MINUTE, bucket_no, bucket_start, shifted, utc_date
+from millwright.functions.clock import DAY, MINUTE, bucket_no, seconds_between, shifted, utc_date
 from millwright.functions.columns import is_true
 from millwright.lake.layout import ORIGIN, ORIGIN_FIELDS, Lake
+from millwright.lake.loads import daily_intervals
 from millwright.operators.cleaning import accepted_rows, rejection_cause
-from millwright.operators.frames import first_per_key
+from millwright.operators.frames import first_per_key, join_lookup, union_all
 from millwright.operators.oee import oee_by_shift, with_change_kind
 from millwright.operators.production import production_signals
 from millwright.operators.rollups import ROLLUP_KEY, WINDOW_MINUTES, sensor_rollup
+from millwright.operators.shifts import covering_shifts, daily_shifts
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, RECORD_KEY, Feed
 from millwright.session import materialize, run_together
-from millwright.sources.tables import Table, dates_from
+from millwright.sources.tables import Table, distinct_hours
 from millwright.sources.topics import decode_records, feed_rows, undecodable_cause
 
 
 def merge_records(lake: Lake, records: DataFrame, machines: DataFrame) -> None:
     """Take broker records through Bronze and Silver to Gold."""
+    run_together(
+        lambda: lake.bronze.append_new(records, RECORD_KEY), lambda: merge_events(lake, records, machines)
+    )
+
+
+def merge_events(lake: Lake, records: DataFrame, machines: DataFrame) -> None:
+    """Merge the records' events into Silver, and update the tables derived from it.
+
+    Those also catch up with whatever other jobs have loaded into Silver since the last merge.
+    """
+    if lake.gold.exists() and not any(lake.silver(feed).exists() for feed in (EVENTS, INSPECTIONS)):
+        raise ValueError(f"Gold in {lake.root} has no Silver events to be recomputed from; refresh it first.")
     decoded = materialize(decode_records(records.dropDuplicates(RECORD_KEY)))
     origin = F.struct(*ORIGIN_FIELDS).alias(ORIGIN.name)
-    arrivals = {feed: accepted_rows(feed_rows(decoded, feed, origin), feed) for feed in FEEDS}
-
-    def merge_feed(feed: Feed) -> None:
-        _merge_into_silver(lake.silver(feed), arrivals[feed], feed)
 
-    def merge_readings() -> None:
-        merge_feed(READINGS)
-        _update_rollup(lake, arrivals[READINGS])
+    def merged(feed: Feed) -> DataFrame:
+        """Store a feed's events, and return all its rows that the derived tables may lack."""
+        arrivals = accepted_rows(feed_rows(decoded, feed, origin), feed)
+        silver, loaded = lake.silver(feed), lake.unmerged_hours(feed)
+        _merge_into_silver(silver, arrivals, feed)
+        return arrivals.unionByName(silver.read(distinct_hours(loaded.read()) if loaded.exists() else ()))
 
     def merge_production() -> None:
-        run_together(lambda: merge_feed(EVENTS), lambda: merge_feed(INSPECTIONS))
-        _update_gold(lake, production_signals(arrivals[EVENTS], arrivals[INSPECTIONS]), machines)
+        arrivals = production_signals(*run_together(lambda: merged(EVENTS), lambda: merged(INSPECTIONS)))
+        signals, restarts = lake.history.replay(arrivals, lambda changes: _with_restart(changes, machines))
+        signals = materialize(signals)
+        run_together(
+            lambda: _update_gold(lake, signals, restarts, machines),
+            lambda: _update_intervals(lake, signals, restarts.select("machine_id", "restart_ts")),
+        )
 
     run_together(
-        lambda: lake.bronze.append_new(decoded.select(*records.columns), RECORD_KEY),
         lambda: lake.rejected_records.append_new(_unusable(decoded), RECORD_KEY),
-        merge_readings,
+        lambda: _update_rollup(lake, merged(READINGS)),
         merge_production,
     )
+    for feed in FEEDS:
+        lake.unmerged_hours(feed).clear()
 
 
 def merge_and_compare(lake: Lake, records: DataFrame, machines: DataFrame) -> DataFrame:
@@ -60,13 +79,13 @@ def _unusable(decoded: DataFrame) -> DataFrame:
 
 
 def _merge_into_silver(table: Table, arrivals: DataFrame, feed: Feed) -> None:
-    """Append new events. Dates are rewritten only if an earlier record of a known event turns up."""
+    """Append new events. Hours are rewritten only if an earlier record of a known event turns up."""
     events = first_per_key(arrivals, feed.key, ORIGIN.name)
     table.apply_pending_update()
     if not table.exists():
         table.append(events)
         return
-    stored = table.read(table.dates_of(arrivals)).join(events, feed.key, "semi")
+    stored = table.read(table.hours_of(arrivals)).join(events, feed.key, "semi")
     known = stored.select(*feed.key, F.struct(ORIGIN.name).alias("_stored"))
     compared = materialize(events.join(known, feed.key, "left"))
     earlier = compared.where(F.col(ORIGIN.name) < F.col("_stored")[ORIGIN.name]).drop("_stored")
@@ -80,22 +99,49 @@ def _update_rollup(lake: Lake, arrivals: DataFrame) -> None:
     silver = lake.silver(READINGS)
     period = bucket_no("ts", max(WINDOW_MINUTES) * MINUTE).alias("_period")
     touched = arrivals.select("machine_id", period).distinct()
-    readings = silver.read(silver.dates_of(arrivals)).select("*", period)
+    readings = silver.read(silver.hours_of(arrivals)).select("*", period)
     affected = readings.join(touched, touched.columns, "semi")
     lake.sensor_rollup.upsert(sensor_rollup(affected), ROLLUP_KEY)
 
 
-def _update_gold(lake: Lake, arrivals: DataFrame, machines: DataFrame) -> None:
-    """Recompute each affected machine's shifts from the first one that can have changed."""
+def _with_restart(changes: DataFrame, machines: DataFrame) -> DataFrame:
+    """Restart each machine where the earliest of the shifts opened that were under way at its change."""
+    schedules = machines.select("machine_id", daily_shifts().alias("shifts"))
+    scheduled = changes.join(schedules, "machine_id", "left")
+    opened = F.timestamp_micros(F.array_min(covering_shifts("changed_ts")["opens_us"]))
+    return scheduled.withColumn("restart_ts", F.coalesce(opened, "changed_ts"))
 
-    def midnight_of_day_before(instant: Column) -> Column:
-        return bucket_start(shifted(instant, -DAY), DAY)
 
-    signals, restarts = lake.history.replay(arrivals, midnight_of_day_before)
-    is_recomputed = is_true(F.col("shift_date") >= utc_date("restart_ts"))
+def _update_gold(lake: Lake, signals: DataFrame, restarts: DataFrame, machines: DataFrame) -> None:
+    """Recompute each affected machine's shifts, except those that had closed before its change."""
+
+    def had_closed(shift: Column) -> Column:
+        closes_us = F.unix_date("shift_date") * DAY + shift["end"]
+        return (shift["shift_no"] == F.col("shift_no")) & (closes_us <= F.unix_micros("changed_ts"))
+
+    is_recent = F.col("shift_date") >= utc_date("restart_ts")
+    is_recomputed = is_true(is_recent & ~F.exists("shifts", had_closed))
     fresh = oee_by_shift(signals, machines).join(restarts, "machine_id").where(is_recomputed)
 
     def with_fresh(stored: DataFrame) -> DataFrame:
         return stored.join(restarts, "machine_id", "left").where(~is_recomputed).unionByName(fresh)
 
-    lake.gold.update(with_fresh, dates_from(restarts, utc_date("restart_ts")))
+    lake.gold.update(with_fresh, lake.gold.hours_from(restarts, "restart_ts"))
+
+
+def _update_intervals(lake: Lake, signals: DataFrame, restarts: DataFrame) -> None:
+    """Recompute the pieces that reach each machine's restart. The one under way then keeps its start."""
+    table = lake.state_intervals
+    is_stale = is_true(F.col("end_ts") >= F.col("restart_ts"))
+    began_earlier = F.col("start_ts") < F.col("restart_ts")
+
+    def with_fresh(stored: DataFrame) -> DataFrame:
+        marked = join_lookup(stored, restarts, "left", spread_by="start_ts", count=True)
+        under_way = marked.where(is_stale & began_earlier).select("machine_id", "start_ts")
+        known = materialize(restarts.join(under_way.toDF("machine_id", "_began"), "machine_id", "left"))
+        fresh = join_lookup(daily_intervals(signals), known, spread_by="start_ts", count=True).where(is_stale)
+        start = F.coalesce(F.when(began_earlier, F.col("_began")), "start_ts")
+        mended = fresh.withColumns({"start_ts": start, "duration_s": seconds_between(start, "end_ts")})
+        return union_all([marked.where(~is_stale), mended])
+
+    table.update(with_fresh, table.hours_from(restarts, shifted("restart_ts", -1)))

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright import rules
-from millwright.functions.clock import MINUTE, seconds_between, shifted
+from millwright.functions.clock import HOUR, MINUTE, SECOND, bucket_no, seconds_between, shifted
 from millwright.functions.columns import is_true
 from millwright.functions.numbers import or_zero, ratio
 from millwright.operators.envelopes import exceeds, is_outside, with_healthy_ranges
 from millwright.operators.frames import join_lookup, union_all
+from millwright.operators.sensors import sensor_limits
 from millwright.operators.series import up_to_here
 from millwright.operators.spans import aggregate_spans
 from millwright.operators.states import is_failure, is_running
@@ -18,8 +19,9 @@ FAULT_KEY = ["machine_id", "anomaly_type"]
 
 
 def over_limit_flags(readings: DataFrame, machines: DataFrame) -> DataFrame:
-    """The faults that show without knowing the machine's status, batch or stream."""
-    return _flags(join_lookup(readings, machines), _limit_signatures(), READINGS.key)
+    """The faults that show without knowing the machine's status."""
+    limits = sensor_limits(machines, ("temperature", "vibration"))
+    return _flags(join_lookup(readings, limits), _limit_signatures(), READINGS.key)
 
 
 def classify_anomalies(readings: DataFrame, machines: DataFrame) -> DataFrame:
@@ -30,20 +32,19 @@ def classify_anomalies(readings: DataFrame, machines: DataFrame) -> DataFrame:
 
 
 def flag_bursts(flags: DataFrame, gap_seconds: int = rules.EPISODE_GAP_SECONDS) -> DataFrame:
-    """Flags pooled in cells of ``gap_seconds``, batch or stream.
+    """Flags pooled in cells of ``gap_seconds``, which also end at each full hour.
 
     The flags of one cell always share an episode, so episodes can be built from these few rows.
     """
     return (
-        flags.groupBy(*FAULT_KEY, F.window("ts", f"{gap_seconds} seconds"))
+        flags.groupBy(*FAULT_KEY, *(bucket_no("ts", width) for width in (gap_seconds * SECOND, HOUR)))
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
             F.count("*").alias("readings"),
             F.max("sensor_value").alias("peak_value"),
         )
-        .withColumn("cell_start", F.col("window.start"))
-        .drop("window")
+        .select(*FAULT_KEY, "start_ts", "end_ts", "readings", "peak_value")
     )
 
 

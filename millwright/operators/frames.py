@@ -6,11 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import ColumnOrName
-from millwright.session import fits_in_a_broadcast, positive_setting
+from millwright.functions.columns import ColumnOrName, as_column
+from millwright.functions.numbers import round_down
+from millwright.session import estimated_bytes, fits_in_a_broadcast, positive_setting
 
 SALT_SETTING = "spark.millwright.saltBuckets"
-DEFAULT_SALT_BUCKETS = 32
+
+_LEAST_SALT_BUCKETS = 32
+_BUCKETS_PER_ARRAY = 1 << 15
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,6 +27,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
+def with_buckets(
+    spans: DataFrame, name: str, start_us: ColumnOrName, end_us: ColumnOrName, width: int
+) -> DataFrame:
+    """One row per non-empty half-open span and bucket that it overlaps, with its start as ``name``.
+
+    Spans are first cut into long stretches, so that even one of centuries makes no large array.
+    """
+    last = round_down(as_column(end_us) - 1, width)
+    stretch = width * _BUCKETS_PER_ARRAY
+    stretches = F.sequence(round_down(start_us, width), last, F.lit(stretch))
+    buckets = F.sequence(name, F.least(last, F.col(name) + (stretch - width)), F.lit(width))
+    return spans.withColumn(name, F.explode(stretches)).withColumn(name, F.explode(buckets))
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -32,7 +49,7 @@ def join_lookup(
     spread_by: str = "ts",
     count: bool = False,
 ) -> DataFrame:
-    """Join many facts, batch or stream, to a table with one row per key, surviving a hot key.
+    """Join many facts to a table with one row per key, surviving a hot key.
 
     Lookups grow with the fleet, so one is broadcast only while it is under the session's threshold.
     Beyond that the join is salted: the facts of a key are spread by a hash of ``spread_by``, and
@@ -41,7 +58,15 @@ def join_lookup(
     """
     if fits_in_a_broadcast(lookup, count):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    buckets = positive_setting(facts.sparkSession, SALT_SETTING, DEFAULT_SALT_BUCKETS)
+    buckets = positive_setting(facts.sparkSession, SALT_SETTING, _salt_buckets(facts, lookup))
     spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(buckets)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_buckets(facts: DataFrame, lookup: DataFrame) -> int:
+    """One per shuffle partition, or fewer if the lookup's copies are known to outweigh the facts."""
+    partitions = facts.sparkSession._jconf.numShufflePartitions()
+    fact_bytes, lookup_bytes = estimated_bytes(facts), estimated_bytes(lookup)
+    affordable = fact_bytes // lookup_bytes if fact_bytes and lookup_bytes else partitions
+    return max(_LEAST_SALT_BUCKETS, min(partitions, affordable))

@@ -7,10 +7,10 @@ event that revealed them, so performance can exceed 1 in a short bucket; it is n
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import MINUTE, SECOND, buckets_touched
+from millwright.functions.clock import MINUTE, SECOND
 from millwright.functions.columns import any_of, grouping_level, named
 from millwright.functions.numbers import or_zero, ratio
-from millwright.operators.frames import union_all
+from millwright.operators.frames import union_all, with_buckets
 from millwright.operators.production import COUNTS, production_facts
 from millwright.operators.series import up_to_here
 from millwright.operators.shifts import SHIFT_KEY, UTC, daily_shifts, with_overlapping_shifts
@@ -28,8 +28,7 @@ def oee_by_window(signals: DataFrame, machines: DataFrame, minutes: int = 60) ->
     """OEE per machine and UTC window. Unregistered machines have no cycle time to perform by."""
     width = minutes * MINUTE
     return (
-        production_facts(signals)
-        .withColumn("opens_us", F.explode(buckets_touched("start_us", "end_us", width)))
+        with_buckets(production_facts(signals), "opens_us", "start_us", "end_us", width)
         .withColumn("closes_us", F.col("opens_us") + width)
         .groupBy("machine_id", F.timestamp_micros("opens_us").alias("window_start"))
         .agg(*_parts_in_bucket())

@@ -10,6 +10,7 @@ from millwright.functions.numbers import ratio
 from millwright.rules import SENSORS
 
 WINDOW_MINUTES = (1, 5, 60)
+SLIDING_MINUTES = 5
 ROLLUP_KEY = ["window_minutes", "machine_id", "window_start"]
 _STATISTICS = {"count": "bigint", "sum": "double", "mean": "double", "min": "double", "max": "double"}
 _MEASURES = {f"{s}_{name}": kind for s in SENSORS for name, kind in _STATISTICS.items()}
@@ -24,20 +25,18 @@ ROLLUP_SCHEMA = ", ".join(
 def sensor_rollup(readings: DataFrame, minutes: Sequence[int] = WINDOW_MINUTES) -> DataFrame:
     """Count, sum, mean, minimum and maximum of each sensor per machine and window.
 
-    Each window length must divide the next. In batch, readings are aggregated once, to the shortest
-    windows, and the longer ones are merged from those. A stream does all lengths in one aggregation,
-    whose state expires with the longest window.
+    Each window length must divide the next. Readings are aggregated once, to the shortest windows,
+    and the longer ones are merged from those.
     """
     lengths = sorted(set(minutes))
     if any(longer % shorter for shorter, longer in zip(lengths, lengths[1:])):
         raise ValueError(f"Each window length must divide the next: {lengths}")
-    totals = _at_once(readings, lengths) if readings.isStreaming else _stepwise(readings, lengths)
     means = {f"{s}_mean": ratio(f"{s}_sum", f"{s}_count") for s in SENSORS}
-    return totals.withColumns(means).select(*ROLLUP_KEY, "readings", *_MEASURES)
+    return _stepwise(readings, lengths).withColumns(means).select(*ROLLUP_KEY, "readings", *_MEASURES)
 
 
-def sliding_means(readings: DataFrame, minutes: int = 5, step_minutes: int = 1) -> DataFrame:
-    """Moving means of each sensor per machine, batch or stream."""
+def sliding_means(readings: DataFrame, minutes: int = SLIDING_MINUTES, step_minutes: int = 1) -> DataFrame:
+    """Moving means of each sensor per machine."""
     means = {f"{sensor}_mean": F.avg(sensor) for sensor in SENSORS}
     window = F.window("ts", f"{minutes} minutes", f"{step_minutes} minutes")
     return (
@@ -66,14 +65,6 @@ def _stepwise(readings: DataFrame, lengths: list[int]) -> DataFrame:
     return finest.unionByName(merged)
 
 
-def _at_once(readings: DataFrame, lengths: list[int]) -> DataFrame:
-    return (
-        readings.select("*", _windows_around(lengths))
-        .groupBy(F.window("ts", f"{lengths[-1]} minutes"), *ROLLUP_KEY)
-        .agg(*_from_readings())
-    )
-
-
 def _windows_around(lengths: list[int]) -> Column:
     def window(minutes: int) -> Column:
         start = bucket_start("ts", minutes * MINUTE)

@@ -1,5 +1,7 @@
 """Reports on sensor readings: against the specification, over time, and by status."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from millwright.operators.series import per_machine, sliced
 from millwright.operators.states import with_status
 from millwright.rules import SENSORS, WARNING_SHARES
 from millwright.schemas import READINGS
+from millwright.session import fits_in_a_broadcast
 
 ALERT_KEY = [*READINGS.key, "sensor"]
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -31,10 +34,12 @@ def spec_deviations(readings: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
-def sensor_alerts(readings: DataFrame, machines: DataFrame) -> DataFrame:
+def sensor_alerts(
+    readings: DataFrame, machines: DataFrame, shares: Mapping[str, float] = WARNING_SHARES
+) -> DataFrame:
     """One row per reading and sensor that nears (warning) or passes (critical) the machine's limit.
 
-    Works on a batch or a stream.
+    ``shares`` names the sensors to watch, each with the share of its limit at which warnings begin.
     """
 
     def alert(sensor: str, share: float) -> Column:
@@ -47,14 +52,28 @@ def sensor_alerts(readings: DataFrame, machines: DataFrame) -> DataFrame:
             limit.alias("max_value"),
         )
 
-    alerts = F.array(*(alert(sensor, share) for sensor, share in WARNING_SHARES.items()))
+    alerts = F.array(*(alert(sensor, share) for sensor, share in shares.items()))
     return (
-        join_lookup(readings, machines)
+        join_lookup(readings, sensor_limits(machines, shares))
         .select(*READINGS.key, F.inline(alerts))
         .where(F.col("alert_level").isNotNull())
     )
 
 
+def distinct_alerts(
+    readings: DataFrame, machines: DataFrame, shares: Mapping[str, float] = WARNING_SHARES
+) -> DataFrame:
+    """``sensor_alerts`` of readings with replays. If the join needs no shuffle, only alerts are shuffled."""
+    if fits_in_a_broadcast(sensor_limits(machines, shares)):
+        return sensor_alerts(readings, machines, shares).dropDuplicates(ALERT_KEY)
+    return sensor_alerts(readings.dropDuplicates(READINGS.key), machines, shares)
+
+
+def sensor_limits(machines: DataFrame, sensors: Iterable[str]) -> DataFrame:
+    """Only the machines' maxima for these sensors: a lookup that is small for a much larger fleet."""
+    return machines.select("machine_id", *(f"max_{sensor}" for sensor in sensors))
+
+
 def reading_gaps(readings: DataFrame, tolerated_ticks: int = 2) -> DataFrame:
     """Pauses in a machine's readings longer than ``tolerated_ticks`` times its median step.
 
@@ -69,7 +88,7 @@ def reading_gaps(readings: DataFrame, tolerated_ticks: int = 2) -> DataFrame:
     ticks = middle_values(histogram(steps, ["machine_id"]), ["machine_id"])
     step, tick = F.col("value"), F.col("lower")
     return (
-        join_lookup(steps, ticks)
+        join_lookup(steps, ticks.select("machine_id", "lower"))
         .where(step > tolerated_ticks * tick)
         .select(
             "machine_id",

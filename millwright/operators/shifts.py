@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import DAY, HOUR, MINUTE
-from millwright.functions.columns import named
+from millwright.functions.columns import ColumnOrName, named
 from millwright.functions.numbers import floor_div
 from millwright.operators.frames import join_lookup
 
@@ -53,22 +53,26 @@ def with_overlapping_shifts(spans: DataFrame, zone: str = UTC) -> DataFrame:
     )
 
 
-def with_shift(rows: DataFrame, machines: DataFrame, zone: str = UTC) -> DataFrame:
-    """One row per input row and shift covering its ``ts``; null shift columns if none does."""
-    schedules = machines.select("machine_id", daily_shifts().alias("shifts"))
-    at = F.unix_micros("ts")
+def covering_shifts(instant: ColumnOrName, zone: str = UTC) -> Column:
+    """The occurrences of a row's ``shifts`` that are under way at an instant, with their bounds."""
+    at = F.unix_micros(instant)
 
     def started(days_ago: int) -> Column:
         day = _local_day(at, zone) - days_ago
         return F.transform("shifts", lambda shift: F.struct(*named(_occurrence(shift, day, zone))))
 
-    covering = F.filter(
+    return F.filter(
         F.concat(started(1), started(0)),
         lambda shift: (shift["opens_us"] <= at) & (at < shift["closes_us"]),
     )
+
+
+def with_shift(rows: DataFrame, machines: DataFrame, zone: str = UTC) -> DataFrame:
+    """One row per input row and shift covering its ``ts``; null shift columns if none does."""
+    schedules = machines.select("machine_id", daily_shifts().alias("shifts"))
     return (
         join_lookup(rows, schedules, "left")
-        .select(*rows.columns, F.inline_outer(covering))
+        .select(*rows.columns, F.inline_outer(covering_shifts("ts", zone)))
         .drop("opens_us", "closes_us")
     )
 

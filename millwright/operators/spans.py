@@ -5,10 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import buckets_touched
 from millwright.functions.columns import ColumnOrName
 from millwright.functions.numbers import round_down
-from millwright.operators.frames import union_all
+from millwright.operators.frames import union_all, with_buckets
 from millwright.operators.series import slice_width, up_to_here
 
 # An aggregate that can also combine its own partial results (sum, min or max), and its input.
@@ -35,9 +34,7 @@ def aggregate_spans(
     width = min(slice_width(rows), length)
     start_us = F.unix_micros(start)
     is_tail = F.col("_from") <= start_us
-    pieces = spans.withColumn(
-        "_from", F.explode(buckets_touched(start_us, start_us + length, width))
-    ).select(
+    pieces = with_buckets(spans, "_from", start_us, start_us + length, width).select(
         "machine_id",
         "_from",
         F.when(is_tail, start_us).otherwise(start_us + length).alias("_at"),

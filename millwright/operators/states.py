@@ -11,7 +11,6 @@ from millwright.functions.clock import (
     DAY,
     HOUR,
     SECOND,
-    buckets_touched,
     micros_between,
     seconds_between,
     utc_date,
@@ -19,7 +18,7 @@ from millwright.functions.clock import (
 from millwright.functions.columns import ColumnOrName, as_column, look_up
 from millwright.functions.numbers import or_zero, ratio
 from millwright.operators.asof import asof_join
-from millwright.operators.frames import join_lookup, union_all
+from millwright.operators.frames import join_lookup, union_all, with_buckets
 from millwright.operators.series import CARRY, before_here, per_machine, sliced, throughout
 from millwright.operators.shifts import SHIFT_KEY, UTC, daily_shifts, with_overlapping_shifts
 
@@ -134,19 +133,15 @@ def split_intervals(intervals: DataFrame, width: int = HOUR) -> DataFrame:
     start_us, end_us = F.unix_micros("start_ts"), F.unix_micros("end_ts")
     piece_start = F.timestamp_micros(F.greatest(start_us, "_window"))
     piece_end = F.timestamp_micros(F.least(end_us, F.col("_window") + width))
-    return (
-        intervals.where(end_us > start_us)
-        .withColumn("_window", F.explode(buckets_touched(start_us, end_us, width)))
-        .select(
-            "machine_id",
-            "seq",
-            F.timestamp_micros("_window").alias("window_start"),
-            "status",
-            "is_repair",
-            piece_start.alias("start_ts"),
-            piece_end.alias("end_ts"),
-            seconds_between(piece_start, piece_end).alias("duration_s"),
-        )
+    return with_buckets(intervals.where(end_us > start_us), "_window", start_us, end_us, width).select(
+        "machine_id",
+        "seq",
+        F.timestamp_micros("_window").alias("window_start"),
+        "status",
+        "is_repair",
+        piece_start.alias("start_ts"),
+        piece_end.alias("end_ts"),
+        seconds_between(piece_start, piece_end).alias("duration_s"),
     )
 
 

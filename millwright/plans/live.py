@@ -13,6 +13,7 @@ from millwright.lake.layout import Lake
 from millwright.lake.loads import load_machines
 from millwright.operators.frames import union_all
 from millwright.plans.plant import Plant
+from millwright.rules import WARNING_SHARES, WARNING_YIELD
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS
 from millwright.session import work_dir
 from millwright.streaming import fleet, ingestion, production, quality, sensors
@@ -86,12 +87,18 @@ def stream_sliding_sensor_means(
 
 
 def stream_sensor_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
+    temperature_share: float = WARNING_SHARES["temperature"],
+    vibration_share: float = WARNING_SHARES["vibration"],
 ) -> DataFrame:
     """Raise temperature and vibration alerts as readings arrive, each exactly once."""
     plant, folder = Plant(spark, data_dir), _folder(spark, output_dir, "sensor_alerts")
     readings = plant.stream(READINGS.table, options)
-    return sensors.raise_sensor_alerts(readings, plant.machines, folder, options)
+    shares = {"temperature": temperature_share, "vibration": vibration_share}
+    return sensors.raise_sensor_alerts(readings, plant.machines, folder, options, shares)
 
 
 def stream_anomaly_episodes(
@@ -121,11 +128,15 @@ def stream_oee(
 
 
 def stream_quality_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
+    threshold: float = WARNING_YIELD,
 ) -> DataFrame:
     """Keep the list of machine-hours with a low yield, withdrawing those that recover."""
     plant, folder = Plant(spark, data_dir), _folder(spark, output_dir, "quality_alerts")
-    return quality.track_quality_alerts(plant.stream(INSPECTIONS.table, options), folder, options)
+    return quality.track_quality_alerts(plant.stream(INSPECTIONS.table, options), folder, options, threshold)
 
 
 def stream_reject_context(

@@ -4,17 +4,16 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from millwright.functions.clock import ALL_DATES, DateRange
+from millwright.functions.clock import ALL_DATES, DateRange, hours_on
 from millwright.lake.layout import Lake
 from millwright.operators.cleaning import accepted_rows, clean_rows
 from millwright.operators.counters import cycle_deltas
 from millwright.operators.labels import with_labels
 from millwright.operators.production import production_signals
 from millwright.operators.registry import machine_dimension
-from millwright.operators.sensors import ALERT_KEY, sensor_alerts
+from millwright.operators.sensors import distinct_alerts
 from millwright.operators.states import state_intervals, with_status
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, Feed
-from millwright.session import fits_in_a_broadcast
 from millwright.sources.console import fault_episodes
 from millwright.sources.inputs import has_input, read_input
 from millwright.streaming.runner import StreamOptions
@@ -51,7 +50,7 @@ class Plant:
     def accepted(self, feed: Feed) -> DataFrame:
         """A feed's usable rows with replays left in, for work that replays cannot affect."""
         if self._lake:
-            return self._lake.silver(feed).read(self.dates).select(*feed.clean_schema.names)
+            return self._lake.silver(feed).read(hours_on(self.dates)).select(*feed.clean_schema.names)
         return accepted_rows(self._raw(feed), feed)
 
     def clean(self, feed: Feed, only: Column | None = None) -> DataFrame:
@@ -99,10 +98,8 @@ class Plant:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        """Sensor alerts. While the join needs no shuffle, only the few alerts are deduplicated."""
-        if fits_in_a_broadcast(self.machines):
-            return sensor_alerts(self.accepted(READINGS), self.machines).dropDuplicates(ALERT_KEY)
-        return sensor_alerts(self.readings, self.machines)
+        """Sensor alerts at the usual warning shares."""
+        return distinct_alerts(self.accepted(READINGS), self.machines)
 
     @cached_property
     def episodes(self) -> DataFrame:

@@ -27,6 +27,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without statistics, Spark assumes exabytes.
+_UNKNOWN_BYTES = 1 << 56
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,6 +49,12 @@ def positive_setting(spark: SparkSession, name: str, default: int) -> int:
     return value
 
 
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The size of the rows by Spark's statistics, or None if it has none."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if size < _UNKNOWN_BYTES else None
+
+
 def fits_in_a_broadcast(rows: DataFrame, count: bool = False) -> bool:
     """Whether Spark's size statistics put the rows under the session's broadcast threshold.
 
@@ -53,7 +62,7 @@ def fits_in_a_broadcast(rows: DataFrame, count: bool = False) -> bool:
     ``count`` lets its actual number of rows decide instead.
     """
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+    if (size := estimated_bytes(rows)) is not None and size <= threshold:
         return True
     return count and rows.count() * rows._jdf.schema().defaultSize() <= threshold
 

@@ -23,14 +23,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
-
-
-def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """How many files a folder holds, and their total size."""
-    file_system, location = locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    # Fetched as one text, since every single entry would cost several calls into the JVM.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.split("\n") if path]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

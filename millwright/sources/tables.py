@@ -4,41 +4,34 @@ Tables are plain Parquet folders that any reader can open. They expect one write
 """
 
 import json
+import re
 import secrets
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from millwright.functions.clock import ALL_DATES, DateRange, utc_date
-from millwright.operators.frames import first_per_key
-from millwright.schemas import LONG
+from millwright.functions.clock import ALL_HOURS, HOUR, Hours, bucket_no, date_of_hour, first_hour
+from millwright.functions.columns import ColumnOrName
+from millwright.functions.numbers import floor_div, round_down
 from millwright.session import materialize
 from millwright.sources import folders
 
+HOUR_COLUMN = "utc_hour"
+
 # What an overwrite replaces, whatever the session's default is.
 WHOLE_TABLE = {"partitionOverwriteMode": "static"}
 _WRITTEN_FOLDERS = {"partitionOverwriteMode": "dynamic"}
 
-# A date is worth compacting if it has several files, and they average less than this.
-_SMALL_FILE_BYTES = 4 << 20
-
-
-def stored_schema(schema: StructType | str) -> StructType:
-    """Names and types only, without the watermark that a stream's columns carry."""
-    return StructType.fromDDL(schema if isinstance(schema, str) else schema.simpleString())
-
-
-def distinct_dates(rows: DataFrame, day: Column) -> set[date]:
-    """The values of a date expression. The calendar bounds their number, not the data."""
-    return {row[0] for row in rows.select(day).dropna().distinct().collect()}
+# The files of one write share the id in their names.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
-def dates_from(rows: DataFrame, day: Column) -> DateRange:
-    """All dates from the earliest value of a date expression on."""
-    return DateRange(rows.agg(F.min(day)).first()[0] or date.max)
+def distinct_hours(rows: DataFrame, instant: ColumnOrName = "ts") -> set[int]:
+    """The hours in which the instants fall. The calendar bounds their number, not the data."""
+    return _distinct(rows, bucket_no(instant, HOUR))
 
 
 def save(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
@@ -49,10 +42,11 @@ def save(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame
 
 
 class Table:
-    """A Parquet table, optionally in one folder per UTC date.
+    """A Parquet table, optionally in one folder per UTC date and, inside that, per hour.
 
-    ``date_column`` names the folders. It is either a column of the schema, or else derived from the
-    row by the expression ``date_of``.
+    ``date_column`` names the date folders. With an ``instant``, rows are filed under its date, and under
+    its hour too unless ``hourly`` is off. Without one, ``date_column`` is a column of the schema.
+    Methods are told which folders to touch by hour numbers; a date's folder goes by its first hour.
     """
 
     def __init__(
@@ -61,33 +55,37 @@ class Table:
         path: str,
         schema: StructType | str,
         date_column: str | None = None,
-        date_of: Column | None = None,
+        instant: ColumnOrName | None = None,
+        hourly: bool = True,
     ):
         self.spark = spark
         self.path = path
-        self.schema = stored_schema(schema)
+        self.schema = StructType.fromDDL(schema if isinstance(schema, str) else schema.simpleString())
         self.date_column = date_column
-        self.date_of = F.col(date_column) if date_column and date_of is None else date_of
-
-    def dates(self, among: Container[date] = ALL_DATES) -> list[date]:
-        """The dates that have a folder."""
-        prefix = f"{self.date_column}="
-        names = folders.list_names(self.spark, self.path)
-        found = (date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix))
-        return sorted(day for day in found if day in among)
-
-    def exists(self, dates: Container[date] = ALL_DATES) -> bool:
-        """Whether anything has been stored for these dates."""
-        return bool(self._folders(dates))
-
-    def read(self, dates: Container[date] = ALL_DATES) -> DataFrame:
-        """The stored rows of these dates. Folders of other dates are not even listed."""
-        stored = self._folders(dates)
+        self.instant = instant
+        self.hourly = hourly and instant is not None
+
+    def exists(self, hours: Hours = ALL_HOURS) -> bool:
+        """Whether anything has been stored for these hours."""
+        return bool(self._paths(hours))
+
+    def read(self, hours: Hours = ALL_HOURS) -> DataFrame:
+        """The stored rows of these hours. The files of other hours are not even listed."""
+        stored = self._paths(hours)
         if not stored:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*stored).select(*self.schema.names)
 
+    def hours_of(self, rows: DataFrame) -> Hours:
+        """The hours under which these rows are stored."""
+        return _distinct(rows, self._hour(self.instant)) if self.date_column else ALL_HOURS
+
+    def hours_from(self, rows: DataFrame, instant: ColumnOrName) -> range:
+        """All hours from the folder that holds the earliest of the instants on."""
+        first = rows.agg(F.min(self._hour(instant))).first()[0]
+        return range(0) if first is None else range(first, ALL_HOURS.stop)
+
     def append(self, rows: DataFrame) -> None:
         """Add all rows."""
         self.apply_pending_update()
@@ -96,135 +94,164 @@ class Table:
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that is not stored yet. A key must determine its date."""
+        """Add one row for each key that is not stored yet. A key must determine its folder."""
         self.apply_pending_update()
         fresh = rows.dropDuplicates(list(keys))
         if self.exists():
             key = F.struct(*keys).alias("_key")
-            stored = self.read(self.dates_of(rows)).select(key)
+            stored = self.read(self.hours_of(rows)).select(key)
             # Looking the few new keys up first lets Spark scan the stored ones without a shuffle.
             known = stored.join(fresh.select(key), "_key", "semi")
             fresh = fresh.select("*", key).join(known, "_key", "anti")
         self.append(fresh)
 
-    def replace(self, rows: DataFrame, dates: Container[date] = ALL_DATES) -> None:
-        """Make ``rows``, which must not be read from this table, the content of these dates."""
-        if dates != ALL_DATES:
-            self.update(lambda _: rows, dates)
+    def overwrite_folders(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the folders they fall in. If that is stopped, it must be repeated."""
+        self._writer(rows).options(**_WRITTEN_FOLDERS).mode("overwrite").parquet(self.path)
+
+    def replace(self, rows: DataFrame, hours: Hours = ALL_HOURS) -> None:
+        """Make ``rows``, which must not be read from this table, the content of these hours."""
+        if hours != ALL_HOURS:
+            self.update(lambda _: rows, hours)
             return
         self.apply_pending_update()
         self._writer(rows).options(**WHOLE_TABLE).mode("overwrite").parquet(self.path)
 
+    def clear(self) -> None:
+        """Leave no row."""
+        if self.exists():
+            self.replace(self.read(()))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows in place of those with the same key. Only their dates are rewritten."""
+        """Store rows in place of those with the same key. Only folders that change are rewritten."""
+        self.apply_pending_update()
+        if not self.exists():
+            self.overwrite_folders(rows)
+            return
         rows = materialize(rows)
         self.update(
             lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows),
-            self.dates_of(rows),
+            self.hours_of(rows),
         )
 
-    def update(
-        self, change: Callable[[DataFrame], DataFrame], dates: Container[date] = ALL_DATES
-    ) -> None:
-        """Replace the rows of these dates by ``change`` of them, which must stay on these dates.
+    def update(self, change: Callable[[DataFrame], DataFrame], hours: Hours = ALL_HOURS) -> None:
+        """Replace the rows of these hours by ``change`` of them, which must stay in these hours.
 
         Overwriting Parquet is not atomic. The new content is therefore first written beside the
-        table and noted as pending, so that the next write can finish a copy that was stopped.
+        table, and the folders that differ are noted, so that the next write can finish a stopped copy.
         """
         self.apply_pending_update()
-        content = change(self.read(dates))
-        if not self.exists(dates):
-            self._overwrite_folders(content)
+        if not hours:
+            return
+        stored = self.read(hours)
+        if not self.exists(hours):
+            self.overwrite_folders(change(stored))
             return
         staging = self._staging()
-        staging.replace(content)
-        emptied = sorted(set(self.dates(dates)) - set(staging.dates()))
-        folders.write_text(self.spark, self._pending_note, json.dumps(emptied, default=str))
+        staging.replace(change(stored))
+        changed = self._differing_hours(stored, staging.read()) if self.date_column else [ALL_HOURS.start]
+        folders.write_text(self.spark, self._pending_note, json.dumps(changed))
         self.apply_pending_update()
 
-    def compact(self, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the dates that frequent appends have scattered over small files."""
+    def compact(self, min_writes: int = 2) -> None:
+        """Rewrite the folders to which this many writes have added files. No row changes."""
         self.apply_pending_update()
-        sizes = {day: folders.files_and_bytes(self.spark, self._folder(day)) for day in self.dates()}
-        scattered = {day for day, (files, size) in sizes.items() if files > 1 + size // _SMALL_FILE_BYTES}
-        if scattered:
-            self.update(tidy, scattered)
+
+        def writes(hour: int) -> int:
+            return len(set(_WRITE_ID.findall(" ".join(folders.list_names(self.spark, self._folder(hour))))))
+
+        if scattered := [hour for hour in self._stored_hours() if writes(hour) >= min_writes]:
+            self._staging().replace(self.read(scattered))
+            folders.write_text(self.spark, self._pending_note, json.dumps(scattered))
+            self.apply_pending_update()
 
     def apply_pending_update(self) -> None:
         """Copy in the content of an update that is still pending, if there is one."""
         has_note = folders.exists(self.spark, self._pending_note)
         note = folders.read_text(self.spark, self._pending_note) if has_note else ""
-        if not note:
+        pending = set(json.loads(note or "[]"))
+        if not pending:
             return
-        for emptied in map(date.fromisoformat, json.loads(note)):
+        staging = self._staging()
+        for emptied in pending.difference(staging._stored_hours()):
             self.read(()).drop(self.date_column).write.mode("overwrite").parquet(self._folder(emptied))
-        self._overwrite_folders(self._staging().read())
+        self.overwrite_folders(staging.read(pending))
         folders.write_text(self.spark, self._pending_note, "")
 
-    def dates_of(self, rows: DataFrame) -> Container[date]:
-        """The dates under which these rows are stored."""
-        return distinct_dates(rows, self.date_of) if self.date_column else ALL_DATES
-
     @property
     def _pending_note(self) -> str:
         return f"{self.path}.pending"
 
     def _staging(self) -> "Table":
-        return Table(self.spark, f"{self.path}.next", self.schema, self.date_column, self.date_of)
-
-    def _overwrite_folders(self, rows: DataFrame) -> None:
-        self._writer(rows).options(**_WRITTEN_FOLDERS).mode("overwrite").parquet(self.path)
+        layout = (self.date_column, self.instant, self.hourly)
+        return Table(self.spark, f"{self.path}.next", self.schema, *layout)
+
+    def _hour(self, instant: ColumnOrName | None) -> Column:
+        if instant is None:
+            return 24 * F.unix_date(self.date_column)
+        return round_down(bucket_no(instant, HOUR), 1 if self.hourly else 24)
+
+    def _differing_hours(self, old: DataFrame, new: DataFrame) -> list[int]:
+        """Compare the sums of the rows' hashes per folder, which needs no shuffle of the rows."""
+        names = self.schema.names
+        digest = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(28, 0)")
+        hour = self._hour(self.instant).alias("hour")
+        signed = old.select(hour, digest.alias("digest")).union(new.select(hour, -digest))
+        balances = signed.groupBy("hour").agg(F.sum("digest").alias("balance"))
+        return [row["hour"] for row in balances.where(F.col("balance") != 0).collect()]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if not self.date_column:
             return rows.write
-        dated = rows.withColumn(self.date_column, self.date_of)
-        # Rebalancing merges small dates and splits large ones, so files come out at a useful size.
-        # Without adaptive execution, as in a stateful stream, it would put each date in one task.
+        hour = self._hour(self.instant)
+        levels = {self.date_column: F.date_from_unix_date(floor_div(hour, 24).cast("int"))}
+        if self.hourly:
+            levels[HOUR_COLUMN] = F.pmod(hour, F.lit(24))
+        filed = rows.withColumns(levels)
+        # Rebalancing merges small folders and splits large ones, so files come out at a useful size.
+        # Without adaptive execution it would put each folder in one task.
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            dated = dated.hint("rebalance", self.date_column)
-        return dated.write.partitionBy(self.date_column)
-
-    def _folders(self, dates: Container[date]) -> list[str]:
-        if self.date_column:
-            return [self._folder(day) for day in self.dates(dates)]
-        return [self.path] if folders.exists(self.spark, self.path) else []
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.date_column}={day.isoformat()}"
+            filed = filed.hint("rebalance", *levels)
+        return filed.write.partitionBy(*levels)
 
+    def _paths(self, hours: Hours) -> list[str]:
+        """The fewest folders that hold just these hours."""
+        if not self.date_column:
+            return [self.path] if hours and folders.exists(self.spark, self.path) else []
+        paths = []
+        for midnight in self._midnights():
+            day = range(midnight, midnight + (24 if self.hourly else 1))
+            wanted = {hour for hour in day if hour in hours}
+            stored = self._hours_after(midnight) if 0 < len(wanted) < len(day) else day
+            if wanted.issuperset(stored):
+                paths.append(self._date_folder(midnight))
+            else:
+                paths += map(self._folder, sorted(wanted.intersection(stored)))
+        return paths
+
+    def _stored_hours(self) -> list[int]:
+        if not self.date_column:
+            return [ALL_HOURS.start]
+        midnights = self._midnights()
+        return [hour for day in midnights for hour in self._hours_after(day)] if self.hourly else midnights
 
-class RevisedTable:
-    """A table of windows that late data may revise: writes append, and the newest revision counts.
+    def _midnights(self) -> list[int]:
+        return [first_hour(date.fromisoformat(day)) for day in self._values(self.path, self.date_column)]
 
-    A window is revised only a few times, so this costs far less than rewriting its whole date
-    with every batch. Writing a revision twice does no harm.
-    """
+    def _hours_after(self, midnight: int) -> list[int]:
+        return [midnight + int(hour) for hour in self._values(self._date_folder(midnight), HOUR_COLUMN)]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        instant: str,
-    ):
-        revised = StructType([*stored_schema(schema), StructField("revision", LONG)])
-        self.log = Table(spark, path, revised, "window_date", utc_date(instant))
-        self.keys = keys
+    def _values(self, parent: str, column: str) -> list[str]:
+        names = (name.partition("=") for name in folders.list_names(self.spark, parent))
+        return [value for key, _, value in names if key == column]
 
-    def revise(self, rows: DataFrame, revision: int) -> None:
-        """Store rows that supersede those of lower revisions."""
-        self.log.append(rows.withColumn("revision", F.lit(revision).cast(LONG)))
+    def _date_folder(self, hour: int) -> str:
+        return f"{self.path}/{self.date_column}={date_of_hour(hour)}" if self.date_column else self.path
 
-    def read(self, dates: Container[date] = ALL_DATES) -> DataFrame:
-        """The current row of each key."""
-        return self._newest(self.log.read(dates)).drop("revision")
+    def _folder(self, hour: int) -> str:
+        return self._date_folder(hour) + (f"/{HOUR_COLUMN}={hour % 24}" if self.hourly else "")
 
-    def compact(self) -> None:
-        """Merge small files, and drop the superseded rows in them."""
-        self.log.compact(self._newest)
 
-    def _newest(self, revisions: DataFrame) -> DataFrame:
-        return first_per_key(revisions, self.keys, F.desc("revision"))
+def _distinct(rows: DataFrame, value: Column) -> set:
+    return {row[0] for row in rows.select(value).dropna().distinct().collect()}

@@ -4,4 +4,7 @@ Each job takes raw input streams and a folder for its tables and checkpoint, run
 drained or the job is interrupted, and returns its table. Started again on the same folder, it
 resumes without losing or doubling a row. Results equal those of the batch operators, and windows
 that are still open show their values so far.
+
+No job has a lateness limit or keeps rows in Spark's state. Replays are found by comparing with the
+stored keys of their hour, and a batch recomputes only the hours that it touches.
 """

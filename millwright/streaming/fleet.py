@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import utc_date
 from millwright.operators.cleaning import accepted_rows
 from millwright.operators.fleet import (
     LATEST,
@@ -44,7 +43,7 @@ def track_machine_statistics(
     spark = machines.sparkSession
     entries = tally_entries(*(accepted_rows(raw[feed], feed) for feed in FEEDS))
     counted_schema = f"{TALLY_SCHEMA}, batch_no bigint, inspection_id string, ts timestamp"
-    counted = Table(spark, f"{folder}/counted", counted_schema, "event_date", utc_date("ts"))
+    counted = Table(spark, f"{folder}/counted", counted_schema, "event_date", "ts")
     bookkeeping = [*LATEST, "batch_no"]
     schema = statistics_report(counted.read(()), *bookkeeping).schema
     statistics = Table(spark, f"{folder}/statistics", schema)
@@ -57,8 +56,8 @@ def track_machine_statistics(
         # One row per inspection, and one per machine for all its events and readings.
         condensed = materialize(batch.groupBy(*INSPECTIONS.key).agg(*greatest, batch_no))
         counted.append_new(condensed.where(is_inspection), INSPECTIONS.key)
-        first_seen = counted.read(counted.dates_of(condensed)).where(is_of_this_batch)
-        news = union_all([condensed.where(~is_inspection), first_seen, machines.select("machine_id")])
+        first_seen = counted.read(counted.hours_of(condensed)).where(is_of_this_batch)
+        news = union_all([condensed.where(~is_inspection), first_seen])
 
         def with_news(stored: DataFrame) -> DataFrame:
             unapplied = merge_tallies(news).join(stored.where(is_of_this_batch), "machine_id", "anti")
@@ -66,6 +65,12 @@ def track_machine_statistics(
 
         statistics.update(with_news)
 
+    def with_registered(stored: DataFrame) -> DataFrame:
+        unseen = machines.select("machine_id").join(stored, "machine_id", "anti")
+        blank = merge_tallies(union_all([counted.read(()), unseen]))
+        return union_all([stored, statistics_report(blank, *LATEST)])
+
+    statistics.update(with_registered)
     run_batches(entries, folder, options, absorb, [counted])
     report = statistics.read().drop(*bookkeeping)
     save(fleet_summary(report, machines), f"{folder}/fleet_summary")

@@ -1,17 +1,15 @@
 """Live state intervals and equipment effectiveness.
 
 Both depend on the order of a machine's events, which arrive out of order. Keyed state would have to
-buffer each machine's events in one task until the lateness limit has passed. These jobs store the
+buffer each machine's events in one task until a lateness limit has passed. These jobs store the
 events instead, and each batch recomputes only the time from a machine's earliest arrival on. Results
 show at once, are corrected by late events, and a busy machine is spread over many tasks.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import HOUR, MINUTE, bucket_start, utc_date
+from millwright.functions.clock import HOUR, MINUTE, bucket_start, last_hour_start
 from millwright.functions.columns import is_true
 from millwright.functions.numbers import or_zero
 from millwright.lake.history import SignalHistory
@@ -24,8 +22,8 @@ from millwright.operators.states import duration_us, is_running, state_intervals
 from millwright.operators.transitions import is_legal
 from millwright.schemas import EVENTS, INSPECTIONS
 from millwright.session import materialize
-from millwright.sources.tables import RevisedTable, Table, dates_from
-from millwright.streaming.runner import DRAIN, StreamOptions, run_batches
+from millwright.sources.tables import Table
+from millwright.streaming.runner import DRAIN, StreamOptions, run_paced
 
 INTERVAL_SCHEMA = (
     "machine_id string, seq bigint, status string, start_ts timestamp, end_ts timestamp, "
@@ -38,19 +36,19 @@ def track_state_intervals(raw: DataFrame, folder: str, options: StreamOptions =
     """Keep each machine's intervals; return the finished ones with legality and running hours."""
     spark = raw.sparkSession
     arrivals = accepted_rows(raw, EVENTS).select(*EVENTS.key, "status")
-    events = Table(spark, f"{folder}/events", arrivals.schema, "event_date", utc_date("ts"))
-    # Open intervals are filed under the last possible date, so every batch finds them.
-    end_date = F.when(F.col("is_open"), F.lit(date.max)).otherwise(utc_date("end_ts"))
-    intervals = Table(spark, f"{folder}/intervals", INTERVAL_SCHEMA, "end_date", end_date)
+    events = Table(spark, f"{folder}/events", arrivals.schema, "event_date", "ts")
+    # Open intervals are filed under the last possible hour, so every batch finds them.
+    end = F.when(F.col("is_open"), last_hour_start()).otherwise(F.col("end_ts"))
+    intervals = Table(spark, f"{folder}/intervals", INTERVAL_SCHEMA, "end_date", end)
 
-    def absorb(batch: DataFrame, _: int) -> None:
+    def absorb(batch: DataFrame) -> None:
         events.append_new(batch, EVENTS.key)
         firsts = materialize(batch.groupBy("machine_id").agg(F.min("ts").alias("_first")))
-        dates = dates_from(firsts, utc_date("_first"))
-        recent = join_lookup(events.read(dates), firsts, count=True).where(F.col("ts") >= F.col("_first"))
-        intervals.update(lambda stored: _continue_intervals(stored, firsts, recent), dates)
+        hours = events.hours_from(firsts, "_first")
+        recent = join_lookup(events.read(hours), firsts, count=True).where(F.col("ts") >= F.col("_first"))
+        intervals.update(lambda stored: _continue_intervals(stored, firsts, recent), hours)
 
-    run_batches(arrivals, folder, options, absorb, [events])
+    run_paced(arrivals, folder, options, absorb, [events])
     return intervals.read().where(~F.col("is_open")).drop("is_open", "running_us")
 
 
@@ -67,19 +65,20 @@ def track_oee(
     arrivals = production_signals(
         accepted_rows(raw_events, EVENTS), accepted_rows(raw_inspections, INSPECTIONS)
     )
-    stored = Table(spark, f"{folder}/signals", SIGNAL_SCHEMA, "event_date", utc_date("ts"))
-    history = SignalHistory(spark, f"{folder}/day_closings", stored.read)
+    stored = Table(spark, f"{folder}/signals", SIGNAL_SCHEMA, "event_date", "ts")
+    history = SignalHistory(spark, f"{folder}/closings", stored.read)
     schema = f"machine_id string, window_start timestamp, {MEASURES_SCHEMA}"
-    keys = ["machine_id", "window_start"]
-    windows = RevisedTable(spark, f"{folder}/windows", schema, keys, "window_start")
+    windows = Table(spark, f"{folder}/windows", schema, "window_date", "window_start")
+    restart = {"restart_ts": bucket_start("changed_ts", minutes * MINUTE)}
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
+    def absorb(batch: DataFrame) -> None:
         stored.append_new(batch, SIGNAL_KEY)
-        signals, restarts = history.replay(batch, lambda ts: bucket_start(ts, minutes * MINUTE))
+        signals, restarts = history.replay(batch, lambda changes: changes.withColumns(restart))
         recomputed = oee_by_window(signals, machines, minutes).join(restarts, "machine_id")
-        windows.revise(recomputed.where(F.col("window_start") >= F.col("restart_ts")), batch_id)
+        exact = recomputed.where(F.col("window_start") >= F.col("restart_ts"))
+        windows.upsert(exact.select(*windows.schema.names), ["machine_id", "window_start"])
 
-    run_batches(arrivals, folder, options, absorb, [stored, windows])
+    run_paced(arrivals, folder, options, absorb, [stored])
     return windows.read()
 
 

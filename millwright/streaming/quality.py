@@ -1,11 +1,9 @@
 """Live yield alerts, and the sensor context of live rejects."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import MINUTE, bucket_start, shifted, utc_date
+from millwright.functions.clock import MINUTE, Hours, bucket_start, shifted
 from millwright.operators.cleaning import accepted_rows
 from millwright.operators.frames import union_all
 from millwright.operators.quality import (
@@ -15,11 +13,11 @@ from millwright.operators.quality import (
     reject_context,
     yield_by_window,
 )
+from millwright.rules import WARNING_YIELD
 from millwright.schemas import INSPECTIONS, READINGS
 from millwright.session import materialize
-from millwright.sources.tables import RevisedTable, Table, distinct_dates
-from millwright.streaming.replays import clean_stream
-from millwright.streaming.runner import DRAIN, StreamOptions, run_batches
+from millwright.sources.tables import Table, distinct_hours
+from millwright.streaming.runner import DRAIN, StreamOptions, run_paced
 
 CONTEXT_SCHEMA = (
     "inspection_id string, machine_id string, ts timestamp, defect_type string, readings bigint, "
@@ -27,24 +25,25 @@ CONTEXT_SCHEMA = (
 )
 
 
-def track_quality_alerts(raw: DataFrame, folder: str, options: StreamOptions = DRAIN) -> DataFrame:
+def track_quality_alerts(
+    raw: DataFrame, folder: str, options: StreamOptions = DRAIN, threshold: float = WARNING_YIELD
+) -> DataFrame:
     """Keep the list of machine-hours with a low yield, withdrawing those that recover."""
-    yields = yield_by_window(clean_stream(raw, INSPECTIONS, options.lateness))
-    schema = quality_alerts(yields).schema
-    day = utc_date("window_start")
-    standing = Table(raw.sparkSession, f"{folder}/alerts", schema, "window_date", day)
+    spark = raw.sparkSession
+    arrivals = accepted_rows(raw, INSPECTIONS).select(*INSPECTIONS.key, "result")
+    inspections = Table(spark, f"{folder}/inspections", arrivals.schema, "event_date", "ts")
 
-    def reassess(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
+    def alerts_in(hours: Hours) -> DataFrame:
+        return quality_alerts(yield_by_window(inspections.read(hours)), threshold)
 
-        def reassessed(stored: DataFrame) -> DataFrame:
-            unchanged = stored.join(changed, ["machine_id", "window_start"], "anti")
-            return unchanged.unionByName(quality_alerts(changed))
+    standing = Table(spark, f"{folder}/alerts", alerts_in(()).schema, "window_date", "window_start")
 
-        if dates := standing.dates_of(changed):
-            standing.update(reassessed, dates)
+    def absorb(batch: DataFrame) -> None:
+        inspections.append_new(batch, INSPECTIONS.key)
+        hours = distinct_hours(batch)
+        standing.replace(alerts_in(hours), hours)
 
-    run_batches(yields, folder, options, reassess)
+    run_paced(arrivals, folder, options, absorb, [inspections])
     return standing.read()
 
 
@@ -56,7 +55,7 @@ def track_reject_context(
 ) -> DataFrame:
     """Keep each reject with the extremes of its machine's readings in the five minutes before.
 
-    A stream-stream join would emit every pair, and hold rejects without readings back until the
+    A stream-stream join would emit every pair, and hold rejects without readings back until a
     lateness limit has passed. Instead, both streams are stored, and each batch recomputes the
     rejects in the five-minute blocks that it touches and in the blocks after those.
     """
@@ -69,25 +68,23 @@ def track_reject_context(
             readings.select(*READINGS.key, "temperature", "vibration", "pressure"),
         ]
     )
-    evidence = Table(spark, f"{folder}/evidence", arrivals.schema, "event_date", utc_date("ts"))
-    contexts = RevisedTable(spark, f"{folder}/rejects", CONTEXT_SCHEMA, INSPECTIONS.key, "ts")
+    evidence = Table(spark, f"{folder}/evidence", arrivals.schema, "event_date", "ts")
+    contexts = Table(spark, f"{folder}/rejects", CONTEXT_SCHEMA, "event_date", "ts")
     width = CONTEXT_MINUTES * MINUTE
     block = bucket_start("ts", width).alias("_block")
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
+    def absorb(batch: DataFrame) -> None:
         evidence.append_new(batch, [*INSPECTIONS.key, READINGS.id])
         touched = materialize(batch.select("machine_id", block).distinct())
-        days = distinct_dates(touched, utc_date("_block"))
-        stored = evidence.read({day + timedelta(step) for day in days for step in (-1, 0, 1)})
 
-        def near_touched(rows: DataFrame, *steps: int) -> DataFrame:
+        def near_touched(*steps: int) -> DataFrame:
             around = F.explode(F.array(*(shifted("_block", step * width) for step in steps)))
             blocks = touched.select("machine_id", around.alias("_block"))
-            return rows.select("*", block).join(blocks, blocks.columns, "semi")
+            stored = evidence.read(distinct_hours(blocks, "_block"))
+            return stored.select("*", block).join(blocks, blocks.columns, "semi")
 
-        stale = near_touched(stored.where(is_reject()), 0, 1)
-        relevant = near_touched(stored.where(F.col(READINGS.id).isNotNull()), -1, 0, 1)
-        contexts.revise(reject_context(stale, relevant), batch_id)
+        relevant = near_touched(-1, 0, 1).where(F.col(READINGS.id).isNotNull())
+        contexts.upsert(reject_context(near_touched(0, 1), relevant), INSPECTIONS.key)
 
-    run_batches(arrivals, folder, options, absorb, [evidence, contexts])
+    run_paced(arrivals, folder, options, absorb, [evidence])
     return contexts.read()

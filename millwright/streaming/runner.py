@@ -1,4 +1,4 @@
-"""Starting streaming queries and waiting for them."""
+"""Starting streaming queries, pacing their late rows, and waiting for them."""
 
 import logging
 import time
@@ -6,34 +6,33 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from millwright.sources.tables import RevisedTable, Table, stored_schema
+from millwright.functions.clock import HOUR, bucket_no
+from millwright.functions.columns import ColumnOrName, is_true
+from millwright.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.1
-_CHECK_EVERY_SECONDS = 60
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a streaming job runs.
+    """How a streaming job runs. No option changes the table that it leaves when it stops.
 
     Attributes:
         every: The pause between batches of a live job, such as ``"1 minute"``. Without it, the job
             works off the input that is there and stops.
         files_per_batch: The most input files to take into one batch.
-        lateness: How far behind the newest event a row may be in jobs that keep state in Spark.
-            State older than this is released, and later rows are dropped with a warning. The
-            default is fifteen times the two days by which feeds are known to lag. ``None`` keeps
-            all state. Jobs that compare with stored tables accept any lateness.
+        catch_up_after: The number of batches for which rows of long-closed hours may wait.
         compact_after: The number of batches after which the small files that they left are merged.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    lateness: str | None = "30 days"
+    catch_up_after: int = 15
     compact_after: int = 100
 
 
@@ -41,12 +40,54 @@ DRAIN = StreamOptions()
 LIVE = StreamOptions(every="1 minute")
 
 
+class Pacer:
+    """Hands a batch's rows to ``absorb`` at once, but those of closed hours only now and then.
+
+    A few stragglers can touch every hour of the last days, and would make each batch as costly as
+    those days. They wait in a table instead, so that they share one rebuild of their hours. An hour
+    counts as closed if most of the batch is at least two hours further. ``absorb`` must be safe to
+    repeat and indifferent to order.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        path: str,
+        options: StreamOptions,
+        absorb: Callable[[DataFrame], None],
+        instant: ColumnOrName = "ts",
+    ):
+        self._waiting = Table(rows.sparkSession, path, rows.schema)
+        self._absorb = absorb
+        self._hour = bucket_no(instant, HOUR)
+        # A job that takes all its input as one batch has nothing to wait for.
+        self._period = options.catch_up_after if options.every or options.files_per_batch else 1
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % self._period == 0:
+            self._absorb(batch.unionByName(self._waiting.read()))
+            self._waiting.clear()
+            return
+        earliest, usual = batch.agg(F.min(self._hour), F.percentile_approx(self._hour, 0.5)).first()
+        if usual is not None and earliest < usual - 1:
+            is_straggler = is_true(self._hour < usual - 1)
+            self._waiting.append(batch.where(is_straggler))
+            batch = batch.where(~is_straggler)
+        self._absorb(batch)
+
+    def catch_up(self) -> None:
+        """Absorb the rows that are still waiting."""
+        if self._waiting.exists() and not self._waiting.read().isEmpty():
+            self._absorb(self._waiting.read())
+            self._waiting.clear()
+
+
 def start_batches(
     rows: DataFrame,
     checkpoint: str,
     options: StreamOptions,
     on_batch: Callable[[DataFrame, int], None],
-    appended: Sequence[Table | RevisedTable] = (),
+    appended: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``on_batch``, which must be safe to repeat.
 
@@ -57,9 +98,11 @@ def start_batches(
         on_batch(batch, batch_id)
         if (batch_id + 1) % options.compact_after == 0:
             for table in appended:
-                table.compact()
+                table.compact(min_writes=max(2, options.compact_after // 2))
 
-    return _writer(rows, checkpoint, options).outputMode("update").foreachBatch(handle).start()
+    pace = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(**pace)
+    return writer.outputMode("update").foreachBatch(handle).start()
 
 
 def run_batches(
@@ -67,48 +110,38 @@ def run_batches(
     folder: str,
     options: StreamOptions,
     on_batch: Callable[[DataFrame, int], None],
-    appended: Sequence[Table | RevisedTable] = (),
+    appended: Sequence[Table] = (),
 ) -> None:
     """Run ``start_batches`` to its end, with the checkpoint inside the job's folder."""
     wait_for(start_batches(rows, f"{folder}/checkpoint", options, on_batch, appended))
 
 
-def run_appending(rows: DataFrame, folder: str, name: str, options: StreamOptions) -> DataFrame:
-    """Append each row exactly once to the table ``name`` in the job's folder, and return that."""
-    path = f"{folder}/{name}"
-    wait_for(_writer(rows, f"{folder}/checkpoint", options).format("parquet").start(path))
-    return rows.sparkSession.read.schema(stored_schema(rows.schema)).parquet(path)
+def run_paced(
+    rows: DataFrame,
+    folder: str,
+    options: StreamOptions,
+    absorb: Callable[[DataFrame], None],
+    appended: Sequence[Table] = (),
+) -> None:
+    """Like ``run_batches`` through a ``Pacer``, which catches up before the job returns."""
+    pacer = Pacer(rows, f"{folder}/waiting", options, absorb)
+    run_batches(rows, folder, options, pacer, appended)
+    pacer.catch_up()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. An error in one, or an interrupt, stops them all."""
+    running = list(queries)
     try:
-        next_check = time.monotonic() + _CHECK_EVERY_SECONDS
-        while any(query.isActive for query in queries):
+        while running:
             # An interrupt arrives cleanly during a sleep, but not during a wait inside the JVM.
             time.sleep(_POLL_SECONDS)
-            if time.monotonic() > next_check:
-                next_check += _CHECK_EVERY_SECONDS
-                _check(queries)
-        _check(queries)
+            for ended in [query for query in running if not query.isActive]:
+                if error := ended.exception():
+                    raise error
+                running.remove(ended)
     except KeyboardInterrupt:
         logger.warning("Interrupted; the next start resumes after the last finished batch")
     finally:
         for query in queries:
             query.stop()
-
-
-def _check(queries: tuple[StreamingQuery, ...]) -> None:
-    for query in queries:
-        if error := query.exception():
-            raise error
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            logger.warning("Recent batches dropped %d rows beyond the lateness limit", dropped)
-
-
-def _writer(rows: DataFrame, checkpoint: str, options: StreamOptions) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", checkpoint)
-    if options.every:
-        return writer.trigger(processingTime=options.every)
-    return writer.trigger(availableNow=True)

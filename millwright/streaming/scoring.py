@@ -10,11 +10,14 @@ from millwright.functions.clock import DateRange, date_of
 from millwright.ml.forests import feature_vector, fit_chance, with_chance
 from millwright.ml.inputs import single_reading_inputs
 from millwright.ml.storage import load_model
+from millwright.operators.cleaning import accepted_rows
 from millwright.operators.features import with_spec_ratios
 from millwright.schemas import READINGS
 from millwright.session import materialize
-from millwright.streaming.replays import each_once, thinned_rows
-from millwright.streaming.runner import DRAIN, StreamOptions, run_appending
+from millwright.sources.tables import Table
+from millwright.streaming.runner import DRAIN, StreamOptions, run_paced
+
+SCORE_SCHEMA = "metric_id string, machine_id string, ts timestamp, score double, predicted boolean"
 
 
 def fit_detector(labelled: DataFrame, machines: DataFrame) -> PipelineModel:
@@ -24,7 +27,7 @@ def fit_detector(labelled: DataFrame, machines: DataFrame) -> PipelineModel:
 
 
 def score_readings(readings: DataFrame, machines: DataFrame, detector: PipelineModel) -> DataFrame:
-    """The detector's score for each clean reading of a registered machine, batch or stream."""
+    """The detector's score for each clean reading of a registered machine."""
     scored = with_chance(_with_features(readings, machines), detector)
     return scored.select(*READINGS.key, "score", "predicted")
 
@@ -38,10 +41,16 @@ def track_scores(
     options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Append the saved detector's score for each reading from ``since`` on."""
-    recent = thinned_rows(raw.where(DateRange(date_of(since)).holds_text("event_time")), READINGS)
-    readings = each_once(recent.where(F.col("ts") >= F.lit(since)), READINGS.key, options.lateness)
-    scores = score_readings(readings, machines, load_model(raw.sparkSession, PipelineModel, model_path))
-    return run_appending(scores, folder, "scores", options)
+    detector = load_model(raw.sparkSession, PipelineModel, model_path)
+    scores = Table(raw.sparkSession, f"{folder}/scores", SCORE_SCHEMA, "event_date", "ts")
+
+    def absorb(batch: DataFrame) -> None:
+        scored = score_readings(batch.dropDuplicates(READINGS.key), machines, detector)
+        scores.append_new(materialize(scored), READINGS.key)
+
+    recent = accepted_rows(raw.where(DateRange(date_of(since)).holds_text("event_time")), READINGS)
+    run_paced(recent.where(F.col("ts") >= F.lit(since)), folder, options, absorb, [scores])
+    return scores.read()
 
 
 def _with_features(readings: DataFrame, machines: DataFrame) -> DataFrame:

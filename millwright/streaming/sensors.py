@@ -1,21 +1,28 @@
 """Live sensor windows, alerts and fault episodes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import SECOND, DateRange, shifted, utc_date
+from millwright.functions.clock import HOUR, MINUTE, SECOND, bucket_no, shifted
 from millwright.functions.columns import is_true
 from millwright.operators.anomalies import FAULT_KEY, flag_bursts, merge_bursts, over_limit_flags
+from millwright.operators.cleaning import accepted_rows
 from millwright.operators.frames import union_all
-from millwright.operators.rollups import ROLLUP_KEY, sensor_rollup, sliding_means
-from millwright.operators.sensors import ALERT_KEY, sensor_alerts
-from millwright.rules import EPISODE_GAP_SECONDS
+from millwright.operators.rollups import ROLLUP_SCHEMA, SLIDING_MINUTES, sensor_rollup, sliding_means
+from millwright.operators.sensors import ALERT_KEY, distinct_alerts
+from millwright.rules import EPISODE_GAP_SECONDS, SENSORS, WARNING_SHARES
 from millwright.schemas import READINGS
 from millwright.session import materialize
-from millwright.sources.tables import RevisedTable, Table, dates_from
-from millwright.streaming.replays import clean_stream, each_once, thinned_rows
-from millwright.streaming.runner import DRAIN, StreamOptions, run_appending, run_batches
+from millwright.sources.tables import Table, distinct_hours
+from millwright.streaming.runner import DRAIN, StreamOptions, run_batches, run_paced
 
+_READING_KEY_SCHEMA = "metric_id string, machine_id string, ts timestamp"
+ALERT_SCHEMA = (
+    f"{_READING_KEY_SCHEMA}, sensor string, alert_level string, sensor_value double, max_value double"
+)
+FLAG_SCHEMA = f"{_READING_KEY_SCHEMA}, anomaly_type string, sensor_value double"
 EPISODE_SCHEMA = (
     "machine_id string, anomaly_type string, start_ts timestamp, end_ts timestamp, "
     "readings bigint, peak_value double"
@@ -24,23 +31,50 @@ EPISODE_SCHEMA = (
 
 def track_sensor_rollup(raw: DataFrame, folder: str, options: StreamOptions = DRAIN) -> DataFrame:
     """Keep sensor statistics per machine in windows of 1, 5 and 60 minutes."""
-    windows = sensor_rollup(clean_stream(raw, READINGS, options.lateness))
-    return _track_windows(windows, ROLLUP_KEY, folder, options)
+    arrivals, readings = _stored_readings(raw, folder)
+    windows = Table(raw.sparkSession, f"{folder}/windows", ROLLUP_SCHEMA, "window_date", "window_start")
+
+    def absorb(batch: DataFrame) -> None:
+        readings.append_new(batch, READINGS.key)
+        windows.overwrite_folders(sensor_rollup(readings.read(distinct_hours(batch))))
+
+    run_paced(arrivals, folder, options, absorb, [readings])
+    return windows.read()
 
 
 def track_sliding_means(raw: DataFrame, folder: str, options: StreamOptions = DRAIN) -> DataFrame:
     """Keep five-minute moving means per machine, advancing every minute."""
-    windows = sliding_means(clean_stream(raw, READINGS, options.lateness))
-    return _track_windows(windows, ["machine_id", "window_start"], folder, options)
+    arrivals, readings = _stored_readings(raw, folder)
+    schema = sliding_means(readings.read(())).schema
+    windows = Table(raw.sparkSession, f"{folder}/windows", schema, "window_date", "window_start")
+    # A reading's windows may start in the hour before its own, and an hour's may end in the next.
+    first_and_last = F.explode(F.array(shifted("ts", (1 - SLIDING_MINUTES) * MINUTE), "ts")).alias("ts")
+
+    def absorb(batch: DataFrame) -> None:
+        readings.append_new(batch, READINGS.key)
+        hours = distinct_hours(batch.select(first_and_last))
+        means = sliding_means(readings.read(hours | {hour + 1 for hour in hours}))
+        windows.overwrite_folders(means.where(bucket_no("window_start", HOUR).isin(hours)))
+
+    run_paced(arrivals, folder, options, absorb, [readings])
+    return windows.read()
 
 
 def raise_sensor_alerts(
-    raw: DataFrame, machines: DataFrame, folder: str, options: StreamOptions = DRAIN
+    raw: DataFrame,
+    machines: DataFrame,
+    folder: str,
+    options: StreamOptions = DRAIN,
+    shares: Mapping[str, float] = WARNING_SHARES,
 ) -> DataFrame:
     """Append each alert once, as its reading arrives. Only alerts are remembered, not readings."""
-    alerts = sensor_alerts(thinned_rows(raw, READINGS), machines)
-    once = each_once(alerts, ALERT_KEY, options.lateness)
-    return run_appending(once, folder, "alerts", options)
+    alerts = Table(raw.sparkSession, f"{folder}/alerts", ALERT_SCHEMA, "event_date", "ts")
+
+    def absorb(batch: DataFrame, _: int) -> None:
+        alerts.append_new(materialize(distinct_alerts(batch, machines, shares)), ALERT_KEY)
+
+    run_batches(accepted_rows(raw, READINGS), folder, options, absorb, [alerts])
+    return alerts.read()
 
 
 def track_anomaly_episodes(
@@ -52,47 +86,43 @@ def track_anomaly_episodes(
 ) -> DataFrame:
     """Keep the episodes of over-limit readings, ongoing ones included.
 
-    A session window would hold an episode back until the lateness limit has passed. Instead, the
-    stream pools flags into bursts, and each batch rebuilds the episodes that its bursts can reach.
+    A session window would hold an episode back until a lateness limit has passed. Instead, flags are
+    stored and pooled into bursts, and each batch rebuilds the episodes that its flags can reach.
     """
     spark = raw.sparkSession
-    flags = over_limit_flags(thinned_rows(raw, READINGS), machines)
-    once = each_once(flags, [*READINGS.key, "anomaly_type"], options.lateness)
-    updates = flag_bursts(once, gap_seconds)
-    cell_key = [*FAULT_KEY, "cell_start"]
-    bursts = RevisedTable(spark, f"{folder}/bursts", updates.schema, cell_key, "cell_start")
-    episodes = Table(spark, f"{folder}/episodes", EPISODE_SCHEMA, "end_date", utc_date("end_ts"))
-
-    def dates_reached(starts: DataFrame) -> DateRange:
-        return dates_from(starts, utc_date(shifted("_since", -gap_seconds * SECOND)))
+    flags = Table(spark, f"{folder}/flags", FLAG_SCHEMA, "event_date", "ts")
+    bursts = Table(spark, f"{folder}/bursts", EPISODE_SCHEMA, "start_date", "start_ts")
+    episodes = Table(spark, f"{folder}/episodes", EPISODE_SCHEMA, "end_date", "end_ts")
+    gap = gap_seconds * SECOND
 
     def first_starts(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*FAULT_KEY).agg(F.min("start_ts").alias("_since"))
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        if changed.isEmpty():
+    def absorb(batch: DataFrame) -> None:
+        arrived = materialize(over_limit_flags(batch.dropDuplicates(READINGS.key), machines))
+        hours = distinct_hours(arrived)
+        if not hours:
             return
-        bursts.revise(changed, batch_id)
+        flags.append_new(arrived, [*READINGS.key, "anomaly_type"])
+        bursts.overwrite_folders(flag_bursts(flags.read(hours), gap_seconds))
+        starts = arrived.select(*FAULT_KEY, F.col("ts").alias("start_ts"))
 
         def rebuilt(stored: DataFrame) -> DataFrame:
-            is_reached = shifted("end_ts", gap_seconds * SECOND) >= F.col("_since")
-            marked = stored.join(first_starts(changed), FAULT_KEY, "left")
-            restarts = first_starts(union_all([marked.where(is_reached), changed]))
-            recent = bursts.read(dates_reached(restarts)).join(restarts, FAULT_KEY)
+            is_reached = shifted("end_ts", gap) >= F.col("_since")
+            marked = stored.join(first_starts(starts), FAULT_KEY, "left")
+            restarts = materialize(first_starts(union_all([marked.where(is_reached), starts])))
+            recent = bursts.read(bursts.hours_from(restarts, "_since")).join(restarts, FAULT_KEY)
             merged = merge_bursts(recent.where(F.col("start_ts") >= F.col("_since")), gap_seconds)
             return union_all([marked.where(~is_true(is_reached)), merged])
 
-        episodes.update(rebuilt, dates_reached(first_starts(changed)))
+        episodes.update(rebuilt, episodes.hours_from(starts, shifted("start_ts", -gap)))
 
-    run_batches(updates, folder, options, absorb, [bursts])
+    arrivals = accepted_rows(raw, READINGS).select(*READINGS.key, "temperature", "vibration")
+    run_paced(arrivals, folder, options, absorb, [flags])
     return episodes.read()
 
 
-def _track_windows(
-    windows: DataFrame, keys: list[str], folder: str, options: StreamOptions
-) -> DataFrame:
-    path = f"{folder}/windows"
-    table = RevisedTable(windows.sparkSession, path, windows.schema, keys, "window_start")
-    run_batches(windows, folder, options, table.revise, [table])
-    return table.read()
+def _stored_readings(raw: DataFrame, folder: str) -> tuple[DataFrame, Table]:
+    """The arriving readings, and the table that holds each once."""
+    arrivals = accepted_rows(raw, READINGS).select(*READINGS.key, *SENSORS)
+    return arrivals, Table(raw.sparkSession, f"{folder}/readings", arrivals.schema, "event_date", "ts")

@@ -122,6 +122,11 @@ def write_plant(folder: Path, part: int = 0, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def data_files(root: str) -> set[Path]:
+    """The files in the date and hour folders of all tables under a folder."""
+    return {path for path in Path(root).rglob("*=*/*.parquet") if ".next" not in str(path)}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of all rows, in the order of those columns."""
     table = result.select(*columns).orderBy(*columns).toArrow()

@@ -1,17 +1,17 @@
 """Loading, refreshing and merging keep the lake's layers right."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import DAY as DAY_US
+from millwright.functions.clock import hours_on, utc_date
 from millwright.lake import merges
 from millwright.lake.layout import Lake
 from millwright.operators.rollups import sensor_rollup
 from millwright.operators.states import split_intervals
-from millwright.plans import faults, fleet_reports, layers
+from millwright.plans import faults, fleet_reports, layers, live
 from millwright.plans.plant import Plant
 from millwright.plans.sql import statement, statement_over_records
 from millwright.schemas import EVENTS, INSPECTIONS, READINGS
@@ -20,6 +20,7 @@ from tests.builders import (
     DAY,
     HOUR,
     broker_record,
+    data_files,
     event,
     inspection,
     machine,
@@ -30,10 +31,6 @@ from tests.builders import (
 from tests.comparison import assert_same_rows, duckdb_over
 
 
-def data_files(root: str) -> set[Path]:
-    return {path for path in Path(root).rglob("*=*/*.parquet") if ".next" not in str(path)}
-
-
 def test_loading_the_same_rows_again_adds_nothing(spark, tmp_path):
     old = [event(0, "idle"), event(1, "jammed"), event(2, "idle", machine_id=None)]
     new = [event(DAY, "warmup"), event(3, "idle", event_time="soon")]
@@ -69,10 +66,11 @@ def test_refresh_replaces_its_dates_and_no_others(spark, awkward_dir, tmp_path):
         condition = f"shift_date {condition}"
         assert_same_rows(gold.where(condition), expected(folder, "oee_by_shift", condition))
     rollup = expected(awkward_dir, "sensor_rollup", f"window_start::DATE {listed}")
-    assert_same_rows(lake.sensor_rollup.read(dates), rollup)
+    assert_same_rows(lake.sensor_rollup.read(hours_on(dates)), rollup)
     table = lake.state_intervals
     pieces = split_intervals(Plant(spark, awkward_dir).intervals, DAY_US)
-    assert_same_rows(table.read(dates), pieces.where(table.date_of.isin(dates)).select(table.schema.names))
+    refreshed = pieces.where(utc_date("start_ts").isin(dates))
+    assert_same_rows(table.read(hours_on(dates)), refreshed.select(table.schema.names))
 
 
 def test_reports_read_a_lake_like_the_raw_tables(spark, awkward_dir, tmp_path):
@@ -142,3 +140,53 @@ def test_stopped_merge_can_simply_be_run_again(spark, merge, tmp_path, monkeypat
     assert_same_rows(lake.sensor_rollup.read(), sensor_rollup(lake.silver(READINGS).read()))
     assert lake.sensor_rollup.read().agg(F.sum("readings")).first()[0] == 3 * 3
     assert rows_of(lake.rejected_records.read(), "cause") == [("corrupt_payload",), ("no_machine",)]
+
+
+@pytest.mark.parametrize(
+    "loaders",
+    [
+        (
+            layers.silver_machine_events,
+            layers.silver_quality_events,
+            layers.silver_sensor_metrics,
+            layers.gold_oee_by_shift,
+        ),
+        (live.stream_deduplicate_events,),
+        (layers.refresh_lake,),
+    ],
+    ids=["silver_jobs", "stream", "refresh"],
+)
+def test_merge_equals_a_full_rebuild_whichever_jobs_filled_the_lake(
+    spark, tmp_path_factory, side_by_side, loaders
+):
+    def check(loaders):
+        folder = tmp_path_factory.mktemp("filled")
+        statuses = ["running", "running", "running", "unplanned_downtime", "maintenance", "warmup"]
+        tables = {
+            "machine_registry": [machine(shifts=[("06:00", "18:00"), ("16:00", "04:00")])],
+            "machine_events": [event(n * 7 * HOUR, statuses[n % 6], n * 10) for n in range(12)],
+            "quality_events": [inspection(n * DAY + 9 * HOUR, "ok") for n in range(3)],
+            "sensor_metrics": [reading(0), reading(DAY)],
+        }
+        late, lake = event(53 * HOUR, "setup", 75), Lake(spark, f"{folder}/lake")
+        for load in loaders:
+            load(spark, write_plant(folder / "in", **tables), lake.root)
+        delivery = write_plant(folder / "late", **tables, topic_records=[broker_record(late, 9 * DAY)])
+        layers.merge_records(spark, delivery, lake.root)
+
+        everything = write_plant(folder / "in", part=1, machine_events=[late])
+        for table, name in [(lake.gold, "oee_by_shift"), (lake.sensor_rollup, "sensor_rollup")]:
+            assert_same_rows(table.read(), duckdb_over(everything).sql(statement(name)).to_arrow_table())
+        pieces = split_intervals(Plant(spark, everything).intervals, DAY_US)
+        assert_same_rows(lake.state_intervals.read(), pieces.select(lake.state_intervals.schema.names))
+
+    side_by_side(check)
+
+
+def test_merge_refuses_gold_that_it_could_not_recompute(spark, merge, tmp_path):
+    events = [event(hour * HOUR, "running", hour) for hour in (7, 9)]
+    plant = write_plant(tmp_path, machine_registry=[machine()], machine_events=events)
+    layers.gold_oee_by_shift(spark, plant, merge.lake.root)
+    with pytest.raises(ValueError, match="no Silver events"):
+        merge(broker_record(event(8 * HOUR, "setup", 8), DAY))
+    assert rows_of(merge.lake.gold.read(), "run_s") == [(2 * HOUR,)]

@@ -1,26 +1,31 @@
 """Streams end up with the batch result, whatever the batches, their order, and stops in between."""
 
 import re
+import shutil
 import tempfile
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millwright.functions.clock import DAY as DAY_US
+from millwright.lake.layout import Lake
+from millwright.operators.states import split_intervals
 from millwright.plans import live
+from millwright.plans.plant import Plant
 from millwright.plans.sql import statement, statement_over_records
-from millwright.schemas import READINGS
-from millwright.sources.inputs import read_input
 from millwright.sources.tables import Table
 from millwright.streaming import ingestion, runner
-from millwright.streaming.replays import thinned_rows
-from millwright.streaming.runner import StreamOptions
+from millwright.streaming.runner import Pacer, StreamOptions
 from tests import awkward_plant
 from tests.builders import (
     DAY,
     HOUR,
     at,
+    broker_record,
+    data_files,
     event,
+    frame,
     inspection,
     machine,
     reading,
@@ -44,6 +49,16 @@ STATEMENTS = {
     live.stream_sliding_sensor_means: statement("sliding_sensor_means"),
     live.stream_state_intervals: statement("finished_intervals"),
 }
+# Where jobs keep tables that dashboards read directly.
+STORED = {
+    live.stream_anomaly_episodes: "anomaly_episodes/episodes",
+    live.stream_oee: "oee/windows",
+    live.stream_quality_alerts: "quality_alerts/alerts",
+    live.stream_reject_context: "reject_context/rejects",
+    live.stream_sensor_alerts: "sensor_alerts/alerts",
+    live.stream_sensor_rollup: "sensor_rollup/windows",
+    live.stream_sliding_sensor_means: "sliding_means/windows",
+}
 STREAMED_TABLES = ("machine_events", "sensor_metrics", "quality_events", "topic_records")
 
 
@@ -101,7 +116,11 @@ def test_restarted_stream_with_late_rows_matches_batch(
     def check(job):
         folder = tempfile.mkdtemp(dir=tmp_path)
         *_, table = run_in_parts(spark, job, folder, deliveries(), compact_after=2)
-        assert_same_rows(table, duckdb_over(awkward_dir).sql(STATEMENTS[job]).to_arrow_table())
+        expected = duckdb_over(awkward_dir).sql(STATEMENTS[job]).to_arrow_table()
+        assert_same_rows(table, expected)
+        if job in STORED:
+            stored = spark.read.parquet(f"{folder}/out/live/{STORED[job]}")
+            assert_same_rows(stored.select(table.columns), expected)
 
     side_by_side(check)
 
@@ -129,8 +148,12 @@ def test_partial_recomputation_is_right_for_any_order_of_days(spark, tmp_path, s
                 for name, rows in awkward_plant.sparse_tables().items()
             }
             write_plant(folder, part, **tables)
-        table = job(spark, folder, options=StreamOptions(files_per_batch=1))
+        table = job(spark, folder, f"{folder}/out", StreamOptions(files_per_batch=1))
         assert_same_rows(table, duckdb_over(folder).sql(STATEMENTS[job]).to_arrow_table())
+        if job is live.broker_to_gold:
+            stored = Lake(spark, f"{folder}/out").state_intervals.read()
+            pieces = split_intervals(Plant(spark, f"{folder}/out").intervals, DAY_US)
+            assert_same_rows(stored, pieces.select(stored.columns))
 
     side_by_side(check)
 
@@ -146,11 +169,74 @@ def test_stream_in_one_batch_matches_batch(spark, sample_dir, empty_dir, side_by
     side_by_side(check)
 
 
-def test_storm_of_replays_is_thinned_before_any_shuffle(spark, tmp_path):
-    stuck = reading(0)
-    namesakes = [stuck | {"machine_id": "M2"}, reading(1, metric_id=stuck["metric_id"])]
-    raw = read_input(spark, write_plant(tmp_path, sensor_metrics=[stuck] * 5000 + namesakes), READINGS.table)
-    assert rows_of(thinned_rows(raw, READINGS), "machine_id") == [("M1",), ("M1",), ("M2",)]
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.stream_anomaly_episodes,
+        live.stream_quality_alerts,
+        live.stream_sensor_alerts,
+        live.stream_sensor_rollup,
+        live.stream_sliding_sensor_means,
+    ],
+)
+@pytest.mark.parametrize("step", [1, -1], ids=["ahead_first", "ahead_last"])
+def test_a_fast_clock_and_a_storm_of_replays_cost_no_row(spark, tmp_path, side_by_side, step, job):
+    def delivery(name: str, seconds: list[int], copies: int) -> dict:
+        return {
+            "sensor_metrics": [reading(s, machine_id=name, temperature=99.0) for s in seconds] * copies,
+            "quality_events": [inspection(s, "nok", machine_id=name) for s in seconds] * copies,
+        }
+
+    def check(step, job):
+        folder = tempfile.mkdtemp(dir=tmp_path)
+        parts = [delivery("M2", [365 * DAY], 1), delivery("M1", [0, 61, HOUR], 1000)][::step]
+        parts[0]["machine_registry"] = [machine("M1"), machine("M2")]
+        *_, table = run_in_parts(spark, job, folder, parts)
+        assert set(rows_of(table, "machine_id")) == {("M1",), ("M2",)}
+        assert_same_rows(table, duckdb_over(f"{folder}/in").sql(STATEMENTS[job]).to_arrow_table())
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("job", [job for job in STATEMENTS if job is not live.stream_fleet_board])
+def test_one_late_row_leaves_the_files_of_other_hours_untouched(spark, tmp_path, side_by_side, job):
+    def delivery(*seconds: int) -> dict:
+        rows = {
+            "machine_events": [event(s, ("running", "setup")[s // HOUR % 2], s) for s in seconds],
+            "sensor_metrics": [reading(s, temperature=99.0) for s in seconds],
+            "quality_events": [inspection(s, "nok", s) for s in seconds],
+        }
+        records = [broker_record(row, s) for feed in rows.values() for row, s in zip(feed, seconds)]
+        return rows | {"topic_records": records}
+
+    def check(job):
+        folder = tempfile.mkdtemp(dir=tmp_path)
+        history = delivery(*(hour * HOUR + minute * 60 for hour in range(7, 12) for minute in (10, 50)))
+        parts = [history | {"machine_registry": [machine()]}, delivery(9 * HOUR + 1800)]
+        before, after = (data_files(f"{folder}/out") for _ in run_in_parts(spark, job, folder, parts))
+        changed = {path.parent.name for path in before ^ after}
+        assert {name for name in changed if name.startswith("utc_hour")} == {"utc_hour=9"}
+
+    side_by_side(check)
+
+
+def test_stragglers_wait_for_their_turn_and_none_is_left_behind(spark, tmp_path):
+    def batch(*hours: int):
+        return frame(spark, "hour int, ts timestamp", [{"hour": n, "ts": at(n * HOUR)} for n in hours])
+
+    absorbed = []
+    options = StreamOptions(every="1 minute", catch_up_after=3)
+
+    def pacer():
+        path = f"{tmp_path}/waiting"
+        return Pacer(batch(), path, options, lambda rows: absorbed.append(rows_of(rows, "hour")))
+
+    for batch_id, hours in enumerate([(1, 8, 9, 9, 9000), (2, 9, 9), (3, 9, 9), (4, 9, 9)]):
+        pacer()(batch(*hours), batch_id)
+    for _ in range(2):
+        pacer().catch_up()
+    expected = [[8, 9, 9, 9000], [9, 9], [1, 2, 3, 9, 9], [9, 9], [4]]
+    assert [[hour for (hour,) in rows] for rows in absorbed] == expected
 
 
 def test_quality_alert_is_withdrawn_when_the_yield_recovers(spark, tmp_path):
@@ -192,8 +278,13 @@ def test_statistics_survive_a_failure_between_their_two_writes(spark, tmp_path,
     parts = [{"quality_events": [replayed]}, {"quality_events": [replayed, inspection(1, "nok")]}]
     runs = run_in_parts(spark, live.stream_machine_statistics, tmp_path, parts)
     next(runs)
+
+    def append_and_stop(*arguments, append=Table.append_new):
+        append(*arguments)
+        raise RuntimeError("stopped on purpose")
+
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "update", _stop)
+        patch.setattr(Table, "append_new", append_and_stop)
         next(runs)
     report = live.stream_machine_statistics(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert rows_of(report, "good_parts", "bad_parts") == [(1, 1)]
@@ -201,12 +292,10 @@ def test_statistics_survive_a_failure_between_their_two_writes(spark, tmp_path,
     assert rows_of(totals.where("level = 'fleet'"), "inspected", "quality_rate") == [(2, 50.0)]
 
 
-def test_rows_beyond_a_chosen_lateness_limit_are_reported(spark, tmp_path, caplog):
-    parts = [{"quality_events": [inspection(day * DAY, "nok")]} for day in (5, 0)]
-    *_, table = run_in_parts(spark, live.stream_quality_alerts, tmp_path, parts, lateness="1 hour")
-    assert table.count() == 1
-    assert "dropped 1 rows" in caplog.text
-
-
-def _stop(*_):
-    raise RuntimeError("stopped on purpose")
+def test_registered_machines_are_reported_before_any_input(spark, tmp_path):
+    write_plant(tmp_path / "full", machine_registry=[machine("M1"), machine("M2")])
+    shutil.copytree(tmp_path / "full/machine_registry.parquet", tmp_path / "in/machine_registry.parquet")
+    for name in STREAMED_TABLES:
+        Path(tmp_path, "in", f"{name}.parquet").mkdir()
+    report = live.stream_machine_statistics(spark, f"{tmp_path}/in")
+    assert rows_of(report, "machine_id", "current_state") == [("M1", "idle"), ("M2", "idle")]

@@ -1,13 +1,13 @@
-"""Table writes are safe to repeat and touch only the dates they are meant to."""
+"""Table writes are safe to repeat and touch only the folders they are meant to."""
 
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from millwright.functions.clock import utc_date
-from millwright.sources.tables import RevisedTable, Table
-from tests.builders import DAY, START, at, frame, rows_of
+from millwright.functions.clock import first_hour, hours_on
+from millwright.sources.tables import Table
+from tests.builders import DAY, HOUR, START, at, frame, rows_of
 
 SCHEMA = "name string, ts timestamp, value int"
 FIRST, SECOND = START.date(), START.date() + timedelta(days=1)
@@ -21,15 +21,15 @@ def rows(spark):
     return build
 
 
-@pytest.fixture(params=["dated", "undated"])
+@pytest.fixture(params=["hourly", "daily", "undated"])
 def table(request, spark, tmp_path):
-    dating = ("day", utc_date("ts")) if request.param == "dated" else ()
+    dating = {"hourly": ("day", "ts"), "daily": ("day", "ts", False), "undated": ()}[request.param]
     return Table(spark, f"{tmp_path}/table", SCHEMA, *dating)
 
 
 @pytest.fixture
 def dated(spark, tmp_path):
-    return Table(spark, f"{tmp_path}/table", SCHEMA, "day", utc_date("ts"))
+    return Table(spark, f"{tmp_path}/table", SCHEMA, "day", "ts")
 
 
 def test_missing_table_reads_as_empty(table):
@@ -44,7 +44,7 @@ def test_known_keys_are_not_appended_again(table, rows):
 
 
 def test_files_of_a_killed_append_are_not_adopted_by_the_next(dated, rows):
-    finished_task = f"{dated.path}/_temporary/0/task_202503280000_0001_m_000000/day={FIRST}"
+    finished_task = f"{dated.path}/_temporary/0/task_202503280000_0001_m_000000/day={FIRST}/utc_hour=0"
     rows(("a", 0, 1)).write.parquet(finished_task)
     dated.append_new(rows(("a", 0, 1)), ["name"])
     assert rows_of(dated.read(), "name") == [("a",)]
@@ -59,10 +59,10 @@ def test_upsert_replaces_by_key(table, rows):
 
 def test_replacing_a_date_can_empty_it_and_leaves_other_files_alone(dated, rows):
     dated.replace(rows(("a", 0, 1), ("b", 1, 2)))
-    untouched = sorted(Path(dated.path, f"day={SECOND}").iterdir())
-    dated.replace(rows(), {FIRST})
+    untouched = sorted(Path(dated.path, f"day={SECOND}").rglob("*"))
+    dated.replace(rows(), hours_on([FIRST]))
     assert rows_of(dated.read(), "name") == [("b",)]
-    assert sorted(Path(dated.path, f"day={SECOND}").iterdir()) == untouched
+    assert sorted(Path(dated.path, f"day={SECOND}").rglob("*")) == untouched
 
 
 def test_update_that_stopped_after_wiping_the_old_rows_loses_nothing(table, rows, monkeypatch):
@@ -73,7 +73,7 @@ def test_update_that_stopped_after_wiping_the_old_rows_loses_nothing(table, rows
         raise RuntimeError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
-        patch.setattr(Table, "_overwrite_folders", wipe_and_stop)
+        patch.setattr(Table, "overwrite_folders", wipe_and_stop)
         table.upsert(rows(("b", 0, 5)), ["name"])
     assert table.read().isEmpty()
     table.append_new(rows(("a", 0, 9), ("c", 0, 3)), ["name"])
@@ -81,17 +81,18 @@ def test_update_that_stopped_after_wiping_the_old_rows_loses_nothing(table, rows
     assert rows_of(table.read(), "name", "value") == [("a", 1), ("b", 5), ("c", 3)]
 
 
-def test_newest_revision_counts(spark, tmp_path, rows):
-    table = RevisedTable(spark, f"{tmp_path}/table", SCHEMA, ["name"], "ts")
-    table.revise(rows(("a", 0, 1), ("b", 0, 2)), 0)
+def test_upsert_rewrites_only_the_hours_whose_rows_change(spark, dated, rows):
+    later = 2 * HOUR / DAY
+    dated.upsert(rows(("a", 0, 1), ("b", later, 2)), ["name"])
+    before = set(Path(dated.path).rglob("*.parquet"))
     for _ in range(2):
-        table.revise(rows(("a", 0, 7)), 1)
-    assert rows_of(table.read(), "name", "value") == [("a", 7), ("b", 2)]
-    table.compact()
-    assert rows_of(table.log.read(), "name", "value", "revision") == [("a", 7, 1), ("b", 2, 0)]
+        dated.upsert(rows(("a", 0, 7), ("b", later, 2)), ["name"])
+    assert [path.parent.name for path in before & set(Path(dated.path).rglob("*.parquet"))] == ["utc_hour=2"]
+    assert rows_of(spark.read.parquet(dated.path), "name", "value") == [("a", 7), ("b", 2)]
+    assert len(dated.read({first_hour(FIRST) + 2}).inputFiles()) == 1
 
 
-def test_compaction_merges_scattered_dates_only(dated, rows):
+def test_compaction_merges_scattered_hours_only(dated, rows):
     for entry in [("a", 0, 1), ("b", 0, 2), ("c", 1, 3)]:
         dated.append(rows(entry))
     before = set(Path(dated.path).rglob("*.parquet"))
