@@ -26,6 +26,8 @@ def failure_chance(worn: Column) -> Column:
     return rules.BASE_FAILURE_CHANCE * (1 + rules.FAILURE_GROWTH_PER_WEAR * worn)
 
 
-def due_hours(due_wear: float = rules.DUE_WEAR) -> float:
+def due_hours(
+    due_wear: float = rules.DUE_WEAR, interval_hours: float = rules.MAINTENANCE_INTERVAL_HOURS
+) -> float:
     """The operating hours at which wear reaches ``due_wear``, free of binary rounding noise."""
-    return round(due_wear * rules.MAINTENANCE_INTERVAL_HOURS, 9)
+    return round(due_wear * interval_hours, 9)

@@ -25,10 +25,11 @@ def parts_made(counter: ColumnOrName, previous: ColumnOrName) -> Column:
     return F.when(counter >= previous, counter - previous).otherwise(counter)
 
 
-def cycle_deltas(events: DataFrame, inspections: DataFrame) -> DataFrame:
+def cycle_deltas(events: DataFrame, inspections: DataFrame, from_start: bool = True) -> DataFrame:
     """The parts made up to each instant at which either feed revealed a machine's counter.
 
-    Replays in the input make no difference.
+    A machine's first value counts in full if ``from_start``. Otherwise it only sets the baseline, which
+    suits counters that ran before recording began. Replays in the input make no difference.
     """
     counters = (
         union_all(rows.select("machine_id", "ts", "cycle_count") for rows in (events, inspections))
@@ -39,9 +40,10 @@ def cycle_deltas(events: DataFrame, inspections: DataFrame) -> DataFrame:
     linked = per_machine("ts").with_neighbours(
         counters, lambda window: {"_previous": F.lag("cycle_count").over(window)}, before=1
     )
+    baseline = F.col("_previous") if from_start else F.coalesce("_previous", "cycle_count")
     return linked.select(
         *counters.columns,
-        parts_made("cycle_count", "_previous").alias("delta"),
+        parts_made("cycle_count", baseline).alias("delta"),
         is_true(F.col("cycle_count") < F.col("_previous")).alias("is_restart"),
     )
 

@@ -15,7 +15,7 @@ from millwright.operators.quality import is_reject
 from millwright.operators.series import per_machine
 from millwright.operators.states import is_failure
 from millwright.operators.transitions import is_change, is_cycle
-from millwright.rules import SENSORS
+from millwright.rules import MAINTENANCE_INTERVAL_HOURS, SENSORS
 from millwright.schemas import EVENTS, INSPECTIONS, READINGS, Feed
 
 # A machine's tally: its latest values, each with the time that makes it the latest, and its parts.
@@ -56,7 +56,9 @@ def merge_tallies(entries: DataFrame) -> DataFrame:
     )
 
 
-def statistics_report(tallies: DataFrame, *kept: ColumnOrName) -> DataFrame:
+def statistics_report(
+    tallies: DataFrame, *kept: ColumnOrName, interval_hours: float = MAINTENANCE_INTERVAL_HOURS
+) -> DataFrame:
     """Tallies as the per-machine report, with quality and wear in percent, and the ``kept`` columns."""
     hours = or_zero("hours.operating_hours")
     good, bad = F.col("good_parts"), F.col("bad_parts")
@@ -68,17 +70,21 @@ def statistics_report(tallies: DataFrame, *kept: ColumnOrName) -> DataFrame:
         bad,
         F.bround(ratio(100 * good, good + bad, empty=100), 2).alias("quality_rate"),
         F.bround(hours, 2).alias("operating_hours"),
-        F.bround(100 * wear(hours), 2).alias("wear_factor"),
+        F.bround(100 * wear(hours, interval_hours), 2).alias("wear_factor"),
         *kept,
     )
 
 
 def machine_statistics(
-    events: DataFrame, readings: DataFrame, inspections: DataFrame, machines: DataFrame
+    events: DataFrame,
+    readings: DataFrame,
+    inspections: DataFrame,
+    machines: DataFrame,
+    interval_hours: float = MAINTENANCE_INTERVAL_HOURS,
 ) -> DataFrame:
     """State, cycles, parts, quality, hours and wear of each registered or reporting machine."""
     entries = [tally_entries(events, readings, inspections), machines.select("machine_id")]
-    return statistics_report(merge_tallies(union_all(entries)))
+    return statistics_report(merge_tallies(union_all(entries)), interval_hours=interval_hours)
 
 
 def fleet_summary(statistics: DataFrame, machines: DataFrame) -> DataFrame:
@@ -131,7 +137,7 @@ def fleet_snapshot(
 
 
 def event_timeline(events: DataFrame, readings: DataFrame, inspections: DataFrame) -> DataFrame:
-    """All three feeds as one numbered, readable timeline per machine."""
+    """All three feeds as one numbered, readable timeline per machine. Replays make no difference."""
 
     def entries(rows: DataFrame, feed: Feed, text: Column, *values: str) -> DataFrame:
         labels = {"kind": F.lit(feed.kind), "id": F.col(feed.id), "message": text}
@@ -148,7 +154,8 @@ def event_timeline(events: DataFrame, readings: DataFrame, inspections: DataFram
             entries(readings, READINGS, F.lit("Sensor reading"), *SENSORS),
         ]
     )
-    numbered = per_machine("ts", "kind", "id").with_row_number(timeline, "seq")
+    history = per_machine("ts", "kind", "id")
+    numbered = history.with_row_number(history.without_replays(timeline), "seq")
     return numbered.select("machine_id", "seq", "ts", "kind", "id", "message", *SENSORS)
 
 

@@ -19,28 +19,34 @@ from millwright.schemas import READINGS
 FORECAST_LIMIT_HOURS = 87600
 
 
-def wear_risk_scores(readings: DataFrame) -> DataFrame:
+def wear_risk_scores(
+    readings: DataFrame, interval_hours: float = rules.MAINTENANCE_INTERVAL_HOURS
+) -> DataFrame:
     """Wear at each reading, with the nominal chances of a defect and of a failure."""
+    worn = wear(interval_hours=interval_hours)
     return readings.select(*READINGS.key, "operating_hours").withColumns(
-        {
-            "wear": wear(),
-            "defect_chance": defect_chance(wear()),
-            "failure_chance": failure_chance(wear()),
-        }
+        {"wear": worn, "defect_chance": defect_chance(worn), "failure_chance": failure_chance(worn)}
     )
 
 
-def maintenance_due(readings: DataFrame, due_wear: float = rules.DUE_WEAR) -> DataFrame:
+def maintenance_due(
+    readings: DataFrame,
+    due_wear: float = rules.DUE_WEAR,
+    interval_hours: float = rules.MAINTENANCE_INTERVAL_HOURS,
+) -> DataFrame:
     """Readings, which must carry ``status``, at which a worn machine was still running."""
-    overdue = F.col("operating_hours") - due_hours(due_wear)
-    return readings.where(is_running() & is_worn(due_wear)).select(
-        *READINGS.key, "operating_hours", wear().alias("wear"), overdue.alias("overdue_hours")
+    overdue = F.col("operating_hours") - due_hours(due_wear, interval_hours)
+    worn = wear(interval_hours=interval_hours)
+    return readings.where(is_running() & is_worn(due_wear, interval_hours)).select(
+        *READINGS.key, "operating_hours", worn.alias("wear"), overdue.alias("overdue_hours")
     )
 
 
-def is_worn(due_wear: float = rules.DUE_WEAR) -> Column:
+def is_worn(
+    due_wear: float = rules.DUE_WEAR, interval_hours: float = rules.MAINTENANCE_INTERVAL_HOURS
+) -> Column:
     """Whether a reading's operating hours call for maintenance."""
-    return F.col("operating_hours") >= due_hours(due_wear)
+    return F.col("operating_hours") >= due_hours(due_wear, interval_hours)
 
 
 def with_running_time(intervals: DataFrame) -> DataFrame:
@@ -84,7 +90,10 @@ def hours_since_maintenance(intervals: DataFrame) -> DataFrame:
 
 
 def maintenance_forecast(
-    readings: DataFrame, intervals: DataFrame, due_wear: float = rules.DUE_WEAR
+    readings: DataFrame,
+    intervals: DataFrame,
+    due_wear: float = rules.DUE_WEAR,
+    interval_hours: float = rules.MAINTENANCE_INTERVAL_HOURS,
 ) -> DataFrame:
     """When each machine will be due if it keeps running for its usual share of the time.
 
@@ -99,7 +108,7 @@ def maintenance_forecast(
     shares = intervals.groupBy("machine_id").agg(
         ratio(time_us_where(is_running()), F.sum(duration_us())).alias("running_share")
     )
-    left = F.greatest(F.lit(0.0), due_hours(due_wear) - F.col("operating_hours"))
+    left = F.greatest(F.lit(0.0), due_hours(due_wear, interval_hours) - F.col("operating_hours"))
     due_in = F.when(left == 0, 0.0).otherwise(ratio(left, "running_share"))
     due_at = shifted("as_of", F.round(due_in * HOUR).try_cast("long"))
     return latest.join(shares, "machine_id", "left").select(

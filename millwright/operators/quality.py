@@ -9,6 +9,7 @@ from millwright.functions.columns import grouping_level
 from millwright.functions.numbers import or_zero
 from millwright.functions.wear import defect_chance, wear
 from millwright.operators.asof import asof_join
+from millwright.operators.shifts import SHIFT_KEY, with_shift
 from millwright.operators.spans import aggregate_spans
 from millwright.schemas import INSPECTIONS
 
@@ -22,7 +23,7 @@ def is_reject() -> Column:
 
 
 def yield_by_window(inspections: DataFrame, minutes: int = 60) -> DataFrame:
-    """Inspected and good parts per machine and UTC window, batch or stream."""
+    """Inspected and good parts per machine and UTC window."""
     return (
         inspections.groupBy("machine_id", F.window("ts", f"{minutes} minutes"))
         .agg(*_yield_counts())
@@ -36,10 +37,16 @@ def yield_by_window(inspections: DataFrame, minutes: int = 60) -> DataFrame:
     )
 
 
+def yield_by_shift(inspections: DataFrame, machines: DataFrame) -> DataFrame:
+    """Inspected and good parts per registered machine and occurrence of one of its shifts."""
+    in_shifts = with_shift(inspections, machines).where(F.col("shift_no").isNotNull())
+    return in_shifts.groupBy(*SHIFT_KEY).agg(*_yield_counts()).select("*", _quality())
+
+
 def quality_alerts(
     yields: DataFrame, threshold: float = rules.WARNING_YIELD, min_inspected: int = 1
 ) -> DataFrame:
-    """The rows of ``yield_by_window`` whose yield is below the threshold."""
+    """The rows of ``yield_by_window`` or ``yield_by_shift`` whose yield is below the threshold."""
     is_low = (F.col("quality") < threshold) & (F.col("inspected") >= min_inspected)
     return yields.where(is_low).withColumn("alert_level", F.lit("warning"))
 
@@ -83,9 +90,11 @@ def with_operating_hours(rows: DataFrame, readings: DataFrame) -> DataFrame:
     return asof_join(rows, reading=reported).select(*rows.columns, "reading.operating_hours")
 
 
-def defect_rate_by_wear(inspections: DataFrame, readings: DataFrame) -> DataFrame:
+def defect_rate_by_wear(
+    inspections: DataFrame, readings: DataFrame, interval_hours: float = rules.MAINTENANCE_INTERVAL_HOURS
+) -> DataFrame:
     """The observed reject rate per tenth of wear, beside the nominal one."""
-    worn = wear()
+    worn = wear(interval_hours=interval_hours)
     tenth = F.least(F.floor(F.greatest(WEAR_BINS * worn, F.lit(0))), F.lit(WEAR_BINS - 1))
     return (
         with_operating_hours(inspections.select("machine_id", "ts", "result"), readings)

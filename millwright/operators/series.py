@@ -6,13 +6,14 @@ per slice then meets in a per-machine window to pass values across slice edges,
 bounded by the calendar, however often the machine reports. Results are exact for any slice width.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import DAY, SECOND, bucket_no
+from millwright.functions.columns import all_of
 from millwright.functions.numbers import or_zero
 from millwright.session import positive_setting
 
@@ -78,6 +79,58 @@ class Series:
         """The ordered rows of one slice."""
         return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
 
+    def without_replays(self, rows: DataFrame) -> DataFrame:
+        """One of the rows at each place in the order, with ``SLICE``. Needs only the shuffle by slice.
+
+        The smallest row wins. As that takes every column, all later uses of the result read the same
+        shuffle, whichever columns they need. Rows without a key or an instant are left out.
+        """
+        # Joins would add this filter to some uses only, and so keep them from sharing the shuffle.
+        placed = sliced(rows, self.order[0]).where(all_of(map(F.isnotnull, (SLICE, *self.keys))))
+        others = [name for name in placed.columns if name not in (SLICE, *self.keys, *self.order)]
+        place = F.struct(*self.order)
+        is_replay = F.lag(place).over(self.inside.orderBy(*self.order, *others)).eqNullSafe(place)
+        return placed.withColumn("_is_replay", is_replay).where(~F.col("_is_replay")).drop("_is_replay")
+
+    def with_predecessors(
+        self,
+        rows: DataFrame,
+        columns: Callable[[WindowSpec], Mapping[str, Column]],
+        before: int,
+        inputs: Sequence[str],
+    ) -> DataFrame:
+        """Add window ``columns`` that look at the ``inputs`` of at most ``before`` earlier rows.
+
+        Unlike ``with_neighbours``, this leaves the rows in their slices, and sends only the inputs of
+        each slice's last rows ahead. The rows are used twice, so pass them ``without_replays``.
+        """
+        placed, one_slice = sliced(rows, self.order[0]), [SLICE, *self.keys]
+        passed = [*self.order, *inputs]
+        tails = (
+            placed.withColumn("_is_inner", F.lead(F.lit(True), before, False).over(self.inside))
+            .where(~F.col("_is_inner"))
+            .groupBy(*one_slice)
+            .agg(F.sort_array(F.collect_list(F.struct(*passed))).alias("_tail"))
+        )
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(-before, -1)
+        latest_first = F.reverse(F.flatten(F.collect_list("_tail").over(slices)))
+        carries = tails.select(*one_slice, F.slice(latest_first, 1, before).alias(CARRY))
+
+        own = F.array(F.struct(*passed))
+        with_carried = F.when(F.col("_is_first"), F.concat(own, CARRY)).otherwise(own)
+        others = [name for name in placed.columns if name not in passed]
+        added = dict(columns(self.inside))
+        return (
+            placed.withColumn("_is_first", F.row_number().over(self.inside) == 1)
+            .join(carries.hint("merge"), one_slice, "left")
+            .select(*others, with_carried.alias("_rows"))
+            .select(*others, F.posexplode_outer("_rows").alias("_steps_back", "_row"))
+            .select(*others, "_steps_back", "_row.*")
+            .withColumns(added)
+            .where(F.col("_steps_back") == 0)
+            .select(*rows.columns, *added)
+        )
+
     def with_neighbours(
         self,
         rows: DataFrame,

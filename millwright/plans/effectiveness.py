@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import oee, shifts
+from millwright.operators import counters, oee, shifts
 from millwright.plans.plant import Plant
 from millwright.rules import PLANT_ZONE
-from millwright.schemas import EVENTS
+from millwright.schemas import EVENTS, INSPECTIONS
 from millwright.session import work_dir
 from millwright.sources.tables import save
 
 
-def cycle_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_deltas(spark: SparkSession, data_dir: str, from_start: bool = True) -> DataFrame:
     """Parts made between the instants at which a machine revealed its cumulative counter."""
-    return Plant(spark, data_dir).deltas
+    plant = Plant(spark, data_dir)
+    return counters.cycle_deltas(plant.accepted(EVENTS), plant.accepted(INSPECTIONS), from_start)
 
 
 def assign_shifts(spark: SparkSession, data_dir: str, zone: str = shifts.UTC) -> DataFrame:

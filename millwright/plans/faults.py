@@ -8,7 +8,7 @@ from millwright.operators import anomalies, cleaning, features, labels, nominal
 from millwright.operators.frames import first_per_key
 from millwright.plans.plant import Plant
 from millwright.rules import EPISODE_GAP_SECONDS
-from millwright.schemas import READINGS
+from millwright.schemas import EVENTS, READINGS
 from millwright.session import materialize, run_together, work_dir
 from millwright.sources.exports import decode_lines
 from millwright.sources.tables import save
@@ -67,7 +67,8 @@ def alerts_before_failures(spark: SparkSession, data_dir: str, minutes: int = 60
 def sensor_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the feature table for fault models: ratios, lags, trailing statistics and label."""
     plant = Plant(spark, data_dir)
-    rows = features.sensor_features(plant.readings, plant.events, plant.episodes, plant.machines)
+    readings, events = plant.accepted(READINGS), plant.accepted(EVENTS)
+    rows = features.sensor_features(readings, events, plant.episodes, plant.machines)
     table = rows.select(*features.FEATURE_TABLE_COLUMNS)
     return save(table, f"{work_dir(spark, output_dir)}/sensor_features")
 

@@ -1,22 +1,23 @@
 """Jobs that report on the fleet as a whole."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.functions.clock import DateRange, date_of
+from millwright.functions.clock import ALL_DATES, DateRange, date_of
 from millwright.operators import fleet
 from millwright.plans.plant import Plant
-from millwright.schemas import EVENTS, READINGS
+from millwright.rules import MAINTENANCE_INTERVAL_HOURS
+from millwright.schemas import EVENTS, FEEDS, READINGS
 
-DEFAULT_AS_OF = datetime(2025, 3, 30, 12, tzinfo=UTC)
 
-
-def machine_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_statistics(
+    spark: SparkSession, data_dir: str, interval_hours: float = MAINTENANCE_INTERVAL_HOURS
+) -> DataFrame:
     """State, cycles, good and bad parts, quality, operating hours and wear per machine."""
     plant = Plant(spark, data_dir)
     return fleet.machine_statistics(
-        plant.accepted(EVENTS), plant.accepted(READINGS), plant.inspections, plant.machines
+        plant.accepted(EVENTS), plant.accepted(READINGS), plant.inspections, plant.machines, interval_hours
     )
 
 
@@ -25,16 +26,15 @@ def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_summary(machine_statistics(spark, data_dir), Plant(spark, data_dir).machines)
 
 
-def fleet_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The latest status and sensor reading of every machine at a point in time."""
-    plant = Plant(spark, data_dir, DateRange(last=date_of(as_of)))
+def fleet_snapshot(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The latest status and sensor reading of every machine, or the latest up to ``as_of``."""
+    plant = Plant(spark, data_dir, DateRange(last=date_of(as_of)) if as_of else ALL_DATES)
     return fleet.fleet_snapshot(plant.accepted(EVENTS), plant.accepted(READINGS), as_of)
 
 
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, inspections and readings as one readable, numbered timeline per machine."""
-    plant = Plant(spark, data_dir)
-    return fleet.event_timeline(plant.events, plant.readings, plant.inspections)
+    return fleet.event_timeline(*map(Plant(spark, data_dir).accepted, FEEDS))
 
 
 def fleet_activity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import counters, quality
 from millwright.plans.plant import Plant
-from millwright.rules import WARNING_YIELD
+from millwright.rules import MAINTENANCE_INTERVAL_HOURS, WARNING_YIELD
 from millwright.schemas import INSPECTIONS
 
 
-def quality_rate(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
-    """Inspected and good parts, and their ratio, per machine and window of time."""
-    return quality.yield_by_window(Plant(spark, data_dir).inspections, minutes)
+def quality_rate(spark: SparkSession, data_dir: str, minutes: int = 60, by_shift: bool = False) -> DataFrame:
+    """Inspected and good parts, and their ratio, per machine and window of time, or per shift."""
+    plant = Plant(spark, data_dir)
+    if by_shift:
+        return quality.yield_by_shift(plant.inspections, plant.machines)
+    return quality.yield_by_window(plant.inspections, minutes)
 
 
-def quality_alerts(spark: SparkSession, data_dir: str, threshold: float = WARNING_YIELD) -> DataFrame:
-    """Machine-hours whose inspection yield is below the warning threshold."""
-    return quality.quality_alerts(quality_rate(spark, data_dir), threshold)
+def quality_alerts(
+    spark: SparkSession, data_dir: str, threshold: float = WARNING_YIELD, by_shift: bool = False
+) -> DataFrame:
+    """Machine-hours, or shifts, whose inspection yield is below the warning threshold."""
+    return quality.quality_alerts(quality_rate(spark, data_dir, by_shift=by_shift), threshold)
 
 
 def defect_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +40,12 @@ def inspection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.inspection_coverage(plant.events, plant.inspections, plant.deltas)
 
 
-def defect_rate_by_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+def defect_rate_by_wear(
+    spark: SparkSession, data_dir: str, interval_hours: float = MAINTENANCE_INTERVAL_HOURS
+) -> DataFrame:
     """The observed reject rate per tenth of machine wear, beside the expected rate."""
     plant = Plant(spark, data_dir)
-    return quality.defect_rate_by_wear(plant.inspections, plant.readings)
+    return quality.defect_rate_by_wear(plant.inspections, plant.readings, interval_hours)
 
 
 def reject_context(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.operators import envelopes, nominal, outliers, sensors
 from millwright.operators.states import with_progress
 from millwright.plans.plant import Plant
-from millwright.rules import SENSORS
+from millwright.rules import SENSORS, WARNING_SHARES
 from millwright.schemas import READINGS
 
 
@@ -27,9 +27,15 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.reading_gaps(Plant(spark, data_dir).accepted(READINGS))
 
 
-def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    temperature_share: float = WARNING_SHARES["temperature"],
+    vibration_share: float = WARNING_SHARES["vibration"],
+) -> DataFrame:
     """Warnings and critical alerts where temperature or vibration nears or passes the limit."""
-    return Plant(spark, data_dir).alerts
+    plant, shares = Plant(spark, data_dir), {"temperature": temperature_share, "vibration": vibration_share}
+    return sensors.distinct_alerts(plant.accepted(READINGS), plant.machines, shares)
 
 
 def envelope_violations(spark: SparkSession, data_dir: str) -> DataFrame:

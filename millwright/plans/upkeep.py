@@ -5,20 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.operators import lifetimes, maintenance, nominal, reliability
 from millwright.operators.states import with_status
 from millwright.plans.plant import Plant
-from millwright.rules import DUE_WEAR
+from millwright.rules import DUE_WEAR, MAINTENANCE_INTERVAL_HOURS
 from millwright.schemas import READINGS
 
 
-def wear_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def wear_risk_scores(
+    spark: SparkSession, data_dir: str, interval_hours: float = MAINTENANCE_INTERVAL_HOURS
+) -> DataFrame:
     """The machine's wear at each reading, with the nominal chances of a defect and a failure."""
-    return maintenance.wear_risk_scores(Plant(spark, data_dir).readings)
+    return maintenance.wear_risk_scores(Plant(spark, data_dir).readings, interval_hours)
 
 
-def maintenance_due(spark: SparkSession, data_dir: str, due_wear: float = DUE_WEAR) -> DataFrame:
+def maintenance_due(
+    spark: SparkSession,
+    data_dir: str,
+    due_wear: float = DUE_WEAR,
+    interval_hours: float = MAINTENANCE_INTERVAL_HOURS,
+) -> DataFrame:
     """Readings at which a machine kept running although it was due for maintenance."""
     plant = Plant(spark, data_dir)
-    worn = plant.clean(READINGS, only=maintenance.is_worn(due_wear))
-    return maintenance.maintenance_due(with_status(worn, plant.events), due_wear)
+    worn = plant.clean(READINGS, only=maintenance.is_worn(due_wear, interval_hours))
+    return maintenance.maintenance_due(with_status(worn, plant.events), due_wear, interval_hours)
 
 
 def hours_since_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +33,16 @@ def hours_since_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.hours_since_maintenance(Plant(spark, data_dir).intervals)
 
 
-def maintenance_forecast(spark: SparkSession, data_dir: str, due_wear: float = DUE_WEAR) -> DataFrame:
+def maintenance_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    due_wear: float = DUE_WEAR,
+    interval_hours: float = MAINTENANCE_INTERVAL_HOURS,
+) -> DataFrame:
     """When each machine will reach the wear at which maintenance is due."""
     plant = Plant(spark, data_dir)
-    return maintenance.maintenance_forecast(plant.accepted(READINGS), plant.intervals, due_wear)
+    readings = plant.accepted(READINGS)
+    return maintenance.maintenance_forecast(readings, plant.intervals, due_wear, interval_hours)
 
 
 def maintenance_interval_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from millwright import cli
 from millwright.operators.asof import asof_join
-from millwright.operators.frames import join_lookup
+from millwright.operators.features import sensor_features
+from millwright.operators.frames import join_lookup, with_buckets
 from millwright.operators.series import per_machine
 from millwright.operators.states import state_intervals
 from millwright.plans import effectiveness, fleet_reports, machine_states, sensor_health
+from millwright.plans.plant import Plant
+from millwright.schemas import EVENTS, READINGS
 from millwright.session import fits_in_a_broadcast
+from tests.builders import HOUR, at
 from tests.comparison import assert_same_rows
 
 READ_ONLY_JOBS = [job for job in cli.jobs().values() if "output_dir" not in job.__annotations__]
@@ -47,6 +51,27 @@ def test_shuffle_budget(spark, sample_dir, job, shuffles):
     assert physical_plan(job(spark, sample_dir)).count("Exchange hashpartitioning") == shuffles
 
 
+@pytest.fixture
+def static_session(spark):
+    """Without adaptive execution, a plan shows which shuffles are reused before it has run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_timeline_scans_each_feed_once(static_session, sample_dir):
+    plan = physical_plan(fleet_reports.event_timeline(static_session, sample_dir))
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (3, 1)
+
+
+def test_features_shuffle_whole_readings_once(static_session, sample_dir, capsys):
+    plant = Plant(static_session, sample_dir)
+    readings, events = plant.accepted(READINGS), plant.accepted(EVENTS)
+    sensor_features(readings, events, plant.episodes, plant.machines).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("operating_hours" in columns for columns in shuffled) == 1
+
+
 def test_scans_are_pruned_and_filtered(spark, sample_dir):
     plan = physical_plan(effectiveness.oee_hourly(spark, sample_dir))
     scans = [re.sub(r"#\d+L?", "", found) for found in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
@@ -61,7 +86,7 @@ def test_scans_are_pruned_and_filtered(spark, sample_dir):
 def test_time_limit_reaches_the_scan_of_unparsed_times(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    plan = physical_plan(fleet_reports.fleet_snapshot(session, sample_dir))
+    plan = physical_plan(fleet_reports.fleet_snapshot(session, sample_dir, as_of=at(60 * HOUR)))
     assert plan.count("LessThanOrEqual(event_time,2025-03-30T24)") == 2
 
 
@@ -112,3 +137,20 @@ def test_lookup_beyond_the_broadcast_threshold_is_salted(one_busy_machine, how):
     assert "Broadcast" in physical_plan(broadcast) and "Broadcast" not in physical_plan(salted)
     assert_same_rows(salted, broadcast)
     assert salted.select(F.spark_partition_id()).toPandas().value_counts().max() < 40_000 / 3
+
+
+def test_salt_grows_with_the_shuffle_partitions(one_busy_machine):
+    session = one_busy_machine.sparkSession
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "128")
+    salted = join_lookup(one_busy_machine, session.sql("SELECT 'busy' AS machine_id"))
+    assert len(salted.select(F.spark_partition_id()).toPandas().value_counts()) > 64
+
+
+def test_a_span_of_centuries_is_cut_without_one_large_array(spark):
+    seconds = 300 * 365 * 24 * HOUR
+    span = spark.range(1).select(F.lit(1).cast("long").alias("start"), F.lit(seconds).alias("end"))
+    hours = with_buckets(span, "bucket", "start", "end", HOUR)
+    found = hours.agg(F.count("*"), F.min("bucket"), F.max("bucket"), F.sum("bucket")).first()
+    assert found == (seconds // HOUR, 0, seconds - HOUR, sum(range(0, seconds, HOUR)))
+    assert physical_plan(hours).count("Generate explode") == 2
