@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,6 +75,13 @@ def parse_instant(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(_WIRE_LAYOUT), as_column(text).try_cast("timestamp"))
 
 
+def instant_text(instant: ColumnOrName) -> Column:
+    """An instant in the wire layout, whatever the session's time zone."""
+    units = pairwise((DAY, HOUR, MINUTE, SECOND, 1))
+    clock = (floor_div(F.pmod(F.unix_micros(instant), F.lit(whole)), unit) for whole, unit in units)
+    return F.format_string("%sT%02d:%02d:%02d.%06dZ", utc_date(instant).cast("string"), *clock)
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Microseconds from one instant to another."""
     return F.unix_micros(end) - F.unix_micros(start)

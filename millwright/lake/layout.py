@@ -12,13 +12,13 @@ from millwright.operators.rollups import ROLLUP_SCHEMA
 from millwright.schemas import EVENTS, INPUT_TABLES, INSPECTIONS, TEXT, Feed
 from millwright.sources import folders
 from millwright.sources.tables import Table
+from millwright.sources.topics import ORIGIN_FIELDS
 
 _RECORDS = INPUT_TABLES["topic_records"]
 _CAUSE = StructField("cause", TEXT)
 
-# The broker record that a Silver row came from; null for rows loaded from tables. Of several
-# records of one event, the one with the lowest origin counts.
-ORIGIN_FIELDS = ("broker_ts", "partition_no", "record_offset")
+# The route by which a Silver row came and, for the broker, its record.
+_ROUTE = StructField("route", TEXT)
 ORIGIN = StructField("origin", StructType([_RECORDS[name] for name in ORIGIN_FIELDS]))
 
 
@@ -45,7 +45,7 @@ class Lake:
 
     def silver(self, feed: Feed) -> Table:
         """The clean events of a feed, each once."""
-        schema = StructType([*feed.clean_schema, ORIGIN])
+        schema = StructType([*feed.clean_schema, _ROUTE, ORIGIN])
         return self._dated(f"silver/{feed.table}", schema, "event_date", "ts")
 
     def unmerged_hours(self, feed: Feed) -> Table:
@@ -100,6 +100,12 @@ class Lake:
         schema = StructType([*_RECORDS, _CAUSE])
         return self._dated("quarantine/records", schema, "ingest_date", "broker_ts", hourly=False)
 
+    @property
+    def rejected_by_route(self) -> Table:
+        """What a consolidation could not use: the route, the cause, and the record or row as text."""
+        schema = "route string, cause string, content string"
+        return Table(self.spark, f"{self.root}/quarantine/all_routes", schema)
+
     def rejected_rows(self, feed: Feed) -> Table:
         """Raw rows of a feed that were not clean, with the cause."""
         schema = StructType([*feed.schema, _CAUSE])

@@ -39,7 +39,7 @@ def load_feed(lake: Lake, feed: Feed, raw: DataFrame) -> None:
     hours = accepted.select(bucket_start("ts", HOUR).alias("ts"))
     run_together(
         lambda: lake.unmerged_hours(feed).append_new(hours, ["ts"]),
-        lambda: lake.silver(feed).append_new(_without_origin(accepted), feed.key),
+        lambda: lake.silver(feed).append_new(_from_tables(accepted), feed.key),
         lambda: lake.rejected_rows(feed).append_new(rejected_rows(raw, feed), feed.schema.names),
     )
 
@@ -67,7 +67,7 @@ def refresh_layers(
         if dates is not None:
             rows = rows.where(DateRange(min(dates), max(dates)).holds_text("event_time"))
         clean = in_scope(clean_rows(rows, feed), utc_date("ts"))
-        lake.silver(feed).replace(_without_origin(clean), scope)
+        lake.silver(feed).replace(_from_tables(clean), scope)
 
     def replace_readings() -> None:
         replace_feed(READINGS)
@@ -118,5 +118,5 @@ def _signals_around(raw: Mapping[Feed, DataFrame], dates: Collection[date]) -> D
     return union_all([signals(is_needed), condensed])
 
 
-def _without_origin(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(ORIGIN.name, F.lit(None).cast(ORIGIN.dataType))
+def _from_tables(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"route": F.lit("table"), ORIGIN.name: F.lit(None).cast(ORIGIN.dataType)})

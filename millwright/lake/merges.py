@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.clock import DAY, MINUTE, bucket_no, seconds_between, shifted, utc_date
 from millwright.functions.columns import is_true
-from millwright.lake.layout import ORIGIN, ORIGIN_FIELDS, Lake
+from millwright.lake.layout import ORIGIN, Lake
 from millwright.lake.loads import daily_intervals
 from millwright.operators.cleaning import accepted_rows, rejection_cause
 from millwright.operators.frames import first_per_key, join_lookup, union_all
@@ -20,7 +20,7 @@ from millwright.operators.shifts import covering_shifts, daily_shifts
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, RECORD_KEY, Feed
 from millwright.session import materialize, run_together
 from millwright.sources.tables import Table, distinct_hours
-from millwright.sources.topics import decode_records, feed_rows, undecodable_cause
+from millwright.sources.topics import decode_records, feed_rows, record_origin, undecodable_cause
 
 
 def merge_records(lake: Lake, records: DataFrame, machines: DataFrame) -> None:
@@ -38,11 +38,11 @@ def merge_events(lake: Lake, records: DataFrame, machines: DataFrame) -> None:
     if lake.gold.exists() and not any(lake.silver(feed).exists() for feed in (EVENTS, INSPECTIONS)):
         raise ValueError(f"Gold in {lake.root} has no Silver events to be recomputed from; refresh it first.")
     decoded = materialize(decode_records(records.dropDuplicates(RECORD_KEY)))
-    origin = F.struct(*ORIGIN_FIELDS).alias(ORIGIN.name)
+    lineage = (F.lit("broker").alias("route"), record_origin())
 
     def merged(feed: Feed) -> DataFrame:
         """Store a feed's events, and return all its rows that the derived tables may lack."""
-        arrivals = accepted_rows(feed_rows(decoded, feed, origin), feed)
+        arrivals = accepted_rows(feed_rows(decoded, feed, *lineage), feed)
         silver, loaded = lake.silver(feed), lake.unmerged_hours(feed)
         _merge_into_silver(silver, arrivals, feed)
         return arrivals.unionByName(silver.read(distinct_hours(loaded.read()) if loaded.exists() else ()))
@@ -79,16 +79,17 @@ def _unusable(decoded: DataFrame) -> DataFrame:
 
 
 def _merge_into_silver(table: Table, arrivals: DataFrame, feed: Feed) -> None:
-    """Append new events. Hours are rewritten only if an earlier record of a known event turns up."""
+    """Append new events. Hours are rewritten only if a record takes precedence over a stored copy."""
     events = first_per_key(arrivals, feed.key, ORIGIN.name)
     table.apply_pending_update()
     if not table.exists():
         table.append(events)
         return
     stored = table.read(table.hours_of(arrivals)).join(events, feed.key, "semi")
-    known = stored.select(*feed.key, F.struct(ORIGIN.name).alias("_stored"))
+    known = stored.select(*feed.key, F.struct("route", ORIGIN.name).alias("_stored"))
     compared = materialize(events.join(known, feed.key, "left"))
-    earlier = compared.where(F.col(ORIGIN.name) < F.col("_stored")[ORIGIN.name]).drop("_stored")
+    is_earlier = F.col(ORIGIN.name) < F.col("_stored")[ORIGIN.name]
+    earlier = compared.where(is_earlier | F.col("_stored.route").isin("export", "console")).drop("_stored")
     if not earlier.isEmpty():
         table.upsert(earlier, feed.key)
     table.append(compared.where(F.col("_stored").isNull()))

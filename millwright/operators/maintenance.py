@@ -1,19 +1,22 @@
 """Wear, its effects, and when maintenance should happen."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright import rules
-from millwright.functions.clock import HOUR, shifted, utc_date
+from millwright.functions.clock import HOUR, SECOND, micros_between, shifted, utc_date
 from millwright.functions.columns import named
-from millwright.functions.numbers import or_zero, ratio
+from millwright.functions.numbers import floor_div, or_zero, ratio
 from millwright.functions.wear import defect_chance, due_hours, failure_chance, wear
 from millwright.operators.frames import union_all
 from millwright.operators.quality import is_reject, with_operating_hours
-from millwright.operators.series import CARRY, before_here, per_machine, up_to_here
+from millwright.operators.series import CARRY, Series, before_here, per_machine, up_to_here
 from millwright.operators.spans import aggregate_spans
 from millwright.operators.states import duration_us, is_failure, is_running, time_us_where
 from millwright.schemas import READINGS
+from millwright.session import materialize
 
 # A forecast more than ten years ahead gets no date.
 FORECAST_LIMIT_HOURS = 87600
@@ -120,6 +123,39 @@ def maintenance_forecast(
     )
 
 
+def maintenance_schedule(
+    forecast: DataFrame,
+    machines: DataFrame,
+    duration_hours: float = rules.MAINTENANCE_DURATION_HOURS,
+    begin: datetime | None = None,
+) -> DataFrame:
+    """Slots in which each line's one crew serves its machines in the order in which they fall due.
+
+    No slot starts before ``begin``, by default the machines' latest report. A slot starts when the
+    machine is due or the crew is free. Counted back by the slots before it, that is a running maximum.
+    """
+    due_in = floor_div(F.round(F.col("due_in_hours") * (HOUR // 1000)).cast("long"), 1000) * SECOND
+    due = materialize(
+        forecast.where(F.col("due_date").isNotNull())
+        .join(machines.select("machine_id", F.struct("line_name").alias("_line")), "machine_id")
+        .select("machine_id", "_line", "as_of", shifted("as_of", due_in).alias("due_ts"))
+    )
+    begin_us = F.lit(due.agg(F.unix_micros(F.lit(begin) if begin else F.max("as_of"))).first()[0])
+    queue, length = Series(("_line",), ("due_ts", "machine_id")), round(duration_hours * HOUR)
+    ahead = (F.col("place") - 1) * length
+    counted_back = F.unix_micros("due_ts") - ahead
+    start = F.timestamp_micros(F.greatest(begin_us, counted_back, "_latest") + ahead)
+    return queue.with_previous_max(queue.with_row_number(due, "place"), "_latest", counted_back).select(
+        "machine_id",
+        "_line.line_name",
+        F.col("place").cast("int"),
+        "due_ts",
+        start.alias("start_ts"),
+        shifted(start, length).alias("end_ts"),
+        (micros_between("due_ts", start) / HOUR).alias("wait_hours"),
+    )
+
+
 def maintenance_effect(intervals: DataFrame, readings: DataFrame, hours: int = 8) -> DataFrame:
     """Compare running readings before and after each finished maintenance.
 

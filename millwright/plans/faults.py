@@ -1,10 +1,12 @@
 """Jobs on sensor faults: labels, rule-based detection, and datasets to learn from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.wear import wear
-from millwright.operators import anomalies, cleaning, features, labels, nominal
+from millwright.operators import anomalies, backtest, cleaning, features, labels, nominal
 from millwright.operators.frames import first_per_key
 from millwright.plans.plant import Plant
 from millwright.rules import EPISODE_GAP_SECONDS
@@ -64,6 +66,19 @@ def alerts_before_failures(spark: SparkSession, data_dir: str, minutes: int = 60
     return anomalies.alerts_before_failures(plant.intervals, plant.alerts, minutes)
 
 
+def alert_threshold_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = backtest.CANDIDATE_PERCENTS,
+    minutes: int = 60,
+) -> DataFrame:
+    """Which warning threshold would best have announced each machine type's unplanned stops."""
+    plant = Plant(spark, data_dir)
+    return backtest.threshold_backtest(
+        plant.readings, plant.accepted(EVENTS), plant.intervals, plant.machines, percents, minutes
+    )
+
+
 def sensor_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the feature table for fault models: ratios, lags, trailing statistics and label."""
     plant = Plant(spark, data_dir)

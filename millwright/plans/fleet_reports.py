@@ -5,10 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.functions.clock import ALL_DATES, DateRange, date_of
-from millwright.operators import fleet
+from millwright.operators import fleet, handover
+from millwright.operators.counters import cycle_deltas
+from millwright.operators.sensors import distinct_alerts
 from millwright.plans.plant import Plant
-from millwright.rules import MAINTENANCE_INTERVAL_HOURS
-from millwright.schemas import EVENTS, FEEDS, READINGS
+from millwright.rules import MAINTENANCE_INTERVAL_HOURS, WARNING_SHARES, WARNING_YIELD
+from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS
+from millwright.session import work_dir
+from millwright.sources.tables import save
 
 
 def machine_statistics(
@@ -40,3 +44,29 @@ def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_activity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of machines, failing machines and operators per hour, day and overall."""
     return fleet.activity_estimates(Plant(spark, data_dir).events)
+
+
+def shift_handover_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    temperature_share: float = WARNING_SHARES["temperature"],
+    vibration_share: float = WARNING_SHARES["vibration"],
+    min_yield: float = WARNING_YIELD,
+    interval_hours: float = MAINTENANCE_INTERVAL_HOURS,
+) -> DataFrame:
+    """Write what each shift hands on per machine: pieces, yield, alerts, stops, status and wear."""
+    plant, shares = Plant(spark, data_dir), {"temperature": temperature_share, "vibration": vibration_share}
+    events, readings = plant.accepted(EVENTS), plant.accepted(READINGS)
+    report = handover.shift_handover(
+        events,
+        readings,
+        plant.inspections,
+        cycle_deltas(events, plant.accepted(INSPECTIONS), from_start=False),
+        distinct_alerts(readings, plant.machines, shares),
+        plant.intervals,
+        plant.machines,
+        min_yield,
+        interval_hours,
+    )
+    return save(report, f"{work_dir(spark, output_dir)}/gold/shift_handover")

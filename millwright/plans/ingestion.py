@@ -12,7 +12,7 @@ from millwright.plans.plant import Plant
 from millwright.rules import PLANT_ZONE
 from millwright.schemas import EVENTS, FEEDS, RECORD_KEY, Feed
 from millwright.session import materialize, run_together, work_dir
-from millwright.sources import avro, console, exports, folders, topics
+from millwright.sources import avro, console, drift, exports, folders, topics
 from millwright.sources.tables import save
 
 
@@ -75,6 +75,11 @@ def topic_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.lag_report(Plant(spark, data_dir).table("topic_records"))
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new, lacking and mistyped payload fields that decoding hides, per topic and day."""
+    return drift.schema_drift(Plant(spark, data_dir).table("topic_records"))
+
+
 def export_topics_jsonl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millwright.lake import loads, merges
+from millwright.lake import consolidation, loads, merges
 from millwright.lake.layout import Lake
+from millwright.operators.frames import union_all
 from millwright.operators.oee import oee_by_shift
 from millwright.operators.production import production_signals
 from millwright.operators.registry import rejected_entries
 from millwright.operators.rollups import sensor_rollup
 from millwright.plans.plant import Plant
-from millwright.schemas import EVENTS, INSPECTIONS, READINGS, Feed
-from millwright.session import work_dir
+from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, Feed
+from millwright.session import run_together, work_dir
+from millwright.sources import routes
 from millwright.sources.console import fault_episodes
+from millwright.sources.inputs import has_input
 
 
 def load_machine_registry(
@@ -104,6 +109,35 @@ def merge_records(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return merges.merge_and_compare(lake, plant.table("topic_records"), machines)
 
 
+def consolidate_plant_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the lake from event tables, broker records, exports and console logs, and list its events.
+
+    An event that came by several routes is taken from the first in that order, which ``route`` names.
+    Routes that the data folder lacks are skipped.
+    """
+    plant, lake = Plant(spark, data_dir), Lake(spark, work_dir(spark, output_dir))
+    has = partial(has_input, spark, data_dir)
+    readers = {
+        "topic_records": routes.broker_route,
+        "export_lines": routes.export_route,
+        "console_logs": routes.console_route,
+    }
+    machines, *decoded = run_together(
+        lambda: loads.load_machines(lake, plant.table("machine_registry")),
+        *(partial(read, plant.table(name)) for name, read in readers.items() if has(name)),
+    )
+    tables = routes.Route("table", {feed: plant.table(feed.table) for feed in FEEDS if has(feed.table)})
+    consolidation.consolidate(lake, [route for route in (tables, *decoded) if route.feeds], machines)
+
+    def listed(feed: Feed) -> DataFrame:
+        names = (F.lit(feed.kind).alias("kind"), F.col(feed.id).alias("id"), "machine_id", "ts", "route")
+        return lake.silver(feed).read().select(*names, *feed.schema.names[3:])
+
+    return union_all(map(listed, FEEDS))
+
+
 def _load_silver(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     lake = Lake(spark, work_dir(spark, output_dir))
     loads.load_feed(lake, feed, Plant(spark, data_dir).table(feed.table))

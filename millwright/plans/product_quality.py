@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import counters, quality
+from millwright.operators import counters, holds, quality
 from millwright.plans.plant import Plant
 from millwright.rules import MAINTENANCE_INTERVAL_HOURS, WARNING_YIELD
 from millwright.schemas import INSPECTIONS
+from millwright.session import work_dir
+from millwright.sources.tables import save
 
 
 def quality_rate(spark: SparkSession, data_dir: str, minutes: int = 60, by_shift: bool = False) -> DataFrame:
@@ -55,3 +57,10 @@ def reject_context(
     plant = Plant(spark, data_dir)
     rejects = plant.clean(INSPECTIONS, only=quality.is_reject())
     return quality.reject_context(rejects, plant.readings, minutes)
+
+
+def suspect_piece_holds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the runs of pieces to hold for inspection because they may have been made during a fault."""
+    plant = Plant(spark, data_dir)
+    held = holds.suspect_piece_holds(plant.deltas, plant.episodes, plant.inspections)
+    return save(held, f"{work_dir(spark, output_dir)}/gold/piece_holds")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import envelopes, nominal, outliers, sensors
+from millwright.operators import envelopes, nominal, outliers, resampling, sensors
 from millwright.operators.states import with_progress
 from millwright.plans.plant import Plant
 from millwright.rules import SENSORS, WARNING_SHARES
@@ -27,6 +27,14 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.reading_gaps(Plant(spark, data_dir).accepted(READINGS))
 
 
+def resample_readings(
+    spark: SparkSession, data_dir: str, step_seconds: int = 60, max_gap_seconds: int = 600
+) -> DataFrame:
+    """Every machine's readings on one regular grid, interpolated across short gaps."""
+    readings = Plant(spark, data_dir).accepted(READINGS)
+    return resampling.resample_readings(readings, step_seconds, max_gap_seconds)
+
+
 def sensor_alerts(
     spark: SparkSession,
     data_dir: str,

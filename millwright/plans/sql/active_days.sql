@@ -2,5 +2,5 @@
 SELECT machine_id, unnest(range(
     (min(ts)::DATE - 1)::TIMESTAMP, (max(ts)::DATE + 2)::TIMESTAMP, INTERVAL 1 DAY
 )) AS midnight
-FROM (SELECT machine_id, ts FROM clean_events UNION ALL SELECT machine_id, ts FROM clean_inspections)
+FROM clean_event_keys
 GROUP BY machine_id

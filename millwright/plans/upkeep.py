@@ -1,12 +1,16 @@
 """Jobs on wear, maintenance and reliability."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import lifetimes, maintenance, nominal, reliability
 from millwright.operators.states import with_status
 from millwright.plans.plant import Plant
-from millwright.rules import DUE_WEAR, MAINTENANCE_INTERVAL_HOURS
+from millwright.rules import DUE_WEAR, MAINTENANCE_DURATION_HOURS, MAINTENANCE_INTERVAL_HOURS
 from millwright.schemas import READINGS
+from millwright.session import work_dir
+from millwright.sources.tables import save
 
 
 def wear_risk_scores(
@@ -45,6 +49,20 @@ def maintenance_forecast(
     return maintenance.maintenance_forecast(readings, plant.intervals, due_wear, interval_hours)
 
 
+def maintenance_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval_hours: float = MAINTENANCE_INTERVAL_HOURS,
+    duration_hours: float = MAINTENANCE_DURATION_HOURS,
+    begin: datetime | None = None,
+) -> DataFrame:
+    """Write a plan in which one crew per line serves its machines in turn, in place of the last plan."""
+    forecast = maintenance_forecast(spark, data_dir, interval_hours=interval_hours)
+    plan = maintenance.maintenance_schedule(forecast, Plant(spark, data_dir).machines, duration_hours, begin)
+    return save(plan, f"{work_dir(spark, output_dir)}/gold/maintenance_schedule")
+
+
 def maintenance_interval_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate maintenance intervals per machine type, ranked by expected downtime."""
     plant = Plant(spark, data_dir)

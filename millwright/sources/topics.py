@@ -21,6 +21,9 @@ _FIELDS = {field.name: field for feed in FEEDS for field in feed.schema}
 _VALUE_FIELDS = [f for name, f in _FIELDS.items() if name not in {feed.id for feed in FEEDS}]
 DECODED_COLUMNS = ["id", *(field.name for field in _VALUE_FIELDS)]
 
+# Of several records of one event, the one that is lowest in these fields counts.
+ORIGIN_FIELDS = ("broker_ts", "partition_no", "record_offset")
+
 _ID_DIGITS = 12
 _OFFSETS_PER_SLICE = 100_000
 
@@ -65,6 +68,11 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def record_origin() -> Column:
+    """The ``origin`` of the event that a record carries."""
+    return F.struct(*ORIGIN_FIELDS).alias("origin")
+
+
 def undecodable_cause() -> Column:
     """Why a decoded record carries no event, or null if it does."""
     corrupt = F.col("is_corrupt")

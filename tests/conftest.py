@@ -49,7 +49,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def workers():
+def workers(tmp_path_factory):
+    """Threads for checks. The base folder is made first, as they would race to make it."""
+    tmp_path_factory.getbasetemp()
     pool = ThreadPoolExecutor(6)
     yield pool, {}
     pool.shutdown(cancel_futures=True)
