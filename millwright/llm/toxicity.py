@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.batches import flat_map_rows
+from millwright.llm.batches import flat_map_rows, map_slices
 from millwright.llm.staging import Store, scratch
 from millwright.llm.text import texts_of
 
@@ -30,9 +31,9 @@ _CLEAR_EVIDENCE = 5
 class Training:
     """How a model is fitted.
 
-    Terms are counted in all labelled documents, and up to ``max_terms`` of them get parameters.
-    Those are fitted on at most ``max_examples`` documents, drawn by a hash of their id.
-    So at most ``max_examples * max_terms`` bits leave the cluster, whatever the corpus.
+    It learns from at most ``max_examples`` labels, drawn by a hash of their id, and up to ``max_terms`` of
+    their documents' terms get parameters. So only that many labels are broadcast, and at most
+    ``max_examples * max_terms`` bits leave the cluster, whatever the corpus.
 
     ``sparsity`` is the cost of a unit of weight for a term that clearly goes with the label. ``decay`` is
     the pull on a term's factors, in units of the pairing that chance alone would give it.
@@ -74,8 +75,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    marks = marks.join(docs.select("doc_id"), "doc_id", "semi")
     with scratch(docs.sparkSession) as store:
-        labelled = texts_of(docs).join(store(marks), "doc_id").dropDuplicates(["doc_id"])
+        drawn = store(marks.orderBy(F.xxhash64(F.lit(training.seed), "doc_id")).limit(training.max_examples))
+        labelled = texts_of(docs).join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
         examples = store(
             flat_map_rows(
                 labelled,
@@ -84,7 +87,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
             )
         )
         terms, evidence = _telling_terms(examples, training.max_terms, store)
-        bits, toxic = _sample(examples, terms, training)
+        bits, toxic = _as_bits(examples, terms)
     return _descend(terms, evidence, bits, toxic, training)
 
 
@@ -136,18 +139,16 @@ def _telling_terms(examples: DataFrame, limit: int, store: Store) -> tuple[np.nd
     return found["term"].to_numpy(), found["gain"].to_numpy()
 
 
-def _sample(examples: DataFrame, terms: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """One bit per term, and the label, for the examples with the lowest hashes."""
+def _as_bits(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One bit per term, and the label, for each example in the order of their ids."""
 
-    def packed(lot: int, toxic: int, own: list[int]) -> list[tuple]:
-        present = np.zeros(len(terms), bool)
-        present[_positions(terms, np.array(own, np.int32))] = True
-        return [(lot, toxic, np.packbits(present).tobytes())]
+    def packed(batch: pa.RecordBatch) -> list:
+        present = np.zeros((batch.num_rows, len(terms)), bool)
+        for row, own in zip(present, batch["terms"]):
+            row[_positions(terms, own.values.to_numpy())] = True
+        return [batch["doc_id"], batch["toxic"], [row.tobytes() for row in np.packbits(present, axis=1)]]
 
-    drawn = examples.select(F.xxhash64(F.lit(training.seed), "doc_id").alias("lot"), "toxic", "terms")
-    last_lot = drawn.select("lot").orderBy("lot").limit(training.max_examples).agg(F.max("lot")).first()[0]
-    chosen = drawn.where(F.col("lot") <= F.lit(last_lot))
-    table = flat_map_rows(chosen, packed, "lot long, toxic int, bits binary").toArrow().sort_by("lot")
+    table = map_slices(examples, packed, "doc_id long, toxic int, bits binary").toArrow().sort_by("doc_id")
     bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8)
     return bits.reshape(table.num_rows, (len(terms) + 7) // 8), table["toxic"].to_numpy()
 
