@@ -7,11 +7,15 @@ only the first occurrence stays.
 """
 
 import operator
+from collections.abc import Callable
 from functools import reduce
+from itertools import product, starmap
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.numbers import or_zero
 from millwright.llm.components import connected_components, relabel
 from millwright.llm.staging import Store, keep, scratch
 from millwright.llm.text import let, lines_of, texts_of, whole_text, with_fields, words_of
@@ -22,11 +26,16 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _KEY = ["key_high", "key_low"]
 _PLACE = ["doc_id", "line_no"]
 
-# One sum counts the votes on three bits, in lanes of 21 bits. Words are hashed to 2^20 features, so no
-# line is long enough to overflow a lane.
-_LANES, _LANE_BITS = 3, 21
+# Votes on several bits are counted side by side in one long: first those of seven words in lanes of 3
+# bits, then a line's in lanes of 21. Words are hashed to 2^20 features, so no line overflows a lane.
+_NARROW_BITS, _LANE_BITS, _LANES = 3, 21, 3
+_WORDS_PER_ROW = (1 << _NARROW_BITS) - 1
 _FEATURES = 1 << (_LANE_BITS - 1)
-_LANE_ONES = sum(1 << (_LANE_BITS * lane) for lane in range(_LANES))
+_NARROW_ONES = sum(1 << bit for bit in range(0, _LANES * _LANE_BITS, _NARROW_BITS))
+_LANE_ONES = sum(1 << bit for bit in range(0, _LANES * _LANE_BITS, _LANE_BITS))
+
+# A passage of this length marks the same place in two lines.
+_MARK_CHARS = 16
 
 
 def repeated_lines(
@@ -48,9 +57,10 @@ def repeated_lines(
         lines = store(_fingerprinted(_distinct(_occurrences(texts)), blocks, block_bits))
         members = store(_sharing_a_block(lines, store))
         groups = _similar_groups(members, store(_wording(texts, members)), min_similarity, store)
-        recurring = lines.join(groups, "node", "left").where("repeated OR component IS NOT NULL")
+        grouped = lines.withColumn("node", F.struct(*_PLACE)).join(_hashed(groups), "node", "left")
+        recurring = grouped.where("repeated OR component IS NOT NULL")
         keepers = store(recurring.select(*_KEY, F.coalesce("component", "node").alias("kept")))
-        surplus = _occurrences(texts).join(keepers, _KEY).where(F.struct(*_PLACE) != F.col("kept"))
+        surplus = _occurrences(texts).join(_hashed(keepers), _KEY).where(F.struct(*_PLACE) != F.col("kept"))
         return keep(surplus.select(*_PLACE, *(F.col("kept")[name].alias(f"kept_{name}") for name in _PLACE)))
 
 
@@ -103,50 +113,78 @@ def _normalised(line: Column) -> Column:
     return words_of(F.lower(line), _WORD)
 
 
+def _narrow_votes(lines: DataFrame, hashes: int) -> DataFrame:
+    """One row for every seven distinct words of a line, with their votes and the line's ``voters``."""
+    own = [*_KEY, *_PLACE, "repeated"]
+    features = F.transform(_normalised(F.col("line")), lambda word: F.hash(word).bitwiseAND(_FEATURES - 1))
+    firsts = F.explode_outer(F.sequence(F.lit(0), F.size("features"), F.lit(_WORDS_PER_ROW)))
+    rows = lines.select(*own, F.array_distinct(features).alias("features")).withColumn("first", firsts)
+    rows = rows.withColumn("voters", F.size("features")).where(F.col("first") < F.col("voters"))
+    # Places past a line's last word hold -1, whose sign blanks their ballots without a branch.
+    places = {f"word_{n}": F.get("features", F.col("first") + n) for n in range(_WORDS_PER_ROW)}
+    rows = rows.withColumns({name: F.coalesce(word, F.lit(-1)) for name, word in places.items()})
+
+    def ballot(seed: int, word: str) -> Column:
+        unless_blank = F.bitwise_not(F.shiftright(word, 31))
+        return F.xxhash64(F.lit(seed), word).bitwiseAND(unless_blank).alias(f"{word}_{seed}")
+
+    def counted(seed: int, shift: int) -> Column:
+        votes = (F.shiftright(f"{word}_{seed}", shift).bitwiseAND(_NARROW_ONES) for word in places)
+        return reduce(operator.add, votes).alias(f"narrow_{seed}_{shift}")
+
+    rows = rows.select(*own, "voters", *starmap(ballot, product(range(hashes), places)))
+    return rows.select(*own, "voters", *starmap(counted, product(range(hashes), range(_NARROW_BITS))))
+
+
 def _fingerprinted(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
     """The SimHash blocks of each line that has words, in which every distinct word has one vote.
 
     The lines are already partitioned by key, so the votes are summed without a shuffle.
     """
-    features = F.transform(_normalised(F.col("line")), lambda word: F.hash(word).bitwiseAND(_FEATURES - 1))
-    votes = lines.select(*_KEY, *_PLACE, "repeated", F.array_distinct(features).alias("features"))
-    votes = votes.withColumn("feature", F.explode_outer("features")).where(F.col("feature").isNotNull())
-    votes = votes.withColumns({f"hash_{b}": F.xxhash64("feature", F.lit(b)) for b in range(blocks)})
-
-    shifts = range(block_bits // _LANES)
-    sums = (
-        F.sum(F.shiftright(f"hash_{b}", shift).bitwiseAND(_LANE_ONES)).alias(f"votes_{b}_{shift}")
-        for b in range(blocks)
-        for shift in shifts
-    )
-    # Added to a lane, this carries into the lane's top bit exactly if over half the votes are for it.
-    carry = (_FEATURES - 1 - F.shiftright(F.count("*"), 1)) * _LANE_ONES
-    tallies = votes.groupBy(*_KEY, *_PLACE, "repeated").agg(carry.alias("carry"), *sums)
+    per_block = block_bits // _LANES
+    sums = range(blocks * per_block)
 
-    def block(b: int) -> Column:
-        carried = (F.col(f"votes_{b}_{shift}") + F.col("carry") for shift in shifts)
-        tops = (F.shiftright(lanes, _LANE_BITS - 1).bitwiseAND(_LANE_ONES) for lanes in carried)
-        return reduce(operator.add, map(F.shiftleft, tops, shifts))
+    def widened(number: int) -> Column:
+        seed, shift = divmod(number, _LANE_BITS)
+        lanes = F.shiftright(f"narrow_{seed}_{shift % _NARROW_BITS}", shift - shift % _NARROW_BITS)
+        return or_zero(F.sum(lanes.bitwiseAND(_WORDS_PER_ROW * _LANE_ONES))).alias(f"votes_{number}")
 
-    fingerprint = F.array(*map(block, range(blocks))).alias("fingerprint")
-    return tallies.select(*_KEY, "repeated", F.struct(*_PLACE).alias("node"), fingerprint)
+    def block(first: int) -> Column:
+        carried = (F.col(f"votes_{first + n}") + F.col("carry") for n in range(per_block))
+        tops = (lanes.bitwiseAND(_FEATURES * _LANE_ONES) for lanes in carried)
+        return reduce(lambda bits, more: bits.bitwiseOR(more), map(F.shiftright, tops, range(per_block)))
+
+    # Added to a lane, this carries into the lane's top bit exactly if over half the votes are for it.
+    carry = (_FEATURES - 1 - F.shiftright("voters", 1)) * _LANE_ONES
+    return (
+        _narrow_votes(lines, hashes=ceil(len(sums) / _LANE_BITS))
+        .groupBy(*_KEY, *_PLACE, "repeated", "voters")
+        .agg(*map(widened, sums))
+        .withColumn("carry", or_zero(carry))
+        .select(*_KEY, *_PLACE, "repeated", F.array(*map(block, sums[::per_block])).alias("fingerprint"))
+    )
 
 
 def _sharing_a_block(lines: DataFrame, store: Store) -> DataFrame:
     """``bucket`` and ``node`` for each block of a line that another line has too."""
-    members = lines.select("node", F.posexplode("fingerprint").alias("block", "bits"))
-    members = members.select(F.xxhash64("block", "bits").alias("bucket"), "node")
+    members = lines.select(*_PLACE, F.posexplode("fingerprint").alias("block", "bits"))
+    members = members.select(F.xxhash64("block", "bits").alias("bucket"), *_PLACE)
     shared = store(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return members.join(shared, "bucket", "semi")
+    return members.join(_hashed(shared), "bucket", "semi").select("bucket", F.struct(*_PLACE).alias("node"))
+
+
+def _hashed(keys: DataFrame) -> DataFrame:
+    """Narrow rows with distinct keys spread evenly, so hashing them is safe and spares a large sort."""
+    return keys.hint("shuffle_hash")
 
 
 def _wording(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The normalised ``words`` of each member."""
+    """Each member's ``node`` and its normalised line."""
     wanted = members.groupBy("node.doc_id").agg(F.collect_set("node").alias("nodes"))
 
     def picked(lines: Column) -> Column:
-        words = F.transform("nodes.line_no", lambda number: _normalised(F.get(lines, number)))
-        return F.arrays_zip(F.col("nodes").alias("node"), words.alias("words"))
+        normal = F.transform("nodes.line_no", lambda at: F.array_join(_normalised(F.get(lines, at)), " "))
+        return F.arrays_zip(F.col("nodes").alias("node"), normal.alias("line"))
 
     return texts.join(wanted, "doc_id").select(F.inline(let(lines_of(F.col("text")), picked)))
 
@@ -159,19 +197,20 @@ def _similar_groups(members: DataFrame, wording: DataFrame, min_similarity: floa
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
-        words_a, words_b = wording.toDF("a", "words_a"), wording.toDF("b", "words_b")
-        worded = pairs.distinct().join(words_a, "a").join(words_b, "b")
-        return worded.where(_similar(F.col("words_a"), F.col("words_b"), min_similarity))
-
-    pivots = store(members.groupBy("bucket").agg(F.min("node").alias("a")))
-    to_pivot = members.join(pivots, "bucket").select("a", F.col("node").alias("b")).where("a != b")
-    groups = connected_components(verified(to_pivot), store)
-
-    placed = store(relabel(members.withColumn("group", F.col("node")), "group", groups))
-    sizes = placed.groupBy("bucket", "group").count()
-    largest = store(sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest")))
-    strays = placed.join(largest, "bucket").where("group != largest")
-    others = placed.select("bucket", F.col("node").alias("b"), F.col("group").alias("other_group"))
+        lines_a, lines_b = wording.toDF("a", "line_a"), wording.toDF("b", "line_b")
+        worded = pairs.distinct().join(lines_a, "a").join(lines_b, "b")
+        return worded.where(_similar(F.col("line_a"), F.col("line_b"), min_similarity))
+
+    pivots = store(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
+    followers = store(members.join(pivots, "bucket").where("node != pivot"))
+    groups = connected_components(verified(followers.select("pivot", "node").toDF("a", "b")), store)
+
+    placed = store(relabel(followers.select("bucket", "node", F.col("node").alias("group")), "group", groups))
+    sizes = placed.groupBy("bucket", "group").count().groupBy("bucket")
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    mixed = store(sizes.agg(largest, F.count("*").alias("groups")).where("groups > 1"))
+    strays = store(placed.join(mixed, "bucket").where("group != largest"))
+    others = placed.toDF("bucket", "b", "other_group")
     open_pairs = strays.join(others, "bucket").where("other_group = largest OR group < other_group")
     bridges = verified(open_pairs.select(F.col("node").alias("a"), "b", "group", "other_group"))
     merged = connected_components(bridges.select("group", "other_group").toDF("a", "b"), store)
@@ -179,32 +218,40 @@ def _similar_groups(members: DataFrame, wording: DataFrame, min_similarity: floa
 
 
 def _similar(a: Column, b: Column, min_similarity: float) -> Column:
-    """Whether two lists of words are alike as lines. Bounds on the distance settle most pairs cheaply."""
-    length_a, length_b = (F.length(F.array_join(words, " ")) for words in (a, b))
-    word_by_word = F.aggregate(
-        F.zip_with(a, b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1)),
-        F.lit(0),
-        lambda total, edits: total + edits,
-    )
+    """Whether the edit distance is small enough. Cheap bounds on it settle most pairs."""
 
     def within(limit: Column) -> Column:
-        def exactly(rest: Column) -> Column:
-            middles = (F.array_join(F.array_append(rest[side], ""), " ") for side in "ab")
-            return F.call_function("levenshtein", *middles, limit) >= 0
+        def distance(x: Column, y: Column) -> Column:
+            # Beyond its limit, levenshtein answers -1.
+            return F.when(x == y, 0).otherwise(F.pmod(F.call_function("levenshtein", x, y, limit), limit + 2))
 
-        differing = let(_past_common_start(a, b), lambda rest: _past_common_start(rest["a"], rest["b"]))
-        return (F.abs(length_a - length_b) <= limit) & ((word_by_word <= limit) | let(differing, exactly))
+        at_least = F.abs(F.length(a) - F.length(b))
+        at_most = _summed_over_pieces(a, b, distance)
+        return (at_least <= limit) & ((at_most <= limit) | (distance(a, b) <= limit))
 
-    return let(F.floor(F.greatest(length_a, length_b) * (1 - min_similarity) + 1e-9).cast("int"), within)
+    longer = F.greatest(F.length(a), F.length(b))
+    return let(F.floor(longer * (1 - min_similarity) + 1e-9).cast("int"), within)
 
 
-def _past_common_start(a: Column, b: Column) -> Column:
-    """Both lists without the words they start with in common, reversed. Applied twice, it trims both ends."""
-    agreeing = F.array_append(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-    return let(
-        F.array_position(agreeing, False).cast("int"),
-        lambda start: F.struct(
-            F.reverse(F.slice(a, start, F.size(a))).alias("a"),
-            F.reverse(F.slice(b, start, F.size(b))).alias("b"),
-        ),
+def _summed_over_pieces(a: Column, b: Column, distance: Callable[[Column, Column], Column]) -> Column:
+    """Cut both lines where they share a short passage. Editing piece by piece is one way to edit all."""
+    stride = F.greatest(F.sqrt(F.length(a)).cast("int") * 3, F.lit(1))
+    marks = F.transform(
+        F.sequence(F.lit(1), F.length(a) + 1, stride),
+        lambda at: F.struct(at.alias("a"), F.position(F.substring(a, at, _MARK_CHARS), b).alias("b")),
     )
+
+    def cuts(found: Column) -> Column:
+        sides = (("a", a), ("b", b))
+        places = (F.concat(found[side], F.array(F.lit(1), F.length(line) + 1)) for side, line in sides)
+        return F.array(*map(F.sort_array, places))
+
+    def total(at: Column) -> Column:
+        def plus_piece(so_far: Column, n: Column) -> Column:
+            sides = ((a, at[0]), (b, at[1]))
+            pieces = (F.substring(line, own[n - 1], own[n] - own[n - 1]) for line, own in sides)
+            return so_far + let(F.array(*pieces), lambda both: distance(both[0], both[1]))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(at[0]) - 1), F.lit(0).cast("long"), plus_piece)
+
+    return let(let(F.filter(marks, lambda mark: mark["b"] > 1), cuts), total)

@@ -26,16 +26,14 @@ def plain_surplus(spark, rows: list[tuple], blocks: int, block_bits: int) -> lis
     words = {at: found for at, line in placed.items() if (found := re.findall(r"[^\W_]+", line.lower()))}
     feature = F.hash("word").bitwiseAND(2**20 - 1)
     vocabulary = spark.createDataFrame([(word,) for word in set().union(*words.values())], "word string")
-    hashed = vocabulary.select("word", *(F.xxhash64(feature, F.lit(block)) for block in range(blocks)))
+    hashed = vocabulary.select("word", *(F.xxhash64(F.lit(seed), feature) for seed in range(2)))
     hashes = {word: tuple(own) for word, *own in hashed.collect()}
-    bits = [21 * lane + shift for lane in range(3) for shift in range(block_bits // 3)]
+    bits = [(seed, 21 * lane + shift) for seed in range(2) for shift in range(21) for lane in range(3)]
 
     def simhash(own: list[str]) -> set:
         voters = {hashes[word] for word in own}
-        return {
-            (block, *(2 * sum(h[block] >> bit & 1 for h in voters) > len(voters) for bit in bits))
-            for block in range(blocks)
-        }
+        fingerprint = [2 * sum(h[seed] >> bit & 1 for h in voters) > len(voters) for seed, bit in bits]
+        return {(n, *fingerprint[n * block_bits : (n + 1) * block_bits]) for n in range(blocks)}
 
     def similar(a: str, b: str) -> bool:
         return 5 * levenshtein(a, b) <= max(len(a), len(b))
