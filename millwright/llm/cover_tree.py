@@ -9,6 +9,8 @@ import numpy as np
 
 # Each level covers with a radius this many times smaller; 1.3 suits real data better than 2.
 _SCALE_BASE = 1.3
+# A node gets at most this many centres for every leaf that its points could fill.
+_CENTRES_PER_LEAF = 4
 # So many vectors are scored in one matrix product, before the bounds are held against the scores again.
 _VECTORS_PER_STEP = 512
 # Bounds are widened by this share of their magnitude, so that rounding never prunes a tie.
@@ -22,7 +24,8 @@ class CoverTree:
     """Nested balls around points of the set. Nodes are positions in the arrays; 0 is the root.
 
     A node's children cover it at the next smaller scale, their centres lie further apart than that
-    scale, and the first shares its centre. Its points are ``order[start:end]``.
+    scale, and the first shares its centre. Copies of one point, and points so scattered that they would
+    each need a centre, share leaves instead. A node's points are ``order[start:end]``.
     """
 
     def __init__(self, vectors: np.ndarray, leaf_size: int):
@@ -36,10 +39,8 @@ class CoverTree:
             centres.append(members[0].copy())
             radii.append(distance.max())
             cuts = []
-            if end - start > leaf_size and radii[-1] == 0:
-                cuts = [*range(start, end, leaf_size), end]
-            elif end - start > leaf_size:
-                child = _greedy_net(members, distance, radii[-1] / _SCALE_BASE)
+            if end - start > leaf_size:
+                child = _children(members, distance, leaf_size)
                 self.order[start:end] = self.order[start:end][np.lexsort((distance, child))]
                 cuts = [start, *(start + np.bincount(child).cumsum())]
             self.children.append(np.arange(len(ranges), len(ranges) + len(cuts[1:])))
@@ -106,7 +107,10 @@ class DualTreeSearch:
         scores = self._products(rows, others)
         self.products_computed += scores.size
         scores[self.query_ids[rows, None] == self.ids[others]] = _UNSET
-        row, column = np.nonzero(scores >= self.best_scores[rows, -1:])
+        floor = self.best_scores[rows, -1:]
+        if floor.min() == _UNSET and len(others) > self.k:
+            floor = np.maximum(floor, np.partition(scores, -self.k)[:, -self.k, None])
+        row, column = np.divmod(np.flatnonzero(scores >= floor), len(others))
         every_row = np.append(np.arange(len(rows)).repeat(self.k), row)
         every_score = np.append(self.best_scores[rows], scores[row, column])
         every_id = np.append(self.best_ids[rows], self.ids[others[column]])
@@ -128,15 +132,19 @@ def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
 
 
-def _greedy_net(points: np.ndarray, distance: np.ndarray, scale: float) -> np.ndarray:
-    """The number of the centre that covers each point. ``distance`` is updated to be to that centre.
+def _children(points: np.ndarray, distance: np.ndarray, leaf_size: int) -> np.ndarray:
+    """The number of the child that takes each point. ``distance`` is updated to be to its centre.
 
     The first point is the first centre, and the first point left uncovered is the next.
     """
+    scale = distance.max() / _SCALE_BASE
+    if not scale:
+        return np.arange(len(points)) // leaf_size
     child = np.zeros(len(points), np.intp)
     uncovered = np.flatnonzero(distance > scale)
-    while len(uncovered):
+    while len(uncovered) and child[uncovered[0]] < _CENTRES_PER_LEAF * len(points) / leaf_size:
         child[uncovered] += 1
         distance[uncovered] = _distances(points[uncovered], points[uncovered[0]])
         uncovered = uncovered[distance[uncovered] > scale]
+    child[uncovered] += 1 + np.arange(len(uncovered)) // leaf_size
     return child
