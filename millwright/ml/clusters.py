@@ -31,8 +31,9 @@ def behaviour_clusters(
         return complete.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
 
     points = complete.withColumns(profile).withColumn("features", array_to_vector(F.array(*profile)))
+    # The block solver fails if there are fewer distinct profiles than groups.
     estimators = [
-        KMeans(k=groups, seed=seed + attempt, maxIter=50, tol=1e-3, predictionCol="cluster_no")
+        KMeans(k=groups, seed=seed + attempt, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_no")
         for attempt in range(attempts)
     ]
     models = run_together(*(partial(estimator.fit, points) for estimator in estimators))
