@@ -9,15 +9,16 @@ from millwright.llm.staging import Store
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for each node that has a neighbour.
 
-    ``links`` has two columns of one type, ``a`` and ``b``. In every step each node merges into the
-    neighbour with the lowest hash, or stays itself. That shrinks even a long chain by a constant share,
-    so the steps are logarithmic in number (randomised contraction; Bögeholz et al., 2020). Neighbours
+    ``links`` has two columns of one type, ``a`` and ``b``. In every step each node merges into its
+    lowest neighbour, or stays itself. Every other step goes by the nodes' own order, which ends a star
+    around its smallest node at once. The others go by a hash, which shrinks even a long chain by a constant
+    share, so the steps are logarithmic in number (randomised contraction; Bögeholz et al., 2020). Neighbours
     are only ever aggregated, and both sides of each join are stored, so Spark can split a hub's rows.
     """
     links = store(_each_once(links))
     merges = []
     while not links.isEmpty():
-        merges.append(store(_leaders(links, seed=len(merges))))
+        merges.append(store(_leaders(links, step=len(merges))))
         links = store(_each_once(relabel(relabel(links, "a", merges[-1]), "b", merges[-1])))
     if not merges:
         return links.toDF("node", "component")
@@ -42,8 +43,8 @@ def _each_once(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    lot_a, lot_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
+def _leaders(links: DataFrame, step: int) -> DataFrame:
+    lot_a, lot_b = (F.xxhash64(F.lit(step), end) if step % 2 else F.col(end) for end in "ab")
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(lot_a <= lot_b, F.col("a")).otherwise(F.col("b")).alias("leader"),

@@ -7,7 +7,6 @@ only the first occurrence stays.
 """
 
 import operator
-from collections.abc import Callable
 from functools import reduce
 from itertools import product, starmap
 from math import ceil
@@ -35,7 +34,8 @@ _NARROW_ONES = sum(1 << bit for bit in range(0, _LANES * _LANE_BITS, _NARROW_BIT
 _LANE_ONES = sum(1 << bit for bit in range(0, _LANES * _LANE_BITS, _LANE_BITS))
 
 # A passage of this length marks the same place in two lines.
-_MARK_CHARS = 16
+_MARK_CHARS = 12
+_EDITS_PER_PIECE = 12
 
 
 def repeated_lines(
@@ -221,37 +221,46 @@ def _similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether the edit distance is small enough. Cheap bounds on it settle most pairs."""
 
     def within(limit: Column) -> Column:
-        def distance(x: Column, y: Column) -> Column:
-            # Beyond its limit, levenshtein answers -1.
-            return F.when(x == y, 0).otherwise(F.pmod(F.call_function("levenshtein", x, y, limit), limit + 2))
-
         at_least = F.abs(F.length(a) - F.length(b))
-        at_most = _summed_over_pieces(a, b, distance)
-        return (at_least <= limit) & ((at_most <= limit) | (distance(a, b) <= limit))
+        is_surely_close = (_word_by_word(a, b) <= limit) | (let(F.array(a, b), _piece_by_piece) <= limit)
+        return (at_least <= limit) & (is_surely_close | (F.call_function("levenshtein", a, b, limit) >= 0))
 
     longer = F.greatest(F.length(a), F.length(b))
     return let(F.floor(longer * (1 - min_similarity) + 1e-9).cast("int"), within)
 
 
-def _summed_over_pieces(a: Column, b: Column, distance: Callable[[Column, Column], Column]) -> Column:
-    """Cut both lines where they share a short passage. Editing piece by piece is one way to edit all."""
-    stride = F.greatest(F.sqrt(F.length(a)).cast("int") * 3, F.lit(1))
+def _word_by_word(a: Column, b: Column) -> Column:
+    """The edits that it takes to retype every word that differs from the one in its position."""
+
+    def retyped(x: Column, y: Column) -> Column:
+        return F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1)
+
+    return _total(F.zip_with(F.split(a, " "), F.split(b, " "), retyped))
+
+
+def _piece_by_piece(lines: Column) -> Column:
+    """The edits that it takes if two lines are first cut where they share a short passage."""
+    a, b = lines[0], lines[1]
     marks = F.transform(
-        F.sequence(F.lit(1), F.length(a) + 1, stride),
-        lambda at: F.struct(at.alias("a"), F.position(F.substring(a, at, _MARK_CHARS), b).alias("b")),
+        F.sequence(F.lit(1), F.length(a), F.sqrt(F.length(a)).cast("int") * 2),
+        lambda at: F.struct(at.alias("a"), F.instr(b, F.substring(a, at, _MARK_CHARS)).alias("b")),
     )
 
-    def cuts(found: Column) -> Column:
-        sides = (("a", a), ("b", b))
-        places = (F.concat(found[side], F.array(F.lit(1), F.length(line) + 1)) for side, line in sides)
-        return F.array(*map(F.sort_array, places))
+    def pieces(line: Column, cuts: Column) -> Column:
+        starts = F.sort_array(F.array_append(cuts, 1))
+        ends = F.sort_array(F.array_append(cuts, F.length(line) + 1))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(line, start, end - start))
+
+    def edits(x: Column, y: Column) -> Column:
+        # Beyond its threshold levenshtein answers -1, which wraps round to retyping the whole piece.
+        wrapped = F.pmod(F.levenshtein(x, y, _EDITS_PER_PIECE), F.greatest(F.length(x), F.length(y)) + 1)
+        return F.when(x == y, 0).otherwise(wrapped)
 
-    def total(at: Column) -> Column:
-        def plus_piece(so_far: Column, n: Column) -> Column:
-            sides = ((a, at[0]), (b, at[1]))
-            pieces = (F.substring(line, own[n - 1], own[n] - own[n - 1]) for line, own in sides)
-            return so_far + let(F.array(*pieces), lambda both: distance(both[0], both[1]))
+    return let(
+        F.filter(marks, lambda mark: mark["b"] > 1),
+        lambda found: _total(F.zip_with(pieces(a, found["a"]), pieces(b, found["b"]), edits)),
+    )
 
-        return F.aggregate(F.sequence(F.lit(1), F.size(at[0]) - 1), F.lit(0).cast("long"), plus_piece)
 
-    return let(let(F.filter(marks, lambda mark: mark["b"] > 1), cuts), total)
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda so_far, number: so_far + number)

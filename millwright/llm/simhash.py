@@ -139,8 +139,8 @@ def _spanning_links(
     """Verify two tiles, and give one link per fingerprint at most, connecting what all links would."""
     differing = np.bitwise_xor.outer(np.array(prints, np.int64), np.array(other_prints, np.int64))
     near, other_near = np.nonzero(np.bitwise_count(differing.view(np.uint64)) <= max_bits)
-    other_near += len(ids)
-    nodes = np.array(ids + other_ids)
+    nodes, number = np.unique(ids + other_ids, return_inverse=True)
+    near, other_near = number[near], number[len(ids) + other_near]
     root = np.arange(len(nodes))
     while (root[near] != root[other_near]).any():
         lower = np.minimum(root[near], root[other_near])
