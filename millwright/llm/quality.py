@@ -4,6 +4,7 @@ Everything is a column expression over one document, so nothing is shuffled and
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -133,28 +134,38 @@ def _any_of(phrases: tuple[str, ...]) -> str:
 
 
 def _word_counts(words: Column) -> Column:
-    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    windows = F.transform(
-        starts,
-        lambda word, at: F.struct(
-            F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("words"), at.alias("start")
-        ),
-    )
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32).bitwiseOR(start)
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    # Sorting numbers is cheap, so only the windows whose hash recurs are compared as text.
+    hashes = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed)
+    suspects = _recurring(hashes, lambda packed: F.shiftright(packed, 32))
+    repeats = _recurring(F.transform(suspects, spelled), lambda found: found["words"])
+    covered = F.flatten(F.transform(repeats["start"], lambda start: F.sequence(start, start + 2)))
     return F.struct(
         F.size(words).cast("long").alias("count"),
         F.length(F.array_join(words, "")).cast("long").alias("chars"),
-        let(F.sort_array(windows), _words_in_repeats).cast("long").alias("in_repeats"),
+        F.size(F.array_distinct(covered)).cast("long").alias("in_repeats"),
     )
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """The windows are sorted, so one that occurs twice has an equal neighbour."""
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. They must sort by their key, which makes those neighbours."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def recurs(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-    def recurs(window: Column, at: Column) -> Column:
-        return window["words"].isin(F.get(windows, at - 1)["words"], F.get(windows, at + 1)["words"])
+        return F.filter(ordered, recurs)
 
-    covered = F.transform(F.filter(windows, recurs)["start"], lambda start: F.sequence(start, start + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 def _verdict(text: Column, words: Column, lines: Column, rules: QualityRules) -> Column:
