@@ -54,15 +54,16 @@ class SignalHistory:
             self.closings.update(with_fresh, _dates_from(hours))
 
     def replay(
-        self, arrivals: DataFrame, with_restart: Callable[[DataFrame], DataFrame]
+        self, arrivals: DataFrame, with_restart: Callable[[DataFrame], DataFrame], stale: Hours = ()
     ) -> tuple[DataFrame, DataFrame]:
         """What to recompute after the signals ``arrivals`` have been stored.
 
         Time changes from the machine event before a machine's first arrival on: its ``changed_ts``.
         ``with_restart`` adds ``restart_ts``, where the first affected bucket starts. The result is the
         signals that give exact results from there on, and those rows of the affected machines.
+        ``stale`` names further hours whose signals have changed.
         """
-        hours = distinct_hours(arrivals)
+        hours = distinct_hours(arrivals).union(stale)
         self.close_hours(hours)
 
         firsts = materialize(arrivals.groupBy("machine_id").agg(F.min("ts").alias("_first")))

@@ -49,7 +49,7 @@ class Lake:
         return self._dated(f"silver/{feed.table}", schema, "event_date", "ts")
 
     def unmerged_hours(self, feed: Feed) -> Table:
-        """The starts of the hours to which loads have added rows that the derived tables may lack."""
+        """The starts of the hours that loads have changed without updating all derived tables."""
         return Table(self.spark, f"{self.root}/silver/unmerged/{feed.table}", "ts timestamp")
 
     @property

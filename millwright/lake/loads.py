@@ -75,7 +75,13 @@ def refresh_layers(
 
     def replace_signals() -> None:
         run_together(lambda: replace_feed(EVENTS), lambda: replace_feed(INSPECTIONS))
-        lake.history.close_hours(scope)
+        if dates is None:
+            lake.history.close_hours()
+            return
+        # Closing signals are filed under later dates too, so they are left to the next merge.
+        hours = lake.spark.range(1).select(F.explode(F.lit([hour * HOUR for hour in scope])).alias("us"))
+        for feed in (EVENTS, INSPECTIONS):
+            lake.unmerged_hours(feed).append_new(hours.select(F.timestamp_micros("us").alias("ts")), ["ts"])
 
     def replace_production() -> None:
         signals = _all_signals(raw) if dates is None else materialize(_signals_around(raw, dates))

@@ -39,17 +39,20 @@ def merge_events(lake: Lake, records: DataFrame, machines: DataFrame) -> None:
         raise ValueError(f"Gold in {lake.root} has no Silver events to be recomputed from; refresh it first.")
     decoded = materialize(decode_records(records.dropDuplicates(RECORD_KEY)))
     lineage = (F.lit("broker").alias("route"), record_origin())
+    notes = {feed: lake.unmerged_hours(feed) for feed in FEEDS}
+    loaded = {feed: distinct_hours(note.read()) if note.exists() else set() for feed, note in notes.items()}
 
     def merged(feed: Feed) -> DataFrame:
         """Store a feed's events, and return all its rows that the derived tables may lack."""
         arrivals = accepted_rows(feed_rows(decoded, feed, *lineage), feed)
-        silver, loaded = lake.silver(feed), lake.unmerged_hours(feed)
-        _merge_into_silver(silver, arrivals, feed)
-        return arrivals.unionByName(silver.read(distinct_hours(loaded.read()) if loaded.exists() else ()))
+        _merge_into_silver(lake.silver(feed), arrivals, feed)
+        return arrivals.unionByName(lake.silver(feed).read(loaded[feed]))
 
     def merge_production() -> None:
         arrivals = production_signals(*run_together(lambda: merged(EVENTS), lambda: merged(INSPECTIONS)))
-        signals, restarts = lake.history.replay(arrivals, lambda changes: _with_restart(changes, machines))
+        signals, restarts = lake.history.replay(
+            arrivals, lambda changes: _with_restart(changes, machines), loaded[EVENTS] | loaded[INSPECTIONS]
+        )
         signals = materialize(signals)
         run_together(
             lambda: _update_gold(lake, signals, restarts, machines),
@@ -61,8 +64,8 @@ def merge_events(lake: Lake, records: DataFrame, machines: DataFrame) -> None:
         lambda: _update_rollup(lake, merged(READINGS)),
         merge_production,
     )
-    for feed in FEEDS:
-        lake.unmerged_hours(feed).clear()
+    for feed in filter(loaded.get, FEEDS):
+        notes[feed].clear()
 
 
 def merge_and_compare(lake: Lake, records: DataFrame, machines: DataFrame) -> DataFrame:

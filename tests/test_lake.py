@@ -1,6 +1,7 @@
 """Loading, refreshing and merging keep the lake's layers right."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,7 +153,7 @@ def test_stopped_merge_can_simply_be_run_again(spark, merge, tmp_path, monkeypat
             layers.gold_oee_by_shift,
         ),
         (live.stream_deduplicate_events,),
-        (layers.refresh_lake,),
+        (layers.refresh_lake, partial(layers.refresh_lake, dates=[date(2025, 3, 29)])),
     ],
     ids=["silver_jobs", "stream", "refresh"],
 )
