@@ -11,7 +11,7 @@ from millwright.plans import ingestion, layers
 from millwright.schemas import FEEDS, READINGS, wire_name
 from millwright.sources import kafka, topics
 from millwright.sources.exports import read_export
-from millwright.streaming.runner import DRAIN, run_appending
+from millwright.streaming.runner import DRAIN, run_batches
 from tests import awkward_plant
 from tests.builders import (
     at,
@@ -170,7 +170,8 @@ def test_export_files_read_alike_in_batch_as_a_stream_and_as_a_feed(spark, tmp_p
         ("monday.jsonl", 940, None),
     ]
     stream = read_export(spark, str(folder), READINGS, streaming=True)
-    assert_same_rows(run_appending(stream, f"{tmp_path}/job", "lines", DRAIN), batch)
+    run_batches(stream, f"{tmp_path}/job", DRAIN, lambda rows, _: rows.write.parquet(f"{tmp_path}/lines"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/lines"), batch)
     assert rows_of(layers.silver_sensor_metrics(spark, str(tmp_path)), "ts") == [(at(5),)]
 
 
