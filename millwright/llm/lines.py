@@ -33,8 +33,8 @@ _FEATURES = 1 << (_LANE_BITS - 1)
 _NARROW_ONES = sum(1 << bit for bit in range(0, _LANES * _LANE_BITS, _NARROW_BITS))
 _LANE_ONES = sum(1 << bit for bit in range(0, _LANES * _LANE_BITS, _LANE_BITS))
 
-# A passage of this length marks the same place in two lines.
-_MARK_CHARS = 12
+# A passage marks one place in a line if it has this many characters per digit of the line's length.
+_MARK_CHARS_PER_DIGIT = 4
 _EDITS_PER_PIECE = 12
 
 
@@ -241,9 +241,10 @@ def _word_by_word(a: Column, b: Column) -> Column:
 def _piece_by_piece(lines: Column) -> Column:
     """The edits that it takes if two lines are first cut where they share a short passage."""
     a, b = lines[0], lines[1]
+    mark_chars = _MARK_CHARS_PER_DIGIT * F.ceil(F.log10(F.length(a))).cast("int")
     marks = F.transform(
         F.sequence(F.lit(1), F.length(a), F.sqrt(F.length(a)).cast("int") * 2),
-        lambda at: F.struct(at.alias("a"), F.instr(b, F.substring(a, at, _MARK_CHARS)).alias("b")),
+        lambda at: F.struct(at.alias("a"), F.instr(b, F.substring(a, at, mark_chars)).alias("b")),
     )
 
     def pieces(line: Column, cuts: Column) -> Column:

@@ -73,6 +73,12 @@ def test_the_first_occurrence_stays(spark):
     assert_same(lines.dedup_lines(frame(spark, rows)), expected)
 
 
+def test_a_word_inserted_in_a_very_long_line_needs_no_quadratic_time(spark):
+    long = prose(random.Random(1), 60_000)
+    docs = frame(spark, [(1, long), (2, long.replace(" ", " new ", 1))])
+    assert_same(lines.repeated_lines(docs), [(2, 0, 1, 0)])
+
+
 def test_odd_rows_lose_only_the_copy(spark, rows):
     docs = frame(spark, rows)
     cleaned = lines.without_repeated_lines(docs)
