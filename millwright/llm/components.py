@@ -44,10 +44,16 @@ def _each_once(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
-    lot_a, lot_b = (F.xxhash64(F.lit(step), end) if step % 2 else F.col(end) for end in "ab")
+    """Each node's new name. By hash, half a hub's leaves would stay, so they all take the hub's name."""
+    by_hash = step % 2 == 1
+    lot_a, lot_b = (F.xxhash64(F.lit(step), end) if by_hash else F.col(end) for end in "ab")
+    ends = (F.struct(F.col(own).alias("node"), F.col(other).alias("other")) for own, other in ("ab", "ba"))
     offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
+        F.inline(F.array(*ends)),
         F.when(lot_a <= lot_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
         F.least(lot_a, lot_b).alias("lot"),
     )
-    return offers.groupBy("node").agg(F.min_by("leader", "lot").alias("component"))
+    leader = F.min_by("leader", "lot")
+    if by_hash:
+        leader = F.when(F.count("*") == 1, F.min("other")).otherwise(leader)
+    return offers.groupBy("node").agg(leader.alias("component"))
