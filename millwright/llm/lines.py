@@ -1,20 +1,19 @@
 """Removes lines that repeat across a corpus, even with small changes, with DataFrame operations only.
 
-A line is normalised to its lower-cased runs of letters and digits. Its SimHash over these words is cut
-into blocks, so fingerprints that differ in fewer bits than there are blocks agree in a whole one. Lines
-that agree in a block link if their edit similarity is high enough. Of each connected group of lines
+A line is normalised to its lower-cased runs of letters and digits. Its sketch holds the character n-gram
+that comes lowest under each of many hashes, and a block is a few of these with the order in which they
+stand (order MinHash; Marçais et al., 2019). Edits keep that order, and unrelated lines seldom share it.
+Lines that agree in a block link if their edit similarity is high enough. Of each connected group of lines
 only the first occurrence stays.
 """
 
-import operator
 from functools import reduce
-from itertools import product, starmap
-from math import ceil
+from itertools import combinations
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.numbers import or_zero
 from millwright.llm.components import connected_components, relabel
 from millwright.llm.staging import Store, keep, scratch
 from millwright.llm.text import let, lines_of, texts_of, whole_text, with_fields, words_of
@@ -24,14 +23,14 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A line is known by 128 bits of hash, so that no two lines of even the largest corpus are confused.
 _KEY = ["key_high", "key_low"]
 _PLACE = ["doc_id", "line_no"]
+_NODE = [*_PLACE, "length"]
 
-# Votes on several bits are counted side by side in one long: first those of seven words in lanes of 3
-# bits, then a line's in lanes of 21. Words are hashed to 2^20 features, so no line overflows a lane.
-_NARROW_BITS, _LANE_BITS, _LANES = 3, 21, 3
-_WORDS_PER_ROW = (1 << _NARROW_BITS) - 1
-_FEATURES = 1 << (_LANE_BITS - 1)
-_NARROW_ONES = sum(1 << bit for bit in range(0, _LANES * _LANE_BITS, _NARROW_BITS))
-_LANE_ONES = sum(1 << bit for bit in range(0, _LANES * _LANE_BITS, _LANE_BITS))
+# With the columns that name a line, this stays within the 100 for which Spark compiles an aggregate.
+_SKETCH_GRAMS = 90
+_HASHES = 10
+# A sketch names an n-gram by a short hash. A clash can only cost a comparison.
+_GRAM_NAMES = 1 << 12
+_BLOCKS_PER_PASS = 32
 
 # A passage marks one place in a line if it has this many characters per digit of the line's length.
 _MARK_CHARS_PER_DIGIT = 4
@@ -39,27 +38,34 @@ _EDITS_PER_PIECE = 12
 
 
 def repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 4, block_bits: int = 30
+    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 192, block_grams: int = 4
 ) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of each line to remove, with ``kept_doc_id`` and ``kept_line_no``.
 
     Similarity is one minus the Levenshtein distance of the normalised lines over the longer one's length.
-    More ``blocks`` find more distant lines. Wider ones, up to 63 bits in steps of 3, keep unrelated
-    lines apart; use at least the binary logarithm of the number of lines.
+    Every link is verified, but the search is by chance: two lines that share the part ``j`` of all their
+    n-grams meet in a block about ``j ** block_grams`` of the time. The defaults are sized for changed
+    words down to a similarity of 0.8. Typos in most words, or a lower ``min_similarity``, leave fewer
+    n-grams and need more ``blocks`` or fewer ``block_grams``. One block of no n-grams compares all lines
+    of like length, which misses nothing and takes quadratic time.
 
     The smallest id, and then the smallest line number, stays. Lines without a letter or digit always
     stay. Rows without an id take no part, and a repeated row does not count as a repeat of its lines.
     """
-    if block_bits % _LANES or not 0 < block_bits <= _LANES * _LANE_BITS:
-        raise ValueError(f"block_bits must be a multiple of 3 from 3 to 63, not {block_bits}")
+    if blocks < 1:
+        raise ValueError(f"blocks must be positive, not {blocks}")
+    if not 0 <= block_grams <= _SKETCH_GRAMS:
+        raise ValueError(f"block_grams must be from 0 to {_SKETCH_GRAMS}, not {block_grams}")
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     with scratch(docs.sparkSession) as store:
-        lines = store(_fingerprinted(_distinct(_occurrences(texts)), blocks, block_bits))
-        members = store(_sharing_a_block(lines, store))
+        lines = store(_sketched(_distinct(_occurrences(texts)), min_similarity))
+        members = _sharing_a_block(lines, blocks, block_grams, store)
         groups = _similar_groups(members, store(_wording(texts, members)), min_similarity, store)
-        grouped = lines.withColumn("node", F.struct(*_PLACE)).join(_hashed(groups), "node", "left")
+        nodes = lines.where(F.col("width") == _gram_width(F.col("length")))
+        grouped = nodes.withColumn("node", F.struct(*_NODE)).join(_hashed(groups), "node", "left")
         recurring = grouped.where("repeated OR component IS NOT NULL")
-        keepers = store(recurring.select(*_KEY, F.coalesce("component", "node").alias("kept")))
+        kept = F.coalesce("component", "node").dropFields("length")
+        keepers = store(recurring.select(*_KEY, kept.alias("kept")))
         surplus = _occurrences(texts).join(_hashed(keepers), _KEY).where(F.struct(*_PLACE) != F.col("kept"))
         return keep(surplus.select(*_PLACE, *(F.col("kept")[name].alias(f"kept_{name}") for name in _PLACE)))
 
@@ -110,67 +116,74 @@ def _distinct(occurrences: DataFrame) -> DataFrame:
 
 
 def _normalised(line: Column) -> Column:
-    return words_of(F.lower(line), _WORD)
+    return F.array_join(words_of(F.lower(line), _WORD), " ")
 
 
-def _narrow_votes(lines: DataFrame, hashes: int) -> DataFrame:
-    """One row for every seven distinct words of a line, with their votes and the line's ``voters``."""
-    own = [*_KEY, *_PLACE, "repeated"]
-    features = F.transform(_normalised(F.col("line")), lambda word: F.hash(word).bitwiseAND(_FEATURES - 1))
-    firsts = F.explode_outer(F.sequence(F.lit(0), F.size("features"), F.lit(_WORDS_PER_ROW)))
-    rows = lines.select(*own, F.array_distinct(features).alias("features")).withColumn("first", firsts)
-    rows = rows.withColumn("voters", F.size("features")).where(F.col("first") < F.col("voters"))
-    # Places past a line's last word hold -1, whose sign blanks their ballots without a branch.
-    places = {f"word_{n}": F.get("features", F.col("first") + n) for n in range(_WORDS_PER_ROW)}
-    rows = rows.withColumns({name: F.coalesce(word, F.lit(-1)) for name, word in places.items()})
+def _gram_width(length: Column) -> Column:
+    """Short lines need short n-grams to outlast an edit, and long ones longer n-grams to differ at all."""
+    return F.greatest(F.round(F.ln(length)).cast("int"), F.lit(2))
 
-    def ballot(seed: int, word: str) -> Column:
-        unless_blank = F.bitwise_not(F.shiftright(word, 31))
-        return F.xxhash64(F.lit(seed), word).bitwiseAND(unless_blank).alias(f"{word}_{seed}")
 
-    def counted(seed: int, shift: int) -> Column:
-        votes = (F.shiftright(f"{word}_{seed}", shift).bitwiseAND(_NARROW_ONES) for word in places)
-        return reduce(operator.add, votes).alias(f"narrow_{seed}_{shift}")
-
-    rows = rows.select(*own, "voters", *starmap(ballot, product(range(hashes), places)))
-    return rows.select(*own, "voters", *starmap(counted, product(range(hashes), range(_NARROW_BITS))))
+def _grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The hash and ``start`` of each n-gram, in every ``width`` that a similar, shorter line may have."""
+    normal = let(
+        _normalised(F.col("line")), lambda line: F.struct(line.alias("line"), F.length(line).alias("length"))
+    )
+    length, width = F.col("length"), F.col("width")
+    widths = F.sequence(_gram_width(length * min_similarity), _gram_width(length))
+    rows = with_fields(lines, normal).where(length > 0).withColumn("width", F.explode(widths))
+    # Unlike a string, units of two bytes can be cut anywhere without a scan from the line's start.
+    margin = F.repeat(F.lit(" "), width - 1)
+    rows = rows.withColumn("units", F.encode(F.concat(margin, "line", margin), "UTF-16BE"))
+    starts = F.sequence(F.lit(0), F.shiftright(F.length("units"), 1) - width)
+    gram = F.xxhash64(F.substring("units", 2 * F.col("start") + 1, 2 * width))
+    return rows.withColumn("start", F.explode(starts)).withColumn("gram", gram)
 
 
-def _fingerprinted(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
-    """The SimHash blocks of each line that has words, in which every distinct word has one vote.
+def _sketched(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The lowest ``grams`` of each line that has words and their first ``starts``, per ``width``.
 
-    The lines are already partitioned by key, so the votes are summed without a shuffle.
+    The lines are already partitioned by key, so the lowest are found without a shuffle.
     """
-    per_block = block_bits // _LANES
-    sums = range(blocks * per_block)
+    own = [*_KEY, *_NODE, "repeated", "width"]
+    # The upper half of a long ranks the n-gram, and the lower half carries its start along. Flipping
+    # bits of a hash gives another ranking for far less than another hash.
+    hashes = {
+        f"hash_{n}": F.shiftleft(F.xxhash64("gram", F.lit(n)), 32).bitwiseOR(F.col("start"))
+        for n in range(_HASHES)
+    }
+    flips = Random(0).sample(range(-(1 << 31), 1 << 31), _SKETCH_GRAMS)
+    ranks = {f"lowest_{n}": F.col(f"hash_{n % _HASHES}").bitwiseXOR(f << 32) for n, f in enumerate(flips)}
+    grams = (F.shiftright(name, 32).bitwiseAND(_GRAM_NAMES - 1) for name in ranks)
+    starts = (F.col(name).bitwiseAND((1 << 32) - 1) for name in ranks)
+    return (
+        _grams(lines, min_similarity)
+        .withColumns(hashes)
+        .groupBy(*own)
+        .agg(*(F.min(rank).alias(name) for name, rank in ranks.items()))
+        .select(*own, F.array(*grams).alias("grams"), F.array(*starts).alias("starts"))
+    )
 
-    def widened(number: int) -> Column:
-        seed, shift = divmod(number, _LANE_BITS)
-        lanes = F.shiftright(f"narrow_{seed}_{shift % _NARROW_BITS}", shift - shift % _NARROW_BITS)
-        return or_zero(F.sum(lanes.bitwiseAND(_WORDS_PER_ROW * _LANE_ONES))).alias(f"votes_{number}")
 
-    def block(first: int) -> Column:
-        carried = (F.col(f"votes_{first + n}") + F.col("carry") for n in range(per_block))
-        tops = (lanes.bitwiseAND(_FEATURES * _LANE_ONES) for lanes in carried)
-        return reduce(lambda bits, more: bits.bitwiseOR(more), map(F.shiftright, tops, range(per_block)))
+def _sharing_a_block(lines: DataFrame, blocks: int, block_grams: int, store: Store) -> DataFrame:
+    """``bucket`` and ``node`` for each block of a line that another line has too.
 
-    # Added to a lane, this carries into the lane's top bit exactly if over half the votes are for it.
-    carry = (_FEATURES - 1 - F.shiftright("voters", 1)) * _LANE_ONES
-    return (
-        _narrow_votes(lines, hashes=ceil(len(sums) / _LANE_BITS))
-        .groupBy(*_KEY, *_PLACE, "repeated", "voters")
-        .agg(*map(widened, sums))
-        .withColumn("carry", or_zero(carry))
-        .select(*_KEY, *_PLACE, "repeated", F.array(*map(block, sums[::per_block])).alias("fingerprint"))
-    )
+    The blocks are searched in passes, so that only one pass's shuffle is on disk at a time.
+    """
+    random = Random(0)
+    choices = [random.sample(range(_SKETCH_GRAMS), block_grams) for _ in range(blocks)]
+    picks = [F.col("block")[n] for n in range(block_grams)]
+    order = (F.col("starts")[a] < F.col("starts")[b] for a, b in combinations(picks, 2))
+    bucket = F.xxhash64("width", "block", *(F.col("grams")[pick] for pick in picks), *order)
 
+    def searched(first: int) -> DataFrame:
+        members = lines.withColumn("block", F.explode(F.lit(choices[first : first + _BLOCKS_PER_PASS])))
+        members = members.select(bucket.alias("bucket"), *_NODE)
+        shared = store(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
+        sharing = members.join(_hashed(shared), "bucket", "semi")
+        return store(sharing.select("bucket", F.struct(*_NODE).alias("node")))
 
-def _sharing_a_block(lines: DataFrame, store: Store) -> DataFrame:
-    """``bucket`` and ``node`` for each block of a line that another line has too."""
-    members = lines.select(*_PLACE, F.posexplode("fingerprint").alias("block", "bits"))
-    members = members.select(F.xxhash64("block", "bits").alias("bucket"), *_PLACE)
-    shared = store(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return members.join(_hashed(shared), "bucket", "semi").select("bucket", F.struct(*_PLACE).alias("node"))
+    return reduce(DataFrame.unionByName, map(searched, range(0, blocks, _BLOCKS_PER_PASS)))
 
 
 def _hashed(keys: DataFrame) -> DataFrame:
@@ -183,7 +196,7 @@ def _wording(texts: DataFrame, members: DataFrame) -> DataFrame:
     wanted = members.groupBy("node.doc_id").agg(F.collect_set("node").alias("nodes"))
 
     def picked(lines: Column) -> Column:
-        normal = F.transform("nodes.line_no", lambda at: F.array_join(_normalised(F.get(lines, at)), " "))
+        normal = F.transform("nodes.line_no", lambda at: _normalised(F.get(lines, at)))
         return F.arrays_zip(F.col("nodes").alias("node"), normal.alias("line"))
 
     return texts.join(wanted, "doc_id").select(F.inline(let(lines_of(F.col("text")), picked)))
@@ -198,7 +211,9 @@ def _similar_groups(members: DataFrame, wording: DataFrame, min_similarity: floa
 
     def verified(pairs: DataFrame) -> DataFrame:
         lines_a, lines_b = wording.toDF("a", "line_a"), wording.toDF("b", "line_b")
-        worded = pairs.distinct().join(lines_a, "a").join(lines_b, "b")
+        a, b = F.col("a.length"), F.col("b.length")
+        possible = pairs.where(F.abs(a - b) <= _allowed_edits(a, b, min_similarity))
+        worded = possible.distinct().join(lines_a, "a").join(lines_b, "b")
         return worded.where(_similar(F.col("line_a"), F.col("line_b"), min_similarity))
 
     pivots = store(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
@@ -217,16 +232,18 @@ def _similar_groups(members: DataFrame, wording: DataFrame, min_similarity: floa
     return relabel(groups, "component", merged).unionByName(merged).distinct()
 
 
+def _allowed_edits(length_a: Column, length_b: Column, min_similarity: float) -> Column:
+    return F.floor(F.greatest(length_a, length_b) * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def _similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether the edit distance is small enough. Cheap bounds on it settle most pairs."""
 
     def within(limit: Column) -> Column:
-        at_least = F.abs(F.length(a) - F.length(b))
         is_surely_close = (_word_by_word(a, b) <= limit) | (let(F.array(a, b), _piece_by_piece) <= limit)
-        return (at_least <= limit) & (is_surely_close | (F.call_function("levenshtein", a, b, limit) >= 0))
+        return is_surely_close | (F.call_function("levenshtein", a, b, limit) >= 0)
 
-    longer = F.greatest(F.length(a), F.length(b))
-    return let(F.floor(longer * (1 - min_similarity) + 1e-9).cast("int"), within)
+    return let(_allowed_edits(F.length(a), F.length(b), min_similarity), within)
 
 
 def _word_by_word(a: Column, b: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Line deduplication equals verifying every pair of lines that share a block."""
+"""Line deduplication equals verifying every pair of lines."""
 
 import random
 import re
@@ -6,7 +6,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from millwright.llm import lines, queries
 from tests.llm.corpus import altered, assert_same, components, frame, prose, stored_rows
@@ -21,32 +20,22 @@ def levenshtein(a: str, b: str) -> int:
     return row[-1]
 
 
-def plain_surplus(spark, rows: list[tuple], blocks: int, block_bits: int) -> list[tuple]:
+def plain_surplus(rows: list[tuple]) -> list[tuple]:
     placed = {(doc_id, n): line for doc_id, text in rows for n, line in enumerate(text.split("\n"))}
     words = {at: found for at, line in placed.items() if (found := re.findall(r"[^\W_]+", line.lower()))}
-    feature = F.hash("word").bitwiseAND(2**20 - 1)
-    vocabulary = spark.createDataFrame([(word,) for word in set().union(*words.values())], "word string")
-    hashed = vocabulary.select("word", *(F.xxhash64(F.lit(seed), feature) for seed in range(2)))
-    hashes = {word: tuple(own) for word, *own in hashed.collect()}
-    bits = [(seed, 21 * lane + shift) for seed in range(2) for shift in range(21) for lane in range(3)]
-
-    def simhash(own: list[str]) -> set:
-        voters = {hashes[word] for word in own}
-        fingerprint = [2 * sum(h[seed] >> bit & 1 for h in voters) > len(voters) for seed, bit in bits]
-        return {(n, *fingerprint[n * block_bits : (n + 1) * block_bits]) for n in range(blocks)}
 
     def similar(a: str, b: str) -> bool:
-        return 5 * levenshtein(a, b) <= max(len(a), len(b))
+        limit = max(len(a), len(b)) // 5
+        return abs(len(a) - len(b)) <= limit and levenshtein(a, b) <= limit
 
-    prints = {at: simhash(own) for at, own in words.items()}
-    candidates = ((a, b) for a, b in combinations(words, 2) if prints[a] & prints[b])
+    candidates = combinations(words, 2)
     normalised = {at: " ".join(own) for at, own in words.items()}
     groups = components(words, ((a, b) for a, b in candidates if similar(normalised[a], normalised[b])))
     return [(*at, *first) for at, first in groups.items() if at != first]
 
 
-@pytest.mark.parametrize(("blocks", "block_bits"), [(4, 30), (2, 3)])
-def test_no_link_is_lost_even_in_mixed_buckets(spark, blocks, block_bits):
+@pytest.mark.parametrize("settings", [{}, {"blocks": 1, "block_grams": 0}])
+def test_no_link_is_lost_even_in_mixed_buckets(spark, settings):
     rng = random.Random(0)
     pool = [prose(rng, rng.choice([3, 8, 12, 40])) for _ in range(25)]
     for _ in range(125):
@@ -57,9 +46,21 @@ def test_no_link_is_lost_even_in_mixed_buckets(spark, blocks, block_bits):
         pool.append(rng.choice([altered(rng, line), altered(rng, line), shuffled, shorter]))
     rng.shuffle(pool)
     rows = [(n, "\n".join(pool[n::30])) for n in range(30)]
-    expected = plain_surplus(spark, rows, blocks, block_bits)
+    expected = plain_surplus(rows)
     assert len(expected) >= 10
-    assert_same(lines.repeated_lines(frame(spark, rows), blocks=blocks, block_bits=block_bits), expected)
+    assert_same(lines.repeated_lines(frame(spark, rows), **settings), expected)
+
+
+def test_lines_that_are_barely_similar_enough_are_found(spark):
+    rng = random.Random(2)
+    originals = [prose(rng, words) for words in (8, 12, 20, 55, 120) for _ in range(40)]
+    copies = [altered(rng, line, round(len(line.split()) / 6)) for line in originals]
+    pairs = enumerate(zip(originals, copies))
+    expected = {(2, n, 1, n) for n, pair in pairs if plain_surplus(list(enumerate(pair)))}
+    docs = frame(spark, [(1, "\n".join(originals)), (2, "\n".join(copies))])
+    found = set(map(tuple, lines.repeated_lines(docs).collect()))
+    assert found <= expected
+    assert len(found) >= 0.99 * len(expected) > 150
 
 
 def test_the_first_occurrence_stays(spark):
