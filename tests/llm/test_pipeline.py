@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from millwright.llm.staging import keep, scratch
 from millwright.sources import folders
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import altered, frame, prose
 
 
 def staged(spark, docs) -> list:
@@ -38,6 +38,16 @@ def test_every_decision_takes_effect(spark):
     assert all(row.n_tokens == len(row.ids) > 100 for row in tokens.collect())
 
 
+def test_a_copy_with_changed_words_in_every_line_loses_them_all(spark):
+    rng = random.Random(0)
+    original, own = [prose(rng, words) for words in (12, 20, 30, 60, 120) * 4], prose(rng, 80)
+    copy = [altered(rng, line[:-1], 1 if len(line) < 200 else 2) + "." for line in original]
+    docs = frame(spark, [(1, "\n".join(original), "a"), (2, "\n".join([*copy, own]), "a")])
+    clean, lines, *_ = staged(spark, docs)
+    assert [row.text for row in clean.where("doc_id = 2").collect()] == ["\n".join([*copy, own])]
+    assert [row.text for row in lines.orderBy("doc_id").collect()] == ["\n".join(original), own]
+
+
 def test_odd_rows_pass_through_all_stages(spark, rows, tmp_path):
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     taken = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
