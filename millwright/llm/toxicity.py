@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.batches import flat_map_rows, map_slices
+from millwright.llm.batches import flat_map_rows
 from millwright.llm.staging import Store, scratch
 from millwright.llm.text import texts_of
 
@@ -31,16 +30,16 @@ _CLEAR_EVIDENCE = 5
 class Training:
     """How a model is fitted.
 
-    It learns from at most ``max_examples`` labels, drawn by a hash of their id, and up to ``max_terms`` of
-    their documents' terms get parameters. So only that many labels are broadcast, and at most
-    ``max_examples * max_terms`` bits leave the cluster, whatever the corpus.
+    It learns from at most ``max_examples`` labels, drawn by a hash of their id. Only that many labels are
+    broadcast, and four bytes leave the cluster for each distinct term of each of their documents. All these
+    terms get parameters of their own, unless ``max_terms`` asks for a smaller model.
 
     ``sparsity`` is the cost of a unit of weight for a term that clearly goes with the label. ``decay`` is
     the pull on a term's factors, in units of the pairing that chance alone would give it.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 4096
+    max_terms: int | None = None
     factors: int = 8
     steps: int = 1000
     learning_rate: float = 0.5
@@ -61,7 +60,7 @@ class ToxicityModel:
     def score(self, text: str) -> float:
         """The chance that a text is toxic."""
         present = _positions(self.terms, _hashed_terms(text))
-        vectors = self.factors[present]
+        vectors = self.factors[present].astype(np.float64)
         pairs = (np.square(vectors.sum(axis=0)).sum() - np.square(vectors).sum()) / 2
         return float(_sigmoid(self.bias + self.weights[present].sum() + pairs))
 
@@ -87,8 +86,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
             )
         )
         terms, evidence = _telling_terms(examples, training.max_terms, store)
-        bits, toxic = _as_bits(examples, terms)
-    return _descend(terms, evidence, bits, toxic, training)
+        positions, toxic = _as_positions(examples, terms)
+    return _descend(terms, evidence, positions, toxic, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -119,10 +118,10 @@ def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logit / 2)) / 2
 
 
-def _telling_terms(examples: DataFrame, limit: int, store: Store) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(examples: DataFrame, limit: int | None, store: Store) -> tuple[np.ndarray, np.ndarray]:
     """The terms to learn about, sorted, and how much of the labels each explains alone.
 
-    Half are those that explain most. Half are the most frequent, which may well tell only in pairs.
+    Under a limit, half are those that explain most and half the most frequent, which may tell only in pairs.
     """
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
@@ -134,65 +133,77 @@ def _telling_terms(examples: DataFrame, limit: int, store: Store) -> tuple[np.nd
     n, hits = F.col("n"), F.col("hits")
     gain = surprise(F.lit(toxic), F.lit(total)) - surprise(hits, n) - surprise(toxic - hits, total - n)
     rated = counts.withColumn("gain", gain)
-    telling, frequent = (rated.orderBy(F.desc(merit), "term").limit(limit // 2) for merit in ("gain", "n"))
-    found = telling.union(frequent).distinct().toArrow().sort_by("term")
+    if limit is not None:
+        telling, frequent = (rated.orderBy(F.desc(by), "term").limit(limit // 2) for by in ("gain", "n"))
+        rated = telling.union(frequent).distinct()
+    found = rated.select("term", "gain").toArrow().sort_by("term")
     return found["term"].to_numpy(), found["gain"].to_numpy()
 
 
-def _as_bits(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One bit per term, and the label, for each example in the order of their ids."""
-
-    def packed(batch: pa.RecordBatch) -> list:
-        present = np.zeros((batch.num_rows, len(terms)), bool)
-        for row, own in zip(present, batch["terms"]):
-            row[_positions(terms, own.values.to_numpy())] = True
-        return [batch["doc_id"], batch["toxic"], [row.tobytes() for row in np.packbits(present, axis=1)]]
-
-    table = map_slices(examples, packed, "doc_id long, toxic int, bits binary").toArrow().sort_by("doc_id")
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8)
-    return bits.reshape(table.num_rows, (len(terms) + 7) // 8), table["toxic"].to_numpy()
+def _as_positions(examples: DataFrame, terms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The positions of its terms, and the label, for each example in the order of their ids."""
+    table = examples.toArrow()
+    order = np.argsort(table["doc_id"].to_numpy())
+    positions = [_positions(terms, own.values.to_numpy()).astype(np.int32) for own in table["terms"]]
+    return [positions[row] for row in order], table["toxic"].to_numpy()[order]
 
 
 def _descend(
-    terms: np.ndarray, evidence: np.ndarray, bits: np.ndarray, toxic: np.ndarray, training: Training
+    terms: np.ndarray, evidence: np.ndarray, positions: list, toxic: np.ndarray, training: Training
 ) -> ToxicityModel:
-    """Minimise the logistic loss by AdaGrad, shrinking weights and factors towards zero after each step."""
+    """Minimise the logistic loss by AdaGrad, shrinking weights and factors towards zero after each step.
+
+    A step touches only the terms of its batch. The others catch up on their shrinking when next needed.
+    """
     rows, random = len(toxic), np.random.default_rng(training.seed)
     bias = np.log((toxic.sum() + 0.5) / (rows - toxic.sum() + 1))
     weights = np.zeros(len(terms), np.float32)
     factors = random.normal(0, 0.05, (len(terms), training.factors)).astype(np.float32)
     squares, bias_squares = np.full(len(terms), 1e-3, np.float32), 1e-2
 
-    def presence(chosen: np.ndarray | slice) -> np.ndarray:
-        return np.unpackbits(bits[chosen], axis=1, count=len(terms)).astype(np.float32)
-
     documents, pairings = np.zeros((2, len(terms)))
-    for first in range(0, rows, _BATCH_ROWS):
-        present = presence(slice(first, first + _BATCH_ROWS))
-        documents += present.sum(axis=0)
-        pairings += present.sum(axis=1) @ present
-    factor_cost = training.decay * np.sqrt(pairings)
+    for own in positions:
+        documents[own] += 1
+        pairings[own] += len(own)
+    # Unless each also pays for the size of its documents, a text's rare terms pair up to memorise its label.
+    factor_cost = training.decay * np.sqrt(pairings) + pairings / documents
     weight_cost = training.sparsity + _sigmoid(_CLEAR_EVIDENCE - evidence) * (1 + np.sqrt(documents) / 4)
     # Weights move by what their term tells per document, or thousands of common words would act as the bias.
     strength = np.sqrt(np.clip(evidence / np.maximum(documents, 1), 0, 4)).astype(np.float32)
+    shrunk_until = np.zeros(len(terms), np.int32)
+
+    def shrink(chosen: np.ndarray | slice, step: int) -> None:
+        missed = step - shrunk_until[chosen]
+        pace = training.learning_rate / np.sqrt(squares[chosen])
+        shrinkage = missed * pace * strength[chosen] * weight_cost[chosen] / rows
+        weights[chosen] -= np.clip(weights[chosen], -shrinkage, shrinkage)
+        factors[chosen] *= ((1 + pace * factor_cost[chosen] / rows) ** -missed).astype(np.float32)[:, None]
+        shrunk_until[chosen] = step
 
-    for _ in range(training.steps if rows else 0):
+    for step in range(training.steps if rows else 0):
         batch = random.choice(rows, min(_BATCH_ROWS, rows), replace=False)
-        present = presence(batch)
-        sums = present @ factors
-        pairs = (np.square(sums).sum(axis=1) - present @ np.square(factors).sum(axis=1)) / 2
-        error = ((_sigmoid(bias + present @ weights + pairs) - toxic[batch]) / len(batch)).astype(np.float32)
-
-        by_weight = error @ present
-        by_factor = present.T @ (sums * error[:, None]) - factors * by_weight[:, None]
-        squares += np.square(by_weight) + np.square(by_factor).sum(axis=1)
-        pace = training.learning_rate / np.sqrt(squares)
-        weights -= pace * strength * by_weight
-        shrinkage = pace * strength * weight_cost / rows
-        weights -= np.clip(weights, -shrinkage, shrinkage)
-        factors -= pace[:, None] * by_factor
-        factors /= (1 + pace * factor_cost / rows)[:, None]
+        used, term = np.unique(np.concatenate([positions[n] for n in batch]), return_inverse=True)
+        row = np.repeat(np.arange(len(batch)), [len(positions[n]) for n in batch])
+        shrink(used, step)
+        vectors = factors[used].T.astype(np.float64, order="C")
+        sums = _summed(vectors, term, row, len(batch))
+        alone = _summed(weights[used] - np.square(vectors).sum(axis=0) / 2, term, row, len(batch))
+        error = (_sigmoid(bias + alone + np.square(sums).sum(axis=0) / 2) - toxic[batch]) / len(batch)
+
+        by_weight = _summed(error, row, term, len(used))
+        by_factor = _summed(sums * error, row, term, len(used)) - vectors * by_weight
+        squares[used] += np.square(by_weight) + np.square(by_factor).sum(axis=0)
+        pace = training.learning_rate / np.sqrt(squares[used])
+        weights[used] -= pace * strength[used] * by_weight
+        factors[used] = (vectors - pace * by_factor).T
         bias_squares += error.sum() ** 2
         bias -= training.learning_rate * error.sum() / np.sqrt(bias_squares)
 
-    return ToxicityModel(terms, float(bias), weights.astype(np.float64), factors.astype(np.float64))
+    shrink(slice(None), training.steps)
+    return ToxicityModel(terms, float(bias), weights.astype(np.float64), factors)
+
+
+def _summed(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """``values`` times the sparse matrix of ``size`` columns that has a one at each source and target."""
+    sums = [np.bincount(targets, own[sources], size) for own in np.atleast_2d(values)]
+    return np.array(sums, np.float64).reshape(*values.shape[:-1], size)

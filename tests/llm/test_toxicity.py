@@ -39,6 +39,18 @@ def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
     assert accuracy(Training(factors=0)) < 0.6
 
 
+def test_every_term_of_a_large_vocabulary_can_tell(spark):
+    # Made up for the test: each number stands for a rare word, and each odd one for an insult.
+    words = range(6000)
+    rows = [(n, " ".join(map(str, words[n % 600 :: 600]))) for n in range(7200)]
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], LABELS)
+    model = fit_toxicity(frame(spark, rows), labels)
+    neutral = model.score("")
+    assert all(model.score(str(word)) > neutral for word in words[1::2])
+    assert all(model.score(str(word)) < neutral for word in words[::2])
+    assert model.factors.shape == (len(words), Training().factors)
+
+
 def test_the_model_ignores_partitioning_and_repeats(spark):
     rows, labels = remarks(300)
     training = Training(max_examples=100, max_terms=50, steps=50)
