@@ -1,72 +1,63 @@
 """Removes lines that repeat across a corpus, even with small changes, with DataFrame operations only.
 
-A line is normalised to its lower-cased runs of letters and digits. Its sketch holds the character n-gram
-that comes lowest under each of many hashes, and a block is a few of these with the order in which they
-stand (order MinHash; Marçais et al., 2019). Edits keep that order, and unrelated lines seldom share it.
-Lines that agree in a block link if their edit similarity is high enough. Of each connected group of lines
-only the first occurrence stays.
+A line is normalised to its lower-cased runs of letters and digits. Lines that share one of the buckets of
+``line_sketches`` link if their edit similarity is high enough. Of each connected group of lines only the
+first occurrence stays.
 """
 
 from functools import reduce
-from itertools import combinations
-from random import Random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import computed_once
 from millwright.llm.components import connected_components, relabel
+from millwright.llm.edits import allowed_edits, within_edits
+from millwright.llm.line_sketches import buckets, sketches
 from millwright.llm.staging import Store, keep, scratch
-from millwright.llm.text import let, lines_of, texts_of, whole_text, with_fields, words_of
+from millwright.llm.text import let, lines_of, texts_of, whole_text, with_fields
+from millwright.operators.frames import join_lookup
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# What stands between words, unless it is a single space. Naming a to z is only a short cut.
+_NO_WORD = r"[^a-z\p{L}\p{M}\p{N}]"
+_GAP = rf"{_NO_WORD}(?:{_NO_WORD}+|(?<! ))"
 
 # A line is known by 128 bits of hash, so that no two lines of even the largest corpus are confused.
 _KEY = ["key_high", "key_low"]
 _PLACE = ["doc_id", "line_no"]
-_NODE = [*_PLACE, "length"]
 
-# With the columns that name a line, this stays within the 100 for which Spark compiles an aggregate.
-_SKETCH_GRAMS = 90
-_HASHES = 10
-# A sketch names an n-gram by a short hash. A clash can only cost a comparison.
-_GRAM_NAMES = 1 << 12
-_BLOCKS_PER_PASS = 32
-
-# A passage marks one place in a line if it has this many characters per digit of the line's length.
-_MARK_CHARS_PER_DIGIT = 4
-_EDITS_PER_PIECE = 12
+# Buckets are searched in passes, so that only one pass's shuffle is on disk at a time.
+_PASSES = 2
+# Larger buckets are cut into tiles. Their sizes are estimated from one member in so many.
+_TILE_MEMBERS = 512
+_SAMPLING = 64
 
 
 def repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 192, block_grams: int = 4
+    docs: DataFrame, min_similarity: float = 0.8, voter_pairs: int = 28, extra_width: float = 0
 ) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of each line to remove, with ``kept_doc_id`` and ``kept_line_no``.
 
     Similarity is one minus the Levenshtein distance of the normalised lines over the longer one's length.
-    Every link is verified, but the search is by chance: two lines that share the part ``j`` of all their
-    n-grams meet in a block about ``j ** block_grams`` of the time. The defaults are sized for changed
-    words down to a similarity of 0.8. Typos in most words, or a lower ``min_similarity``, leave fewer
-    n-grams and need more ``blocks`` or fewer ``block_grams``. One block of no n-grams compares all lines
-    of like length, which misses nothing and takes quadratic time.
+    Every link is verified. Lines whose SimHashes differ in at most three bits are always compared, and
+    others if they share one of their ``voter_pairs``; more pairs find more of those at the threshold.
+    Unrelated lines meet by chance with the square of the corpus. Each unit of ``extra_width`` makes that
+    some fifty times rarer, and loses some of the lines that have a typo in most words.
 
     The smallest id, and then the smallest line number, stays. Lines without a letter or digit always
     stay. Rows without an id take no part, and a repeated row does not count as a repeat of its lines.
+    Very long lines are compared whole, in quadratic time if they meet but differ throughout. An empty
+    table gives no rows.
     """
-    if blocks < 1:
-        raise ValueError(f"blocks must be positive, not {blocks}")
-    if not 0 <= block_grams <= _SKETCH_GRAMS:
-        raise ValueError(f"block_grams must be from 0 to {_SKETCH_GRAMS}, not {block_grams}")
-    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
+    if voter_pairs < 0:
+        raise ValueError(f"voter_pairs must not be negative, as {voter_pairs} is")
+    occurrences = _occurrences(texts_of(docs).where(F.col("doc_id").isNotNull()))
     with scratch(docs.sparkSession) as store:
-        lines = store(_sketched(_distinct(_occurrences(texts)), min_similarity))
-        members = _sharing_a_block(lines, blocks, block_grams, store)
-        groups = _similar_groups(members, store(_wording(texts, members)), min_similarity, store)
-        nodes = lines.where(F.col("width") == _gram_width(F.col("length")))
-        grouped = nodes.withColumn("node", F.struct(*_NODE)).join(_hashed(groups), "node", "left")
-        recurring = grouped.where("repeated OR component IS NOT NULL")
-        kept = F.coalesce("component", "node").dropFields("length")
-        keepers = store(recurring.select(*_KEY, kept.alias("kept")))
-        surplus = _occurrences(texts).join(_hashed(keepers), _KEY).where(F.struct(*_PLACE) != F.col("kept"))
+        lines = store(_distinct(occurrences), compression="zstd")
+        members = _sharing_a_bucket(buckets(sketches(lines, extra_width), voter_pairs), store)
+        keepers = _keepers(lines, _similar_groups(members, lines, min_similarity, store), store)
+        store.release(lines)
+        surplus = occurrences.join(keepers, _KEY).where(F.struct(*_PLACE) != F.col("kept"))
         return keep(surplus.select(*_PLACE, *(F.col("kept")[name].alias(f"kept_{name}") for name in _PLACE)))
 
 
@@ -108,177 +99,95 @@ def _occurrences(texts: DataFrame) -> DataFrame:
 
 
 def _distinct(occurrences: DataFrame) -> DataFrame:
-    """Each line once, at its first place. Tasks reduce their own repeats before the shuffle."""
+    """Each line with a word once: normalised, numbered as ``node``, and with its first place.
+
+    Tasks reduce their own repeats before the shuffle. No result depends on the numbering.
+    """
     lines = occurrences.groupBy(*_KEY).agg(
         F.min(F.struct(*_PLACE, "line")).alias("first"), (F.count("*") > 1).alias("repeated")
     )
-    return lines.select(*_KEY, "repeated", "first.*")
-
-
-def _normalised(line: Column) -> Column:
-    return F.array_join(words_of(F.lower(line), _WORD), " ")
-
-
-def _gram_width(length: Column) -> Column:
-    """Short lines need short n-grams to outlast an edit, and long ones longer n-grams to differ at all."""
-    return F.greatest(F.round(F.ln(length)).cast("int"), F.lit(2))
-
-
-def _grams(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The hash and ``start`` of each n-gram, in every ``width`` that a similar, shorter line may have."""
-    normal = let(
-        _normalised(F.col("line")), lambda line: F.struct(line.alias("line"), F.length(line).alias("length"))
-    )
-    length, width = F.col("length"), F.col("width")
-    widths = F.sequence(_gram_width(length * min_similarity), _gram_width(length))
-    rows = with_fields(lines, normal).where(length > 0).withColumn("width", F.explode(widths))
-    # Unlike a string, units of two bytes can be cut anywhere without a scan from the line's start.
-    margin = F.repeat(F.lit(" "), width - 1)
-    rows = rows.withColumn("units", F.encode(F.concat(margin, "line", margin), "UTF-16BE"))
-    starts = F.sequence(F.lit(0), F.shiftright(F.length("units"), 1) - width)
-    gram = F.xxhash64(F.substring("units", 2 * F.col("start") + 1, 2 * width))
-    return rows.withColumn("start", F.explode(starts)).withColumn("gram", gram)
-
-
-def _sketched(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The lowest ``grams`` of each line that has words and their first ``starts``, per ``width``.
-
-    The lines are already partitioned by key, so the lowest are found without a shuffle.
-    """
-    own = [*_KEY, *_NODE, "repeated", "width"]
-    # The upper half of a long ranks the n-gram, and the lower half carries its start along. Flipping
-    # bits of a hash gives another ranking for far less than another hash.
-    hashes = {
-        f"hash_{n}": F.shiftleft(F.xxhash64("gram", F.lit(n)), 32).bitwiseOR(F.col("start"))
-        for n in range(_HASHES)
-    }
-    flips = Random(0).sample(range(-(1 << 31), 1 << 31), _SKETCH_GRAMS)
-    ranks = {f"lowest_{n}": F.col(f"hash_{n % _HASHES}").bitwiseXOR(f << 32) for n, f in enumerate(flips)}
-    grams = (F.shiftright(name, 32).bitwiseAND(_GRAM_NAMES - 1) for name in ranks)
-    starts = (F.col(name).bitwiseAND((1 << 32) - 1) for name in ranks)
     return (
-        _grams(lines, min_similarity)
-        .withColumns(hashes)
-        .groupBy(*own)
-        .agg(*(F.min(rank).alias(name) for name, rank in ranks.items()))
-        .select(*own, F.array(*grams).alias("grams"), F.array(*starts).alias("starts"))
+        lines.select(*_KEY, "repeated", "first.*")
+        .withColumn("line", computed_once(F.trim(F.regexp_replace(F.lower("line"), _GAP, " "))))
+        .where(F.col("line") != "")
+        .withColumns({"length": F.length("line"), "node": F.monotonically_increasing_id()})
     )
 
 
-def _sharing_a_block(lines: DataFrame, blocks: int, block_grams: int, store: Store) -> DataFrame:
-    """``bucket`` and ``node`` for each block of a line that another line has too.
-
-    The blocks are searched in passes, so that only one pass's shuffle is on disk at a time.
-    """
-    random = Random(0)
-    choices = [random.sample(range(_SKETCH_GRAMS), block_grams) for _ in range(blocks)]
-    picks = [F.col("block")[n] for n in range(block_grams)]
-    order = (F.col("starts")[a] < F.col("starts")[b] for a, b in combinations(picks, 2))
-    bucket = F.xxhash64("width", "block", *(F.col("grams")[pick] for pick in picks), *order)
-
-    def searched(first: int) -> DataFrame:
-        members = lines.withColumn("block", F.explode(F.lit(choices[first : first + _BLOCKS_PER_PASS])))
-        members = members.select(bucket.alias("bucket"), *_NODE)
-        shared = store(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-        sharing = members.join(_hashed(shared), "bucket", "semi")
-        return store(sharing.select("bucket", F.struct(*_NODE).alias("node")))
-
-    return reduce(DataFrame.unionByName, map(searched, range(0, blocks, _BLOCKS_PER_PASS)))
-
-
-def _hashed(keys: DataFrame) -> DataFrame:
-    """Narrow rows with distinct keys spread evenly, so hashing them is safe and spares a large sort."""
-    return keys.hint("shuffle_hash")
-
-
-def _wording(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's ``node`` and its normalised line."""
-    wanted = members.groupBy("node.doc_id").agg(F.collect_set("node").alias("nodes"))
-
-    def picked(lines: Column) -> Column:
-        normal = F.transform("nodes.line_no", lambda at: _normalised(F.get(lines, at)))
-        return F.arrays_zip(F.col("nodes").alias("node"), normal.alias("line"))
-
-    return texts.join(wanted, "doc_id").select(F.inline(let(lines_of(F.col("text")), picked)))
-
-
-def _similar_groups(members: DataFrame, wording: DataFrame, min_similarity: float, store: Store) -> DataFrame:
+def _sharing_a_bucket(entries: DataFrame, store: Store) -> DataFrame:
+    """The entries of the buckets that have several, each with its bucket's ``pivot``: a node and length."""
+    entries = store(entries)
+    lot, member = F.xxhash64("bucket", "node"), F.struct("node", "length")
+    tiles = F.ceil(F.count("*") * _SAMPLING / _TILE_MEMBERS).alias("tiles")
+    sampled = entries.where(F.pmod(lot, F.lit(_SAMPLING)) == 0).groupBy("bucket")
+    crowded = store(sampled.agg(tiles, F.min(member).alias("pivot")).where("tiles > 1"))
+    is_crowded = F.col("tiles").isNotNull()
+    cell = F.when(is_crowded, F.xxhash64("bucket", F.pmod(lot, F.col("tiles")))).otherwise(F.col("bucket"))
+    mates = Window.partitionBy("cell")
+
+    def searched(number: int) -> DataFrame:
+        due = entries.where(F.pmod("bucket", F.lit(_PASSES)) == number)
+        placed = join_lookup(due, crowded, "left", ["bucket"], spread_by="node", count=True)
+        counted = placed.withColumn("cell", cell).withColumn("size", F.count("*").over(mates))
+        shared = counted.where(is_crowded | (F.col("size") > 1))
+        pivot = F.coalesce("pivot", F.min(member).over(mates)).alias("pivot")
+        is_pair = (~is_crowded & (F.col("size") == 2)).alias("is_pair")
+        return store(shared.select(*entries.columns, pivot, is_pair))
+
+    members = reduce(DataFrame.unionByName, map(searched, range(_PASSES)))
+    store.release(entries)
+    return members
+
+
+def _similar_groups(members: DataFrame, lines: DataFrame, min_similarity: float, store: Store) -> DataFrame:
     """The components that verifying all pairs in each bucket would give, without forming those pairs.
 
-    Members are first compared with one pivot per bucket, which connects a crowd of near copies in linear
-    time. Then only the members outside a bucket's largest group are compared with those of other groups.
+    Members are first compared with their pivot, which connects a crowd of near copies in linear time.
+    Then only those outside a bucket's largest group are compared with those of other groups.
     """
+    limit = allowed_edits(F.col("length_a"), F.col("length_b"), min_similarity)
+    is_possible = (F.col("a") != F.col("b")) & (F.abs(F.col("length_a") - F.col("length_b")) <= limit)
+    lines_a, lines_b = (lines.select("node", "line").toDF(end, f"line_{end}") for end in "ab")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        lines_a, lines_b = wording.toDF("a", "line_a"), wording.toDF("b", "line_b")
-        a, b = F.col("a.length"), F.col("b.length")
-        possible = pairs.where(F.abs(a - b) <= _allowed_edits(a, b, min_similarity))
-        worded = possible.distinct().join(lines_a, "a").join(lines_b, "b")
-        return worded.where(_similar(F.col("line_a"), F.col("line_b"), min_similarity))
-
-    pivots = store(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
-    followers = store(members.join(pivots, "bucket").where("node != pivot"))
-    groups = connected_components(verified(followers.select("pivot", "node").toDF("a", "b")), store)
-
-    placed = store(relabel(followers.select("bucket", "node", F.col("node").alias("group")), "group", groups))
-    sizes = placed.groupBy("bucket", "group").count().groupBy("bucket")
-    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    mixed = store(sizes.agg(largest, F.count("*").alias("groups")).where("groups > 1"))
-    strays = store(placed.join(mixed, "bucket").where("group != largest"))
-    others = placed.toDF("bucket", "b", "other_group")
-    open_pairs = strays.join(others, "bucket").where("other_group = largest OR group < other_group")
-    bridges = verified(open_pairs.select(F.col("node").alias("a"), "b", "group", "other_group"))
-    merged = connected_components(bridges.select("group", "other_group").toDF("a", "b"), store)
-    return relabel(groups, "component", merged).unionByName(merged).distinct()
-
+        possible = pairs.where(is_possible).withColumn("limit", limit).drop("length_a", "length_b").distinct()
+        worded = possible.join(lines_a, "a").join(lines_b, "b")
+        return worded.where(within_edits(F.col("line_a"), F.col("line_b"), F.col("limit")))
 
-def _allowed_edits(length_a: Column, length_b: Column, min_similarity: float) -> Column:
-    return F.floor(F.greatest(length_a, length_b) * (1 - min_similarity) + 1e-9).cast("int")
+    with_pivots = members.select("pivot.*", "node", "length").toDF("a", "length_a", "b", "length_b")
+    groups = connected_components(verified(with_pivots), store)
 
+    followers = members.where("NOT is_pair AND node != pivot.node").select("bucket", "node", "length")
+    placed = store(relabel(followers.withColumn("group", F.col("node")), "group", groups))
+    bridges = verified(_open_pairs(placed, store)).select("group_a", "group_b").toDF("a", "b")
+    merged = connected_components(bridges, store)
+    return relabel(groups, "component", merged).unionByName(merged).dropDuplicates(["node"])
 
-def _similar(a: Column, b: Column, min_similarity: float) -> Column:
-    """Whether the edit distance is small enough. Cheap bounds on it settle most pairs."""
 
-    def within(limit: Column) -> Column:
-        is_surely_close = (_word_by_word(a, b) <= limit) | (let(F.array(a, b), _piece_by_piece) <= limit)
-        return is_surely_close | (F.call_function("levenshtein", a, b, limit) >= 0)
-
-    return let(_allowed_edits(F.length(a), F.length(b), min_similarity), within)
-
-
-def _word_by_word(a: Column, b: Column) -> Column:
-    """The edits that it takes to retype every word that differs from the one in its position."""
-
-    def retyped(x: Column, y: Column) -> Column:
-        return F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1)
-
-    return _total(F.zip_with(F.split(a, " "), F.split(b, " "), retyped))
-
-
-def _piece_by_piece(lines: Column) -> Column:
-    """The edits that it takes if two lines are first cut where they share a short passage."""
-    a, b = lines[0], lines[1]
-    mark_chars = _MARK_CHARS_PER_DIGIT * F.ceil(F.log10(F.length(a))).cast("int")
-    marks = F.transform(
-        F.sequence(F.lit(1), F.length(a), F.sqrt(F.length(a)).cast("int") * 2),
-        lambda at: F.struct(at.alias("a"), F.instr(b, F.substring(a, at, mark_chars)).alias("b")),
+def _open_pairs(placed: DataFrame, store: Store) -> DataFrame:
+    """The members outside their bucket's largest group, each with those of other groups, tile by tile."""
+    sizes = placed.groupBy("bucket", "group").count().groupBy("bucket")
+    summary = sizes.agg(
+        F.max_by("group", "count").alias("largest"),
+        F.ceil(F.sum("count") / _TILE_MEMBERS).alias("tiles"),
+        F.count("*").alias("groups"),
     )
+    mixed = store(placed.join(store(summary.where("groups > 1")), "bucket"))
 
-    def pieces(line: Column, cuts: Column) -> Column:
-        starts = F.sort_array(F.array_append(cuts, 1))
-        ends = F.sort_array(F.array_append(cuts, F.length(line) + 1))
-        return F.zip_with(starts, ends, lambda start, end: F.substring(line, start, end - start))
+    def side(rows: DataFrame, end: str, tile: Column) -> DataFrame:
+        chosen = rows.select("bucket", "largest", tile, "node", "length", "group")
+        return chosen.toDF("bucket", "largest", "tile", end, f"length_{end}", f"group_{end}")
 
-    def edits(x: Column, y: Column) -> Column:
-        # Beyond its threshold levenshtein answers -1, which wraps round to retyping the whole piece.
-        wrapped = F.pmod(F.levenshtein(x, y, _EDITS_PER_PIECE), F.greatest(F.length(x), F.length(y)) + 1)
-        return F.when(x == y, 0).otherwise(wrapped)
-
-    return let(
-        F.filter(marks, lambda mark: mark["b"] > 1),
-        lambda found: _total(F.zip_with(pieces(a, found["a"]), pieces(b, found["b"]), edits)),
-    )
+    strays = side(mixed.where("group != largest"), "a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    others = side(mixed, "b", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    pairs = strays.join(others, strays.columns[:3]).where("group_b = largest OR group_a < group_b")
+    return pairs.drop(*strays.columns[:3])
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda so_far, number: so_far + number)
+def _keepers(lines: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
+    """For each line that recurs, exactly or nearly, its key and the place that is ``kept`` for its group."""
+    grouped = lines.join(groups, "node", "left").where("repeated OR component IS NOT NULL")
+    component = F.coalesce("component", "node").alias("component")
+    recurring = store(grouped.select(*_KEY, *_PLACE, component))
+    firsts = store(recurring.groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("kept")))
+    return store(recurring.join(firsts, "component").select(*_KEY, "kept"))

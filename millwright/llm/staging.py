@@ -3,20 +3,44 @@
 Unlike a checkpoint, such a table tells the planner its true size and can be read column by column.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.session import work_dir
 from millwright.sources.folders import locate
 
-Store = Callable[[DataFrame], DataFrame]
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class Store:
+    """Computes rows now, into tables in a new folder of its own."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, work_dir(spark)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __call__(self, rows: DataFrame, **options: str) -> DataFrame:
+        path = f"{self._folder}/{len(self._paths)}"
+        stored = _written(rows, path, **options)
+        self._paths[stored] = path
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free the disk of tables from this store that nothing will read again."""
+        for table in tables:
+            self._remove(self._paths[table])
+
+    def close(self) -> None:
+        """Free all tables."""
+        self._remove(self._folder)
+
+    def _remove(self, path: str) -> None:
+        file_system, location = locate(self._spark, path)
+        file_system.delete(location, True)
+
+
 def keep(rows: DataFrame) -> DataFrame:
     """Compute the rows now, into a new folder that lasts until the application ends."""
     folder = work_dir(rows.sparkSession)
@@ -28,22 +52,21 @@ def keep(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
-    """A function like ``keep`` whose tables last only until the block ends."""
-    folder, numbers = work_dir(spark), count()
-    file_system, location = locate(spark, folder)
+    """A store whose tables last only until the block ends."""
+    store = Store(spark)
     try:
-        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+        yield store
     finally:
-        file_system.delete(location, True)
+        store.close()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write and reopen. The shuffle files behind the rows are freed at once, as nothing needs them."""
     spark = rows.sparkSession
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,12 +2,17 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
+from string import ascii_lowercase
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from millwright.llm import lines, queries
+from millwright.llm import line_sketches, lines, queries
+from millwright.llm.edits import within_edits
 from tests.llm.corpus import altered, assert_same, components, frame, prose, stored_rows
 
 
@@ -22,20 +27,42 @@ def levenshtein(a: str, b: str) -> int:
 
 def plain_surplus(rows: list[tuple]) -> list[tuple]:
     placed = {(doc_id, n): line for doc_id, text in rows for n, line in enumerate(text.split("\n"))}
-    words = {at: found for at, line in placed.items() if (found := re.findall(r"[^\W_]+", line.lower()))}
+    worded = {at: found for at, line in placed.items() if (found := normalised(line))}
 
     def similar(a: str, b: str) -> bool:
         limit = max(len(a), len(b)) // 5
         return abs(len(a) - len(b)) <= limit and levenshtein(a, b) <= limit
 
-    candidates = combinations(words, 2)
-    normalised = {at: " ".join(own) for at, own in words.items()}
-    groups = components(words, ((a, b) for a, b in candidates if similar(normalised[a], normalised[b])))
+    groups = components(worded, ((a, b) for a, b in combinations(worded, 2) if similar(worded[a], worded[b])))
     return [(*at, *first) for at, first in groups.items() if at != first]
 
 
-@pytest.mark.parametrize("settings", [{}, {"blocks": 1, "block_grams": 0}])
-def test_no_link_is_lost_even_in_mixed_buckets(spark, settings):
+def normalised(line: str) -> str:
+    return " ".join(re.findall(r"[^\W_]+", line.lower()))
+
+
+def mistyped(rng: random.Random, line: str, share: float, slips: bool = False) -> str:
+    """The line with a share of its characters replaced, or with ``slips`` also dropped or added to."""
+    characters = list(line)
+    for at in rng.sample(range(len(line)), int(share * len(line))):
+        wrong = rng.choice(ascii_lowercase.replace(line[at], ""))
+        characters[at] = rng.choice([wrong, "", line[at] + wrong]) if slips else wrong
+    return "".join(characters)
+
+
+@pytest.fixture(scope="module")
+def sample_lines(sample_dir) -> dict[tuple, str]:
+    rows = stored_rows(sample_dir)
+    return {(doc_id, n): line for doc_id, text, _ in rows for n, line in enumerate(text.split("\n"))}
+
+
+@pytest.mark.parametrize("one_bucket", [False, True])
+def test_no_link_is_lost_even_in_mixed_buckets(spark, monkeypatch, one_bucket):
+    if one_bucket:
+        everything = F.lit(0).cast("long").alias("bucket")
+        monkeypatch.setattr(lines, "buckets", lambda rows, _: rows.select(everything, "node", "length"))
+        monkeypatch.setattr(lines, "_TILE_MEMBERS", 16)
+        monkeypatch.setattr(lines, "_SAMPLING", 2)
     rng = random.Random(0)
     pool = [prose(rng, rng.choice([3, 8, 12, 40])) for _ in range(25)]
     for _ in range(125):
@@ -48,7 +75,7 @@ def test_no_link_is_lost_even_in_mixed_buckets(spark, settings):
     rows = [(n, "\n".join(pool[n::30])) for n in range(30)]
     expected = plain_surplus(rows)
     assert len(expected) >= 10
-    assert_same(lines.repeated_lines(frame(spark, rows), **settings), expected)
+    assert_same(lines.repeated_lines(frame(spark, rows)), expected)
 
 
 def test_lines_that_are_barely_similar_enough_are_found(spark):
@@ -63,6 +90,53 @@ def test_lines_that_are_barely_similar_enough_are_found(spark):
     assert len(found) >= 0.99 * len(expected) > 150
 
 
+@pytest.mark.parametrize("slips, shares", [(False, (0.05, 0.1, 0.15, 0.2)), (True, (0.05, 0.1))])
+def test_lines_full_of_typos_are_found(spark, sample_lines, slips, shares):
+    rng = random.Random(3)
+    long = sorted({line for line in map(normalised, sample_lines.values()) if len(line) > 300})
+    cases = list(product((20, 60, 300), shares)) * 100
+    originals = [line[:length] for line, (length, _) in zip(rng.sample(long, len(cases)), cases)]
+    copies = [mistyped(rng, line, share, slips) for line, (_, share) in zip(originals, cases)]
+    surplus = lines.repeated_lines(frame(spark, [(1, "\n".join(originals)), (2, "\n".join(copies))]))
+    kept = {row[:2]: row[2:] for row in surplus.collect()}
+    assert sum(kept.get((2, n)) == kept.get((1, n), (1, n)) for n in range(len(cases))) >= 0.9 * len(cases)
+
+
+def test_blocks_hold_the_majorities_and_find_every_pair_within_their_radius(spark):
+    rng = random.Random(4)
+    originals = [normalised(prose(rng, 150)) for _ in range(100)]
+    texts = originals + [normalised(mistyped(rng, line, 0.003)) for line in originals]
+    rows = [(n, len(line), line) for n, line in enumerate(texts)]
+    sketches = line_sketches.sketches(spark.createDataFrame(rows, "node long, length int, line string"))
+
+    def ballots(voter):
+        return F.array(*(F.xxhash64(F.shiftright(voter, 32), F.lit(half)) for half in range(2)))
+
+    simhash = {}
+    for row in sketches.withColumn("ballots", F.transform("voters", ballots)).collect():
+        votes = np.array([[half >> bit & 1 for half in both for bit in range(60)] for both in row.ballots])
+        simhash[row.node] = votes.mean(axis=0) > 0.5
+        bits = [block >> bit & 1 for block in row.blocks for bit in range(line_sketches.BLOCK_BITS)]
+        assert (simhash[row.node] == bits).all()
+    near = {n for n in range(100) if (simhash[n] != simhash[n + 100]).sum() < line_sketches.BLOCKS}
+    found = lines.repeated_lines(frame(spark, enumerate(texts)), voter_pairs=0).collect()
+    assert len(near) > 10 and near < {row.kept_doc_id for row in found}
+
+
+def test_the_bounds_never_change_a_verdict(spark):
+    rng = random.Random(5)
+    pairs = []
+    for line in (prose(rng, rng.choice([30, 60, 200])) for _ in range(60)):
+        cut = rng.randrange(len(line))
+        inserted, turned = line[:cut] + prose(rng, 8) + line[cut:], line[cut:] + line[:cut]
+        other = mistyped(rng, rng.choice([altered(rng, line, 5), inserted, turned]), rng.random() / 20, True)
+        distance = int(levenshtein(line, other))
+        pairs += [(line, other, limit, limit >= distance) for limit in (distance - 1, distance, 2 * distance)]
+    rows = spark.createDataFrame(pairs, "a string, b string, limit int, expected boolean")
+    verdict = within_edits(F.col("a"), F.col("b"), F.col("limit"))
+    assert rows.where(~verdict.eqNullSafe(F.col("expected"))).isEmpty()
+
+
 def test_the_first_occurrence_stays(spark):
     long = prose(random.Random(0), 400)
     rows = [
@@ -80,6 +154,13 @@ def test_a_word_inserted_in_a_very_long_line_needs_no_quadratic_time(spark):
     assert_same(lines.repeated_lines(docs), [(2, 0, 1, 0)])
 
 
+def test_long_lines_that_repeat_themselves_or_share_only_a_part(spark):
+    rng = random.Random(6)
+    shared = prose(rng, 1200)
+    rows = [(1, "same " * 9000), (2, "same " * 8000), *((n, f"{shared} {prose(rng, 800)}") for n in (3, 4))]
+    assert_same(lines.repeated_lines(frame(spark, rows)), [(2, 0, 1, 0)])
+
+
 def test_odd_rows_lose_only_the_copy(spark, rows):
     docs = frame(spark, rows)
     cleaned = lines.without_repeated_lines(docs)
@@ -88,9 +169,24 @@ def test_odd_rows_lose_only_the_copy(spark, rows):
     assert_same(cleaned.select("doc_id", "text", "removed"), expected)
 
 
-def test_no_line_of_the_sample_stays_twice(spark, sample_dir):
-    before = {line for _, text, _ in stored_rows(sample_dir) for line in text.split("\n")}
+def test_the_sample_against_all_pairs_of_its_shorter_lines(spark, sample_dir, sample_lines):
     cleaned = queries.deduplicated_lines(spark, sample_dir).collect()
     after = [line for row in cleaned for line in row.text.split("\n") if line]
-    assert len(after) == len(set(after)) > 0.97 * len(before)
-    assert set(after) <= before
+    assert len(after) == len(set(after)) and set(after) <= set(sample_lines.values())
+
+    short = sorted({line for line in map(normalised, sample_lines.values()) if 0 < len(line) <= 150})
+    # DuckDB counts edits of bytes, which here are at most twice those of characters.
+    database = duckdb.connect()
+    database.register("short", pa.table({"line": short}))
+    links = database.sql(
+        "SELECT a.line, b.line FROM short a JOIN short b ON a.line < b.line "
+        "WHERE CASE WHEN 5 * least(len(a.line), len(b.line)) >= 4 * greatest(len(a.line), len(b.line)) "
+        "THEN 5 * levenshtein(a.line, b.line) <= 2 * greatest(len(a.line), len(b.line)) END"
+    ).fetchall()
+    groups = components(short, ((a, b) for a, b in links if 5 * levenshtein(a, b) <= max(len(a), len(b))))
+    # A line of over 120 characters may be similar to one that the brute force has not seen.
+    whole = set(groups.values()) - {group for line, group in groups.items() if len(line) > 120}
+    staying = [groups[line] for line in map(normalised, after) if groups.get(line) in whole]
+    fuzzy = sum(group in whole for group in groups.values()) - len(whole)
+    assert set(staying) == whole
+    assert fuzzy > 30 and len(staying) - len(whole) <= 0.02 * fuzzy
