@@ -1,8 +1,8 @@
 """Operators that prepare text corpora for training language models.
 
 They take documents as a DataFrame with a long ``doc_id`` and a string ``text``. An id names one text,
-though its row may be repeated. A null text counts as empty. Nothing else in the library imports this
-package.
+though its row may be repeated. A null text counts as empty, and a text of any length is processed whole.
+Nothing else in the library imports this package.
 """
 
 import sys

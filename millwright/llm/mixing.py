@@ -41,6 +41,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, budgets: Sequence[float] = (1.0,))
     ``target``, ``copies``, and ``taken``: size times copies. A source misses its target by at most half
     of one document, and reruns agree. Null is a source like any other. Texts without words are not
     taken. Rows that share an id, or have none, all count and share their fate. Other columns are ignored.
+    A very long text is taken whole or not at all. An empty table gives no rows.
     """
     sizes = keep(_sizes(docs, recipe.seed))
     planned = join_lookup(sizes, _quotas(sizes, recipe, budgets), keys=["source_key"], spread_by="draw")

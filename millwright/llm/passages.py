@@ -63,7 +63,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_chars: int
     Returns ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of words, and ``text``: the
     other words joined by one space. Windows are judged on the input. Repeats within one document stay,
     as do texts shorter than a window and rows without an id. A null text has no words. Repeated rows get
-    the same result, and other columns are ignored.
+    the same result, and other columns are ignored. A very long text is searched whole, in stretches. An
+    empty table gives no rows.
     """
     later = recurring_passages(docs, window, shard_chars).where(F.col("first_doc_id") < F.col("doc_id"))
     cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))

@@ -86,7 +86,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     A span has the fields of ``Span``. All plain spans are given, also where kinds overlap; any other is
     given unless it lies within one found before it. A null or empty text has none. Every row is scanned,
-    also a repeated one or one without an id; other columns are ignored.
+    also a repeated one or one without an id; other columns are ignored. An empty table gives no rows.
     """
     schema = f"doc_id long, spans {_SPANS}"
     return flat_map_rows(texts_of(docs), lambda doc_id, text: [(doc_id, spans_in(text))], schema)

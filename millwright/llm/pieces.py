@@ -132,7 +132,8 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id`` and the ``ids`` of each row's whole text, as the sentencepiece library gives them.
 
     A null or empty text has no ids. Every row is encoded, also a repeated one or one without an id;
-    other columns are ignored. The model defaults to ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``.
+    other columns are ignored, and an empty table gives no rows. The model defaults to ``DEFAULT_MODEL``
+    in ``$TOKENIZER_DIR``.
     """
     tokenizer = _one_per_worker(docs.sparkSession, model_path)
     return flat_map_rows(

@@ -84,6 +84,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - ``kept``, unless the base failed or too much was lost. A value exactly at its limit passes.
 
     A null text counts as empty: it has zero counts and is rejected. Each row is judged alone and whole.
+    An empty table gives no rows.
     """
     text = whole_text()
     parts = F.struct(

@@ -48,7 +48,8 @@ def near_duplicate_groups(
 
     Fingerprints link if at most ``max_bits`` bits differ, and a component is named by its smallest id.
     Texts without words link like any others. Repeated rows are repeated in the result, rows without
-    an id are left out, and other columns are ignored. ``tile_size`` changes no result.
+    an id are left out, and other columns are ignored. An empty table gives no rows. ``tile_size``
+    changes no result.
     """
     with scratch(docs.sparkSession) as store:
         prints = store(fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle_words))

@@ -2,12 +2,15 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from millwright.llm import mixing
+from millwright.llm.queries import RECIPE
 from millwright.llm.staging import keep, scratch
 from millwright.sources import folders
-from tests.llm.corpus import altered, frame, prose
+from tests.llm.corpus import altered, assert_same, frame, prose
 
 
 def staged(spark, docs) -> list:
@@ -48,6 +51,35 @@ def test_a_copy_with_changed_words_in_every_line_loses_them_all(spark):
     assert [row.text for row in lines.orderBy("doc_id").collect()] == ["\n".join(original), own]
 
 
+def test_what_line_removal_leaves_of_a_copy_is_not_tokenized(spark):
+    rng = random.Random(1)
+    shared = prose(rng, 80)
+    rows = [(1, shared, "a"), *((words, f"{shared}\n{prose(rng, words)}", "a") for words in (49, 50))]
+    clean, *_, tokens = staged(spark, frame(spark, rows))
+    assert clean.count() == 3
+    assert {row.doc_id for row in tokens.collect()} == {1, 50}
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [5, 6, 7, 8, 2**62, 2**62, None]),
+        ("line_dedup", [4, 5, 6, 7, 2**62, 2**62, None]),
+        ("simhash_near_dedup", [-3, 1, 2, 3, 4, 5, 6, 7, 2**62]),
+        ("sentencepiece", [*range(-3, 9), 2**62, 2**62, None, None]),
+    ],
+)
+def test_a_stage_alone_on_odd_rows(spark, rows, name, kept):
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, rows), "")
+    assert_same(result.select("doc_id"), [(doc_id,) for doc_id in kept] if rows else [])
+
+
+def test_mixing_alone_on_odd_rows(spark, rows):
+    mixed = corpus_pipeline.mix_sources(spark, frame(spark, rows), "")
+    planned = mixing.plan_mix(frame(spark, rows), RECIPE).where("size > 0").collect()
+    assert_same(mixed.select("doc_id"), [(row.doc_id,) for row in planned for _ in range(row.copies)])
+
+
 def test_odd_rows_pass_through_all_stages(spark, rows, tmp_path):
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     taken = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
@@ -56,7 +88,10 @@ def test_odd_rows_pass_through_all_stages(spark, rows, tmp_path):
 
 def test_scratch_tables_go_when_their_block_ends(spark):
     with scratch(spark) as store:
-        stored = store(spark.range(3))
+        released = store(spark.range(3))
+        stored = store(released)
+        store.release(released)
+        assert not any(folders.exists(spark, path) for path in released.inputFiles())
         lasting = keep(stored)
     assert not any(folders.exists(spark, path) for path in stored.inputFiles())
     assert lasting.count() == 3
