@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +26,19 @@ def columns_of(rows: Iterable[tuple], schema: pa.Schema) -> list[Sequence]:
     return list(zip(*rows)) or [()] * len(schema)
 
 
+def list_column(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """The values cut into consecutive lists of these sizes."""
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), values)
+
+
+def padded_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The first ``width`` entries of each vector as a row, with zeros for those that it lacks."""
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=width)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix[:, :width]
+
+
 def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], ddl: str) -> DataFrame:
     """Apply ``work`` to about a megabyte of rows at a time. It returns the columns of ``ddl``."""
     schema = arrow_schema(ddl)

@@ -1,9 +1,14 @@
 """Ready-made jobs that apply each corpus operator to the whole tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.functions.numbers import or_zero
 from millwright.llm import (
+    alignment,
+    credentials,
     licenses,
     lines,
     mixing,
@@ -14,7 +19,9 @@ from millwright.llm import (
     quality,
     simhash,
     toxicity,
+    whitening,
 )
+from millwright.llm.staging import keep
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), max_repeats=3)
 
@@ -108,8 +115,76 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's plain identifiers by kind and as a digest, and all spans, disguised ones included."""
-    plain = F.filter("spans", lambda span: span["plain"])
+    found = personal_data.find_personal_data(read_table(spark, data_dir))
+    return _span_report(found, F.filter("spans", lambda span: span["plain"]), personal_data.KINDS)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, and a digest of the rest."""
+    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir), window=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain secrets by kind and as a digest, and all spans, those of learned formats too.
+
+    The labelled credentials are those that the corpus itself announces with a keyword or a prefix.
+    """
+    docs = read_table(spark, data_dir)
+    formats = credentials.learn_formats(credentials.announced_credentials(docs), docs)
+    plain = F.filter("spans", lambda span: span["kind"].isin(*credentials.PLAIN_KINDS))
+    return _span_report(credentials.find_secrets(docs, formats), plain, credentials.PLAIN_KINDS)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened coordinates of each embedding, taken as whole numbers far from zero.
+
+    ``deviation`` is n² times a row's squared distance from the mean: exact, or null beyond a long's range.
+    """
+    quantized = neighbours.quantize(read_table(spark, data_dir, "embeddings"), scale=1024)
+    vectors = keep(quantized.withColumn("vector", F.transform("vector", _far_from_zero)))
+    model = whitening.fit_whitening(vectors, components=8)
+    whitened = whitening.whiten(vectors, model)
+
+    entries = vectors.select(F.posexplode("vector").alias("at", "x")).groupBy("at").agg(F.try_sum("x"))
+    sums = F.lit([total for _, total in sorted(entries.collect())]).cast("array<long>")
+    n = F.lit(model.rows).cast("long")
+    offsets = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(n, or_zero(x)), s))
+    deviation = F.aggregate(offsets, n * 0, lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))
+    each = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, groups and links under two tokenizers, and how usual those links are."""
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_links": "link_a"}
+    digested = alignment.align_tokens(read_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
+        "n_groups",
+        F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("").alias("groups_sha256"),
+        "pairs",
+        "pair_links",
+    )
+    return alignment.with_link_support(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
 
+def _far_from_zero(x: Column) -> Column:
+    """The entry plus 100,000, stopping at the range of a long as quantising does."""
+    return F.coalesce(F.try_add(x, F.lit(100_000)), x)
+
+
+def _span_report(found: DataFrame, plain: Column, kinds: Sequence[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
@@ -117,18 +192,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(written, ",")
 
-    return personal_data.find_personal_data(read_table(spark, data_dir)).select(
-        "doc_id",
-        *map(count, personal_data.KINDS),
-        _sha256(listed(plain)).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
-
-
-def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to 50-word passages of earlier ones, and a digest of the rest."""
-    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir), window=50)
-    return cleaned.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+    digest = _sha256(listed(plain)).alias("base_sha256")
+    return found.select("doc_id", *map(count, kinds), digest, listed(F.col("spans")).alias("spans"))
 
 
 def _sha256(text: Column) -> Column:
