@@ -37,10 +37,14 @@ def _word_by_word(a: Column, b: Column) -> Column:
 def _piece_by_piece(a: Column, b: Column, limit: Column) -> Column:
     """The edits that it takes if two lines are first cut where they share a short passage."""
     mark_chars = _MARK_CHARS_PER_DIGIT * F.ceil(F.log10(F.length(a))).cast("int")
-    marks = F.transform(
-        F.sequence(F.lit(1), F.length(a), F.sqrt(F.length(a)).cast("int") * 2),
-        lambda at: F.struct(at.alias("a"), F.instr(b, F.substring(a, at, mark_chars)).alias("b")),
-    )
+    places = F.sequence(F.lit(1), F.length(a), F.sqrt(F.length(a)).cast("int") * 2)
+
+    def mark(at: Column) -> Column:
+        def counterpart(passage: Column) -> Column:
+            is_unique = F.octet_length(F.replace(a, passage)) + F.octet_length(passage) == F.octet_length(a)
+            return F.when(is_unique, F.instr(b, passage))
+
+        return F.struct(at.alias("a"), let(F.substring(a, at, mark_chars), counterpart).alias("b"))
 
     def pieces(line: Column, cuts: Column) -> Column:
         starts = F.sort_array(F.array_append(cuts, 1))
@@ -55,7 +59,7 @@ def _piece_by_piece(a: Column, b: Column, limit: Column) -> Column:
         summed = _total(F.zip_with(pieces(a, found["a"]), pieces(b, found["b"]), edits))
         return F.when(F.size(found) > 1, summed).otherwise(limit + 1)
 
-    return let(F.filter(marks, lambda mark: mark["b"] > 1), bound)
+    return let(F.filter(F.transform(places, mark), lambda cut: cut["b"] > 1), bound)
 
 
 def _total(numbers: Column) -> Column:

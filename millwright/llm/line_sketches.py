@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import computed_once
 
-BLOCKS, BLOCK_BITS = 4, 30
+BLOCKS, BLOCK_BITS = 4, 32
 
 _VOTERS = 40
 # An n-gram takes every second character, as neighbouring ones tell less about a line.
@@ -28,78 +28,96 @@ _FINEST_FIRST_DRAW = 1 / 16
 _ZONES, _ZONE_SLACK = 4, 48
 
 # Votes are counted in the four lanes of a long at once.
-_LANE_BITS = 15
-_EACH_LANE = sum(1 << _LANE_BITS * lane for lane in range(4))
-# The upper half of a voter is its n-gram, and the lower half its position.
-_POSITION = (1 << 32) - 1
+_LANE_BITS, _EACH_LANE = 8, 0x01010101
+# Two voters are drawn as a pair if their hashes are close, so they stand near each other in sorted order.
+_LOOK_AHEAD = 10
+# Lines that meet by chance have hardly any other voter in common. Similar ones must have this share of
+# what typos spread evenly over the line would leave.
+_LEAST_SURVIVORS = 0.6
 
 
 def sketches(lines: DataFrame, extra_width: float = 0) -> DataFrame:
-    """``node``, ``length``, the ``blocks`` of the SimHash and the ``voters`` of each distinct ``line``.
+    """For each ``node`` with its ``length`` and ``line``: its SimHash ``blocks``, and its voters.
 
-    N-grams have about three characters in a line of 20 and six in one of 250, plus ``extra_width``.
+    The voters are ``grams`` at ``starts``. Their mean ``width`` is about three characters in a line of 20 and
+    six in one of 250, plus ``extra_width``.
     """
-    voters = _voters(lines.select("node", "length", "line").repartition("node"), extra_width)
-    ballots = {"ballot_0": F.xxhash64("gram", F.lit(0)), "ballot_1": F.xxhash64("gram", F.lit(1))}
+    width = _WIDTH_PER_DOUBLING * (F.log2("length") - 0.5) + extra_width
+    voters = _voters(lines.select("node", "length", "line").repartition("node").withColumn("width", width))
+    ballots = {f"ballot_{block}": F.xxhash64("gram", F.lit(block)) for block in range(BLOCKS)}
     votes = (
-        F.try_sum(F.shiftright(ballot, shift).bitwiseAND(_EACH_LANE)).alias(f"{ballot}_{shift}")
+        F.sum(F.shiftright(ballot, shift).bitwiseAND(_EACH_LANE)).alias(f"{ballot}_{shift}")
         for ballot in ballots
         for shift in range(_LANE_BITS)
     )
-    listed = F.collect_list(F.shiftleft("gram", 32).bitwiseOR(F.col("at"))).alias("voters")
-    counted = voters.withColumns(ballots).groupBy("node", "length").agg(listed, *votes)
-    halves = [_majorities(ballot, F.size("voters")).alias(ballot) for ballot in ballots]
-    mask = (1 << BLOCK_BITS) - 1
-    blocks = (F.shiftright(half, shift).bitwiseAND(mask) for half in ballots for shift in (0, BLOCK_BITS))
-    # Only a line that repeats itself has more voters, and then those repeats decide its SimHash.
-    bounded = F.slice(F.sort_array("voters"), 1, 4 * _VOTERS).alias("voters")
-    return counted.select("node", "length", bounded, *halves).select(
-        "node", "length", F.array(*blocks).alias("blocks"), "voters"
+    listed = F.collect_list(F.shiftleft("gram", 32).bitwiseOR(F.col("at")))
+    bounded = F.slice(F.sort_array(listed), 1, 1 << _LANE_BITS).alias("voters")
+    per_line = voters.withColumns(ballots).groupBy("node")
+    # Only a line that repeats itself has more voters than a lane can count. It goes by its lowest one.
+    count, lowest = F.size("voters"), F.shiftright(F.col("voters")[0], 32)
+    blocks = (F.when(count < 1 << _LANE_BITS, _majorities(name, count)).otherwise(lowest) for name in ballots)
+    return per_line.agg(F.max("length").alias("length"), bounded, *votes).select(
+        "node",
+        "length",
+        F.array(*blocks).alias("blocks"),
+        F.transform("voters", lambda voter: F.shiftright(voter, 32).cast("int")).alias("grams"),
+        F.transform("voters", lambda voter: voter.bitwiseAND((1 << 32) - 1).cast("int")).alias("starts"),
+        F.greatest(width, F.lit(_NARROWEST)).cast("float").alias("width"),
     )
 
 
-def buckets(sketched: DataFrame, voter_pairs: int) -> DataFrame:
-    """``bucket``, ``node`` and ``length`` for each block of a sketch and about so many of its pairs."""
-    length, first, second = F.col("length"), F.col("first"), F.col("second")
-    start, end = first.bitwiseAND(_POSITION), second.bitwiseAND(_POSITION)
+def buckets(sketched: DataFrame, voter_pairs: int, part: int = 0, parts: int = 1) -> DataFrame:
+    """``bucket``, ``node`` and ``length`` for each block of a sketch and about so many of its pairs.
+
+    The buckets can be had in several ``parts``, each of them whole in one.
+    """
+    length, number, ahead = F.col("length"), F.col("number"), F.col("ahead")
+    first, second = F.col("first"), F.get("grams", number + ahead).cast("long")
+    start, end = F.get("starts", number), F.get("starts", number + ahead)
     leeway = length / 8 + 8
-    eligible = F.pow(F.size("voters"), 2) * F.least(leeway / length, F.lit(0.5))
-    limits = {"near": F.ceil(length / 2 - leeway), "far": F.floor(length / 2 + leeway)}
-    pair = F.xxhash64(F.shiftright(first, 32), F.shiftright(second, 32))
-    is_drawn = (end >= start) & (end - start).between(*map(F.col, limits)) & (_draw(pair) < F.col("share"))
+    eligible = F.pow(F.size("grams"), 2) * F.least(leeway / length, F.lit(0.5))
+    closeness = (1 - F.sqrt(F.greatest(1 - voter_pairs / eligible, F.lit(0.0)))) * 2**32
+    is_drawn = (second - first < F.col("closeness")) & (F.abs(F.abs(end - start) - length / 2) <= leeway)
 
     # Each pair cuts lengths and positions into bands at its own points, so no one border parts two lines.
-    zone = (length + _ZONE_SLACK) / _ZONES
-    measures = (F.log2(zone), start / zone, end / zone)
-    bands = (F.floor(measure + _jitter(pair)) for measure in measures)
-    is_block = first.isNull()
-    bucket = F.when(is_block, F.xxhash64("number", second)).otherwise(F.xxhash64(pair, *bands))
-    seconds = F.when(is_block, F.col("blocks")).otherwise(F.col("voters"))
+    pair, zone = F.xxhash64(first, second), (length + _ZONE_SLACK) / _ZONES
+    bands = (F.floor(measure + _jitter(pair)) for measure in (F.log2(zone), start / zone, end / zone))
+    block = F.xxhash64(ahead, F.get("blocks", ahead))
+    bucket = F.when(first.isNull(), block).otherwise(F.xxhash64(pair, *bands))
+    # A null after the voters stands for the blocks.
+    firsts = F.array_append("grams", F.lit(None).cast("int"))
     return (
-        sketched.withColumns({**limits, "share": voter_pairs / eligible})
-        .withColumn("first", F.explode(F.array_append("voters", F.lit(None).cast("long"))))
-        .select("*", F.posexplode(seconds).alias("number", "second"))
-        .where(is_block | is_drawn)
+        sketched.withColumn("closeness", closeness)
+        .select("*", F.posexplode(firsts).alias("number", "first"))
+        .where(F.pmod(F.coalesce(first, F.lit(0)), F.lit(parts)) == part)
+        .withColumn("ahead", F.explode(F.lit(list(range(_LOOK_AHEAD)))))
+        .where(F.when(first.isNull(), ahead < BLOCKS).otherwise(is_drawn))
         .select(bucket.alias("bucket"), "node", "length")
     )
 
 
-def _voters(lines: DataFrame, extra_width: float) -> DataFrame:
+def resemble(a: Column, b: Column, min_similarity: float) -> Column:
+    """Whether two sketches, as structs, agree in a block or in enough voters to be worth verifying."""
+    fewest = F.least(*(F.size(F.array_distinct(sketch["grams"])) for sketch in (a, b)))
+    needed = F.floor(_LEAST_SURVIVORS * fewest * F.pow(min_similarity, F.greatest(a["width"], b["width"])))
+    common = F.size(F.array_intersect(a["grams"], b["grams"]))
+    return F.arrays_overlap(a["blocks"], b["blocks"]) | (common >= needed)
+
+
+def _voters(lines: DataFrame) -> DataFrame:
     """The hash ``gram`` of each drawn n-gram, ``at`` its position. The line is read as a ring."""
     length, at, head, width = F.col("length"), F.col("at"), F.col("head"), F.col("width")
     closed = F.concat("line", F.lit(" "))
     # Unlike a string, units of two bytes can be cut anywhere without a scan from the line's start.
     units = F.encode(F.rpad(closed, length + _STRIDE * _WIDEST, closed), "UTF-16BE")
     first_share = F.greatest(_VOTERS / length, F.lit(_FINEST_FIRST_DRAW))
-    mean_width = _WIDTH_PER_DOUBLING * (F.log2(length) - 0.5) + extra_width
-    per_line = {"units": units, "first_share": first_share, "width": mean_width}
 
     def unit(number: int) -> Column:
         return F.substring("units", 2 * (at + _STRIDE * number) + 1, 2)
 
     rest = (F.when(width >= number + 1, unit(number)) for number in range(_NARROWEST, _WIDEST))
     return (
-        lines.withColumns(per_line)
+        lines.withColumns({"units": units, "first_share": first_share})
         .withColumn("at", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("head", F.xxhash64(*map(unit, range(_NARROWEST))))
         .where((at == 0) | (_draw(head) < F.col("first_share")))
@@ -111,12 +129,12 @@ def _voters(lines: DataFrame, extra_width: float) -> DataFrame:
 
 
 def _majorities(ballot: str, voters: Column) -> Column:
-    """Sixty bits, each set if over half the votes were. Adding what a tie lacks tips a lane's top bit."""
+    """A block whose bits are set where over half the votes were. Adding what a tie lacks tips a lane."""
     top = _LANE_BITS - 1
-    lacking = F.greatest((1 << top) - 1 - F.shiftright(voters, 1), F.lit(0)) * _EACH_LANE
+    lacking = ((1 << top) - 1 - F.shiftright(voters, 1)) * _EACH_LANE
 
     def bits(shift: int) -> Column:
-        tipped = F.try_add(f"{ballot}_{shift}", lacking)
+        tipped = F.col(f"{ballot}_{shift}") + lacking
         return F.shiftleft(F.shiftright(tipped, top).bitwiseAND(_EACH_LANE), shift)
 
     return reduce(lambda a, b: a.bitwiseOR(b), map(bits, range(_LANE_BITS)))

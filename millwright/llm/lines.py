@@ -5,7 +5,8 @@ A line is normalised to its lower-cased runs of letters and digits. Lines that s
 first occurrence stays.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import computed_once
 from millwright.llm.components import connected_components, relabel
 from millwright.llm.edits import allowed_edits, within_edits
-from millwright.llm.line_sketches import buckets, sketches
+from millwright.llm.line_sketches import buckets, resemble, sketches
 from millwright.llm.staging import Store, keep, scratch
 from millwright.llm.text import let, lines_of, texts_of, whole_text, with_fields
 from millwright.operators.frames import join_lookup
@@ -27,8 +28,8 @@ _KEY = ["key_high", "key_low"]
 _PLACE = ["doc_id", "line_no"]
 
 # Buckets are searched in passes, so that only one pass's shuffle is on disk at a time.
-_PASSES = 2
-# Larger buckets are cut into tiles. Their sizes are estimated from one member in so many.
+_PASSES = 3
+# Larger buckets are cut into tiles. Their sizes are estimated from one line in so many.
 _TILE_MEMBERS = 512
 _SAMPLING = 64
 
@@ -54,9 +55,11 @@ def repeated_lines(
     occurrences = _occurrences(texts_of(docs).where(F.col("doc_id").isNotNull()))
     with scratch(docs.sparkSession) as store:
         lines = store(_distinct(occurrences), compression="zstd")
-        members = _sharing_a_bucket(buckets(sketches(lines, extra_width), voter_pairs), store)
-        keepers = _keepers(lines, _similar_groups(members, lines, min_similarity, store), store)
-        store.release(lines)
+        sketched = store(sketches(lines, extra_width))
+        members = _sharing_a_bucket(sketched, voter_pairs, store)
+        groups = _similar_groups(members, partial(_verified, lines, sketched, min_similarity), store)
+        keepers = _keepers(lines, groups, store)
+        store.release(lines, sketched)
         surplus = occurrences.join(keepers, _KEY).where(F.struct(*_PLACE) != F.col("kept"))
         return keep(surplus.select(*_PLACE, *(F.col("kept")[name].alias(f"kept_{name}") for name in _PLACE)))
 
@@ -114,52 +117,55 @@ def _distinct(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_bucket(entries: DataFrame, store: Store) -> DataFrame:
-    """The entries of the buckets that have several, each with its bucket's ``pivot``: a node and length."""
-    entries = store(entries)
-    lot, member = F.xxhash64("bucket", "node"), F.struct("node", "length")
+def _sharing_a_bucket(sketched: DataFrame, voter_pairs: int, store: Store) -> DataFrame:
+    """The members of the buckets that have several, each with its bucket's ``pivot``: a node and length."""
+    lot, member = F.xxhash64("node"), F.struct("node", "length")
     tiles = F.ceil(F.count("*") * _SAMPLING / _TILE_MEMBERS).alias("tiles")
-    sampled = entries.where(F.pmod(lot, F.lit(_SAMPLING)) == 0).groupBy("bucket")
+    sampled = buckets(sketched.where(F.pmod(lot, F.lit(_SAMPLING)) == 0), voter_pairs).groupBy("bucket")
     crowded = store(sampled.agg(tiles, F.min(member).alias("pivot")).where("tiles > 1"))
     is_crowded = F.col("tiles").isNotNull()
     cell = F.when(is_crowded, F.xxhash64("bucket", F.pmod(lot, F.col("tiles")))).otherwise(F.col("bucket"))
     mates = Window.partitionBy("cell")
 
     def searched(number: int) -> DataFrame:
-        due = entries.where(F.pmod("bucket", F.lit(_PASSES)) == number)
+        due = buckets(sketched, voter_pairs, number, _PASSES)
         placed = join_lookup(due, crowded, "left", ["bucket"], spread_by="node", count=True)
         counted = placed.withColumn("cell", cell).withColumn("size", F.count("*").over(mates))
         shared = counted.where(is_crowded | (F.col("size") > 1))
         pivot = F.coalesce("pivot", F.min(member).over(mates)).alias("pivot")
         is_pair = (~is_crowded & (F.col("size") == 2)).alias("is_pair")
-        return store(shared.select(*entries.columns, pivot, is_pair))
+        return store(shared.select(*due.columns, pivot, is_pair))
 
-    members = reduce(DataFrame.unionByName, map(searched, range(_PASSES)))
-    store.release(entries)
-    return members
+    return reduce(DataFrame.unionByName, map(searched, range(_PASSES)))
 
 
-def _similar_groups(members: DataFrame, lines: DataFrame, min_similarity: float, store: Store) -> DataFrame:
+def _verified(lines: DataFrame, sketched: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFrame:
+    """The similar ones among pairs of nodes ``a`` and ``b``, which come with their lengths."""
+    limit = allowed_edits(F.col("length_a"), F.col("length_b"), min_similarity)
+    is_possible = (F.col("a") != F.col("b")) & (F.abs(F.col("length_a") - F.col("length_b")) <= limit)
+    pairs = pairs.where(is_possible).withColumn("limit", limit).drop("length_a", "length_b").distinct()
+
+    def passing(rows: DataFrame, values: DataFrame, test: Callable[[Column, Column], Column]) -> DataFrame:
+        both = rows.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
+        return both.where(test(F.col("of_a"), F.col("of_b"))).select(*rows.columns)
+
+    digests = sketched.select("node", F.struct("blocks", "grams", "width"))
+    likely = passing(pairs, digests, partial(resemble, min_similarity=min_similarity))
+    return passing(likely, lines.select("node", "line"), partial(within_edits, limit=F.col("limit")))
+
+
+def _similar_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], store: Store) -> DataFrame:
     """The components that verifying all pairs in each bucket would give, without forming those pairs.
 
     Members are first compared with their pivot, which connects a crowd of near copies in linear time.
     Then only those outside a bucket's largest group are compared with those of other groups.
     """
-    limit = allowed_edits(F.col("length_a"), F.col("length_b"), min_similarity)
-    is_possible = (F.col("a") != F.col("b")) & (F.abs(F.col("length_a") - F.col("length_b")) <= limit)
-    lines_a, lines_b = (lines.select("node", "line").toDF(end, f"line_{end}") for end in "ab")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        possible = pairs.where(is_possible).withColumn("limit", limit).drop("length_a", "length_b").distinct()
-        worded = possible.join(lines_a, "a").join(lines_b, "b")
-        return worded.where(within_edits(F.col("line_a"), F.col("line_b"), F.col("limit")))
-
     with_pivots = members.select("pivot.*", "node", "length").toDF("a", "length_a", "b", "length_b")
-    groups = connected_components(verified(with_pivots), store)
+    groups = connected_components(verify(with_pivots), store)
 
     followers = members.where("NOT is_pair AND node != pivot.node").select("bucket", "node", "length")
     placed = store(relabel(followers.withColumn("group", F.col("node")), "group", groups))
-    bridges = verified(_open_pairs(placed, store)).select("group_a", "group_b").toDF("a", "b")
+    bridges = verify(_open_pairs(placed, store)).select("group_a", "group_b").toDF("a", "b")
     merged = connected_components(bridges, store)
     return relabel(groups, "component", merged).unionByName(merged).dropDuplicates(["node"])
 

@@ -60,7 +60,7 @@ def sample_lines(sample_dir) -> dict[tuple, str]:
 def test_no_link_is_lost_even_in_mixed_buckets(spark, monkeypatch, one_bucket):
     if one_bucket:
         everything = F.lit(0).cast("long").alias("bucket")
-        monkeypatch.setattr(lines, "buckets", lambda rows, _: rows.select(everything, "node", "length"))
+        monkeypatch.setattr(lines, "buckets", lambda rows, *_: rows.select(everything, "node", "length"))
         monkeypatch.setattr(lines, "_TILE_MEMBERS", 16)
         monkeypatch.setattr(lines, "_SAMPLING", 2)
     rng = random.Random(0)
@@ -110,14 +110,15 @@ def test_blocks_hold_the_majorities_and_find_every_pair_within_their_radius(spar
     sketches = line_sketches.sketches(spark.createDataFrame(rows, "node long, length int, line string"))
 
     def ballots(voter):
-        return F.array(*(F.xxhash64(F.shiftright(voter, 32), F.lit(half)) for half in range(2)))
+        return F.array(*(F.xxhash64(voter.cast("long"), F.lit(n)) for n in range(line_sketches.BLOCKS)))
+
+    def bits(blocks: list[int]) -> list[int]:
+        return [block >> bit & 1 for block in blocks for bit in range(line_sketches.BLOCK_BITS)]
 
     simhash = {}
-    for row in sketches.withColumn("ballots", F.transform("voters", ballots)).collect():
-        votes = np.array([[half >> bit & 1 for half in both for bit in range(60)] for both in row.ballots])
-        simhash[row.node] = votes.mean(axis=0) > 0.5
-        bits = [block >> bit & 1 for block in row.blocks for bit in range(line_sketches.BLOCK_BITS)]
-        assert (simhash[row.node] == bits).all()
+    for row in sketches.withColumn("ballots", F.transform("grams", ballots)).collect():
+        simhash[row.node] = np.mean([bits(ballot) for ballot in row.ballots], axis=0) > 0.5
+        assert (simhash[row.node] == bits(row.blocks)).all()
     near = {n for n in range(100) if (simhash[n] != simhash[n + 100]).sum() < line_sketches.BLOCKS}
     found = lines.repeated_lines(frame(spark, enumerate(texts)), voter_pairs=0).collect()
     assert len(near) > 10 and near < {row.kept_doc_id for row in found}
