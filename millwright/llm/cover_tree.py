@@ -5,27 +5,57 @@ c·d + r|d| + s|c| + rs (Curtin and Ram, 2014). A pair of nodes is pruned if tha
 score among the query node's queries.
 """
 
+from itertools import product
+from typing import NamedTuple
+
 import numpy as np
 
 # Each level covers with a radius this many times smaller; 1.3 suits real data better than 2.
 _SCALE_BASE = 1.3
-# A node gets at most this many centres for every leaf that its points could fill.
-_CENTRES_PER_LEAF = 4
 # So many vectors are scored in one matrix product, before the bounds are held against the scores again.
 _VECTORS_PER_STEP = 512
 # Bounds are widened by this share of their magnitude, so that rounding never prunes a tie.
 _ROUNDING = 1e-9
 
 _LONG = np.iinfo(np.int64)
-_UNSET = _LONG.min
+UNSET = _LONG.min
+
+
+class Cells(NamedTuple):
+    """One level of a cover tree over all vectors: each node's centre, radius and number of vectors."""
+
+    centre: np.ndarray
+    radius: np.ndarray
+    size: np.ndarray
+
+    def within_reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """For each query and cell, whether a vector of the cell could score as high as the query's floor."""
+        reach = self.radius + _ROUNDING * (self.radius + np.linalg.norm(self.centre, axis=1))
+        bounds = queries @ self.centre.T + np.outer(np.linalg.norm(queries, axis=1), reach)
+        return np.maximum(bounds, UNSET) >= floors[:, None]
+
+
+def top_level(points: np.ndarray, count: int) -> np.ndarray:
+    """The centres of the level of a cover tree that has ``count`` nodes, with siblings side by side.
+
+    Each new centre is the point farthest from all earlier ones, and a child of the nearest of those.
+    """
+    chosen, lineages = [0], [()]
+    distance, nearest = _distances(points, points[0]), np.zeros(len(points), np.intp)
+    while len(chosen) < count and distance[far := distance.argmax()]:
+        lineages.append((*lineages[nearest[far]], -len(chosen)))
+        own = _distances(points, points[far])
+        nearest[own < distance], distance = len(chosen), np.minimum(own, distance)
+        chosen.append(far)
+    return points[[point for _, point in sorted(zip(lineages, chosen))]]
 
 
 class CoverTree:
     """Nested balls around points of the set. Nodes are positions in the arrays; 0 is the root.
 
     A node's children cover it at the next smaller scale, their centres lie further apart than that
-    scale, and the first shares its centre. Copies of one point, and points so scattered that they would
-    each need a centre, share leaves instead. A node's points are ``order[start:end]``.
+    scale, and the first shares its centre. A node is a leaf if it is small, or if most of its points would
+    each be a child: a bound on one point costs as much as its score. Its points are ``order[start:end]``.
     """
 
     def __init__(self, vectors: np.ndarray, leaf_size: int):
@@ -39,8 +69,7 @@ class CoverTree:
             centres.append(members[0].copy())
             radii.append(distance.max())
             cuts = []
-            if end - start > leaf_size:
-                child = _children(members, distance, leaf_size)
+            if end - start > leaf_size and (child := _children(members, distance)) is not None:
                 self.order[start:end] = self.order[start:end][np.lexsort((distance, child))]
                 cuts = [start, *(start + np.bincount(child).cumsum())]
             self.children.append(np.arange(len(ranges), len(ranges) + len(cuts[1:])))
@@ -49,7 +78,7 @@ class CoverTree:
         self.start, self.end = np.array(ranges).T
         self.centre, self.radius = np.array(centres), np.array(radii)
         self.norm = np.linalg.norm(self.centre, axis=1)
-        self.is_leaf = self.end - self.start <= leaf_size
+        self.is_leaf = np.array([not len(children) for children in self.children])
 
     def members(self, nodes: np.ndarray) -> np.ndarray:
         """The rows of all points under these nodes."""
@@ -58,18 +87,30 @@ class CoverTree:
 
 
 class DualTreeSearch:
-    """The k best vectors for each query, other than the one with its own id; ties to the smaller id."""
+    """The k best vectors for each query, other than the one with its own id; ties to the smaller id.
+
+    Vectors that score below their query's entry in ``floors`` are of no interest.
+    """
 
-    def __init__(self, queries: CoverTree, query_ids: np.ndarray, data: CoverTree, ids: np.ndarray, k: int):
+    def __init__(
+        self,
+        queries: CoverTree,
+        query_ids: np.ndarray,
+        data: CoverTree,
+        ids: np.ndarray,
+        k: int,
+        floors: np.ndarray | int = UNSET,
+    ):
+        self.floors = np.full(len(query_ids), floors)
         self.queries, self.query_ids, self.data, self.ids, self.k = queries, query_ids, data, ids, k
-        self.best_scores = np.full((len(query_ids), k), _UNSET)
+        self.best_scores = np.full((len(query_ids), k), UNSET)
         self.best_ids = np.zeros_like(self.best_scores)
         self.products_computed = 0
         self._visit(0, np.array([0]))
 
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, vector ids and scores."""
-        row, rank = np.nonzero(self.best_scores != _UNSET)
+        row, rank = np.nonzero(self.best_scores != UNSET)
         return self.query_ids[row], self.best_ids[row, rank], self.best_scores[row, rank]
 
     def _visit(self, group: int, nodes: np.ndarray) -> None:
@@ -77,7 +118,7 @@ class DualTreeSearch:
         queries, data = self.queries, self.data
         rows = queries.order[queries.start[group] : queries.end[group]]
         bounds = self._upper_bounds(group, nodes)
-        while len(alive := np.flatnonzero(bounds >= self.best_scores[rows, -1].min())):
+        while len(alive := np.flatnonzero(bounds >= self.floors[rows].min())):
             alive = alive[np.argsort(-bounds[alive])]
             nodes, bounds = nodes[alive], bounds[alive]
             step = 1 + np.searchsorted((data.end[nodes] - data.start[nodes]).cumsum(), _VECTORS_PER_STEP)
@@ -90,7 +131,8 @@ class DualTreeSearch:
                 nodes = np.append(np.delete(nodes, opened), children)
                 bounds = np.append(np.delete(bounds, opened), self._upper_bounds(group, children))
             elif queries.is_leaf[group]:
-                self._score(rows, data.members(head))
+                for tile in product(_in_steps(rows), _in_steps(data.members(head))):
+                    self._score(*tile)
                 nodes, bounds = nodes[step:], bounds[step:]
             else:
                 for child in queries.children[group]:
@@ -101,14 +143,14 @@ class DualTreeSearch:
         norm, norms = self.queries.norm[group], self.data.norm[nodes]
         reach = (norm + self.queries.radius[group]) * (norms + self.data.radius[nodes])
         bounds = self.data.centre[nodes] @ self.queries.centre[group] - norm * norms + reach * (1 + _ROUNDING)
-        return np.maximum(bounds, _UNSET)
+        return np.maximum(bounds, UNSET)
 
     def _score(self, rows: np.ndarray, others: np.ndarray) -> None:
         scores = self._products(rows, others)
         self.products_computed += scores.size
-        scores[self.query_ids[rows, None] == self.ids[others]] = _UNSET
-        floor = self.best_scores[rows, -1:]
-        if floor.min() == _UNSET and len(others) > self.k:
+        scores[self.query_ids[rows, None] == self.ids[others]] = UNSET
+        floor = self.floors[rows, None]
+        if floor.min() == UNSET and len(others) > self.k:
             floor = np.maximum(floor, np.partition(scores, -self.k)[:, -self.k, None])
         row, column = np.divmod(np.flatnonzero(scores >= floor), len(others))
         every_row = np.append(np.arange(len(rows)).repeat(self.k), row)
@@ -117,6 +159,7 @@ class DualTreeSearch:
         ranked = np.lexsort((every_id, ~every_score, every_row))
         best = ranked[np.searchsorted(every_row[ranked], np.arange(len(rows)))[:, None] + np.arange(self.k)]
         self.best_scores[rows], self.best_ids[rows] = every_score[best], every_id[best]
+        self.floors[rows] = np.maximum(self.floors[rows], self.best_scores[rows, -1])
 
     def _products(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Exact: in doubles while every sum fits their 53 bits, and else in unbounded integers."""
@@ -132,19 +175,21 @@ def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
 
 
-def _children(points: np.ndarray, distance: np.ndarray, leaf_size: int) -> np.ndarray:
-    """The number of the child that takes each point. ``distance`` is updated to be to its centre.
+def _in_steps(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, max(1, len(rows) // _VECTORS_PER_STEP))
+
+
+def _children(points: np.ndarray, distance: np.ndarray) -> np.ndarray | None:
+    """The number of the child that takes each point, or None for a leaf.
 
-    The first point is the first centre, and the first point left uncovered is the next.
+    The first point is the first centre, and the first point left uncovered is the next. ``distance`` is
+    updated to be to each point's centre.
     """
     scale = distance.max() / _SCALE_BASE
-    if not scale:
-        return np.arange(len(points)) // leaf_size
     child = np.zeros(len(points), np.intp)
     uncovered = np.flatnonzero(distance > scale)
-    while len(uncovered) and child[uncovered[0]] < _CENTRES_PER_LEAF * len(points) / leaf_size:
+    while len(uncovered) and 2 * child[uncovered[0]] < len(points):
         child[uncovered] += 1
         distance[uncovered] = _distances(points[uncovered], points[uncovered[0]])
         uncovered = uncovered[distance[uncovered] > scale]
-    child[uncovered] += 1 + np.arange(len(uncovered)) // leaf_size
-    return child
+    return child if scale and not len(uncovered) else None

@@ -1,17 +1,35 @@
-"""Exact top-k search by inner product: blocks of queries meet blocks of vectors in dual cover trees."""
+"""Exact top-k search by inner product, with dual cover trees in blocks under one shared top level.
 
-from math import ceil
+Every vector belongs to a cell of that level, and neighbouring cells form blocks. A query first searches
+the block of its most promising cell. Its kth score there rules out other cells by their radii, and it is
+sent only to the blocks of those that remain. Vectors without any clusters leave nothing to rule out.
+"""
+
+from functools import partial
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.llm.batches import arrow_schema
-from millwright.llm.cover_tree import CoverTree, DualTreeSearch
-from millwright.llm.staging import keep
+from millwright.functions.numbers import floor_div, uniform_draw
+from millwright.llm.batches import arrow_schema, list_column, map_slices, padded_matrix
+from millwright.llm.cover_tree import UNSET, Cells, CoverTree, DualTreeSearch, top_level
+from millwright.llm.staging import Store, keep, scratch
+from millwright.operators.frames import join_lookup
 
 _HITS = "query_id long, vec_id long, score long"
+_VECTORS = "vec_id long, vector array<long>"
+_SAMPLED_PER_CELL = 4
+_CELLS_PER_BLOCK = 4
+
+
+class Effort:
+    """Counts the ``visits`` of queries to blocks and the ``products`` computed. Retried tasks count again."""
+
+    def __init__(self, spark: SparkSession):
+        self.visits, self.products = (spark.sparkContext.accumulator(0) for _ in range(2))
 
 
 def quantize(embeddings: DataFrame, scale: float = 64) -> DataFrame:
@@ -25,37 +43,110 @@ def quantize(embeddings: DataFrame, scale: float = 64) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int = 20, block_rows: int = 8192, leaf_size: int = 256
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 20,
+    block_rows: int = 8192,
+    leaf_size: int = 8,
+    sample_rows: int = 8192,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's k best vectors, or of all.
 
     Both frames have ``vec_id`` and an integer ``vector``; other columns are ignored. A query never finds
     its own id, and ties go to the smaller id. Rows with a null id, vector or component take no part,
     and an id that is repeated counts once, with its smallest vector. Short vectors are padded with
-    zeros, and scores stop at the range of a long.
+    zeros, and scores stop at the range of a long. If either frame is empty, so is the result.
 
-    Rows are dealt to blocks of about ``block_rows`` by a hash of their id, so equal vectors spread out
-    and a task holds two blocks. Neither that nor ``leaf_size`` changes the result.
+    The centres of the top level are chosen among about ``sample_rows`` vectors, but its cells cover all.
+    A task holds about ``block_rows`` vectors and as many queries, however many are equal. None of these
+    sizes changes the result.
     """
-    queries, vectors = keep(_one_per_id(queries)), keep(_one_per_id(vectors))
-    query_blocks, data_blocks = (max(1, ceil(side.count() / block_rows)) for side in (queries, vectors))
-    schema = arrow_schema(_HITS)
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not asked.num_rows or not offered.num_rows:
-            return schema.empty_table()
-        matrix = _padded(pa.concat_arrays([*asked["vector"].chunks, *offered["vector"].chunks]))
-        query_tree, data_tree = (CoverTree(side, leaf_size) for side in np.split(matrix, [asked.num_rows]))
-        query_ids, ids = asked["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-        found = DualTreeSearch(query_tree, query_ids, data_tree, ids, k)
-        return pa.table(list(found.results()), schema=schema)
-
-    cell = ["query_block", "data_block"]
-    asked = _dealt(queries, "query_block", query_blocks, "data_block", data_blocks).groupBy(*cell)
-    offered = _dealt(vectors, "data_block", data_blocks, "query_block", query_blocks).groupBy(*cell)
+    spark = vectors.sparkSession
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    hits = asked.cogroup(offered).applyInArrow(search, _HITS)
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    with scratch(spark) as store:
+        queries, vectors = store(_one_per_id(queries)), store(_one_per_id(vectors))
+        hits = spark.createDataFrame([], _HITS)
+        if not vectors.isEmpty():
+            index = _Index(vectors, store, block_rows, sample_rows)
+            search = partial(index.search, k=k, leaf_size=leaf_size, effort=effort or Effort(spark))
+            seeds = store(search(queries.withColumn("floor", F.lit(None).cast("long")), at_home=True))
+            kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
+            floors = seeds.groupBy(F.col("query_id").alias("vec_id")).agg(kth)
+            hits = seeds.union(search(queries.join(floors, "vec_id", "left"), at_home=False))
+        return keep(hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+
+
+class _Index:
+    """All vectors in blocks. The cells are laid end to end, so a large one spreads over several."""
+
+    def __init__(self, vectors: DataFrame, store: Store, block_rows: int, sample_rows: int):
+        count, width, least = vectors.agg(F.count("*"), F.max(F.size("vector")), F.min("vec_id")).first()
+        is_drawn = (uniform_draw(0, "vec_id") < sample_rows / count) | (F.col("vec_id") == least)
+        sample = _points(vectors.where(is_drawn).toArrow().sort_by("vec_id"), width).astype(np.float64)
+        wanted = max(isqrt(count), _CELLS_PER_BLOCK * count // block_rows)
+        centres = top_level(sample, min(wanted, sample_rows // _SAMPLED_PER_CELL))
+
+        def placed_in_cells(batch: pa.RecordBatch) -> tuple:
+            points = _points(batch, width)
+            cell = np.argmin(np.square(centres).sum(axis=1) / 2 - points @ centres.T, axis=1)
+            return *batch.columns, cell, np.linalg.norm(points - centres[cell], axis=1)
+
+        placed = store(map_slices(vectors, placed_in_cells, f"{_VECTORS}, cell long, distance double"))
+        self._cells = cells = Cells(centres, np.zeros(len(centres)), np.zeros(len(centres), np.int64))
+        for cell, radius, size in placed.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
+            cells.radius[cell], cells.size[cell] = radius, size
+        self._store, self._block_rows = store, block_rows
+        self._per_block = ceil(count / ceil(count / block_rows))
+
+        bounds = F.from_json(F.lit(str([0, *cells.size.cumsum().tolist()])), "array<long>")
+        start, end = (bounds[F.col("cell") + step] for step in (0, 1))
+        block = floor_div(start + F.pmod(F.xxhash64("vec_id"), end - start), self._per_block)
+        self._blocks = placed.select("vec_id", "vector", block.alias("block"))
+
+    def search(self, queries: DataFrame, at_home: bool, k: int, leaf_size: int, effort: Effort) -> DataFrame:
+        """Each query's best hits from its ``floor`` up: in its home block, or in each other within reach."""
+        width, schema = self._cells.centre.shape[1], arrow_schema(_HITS)
+
+        def in_one_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            if not asked.num_rows or not offered.num_rows:
+                return schema.empty_table()
+            query_tree, data_tree = (CoverTree(_points(side, width), leaf_size) for side in (asked, offered))
+            query_ids, ids = asked["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
+            floors = asked["floor"].fill_null(UNSET).to_numpy()
+            found = DualTreeSearch(query_tree, query_ids, data_tree, ids, k, floors)
+            effort.visits.add(asked.num_rows)
+            effort.products.add(found.products_computed)
+            return pa.table(list(found.results()), schema=schema)
+
+        visits = self._store(self._routed(queries, at_home)).withColumn("block", F.explode("block"))
+        lane_count = F.ceil(F.count("*") / self._block_rows).alias("lane")
+        lanes = self._store(visits.groupBy("block").agg(lane_count))
+
+        def in_lanes(rows: DataFrame, lane: Column) -> GroupedData:
+            busy = join_lookup(rows, lanes, keys=["block"], spread_by="vec_id", count=True)
+            return busy.withColumn("lane", lane).groupBy("block", "lane")
+
+        asked = in_lanes(visits, F.pmod(F.xxhash64("vec_id"), F.col("lane")))
+        offered = in_lanes(self._blocks, F.explode(F.sequence(F.lit(0), F.col("lane") - 1)))
+        return asked.cogroup(offered).applyInArrow(in_one_block, _HITS)
+
+    def _routed(self, queries: DataFrame, at_home: bool) -> DataFrame:
+        cells = self._cells
+        filled = Cells(*(column[cells.size > 0] for column in cells))
+        ends = filled.size.cumsum()
+        first, last = (ends - filled.size) // self._per_block, (ends - 1) // self._per_block
+
+        def with_blocks(batch: pa.RecordBatch) -> tuple:
+            points = _points(batch, filled.centre.shape[1]).astype(np.float64)
+            home = (first + last)[np.argmax(points @ filled.centre.T, axis=1)] // 2
+            if at_home:
+                return *batch.columns, list_column(home, np.ones_like(home))
+            reached = filled.within_reach(points, batch["floor"].fill_null(UNSET).to_numpy())
+            blocks = (_spanned(first[own], last[own]) for own in reached)
+            return *batch.columns, [own[own != searched] for own, searched in zip(blocks, home)]
+
+        return map_slices(queries, with_blocks, f"{_VECTORS}, floor long, block array<long>")
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
@@ -64,15 +155,11 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return typed.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in one block of its own side, once for every block of the other side."""
-    every_other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-    own_block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
-    return rows.select("*", own_block.alias(own), every_other.alias(other))
+def _points(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    return padded_matrix(pa.table(rows)["vector"].combine_chunks(), width)
 
 
-def _padded(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _spanned(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All numbers from any first to its last."""
+    sizes = last - first + 1
+    return np.unique(np.repeat(last + 1 - sizes.cumsum(), sizes) + np.arange(sizes.sum()))

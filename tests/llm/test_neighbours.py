@@ -1,6 +1,7 @@
 """The dual-tree search equals brute force, and prunes where the data allows it."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -51,6 +52,20 @@ def test_most_pairs_of_clustered_vectors_are_pruned():
     assert search.products_computed < scores.size / 5
 
 
+@pytest.mark.parametrize("rows, width, most_visits", [(8192, 64, 1), (80_000, 16, 2.5)])
+def test_the_defaults_skip_most_products_and_blocks_of_clustered_vectors(spark, rows, width, most_visits):
+    points, effort = clustered(np.random.default_rng(3), rows, width), neighbours.Effort(spark)
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(rows), "vector": list(points)}))
+    found = neighbours.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, effort=effort)
+    scores = points[:1000:20] @ points.T
+    scores[range(50), range(0, 1000, 20)] = -(10**12)
+    firsts = found.where("query_id < 1000").orderBy("query_id", "rank").toArrow()["vec_id"]
+    assert firsts.to_pylist() == np.argsort(-scores, kind="stable")[:, :20].ravel().tolist()
+    asked = len(points[::20])
+    print(effort.products.value / asked / rows, effort.visits.value / asked)
+    assert effort.products.value < asked * rows / 5 and effort.visits.value <= most_visits * asked
+
+
 def test_nodes_cover_their_points_and_children_keep_apart():
     tree = CoverTree(clustered(np.random.default_rng(2), 500, 4), 1)
     for node, children in enumerate(tree.children):
