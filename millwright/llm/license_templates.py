@@ -1,5 +1,7 @@
 """What license scans look for: the names of licenses, and the standard wording of their notices."""
 
+from collections.abc import Iterator
+
 # Names that label a text wherever their words stand together.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -8,11 +10,51 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Labels, each with a passage from the license itself or from the notice that usually announces it.
-TEMPLATES = (
-    ("agpl", "GNU Affero General Public License"),
+# The wording below is that of the licenses' own notices. Double braces mark what names the license: related
+# ones share nearly all their other words, so a match counts only if these are all there.
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the NAME as "
+    "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+    "later version."
+)
+_GNU_DISCLAIMER = (
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+    "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the NAME for more "
+    "details."
+)
+_GNU_NAMES = {
+    "gpl": "{{GNU General Public License}}",
+    "lgpl": "{{GNU Lesser General Public License}}",
+    "agpl": "{{GNU Affero General Public License}}",
+}
+
+# The elements that Creative Commons licenses add to attribution, and the versions in use.
+_CC_ELEMENTS = {"nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_CC_VARIANTS = (("nc",), ("nd",), ("sa",), ("nc", "nd"), ("nc", "sa"))
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# Labels with the beginnings of their SPDX identifiers. Those of Creative Commons are its short names.
+_SPDX_IDENTIFIERS = {
+    "agpl": "AGPL",
+    "apache": "Apache",
+    "bsd": "BSD",
+    "cc0": "CC0",
+    "epl": "EPL",
+    "gpl": "GPL",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl": "MPL",
+    "unlicense": "Unlicense",
+}
+
+_NOTICES = (
     ("all-rights-reserved", "All rights reserved."),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
+    (
+        "apache",
+        'Licensed under the {{Apache License}}, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at",
+    ),
     (
         "apache",
         "Unless required by applicable law or agreed to in writing, software distributed under the License "
@@ -25,21 +67,18 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met:",
     ),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by", "Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "CC BY-ND"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-sa", "CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    (
+        "bsd",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and "
+        "the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution.",
+    ),
     ("cc0", "CC0 1.0 Universal"),
-    ("gpl", "under the GNU General Public License, version 3"),
     (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License, or (at your option) any later version.",
+        "epl",
+        "This program and the accompanying materials are made available under the terms of the {{Eclipse "
+        "Public License}}",
     ),
     (
         "isc",
@@ -47,17 +86,44 @@ TEMPLATES = (
         "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
         "in all copies.",
     ),
-    ("lgpl", "GNU Lesser General Public License"),
-    ("mit", "under the MIT License"),
+    ("mit", "The MIT License"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction',
+        'associated documentation files (the "Software"), to deal in the Software without restriction, '
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+        "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions:",
     ),
     (
         "mpl",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
-        "the MPL was not distributed with this file",
+        "This Source Code Form is subject to the terms of the {{Mozilla Public License}}, v. 2.0. If a copy "
+        "of the MPL was not distributed with this file, You can obtain one at",
+    ),
+    (
+        "unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+        "modify, publish, use, compile, sell, or distribute this software, either in source code form or as "
+        "a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
     ),
-    ("unlicense", "This is free and unencumbered software released into the public domain."),
 )
+
+
+def _templates() -> Iterator[tuple[str, str]]:
+    yield from _NOTICES
+    for label, name in _GNU_NAMES.items():
+        yield from ((label, text.replace("NAME", name)) for text in ("NAME", _GNU_NOTICE, _GNU_DISCLAIMER))
+    for version in _CC_VERSIONS:
+        yield "cc-by", f"CC BY {version}"
+        yield "cc-by", "Creative Commons {{Attribution " + version + "}}"
+    for elements in _CC_VARIANTS:
+        label, spelled = "-".join(("cc-by", *elements)), "-".join(map(_CC_ELEMENTS.get, elements))
+        yield label, "{{CC " + label[3:].upper() + "}}"
+        for wording in sorted({spelled, spelled.replace("NoDerivatives", "NoDerivs")}):
+            yield label, "{{Creative Commons Attribution-" + wording + "}}"
+    for label, identifier in _SPDX_IDENTIFIERS.items():
+        yield label, "SPDX-License-{{Identifier: " + identifier + "}}"
+
+
+# Pairs of a label and a text.
+TEMPLATES = tuple(_templates())

@@ -8,7 +8,7 @@ so only prefixes are joined, and lengths and positions rule out most pairs befor
 
 import re
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise, product
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
@@ -21,6 +21,7 @@ from millwright.llm.text import constant_table, let, texts_of, with_fields, word
 
 # Once A to Z are lower-cased: letters, digits and everything outside ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_NAME = re.compile(r"\{\{(.*?)\}\}", re.DOTALL)
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -33,11 +34,14 @@ def scan_licenses(
     """Per row: ``doc_id``, ``n_words``, ``mentions``, ``labels`` and ``score``.
 
     ``mentions`` has the ``start`` (in words, from 0) and ``label`` of every place where a phrase stands.
-    ``labels`` are theirs and those of all ``template_matches``, sorted. ``score`` is the highest
-    containment of a match, or 0 without one. A null text has no words. Repeated rows get the same
-    result, a row without an id gets only its mentions, and other columns are ignored.
+    ``labels`` are theirs and those of the ``template_matches`` that name their license, sorted: the block
+    has all that the template puts in double braces, and that does not go on into another template's longer
+    name. ``score`` is the highest containment of such a match, or 0 without one.
+
+    A null text has no words, and a very long one is scanned whole. Repeated rows get the same result, a row
+    without an id gets only its mentions, and other columns are ignored. An empty table gives no rows.
     """
-    matched = template_matches(docs, templates, threshold).groupBy("doc_id")
+    matched = _matches(docs, templates, threshold).where("is_named").groupBy("doc_id")
     matched = matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("score"))
 
     def counted(words: Column) -> Column:
@@ -60,6 +64,10 @@ def template_matches(
     block starts every n words and has 2n, so each notice lies wholly in one, however its lines break.
     Returns ``doc_id``, ``block_start`` (in words), ``template`` (its position), ``label``, ``containment``.
     """
+    return _matches(docs, templates, threshold).drop("is_named")
+
+
+def _matches(docs: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
     wordings = [_split(text) for _, text in templates]
     if not wordings or min(map(len, wordings)) < 2 or not 0 < threshold <= 1:
         raise ValueError("Templates of two words or more and a threshold above 0, up to 1, are needed.")
@@ -70,15 +78,17 @@ def template_matches(
     frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     rarest_first = sorted(range(len(vocabulary)), key=lambda token: frequency.get(token, 0))
     rank_of = {vocabulary[token]: rank for rank, token in enumerate(rarest_first)}
+    names = [[_split(name) for name in _NAME.findall(text)] for _, text in templates]
     prefixes = [
-        {"template": number, "label": templates[number][0]} | entry
+        {"template": number, "label": templates[number][0]} | _naming(names[number], names, rank_of) | entry
         for number, words in enumerate(wordings)
         for entry in _prefix(sorted({rank_of[pair] for pair in pairwise(words)}), threshold)
     ]
     index = constant_table(
         docs.sparkSession,
         prefixes,
-        "template: int, label: string, rank: int, needed: int, template_left: int, wanted: array<int>",
+        "template: int, label: string, rank: int, needed: int, template_left: int, wanted: array<int>, "
+        "name: array<int>, sequels: array<int>",
     )
 
     ranks = F.from_json(F.lit(str([rank_of[pair] for pair in vocabulary])), "array<int>")
@@ -96,8 +106,21 @@ def template_matches(
     # A pair counts at its first common token alone, which is also what the positional filter assumes.
     common = F.array_intersect("held", "wanted")
     matches = candidates.where((F.array_min(common) == F.col("rank")) & (F.size(common) >= F.col("needed")))
-    containment = F.size(common) / F.size("wanted")
-    return matches.select("doc_id", "block_start", "template", "label", containment.alias("containment"))
+    containment = (F.size(common) / F.size("wanted")).alias("containment")
+    is_named = (F.size(F.array_except("name", "held")) == 0) & ~F.arrays_overlap("sequels", "held")
+    place = ("doc_id", "block_start")
+    return matches.select(*place, "template", "label", containment, is_named.alias("is_named"))
+
+
+def _naming(own: list[list[str]], every: list[list[list[str]]], rank_of: Mapping[tuple, int]) -> dict:
+    """The tokens of a template's names, and those by which the names of others continue them."""
+    sequels = {
+        (name[-1], other[len(name)])
+        for name, other in product(own, chain(*every))
+        if len(other) > len(name) > 0 and other[: len(name)] == name
+    }
+    tokens = {"name": chain(*map(pairwise, own)), "sequels": sequels}
+    return {kind: sorted(rank_of[pair] for pair in pairs) for kind, pairs in tokens.items()}
 
 
 def _words() -> Column:

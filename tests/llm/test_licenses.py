@@ -57,6 +57,27 @@ def test_notices_add_labels_to_those_of_names(spark):
     assert_same(found, expected)
 
 
+def test_related_licenses_are_told_apart(spark):
+    notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "{}General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version."
+    )
+    cases = {
+        "Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": ["cc-by-nc-nd"],
+        "Creative Commons Attribution-NoDerivs 3.0 Unported": ["cc-by-nd"],
+        "Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "under the GNU Lesser General Public License, version 3": ["lgpl"],
+        notice.format("Affero "): ["agpl"],
+        notice.format("Lesser ") + notice.format(""): ["gpl", "lgpl"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
+    }
+    found = licenses.scan_licenses(frame(spark, enumerate(cases))).select("doc_id", "labels")
+    assert_same(found, enumerate(cases.values()))
+
+
 def test_odd_rows(spark, rows):
     expected = [(doc_id, len(split(text)), [], [], 0.0) for doc_id, text, _ in rows]
     assert_same(licenses.scan_licenses(frame(spark, rows)), expected)
