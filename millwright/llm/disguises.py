@@ -15,17 +15,25 @@ LOOK_ALIKES = dict(
     )
 )
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-# The word "at" is too common to count as a disguise unless the domain after it ends in one of these.
-TOP_LEVEL_DOMAINS = "biz ca ch co com de edu es eu example fr gov info io net nl org ru uk".split()
+# The word "at" is too common to count as a disguise unless the domain after it ends in the two letters of
+# a country or in one of these generic endings, and does not begin with one of these function words.
+GENERIC_DOMAINS = (
+    "aero app asia biz blog cloud club com coop dev edu email example gov info int mil mobi museum name net "
+    "online org pro shop site store tech xyz"
+).split()
+FUNCTION_WORDS = "a an any each every her his its my no our some that the their these this those your".split()
 
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
 _DOT = r"(?: ?[\[({<] ?(?:(?i:dot)|\.) ?[\])}>] ?| (?i:dot) (?=\w))"
 _LABEL = r"[A-Za-z0-9-]{1,63}+"
-_LAST_LABELS = rf"(?:{_LABEL}(?:{_DOT}|\.)){{0,8}}(?i:{'|'.join(TOP_LEVEL_DOMAINS)})(?![\w@-]|\.\w)"
+_ENDING = rf"(?i:{'|'.join(GENERIC_DOMAINS)}|[a-z][a-z])"
+# A domain name has at most 127 labels.
+_LAST_LABELS = rf"(?:{_LABEL}(?:{_DOT}|\.)){{0,125}}{_ENDING}(?![\w@-]|\.\w)"
+_NO_FUNCTION_WORD = rf"(?!(?i:{'|'.join(FUNCTION_WORDS)}) (?i:dot) )"
 _AT = (
     r" ?[\[({<] ?(?:(?i:at)|@) ?[\])}>] ?"
-    rf"| (?i:at) (?=(?:{_LABEL}\.){{0,8}}{_LABEL}{_DOT}{_LAST_LABELS})"
-    rf"| (?:AT|@) (?={_LABEL}(?:{_DOT}|\.){_LAST_LABELS})"
+    rf"| (?i:at) {_NO_FUNCTION_WORD}(?=(?:{_LABEL}\.){{0,125}}{_LABEL}{_DOT}{_LAST_LABELS})"
+    rf"| (?:AT {_NO_FUNCTION_WORD}|@ )(?={_LABEL}(?:{_DOT}|\.){_LAST_LABELS})"
 )
 
 

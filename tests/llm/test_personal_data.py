@@ -108,3 +108,15 @@ def test_the_sample(spark, sample_dir):
 
     found = queries.personal_data_spans(spark, sample_dir)
     assert_same(found, [expected(*row) for row in stored_rows(sample_dir)])
+
+
+@pytest.mark.parametrize("ending", ["it", "jp", "co dot za", "dev", " dot ".join("abcdefghijk") + " dot org"])
+def test_a_spelled_address_may_have_any_country_or_common_ending(ending):
+    # Made up for the test.
+    address = f"jo at example dot {ending}"
+    assert spans_in(f"Ask {address}, please") == [("email", 4, 4 + len(address), False)]
+
+
+@pytest.mark.parametrize("text", ["Look at the dot com bubble", "I WAS AT A DOT COM", "aim at red dot sight"])
+def test_prose_about_dots_is_no_address(text):
+    assert spans_in(text) == []
