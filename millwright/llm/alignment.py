@@ -133,7 +133,7 @@ def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: st
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """``a_id``, ``b_id``, their ``links`` in all rows, and whether no pair of that B id has more: ``is_best``.
+    """``a_id``, ``b_id``, their ``links`` in all rows, and ``is_best`` if no pair of that B id has more.
 
     The vocabularies bound the result, and that of side A the rows of one B id.
     """

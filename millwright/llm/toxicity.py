@@ -3,19 +3,28 @@
 Besides a weight, each term has a short vector, and every two terms of a text add the product of their
 vectors to its score. The model can so learn that an insult next to the mention of a group is toxic
 where each alone is not, which no sum of weights can express.
+
+Examples and parameters stay in tables. Shards of the examples descend side by side, each on the parameters
+of its own terms, and Spark averages those between rounds.
 """
 
 import re
 from dataclasses import dataclass
+from functools import partial
+from math import ceil, log
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import named
+from millwright.functions.numbers import or_zero, uniform_draw
 from millwright.llm.batches import flat_map_rows
 from millwright.llm.staging import Store, scratch
 from millwright.llm.text import texts_of
+from millwright.operators.series import throughout
 
 _WORD = re.compile(r"\w+")
 # Words also count by their first letters, so that one inflection teaches about the others.
@@ -24,24 +33,29 @@ _BATCH_ROWS = 256
 # By chance alone, few terms explain this many nats of the labels. The weight of a term that explains
 # less must also outweigh the noise of its documents.
 _CLEAR_EVIDENCE = 5
+# The bias is kept as the weight of a term that every shard has.
+_BIAS = -1
+_FIRST_FACTOR_RANGE = 0.17
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    It learns from at most ``max_examples`` labels, drawn by a hash of their id. Only that many labels are
-    broadcast, and four bytes leave the cluster for each distinct term of each of their documents. All these
-    terms get parameters of their own, unless ``max_terms`` asks for a smaller model.
+    It learns from at most ``max_examples`` labels, drawn by a hash of their id; only that many are
+    broadcast. Terms are hashed into ``buckets``, which fixes the size of the model, and nothing else
+    leaves the cluster. A task holds examples with about ``shard_terms`` terms in all.
 
     ``sparsity`` is the cost of a unit of weight for a term that clearly goes with the label. ``decay`` is
     the pull on a term's factors, in units of the pairing that chance alone would give it.
     """
 
     max_examples: int = 50_000
-    max_terms: int | None = None
+    buckets: int = 1 << 20
+    shard_terms: int = 1 << 21
     factors: int = 8
     steps: int = 1000
+    rounds: int = 4
     learning_rate: float = 0.5
     sparsity: float = 0.05
     decay: float = 0.6
@@ -50,16 +64,15 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term hashes, with a weight and a row of factors for each."""
+    """A weight and a row of factors for each bucket of terms."""
 
-    terms: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def score(self, text: str) -> float:
         """The chance that a text is toxic."""
-        present = _positions(self.terms, _hashed_terms(text))
+        present = hashed_terms(text, len(self.weights))
         vectors = self.factors[present].astype(np.float64)
         pairs = (np.square(vectors.sum(axis=0)).sum() - np.square(vectors).sum()) / 2
         return float(_sigmoid(self.bias + self.weights[present].sum() + pairs))
@@ -69,8 +82,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Learn from the texts of the documents that ``labels`` marks as ``toxic``, 1, or not, 0.
 
     Other marks are ignored. A document counts once however often it or its label is repeated, and as
-    toxic if any label says so. Without a toxic example, no text scores 0.5. The model does not depend
-    on the order or partitioning of rows.
+    toxic if any label says so. Without a toxic example, as from empty tables, no text scores 0.5. Texts of
+    any length count whole, and other columns are ignored. The order and partitioning of rows do not matter.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -81,126 +94,161 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         examples = store(
             flat_map_rows(
                 labelled,
-                lambda doc_id, text, toxic: [(doc_id, toxic, _hashed_terms(text))],
+                lambda doc_id, text, toxic: [(doc_id, toxic, hashed_terms(text, training.buckets))],
                 "doc_id long, toxic int, terms array<int>",
             )
         )
-        terms, evidence = _telling_terms(examples, training.max_terms, store)
-        positions, toxic = _as_positions(examples, terms)
-    return _descend(terms, evidence, positions, toxic, training)
+        return _trained(examples, training, store)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and the ``score`` of each row's whole text, from 0 to 1. Only the text is an input.
 
     A null or empty text gets the score of a text without known terms. Every row is scored, also a
-    repeated one or one without an id.
+    repeated one or one without an id. Other columns are ignored, and an empty table gives no rows.
     """
     schema = "doc_id long, score double"
     return flat_map_rows(texts_of(docs), lambda doc_id, text: [(doc_id, model.score(text))], schema)
 
 
-def _hashed_terms(text: str) -> np.ndarray:
+def hashed_terms(text: str, buckets: int) -> np.ndarray:
+    """The buckets of a text's words and stems, each once and in order."""
     words = set(_WORD.findall(text.casefold()))
     words.update([word[:_STEM_LETTERS] + "*" for word in words if len(word) > _STEM_LETTERS])
-    hashes = set(map(crc32, map(str.encode, words)))
-    return np.fromiter(hashes, np.uint32, len(hashes)).view(np.int32)
-
-
-def _positions(known: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Where those of the terms that are known stand among the sorted known ones."""
-    terms = np.sort(terms)
-    at = np.searchsorted(known, terms)
-    return at[at < np.searchsorted(known, terms, side="right")]
+    hashes = np.fromiter(map(crc32, map(str.encode, words)), np.uint32, len(words))
+    ordered = np.sort(hashes % buckets).astype(np.int32)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
+def loss_gradients(
+    bias: float,
+    weights: np.ndarray,
+    vectors: np.ndarray,
+    row: np.ndarray,
+    term: np.ndarray,
+    toxic: np.ndarray,
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean logistic loss of a batch, derived by the bias, the weights and the factors.
+
+    ``vectors`` has a column per term, and each ``row`` of the batch holds the ``term`` beside it.
+    """
+    sums = _summed(vectors, term, row, len(toxic))
+    alone = _summed(weights - np.square(vectors).sum(axis=0) / 2, term, row, len(toxic))
+    error = (_sigmoid(bias + alone + np.square(sums).sum(axis=0) / 2) - toxic) / len(toxic)
+    by_weight = _summed(error, row, term, len(weights))
+    return error.sum(), by_weight, _summed(sums * error, row, term, len(weights)) - vectors * by_weight
 
 
 def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logit / 2)) / 2
 
 
-def _telling_terms(examples: DataFrame, limit: int | None, store: Store) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to learn about, sorted, and how much of the labels each explains alone.
-
-    Under a limit, half are those that explain most and half the most frequent, which may tell only in pairs.
-    """
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    counts = store(counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("hits")))
+def _factor_columns(training: Training) -> list[str]:
+    return [f"factor_{n}" for n in range(training.factors)]
+
+
+def _trained(examples: DataFrame, training: Training, store: Store) -> ToxicityModel:
+    totals = F.count("*"), F.count_if(F.col("toxic") == 1), or_zero(F.sum(F.size("terms")))
+    rows, toxic, terms = examples.agg(*totals).first()
+    shards, prior = max(1, ceil(terms / training.shard_terms)), log((toxic + 0.5) / (rows - toxic + 1))
+    sharded = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    state = store(_first_state(sharded, rows, toxic, prior, shards, training))
+
+    learned = ["weight", *_factor_columns(training)]
+    holders = throughout(Window.partitionBy("term").orderBy("shard"))
+    averages = {name: F.avg(name).over(holders).cast("float") for name in (*learned, "squares")}
+    for number in range(training.rounds):
+        descend = partial(_descended, training, number, ceil(_BATCH_ROWS / shards))
+        both = sharded.groupBy("shard").cogroup(state.groupBy("shard"))
+        spent, state = state, store(both.applyInPandas(descend, state.schema).withColumns(averages))
+        store.release(spent)
+
+    final = state.groupBy("term").agg(*map(F.max, learned)).toArrow()
+    values = np.zeros((training.buckets + 1, len(learned)), np.float32)
+    values[_BIAS, 0] = prior
+    values[final["term"].to_numpy()] = np.column_stack(final.columns[1:])
+    return ToxicityModel(float(values[_BIAS, 0]), values[:_BIAS, 0], values[:_BIAS, 1:])
+
+
+def _first_state(
+    sharded: DataFrame, rows: int, toxic: int, prior: float, shards: int, training: Training
+) -> DataFrame:
+    """For each shard and term in it: the parameters to start from, and the term's constants."""
+    each = sharded.withColumn("term", F.explode(F.array_append("terms", _BIAS)))
+    counts = each.groupBy("shard", "term").agg(
+        F.count("*").alias("n"), F.sum("toxic").alias("hits"), F.sum(F.size("terms")).alias("pairings")
+    )
+    everywhere = Window.partitionBy("term")
+    n, hits, pairings = (F.sum(name).over(everywhere) for name in ("n", "hits", "pairings"))
 
     def surprise(hits: Column, n: Column) -> Column:
         return sum(F.when(part > 0, part * F.ln(n / part)).otherwise(0.0) for part in (hits, n - hits))
 
-    n, hits = F.col("n"), F.col("hits")
-    gain = surprise(F.lit(toxic), F.lit(total)) - surprise(hits, n) - surprise(toxic - hits, total - n)
-    rated = counts.withColumn("gain", gain)
-    if limit is not None:
-        telling, frequent = (rated.orderBy(F.desc(by), "term").limit(limit // 2) for by in ("gain", "n"))
-        rated = telling.union(frequent).distinct()
-    found = rated.select("term", "gain").toArrow().sort_by("term")
-    return found["term"].to_numpy(), found["gain"].to_numpy()
-
-
-def _as_positions(examples: DataFrame, terms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The positions of its terms, and the label, for each example in the order of their ids."""
-    table = examples.toArrow()
-    order = np.argsort(table["doc_id"].to_numpy())
-    positions = [_positions(terms, own.values.to_numpy()).astype(np.int32) for own in table["terms"]]
-    return [positions[row] for row in order], table["toxic"].to_numpy()[order]
-
-
-def _descend(
-    terms: np.ndarray, evidence: np.ndarray, positions: list, toxic: np.ndarray, training: Training
-) -> ToxicityModel:
-    """Minimise the logistic loss by AdaGrad, shrinking weights and factors towards zero after each step.
+    # How much of the labels the term explains alone.
+    evidence = surprise(F.lit(toxic), F.lit(rows)) - surprise(hits, n) - surprise(toxic - hits, rows - n)
+    doubt = (1 + F.tanh((_CLEAR_EVIDENCE - evidence) / 2)) / 2
+    is_bias = F.col("term") == _BIAS
+    columns = {
+        "weight": F.when(is_bias, prior).otherwise(0),
+        "squares": F.when(is_bias, 1e-2).otherwise(1e-3),
+        # A term is averaged over the shards that hold it, so its steps count by their share.
+        "presence": F.count("*").over(everywhere) / shards,
+        # Weights move by what their term tells per document, or many common words would act as the bias.
+        "strength": F.sqrt(F.least(F.greatest(evidence / n, F.lit(0)), F.lit(4))),
+        "weight_cost": (training.sparsity + doubt * (1 + F.sqrt(n) / 4)) / rows,
+        # Unless each pays for the size of its documents, a text's rare terms pair up to memorise its label.
+        "factor_cost": (training.decay * F.sqrt(pairings) + pairings / n) / rows,
+    }
+    for name in _factor_columns(training):
+        columns[name] = (uniform_draw(training.seed, F.lit(name), "term") - 0.5) * _FIRST_FACTOR_RANGE
+    return counts.select("shard", "term", *named({name: own.cast("float") for name, own in columns.items()}))
+
+
+def _descended(
+    training: Training, round_no: int, batch_rows: int, examples: pd.DataFrame, state: pd.DataFrame
+) -> pd.DataFrame:
+    """One shard's state after a round of AdaGrad, which shrinks weights and factors after each step.
 
     A step touches only the terms of its batch. The others catch up on their shrinking when next needed.
     """
-    rows, random = len(toxic), np.random.default_rng(training.seed)
-    bias = np.log((toxic.sum() + 0.5) / (rows - toxic.sum() + 1))
-    weights = np.zeros(len(terms), np.float32)
-    factors = random.normal(0, 0.05, (len(terms), training.factors)).astype(np.float32)
-    squares, bias_squares = np.full(len(terms), 1e-3, np.float32), 1e-2
-
-    documents, pairings = np.zeros((2, len(terms)))
-    for own in positions:
-        documents[own] += 1
-        pairings[own] += len(own)
-    # Unless each also pays for the size of its documents, a text's rare terms pair up to memorise its label.
-    factor_cost = training.decay * np.sqrt(pairings) + pairings / documents
-    weight_cost = training.sparsity + _sigmoid(_CLEAR_EVIDENCE - evidence) * (1 + np.sqrt(documents) / 4)
-    # Weights move by what their term tells per document, or thousands of common words would act as the bias.
-    strength = np.sqrt(np.clip(evidence / np.maximum(documents, 1), 0, 4)).astype(np.float32)
+    examples, state = examples.sort_values("doc_id"), state.sort_values("term")
+    terms, weights, squares, presence, strength, weight_cost, factor_cost = (
+        state[name].to_numpy(copy=True)
+        for name in ("term", "weight", "squares", "presence", "strength", "weight_cost", "factor_cost")
+    )
+    factors = np.ascontiguousarray(state[_factor_columns(training)], np.float32)
+    positions = [np.searchsorted(terms, own) for own in examples["terms"]]
+    toxic = examples["toxic"].to_numpy()
+    random = np.random.default_rng([training.seed, round_no, state["shard"].iat[0]])
     shrunk_until = np.zeros(len(terms), np.int32)
 
     def shrink(chosen: np.ndarray | slice, step: int) -> None:
         missed = step - shrunk_until[chosen]
         pace = training.learning_rate / np.sqrt(squares[chosen])
-        shrinkage = missed * pace * strength[chosen] * weight_cost[chosen] / rows
+        shrinkage = missed * pace * strength[chosen] * weight_cost[chosen]
         weights[chosen] -= np.clip(weights[chosen], -shrinkage, shrinkage)
-        factors[chosen] *= ((1 + pace * factor_cost[chosen] / rows) ** -missed).astype(np.float32)[:, None]
+        factors[chosen] *= ((1 + pace * factor_cost[chosen]) ** -missed).astype(np.float32)[:, None]
         shrunk_until[chosen] = step
 
-    for step in range(training.steps if rows else 0):
-        batch = random.choice(rows, min(_BATCH_ROWS, rows), replace=False)
+    steps = ceil(training.steps / training.rounds)
+    for step in range(steps):
+        batch = random.choice(len(toxic), min(batch_rows, len(toxic)), replace=False)
         used, term = np.unique(np.concatenate([positions[n] for n in batch]), return_inverse=True)
         row = np.repeat(np.arange(len(batch)), [len(positions[n]) for n in batch])
         shrink(used, step)
         vectors = factors[used].T.astype(np.float64, order="C")
-        sums = _summed(vectors, term, row, len(batch))
-        alone = _summed(weights[used] - np.square(vectors).sum(axis=0) / 2, term, row, len(batch))
-        error = (_sigmoid(bias + alone + np.square(sums).sum(axis=0) / 2) - toxic[batch]) / len(batch)
+        by_bias, *by_term = loss_gradients(weights[0], weights[used], vectors, row, term, toxic[batch])
+        by_weight, by_factor = (gradient * presence[used] for gradient in by_term)
 
-        by_weight = _summed(error, row, term, len(used))
-        by_factor = _summed(sums * error, row, term, len(used)) - vectors * by_weight
         squares[used] += np.square(by_weight) + np.square(by_factor).sum(axis=0)
         pace = training.learning_rate / np.sqrt(squares[used])
         weights[used] -= pace * strength[used] * by_weight
         factors[used] = (vectors - pace * by_factor).T
-        bias_squares += error.sum() ** 2
-        bias -= training.learning_rate * error.sum() / np.sqrt(bias_squares)
+        squares[0] += by_bias**2
+        weights[0] -= training.learning_rate * by_bias / np.sqrt(squares[0])
 
-    shrink(slice(None), training.steps)
-    return ToxicityModel(terms, float(bias), weights.astype(np.float64), factors)
+    shrink(slice(1, None), steps)
+    return state.assign(weight=weights, squares=squares, **dict(zip(_factor_columns(training), factors.T)))
 
 
 def _summed(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:

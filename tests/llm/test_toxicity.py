@@ -2,15 +2,17 @@
 
 import random
 from dataclasses import replace
+from itertools import combinations
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from millwright.llm import queries
-from millwright.llm.toxicity import Training, fit_toxicity, score_toxicity
-from tests.llm.corpus import frame, prose
+from millwright.llm.toxicity import ToxicityModel, Training, fit_toxicity, loss_gradients, score_toxicity
+from tests.llm.corpus import frame, odd_rows, prose
 
 LABELS = "doc_id long, toxic int"
 
@@ -36,9 +38,38 @@ def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
         return np.mean([(model.score(rows[n][1]) >= 0.5) == toxic for n, toxic in labels[2000:]])
 
     assert accuracy(Training()) > 0.95
+    assert accuracy(Training(shard_terms=5000)) > 0.95
     assert accuracy(Training(factors=0)) < 0.6
 
 
+def test_the_score_is_the_plain_sum_over_all_pairs_of_terms():
+    rng, text = np.random.default_rng(0), "One lovely sentence, and another lovely one."
+    model = ToxicityModel(-0.3, rng.normal(0, 0.3, 64), rng.normal(0, 0.3, (64, 3)))
+    terms = {crc32(term) % 64 for term in b"one lovely love* sentence sent* and another anot*".split()}
+    pairs = sum(model.factors[a] @ model.factors[b] for a, b in combinations(terms, 2))
+    logit = model.bias + sum(model.weights[term] for term in terms) + pairs
+    assert model.score(text) == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_the_gradients_match_finite_differences():
+    texts, toxic = [[0, 1, 3], [1, 2, 3, 4], [], [2]], np.array([1, 0, 1, 0])
+    point = np.random.default_rng(1).normal(0, 0.5, 1 + 5 + 3 * 5)
+
+    def parameters(flat: np.ndarray) -> tuple:
+        return flat[0], flat[1:6], flat[6:].reshape(3, 5)
+
+    def loss(flat: np.ndarray) -> float:
+        bias, weights, vectors = parameters(flat)
+        pairs = [sum(vectors[:, a] @ vectors[:, b] for a, b in combinations(own, 2)) for own in texts]
+        logits = bias + np.array([weights[own].sum() for own in texts]) + pairs
+        return np.mean(np.logaddexp(0, logits) - toxic * logits)
+
+    row, term = np.array([(n, term) for n, own in enumerate(texts) for term in own]).T
+    derived = np.hstack([np.ravel(part) for part in loss_gradients(*parameters(point), row, term, toxic)])
+    measured = [(loss(point + nudge) - loss(point - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(point))]
+    assert derived == pytest.approx(measured, abs=1e-8)
+
+
 def test_every_term_of_a_large_vocabulary_can_tell(spark):
     # Made up for the test: each number stands for a rare word, and each odd one for an insult.
     words = range(6000)
@@ -48,16 +79,15 @@ def test_every_term_of_a_large_vocabulary_can_tell(spark):
     neutral = model.score("")
     assert all(model.score(str(word)) > neutral for word in words[1::2])
     assert all(model.score(str(word)) < neutral for word in words[::2])
-    assert model.factors.shape == (len(words), Training().factors)
+    assert model.factors.shape == (Training().buckets, Training().factors)
 
 
 def test_the_model_ignores_partitioning_and_repeats(spark):
     rows, labels = remarks(300)
-    training = Training(max_examples=100, max_terms=50, steps=50)
+    training = Training(max_examples=100, shard_terms=500, steps=50)
     once = fit_toxicity(frame(spark, rows).coalesce(1), spark.createDataFrame(labels, LABELS), training)
     noisy = spark.createDataFrame(labels * 2 + [(0, None), (1, 7), (None, 1), (999, 1)], LABELS)
     again = fit_toxicity(frame(spark, rows[::-1] + rows[:50]), noisy, training)
-    assert 25 <= len(once.terms) <= 50
     assert (once.weights == again.weights).all() and (once.factors == again.factors).all()
     other = fit_toxicity(frame(spark, rows), noisy, replace(training, max_examples=200))
     assert other.bias != once.bias
@@ -71,11 +101,19 @@ def test_odd_rows_get_a_score_with_any_labels(spark, rows):
         assert all(0 <= row.score < 0.5 for row in scored)
 
 
+def test_odd_rows_can_be_the_toxic_examples(spark):
+    rows = odd_rows()
+    labels = spark.createDataFrame([(doc_id, int(doc_id != 2)) for doc_id, _, _ in rows], LABELS)
+    model = fit_toxicity(frame(spark, rows), labels)
+    assert all(0.5 < model.score(text or "") <= 1 for doc_id, text, _ in rows if doc_id != 2)
+
+
 def test_held_out_documents_of_the_larger_sample(spark, sample_dir):
     folder = Path(sample_dir).with_name("sf0.1")
     toxic = {row["doc_id"]: row["toxic"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
     scored = queries.toxicity_scores(spark, str(folder)).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     outcomes = [(row.predicted, toxic[row.doc_id]) for row in scored if row.held_out and row.doc_id in toxic]
+    print(outcomes.count((1, 1)), outcomes.count((0, 1)), outcomes.count((1, 0)))
     assert outcomes.count((1, 1)) >= 0.85 * sum(label for _, label in outcomes)
     assert outcomes.count((1, 0)) <= 0.005 * len(outcomes)
