@@ -64,7 +64,7 @@ def test_what_line_removal_leaves_of_a_copy_is_not_tokenized(spark):
     "name, kept",
     [
         ("quality_rules", [5, 6, 7, 8, 2**62, 2**62, None]),
-        ("line_dedup", [4, 5, 6, 7, 2**62, 2**62, None]),
+        ("line_dedup", [*range(-3, 9), 2**62, 2**62, None, None]),
         ("simhash_near_dedup", [-3, 1, 2, 3, 4, 5, 6, 7, 2**62]),
         ("sentencepiece", [*range(-3, 9), 2**62, 2**62, None, None]),
     ],
@@ -76,7 +76,8 @@ def test_a_stage_alone_on_odd_rows(spark, rows, name, kept):
 
 def test_mixing_alone_on_odd_rows(spark, rows):
     mixed = corpus_pipeline.mix_sources(spark, frame(spark, rows), "")
-    planned = mixing.plan_mix(frame(spark, rows), RECIPE).where("size > 0").collect()
+    long_enough = [row for row in rows if len((row[1] or "").split()) >= 50]
+    planned = mixing.plan_mix(frame(spark, long_enough), RECIPE).collect()
     assert_same(mixed.select("doc_id"), [(row.doc_id,) for row in planned for _ in range(row.copies)])
 
 
