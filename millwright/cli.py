@@ -38,6 +38,11 @@ _JOB_MODULES = (
     live,
     models,
 )
+_STREAM_SETTINGS = {
+    "late-seconds": "how far behind its machine's latest row a straggler is",
+    "catch-up-seconds": "the longest that stragglers wait in a busy job",
+    "compact-after": "batches between merges of small files",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -90,12 +95,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             "--every", nargs="?", const=LIVE.every, help="keep running; default pace: %(const)s"
         )
         command.add_argument("--files-per-batch", type=int, help="most input files in one batch")
-        command.add_argument(
-            "--catch-up-after", type=int, default=DRAIN.catch_up_after, help="default: %(default)s batches"
-        )
-        command.add_argument(
-            "--compact-after", type=int, default=DRAIN.compact_after, help="default: %(default)s batches"
-        )
+        for name, meaning in _STREAM_SETTINGS.items():
+            usual = getattr(DRAIN, name.replace("-", "_"))
+            command.add_argument(f"--{name}", type=int, default=usual, help=f"{meaning} (default {usual})")
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif parameter.annotation == Sequence[int]:

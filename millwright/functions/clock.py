@@ -17,6 +17,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = date(1970, 1, 1)
+_MOST_GAPS = 16
 
 # How producers write an instant: ISO 8601 with 3 or 6 fraction digits and a closing Z.
 _WIRE_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}(?:\d{3})?Z\z"
@@ -60,6 +61,53 @@ def hours_on(dates: DateRange | Iterable[date]) -> Hours:
 ALL_HOURS = hours_on(ALL_DATES)
 
 
+@dataclass(frozen=True)
+class Minutes:
+    """Minutes, numbered from the epoch, as ordered runs that do not touch each other."""
+
+    runs: tuple[range, ...]
+
+    @classmethod
+    def of_runs(cls, runs: Iterable[range]) -> "Minutes":
+        """The minutes of runs that may overlap."""
+        merged: list[range] = []
+        for run in sorted(runs, key=lambda run: run.start):
+            if merged and run.start <= merged[-1].stop:
+                merged[-1] = range(merged[-1].start, max(merged[-1].stop, run.stop))
+            else:
+                merged.append(run)
+        return cls(tuple(merged))
+
+    @classmethod
+    def covering(cls, minutes: Iterable[int]) -> "Minutes":
+        """These minutes. If they are too scattered for a cheap filter, the shortest gaps are filled too."""
+        runs = cls.of_runs(range(minute, minute + 1) for minute in minutes).runs
+        gaps = sorted((range(a.stop, b.start) for a, b in pairwise(runs)), key=len, reverse=True)
+        return cls.of_runs([*runs, *(gap for gap in gaps[_MOST_GAPS:] if len(gap) < 60)])
+
+    @property
+    def hours(self) -> set[int]:
+        """The hours in which they lie."""
+        return {hour for run in self.runs for hour in range(run[0] // 60, run[-1] // 60 + 1)}
+
+    def widened(self, before: int = 0, after: int = 0) -> "Minutes":
+        """With so many minutes more on each side of every run."""
+        return self.of_runs(range(run.start - before, run.stop + after) for run in self.runs)
+
+    def aligned(self, length: int) -> "Minutes":
+        """The whole windows of this many minutes that they touch."""
+        return self.of_runs(range(r.start - r.start % length, r.stop + -r.stop % length) for r in self.runs)
+
+    def hold(self, instant: ColumnOrName) -> Column:
+        """Whether the instant lies in them, as comparisons by which a scan can skip files."""
+        if len(self.runs) > 1:
+            return Minutes(self.runs[::2]).hold(instant) | Minutes(self.runs[1::2]).hold(instant)
+        if not self.runs:
+            return F.lit(False)
+        start, end = (F.timestamp_micros(F.lit(n * MINUTE)) for n in (self.runs[0].start, self.runs[0].stop))
+        return (as_column(instant) >= start) & (as_column(instant) < end)
+
+
 def last_hour_start() -> Column:
     """An instant in the last possible hour, under which to file what has not ended yet."""
     return F.timestamp_micros(F.lit(ALL_HOURS[-1] * HOUR))

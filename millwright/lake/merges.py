@@ -7,7 +7,7 @@ does not matter, and a merge that was stopped can simply be run again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import DAY, MINUTE, bucket_no, seconds_between, shifted, utc_date
+from millwright.functions.clock import DAY, seconds_between, shifted, utc_date
 from millwright.functions.columns import is_true
 from millwright.lake.layout import ORIGIN, Lake
 from millwright.lake.loads import daily_intervals
@@ -15,11 +15,11 @@ from millwright.operators.cleaning import accepted_rows, rejection_cause
 from millwright.operators.frames import first_per_key, join_lookup, union_all
 from millwright.operators.oee import oee_by_shift, with_change_kind
 from millwright.operators.production import production_signals
-from millwright.operators.rollups import ROLLUP_KEY, WINDOW_MINUTES, sensor_rollup
+from millwright.operators.rollups import ROLLUP_KEY, recomputed_windows
 from millwright.operators.shifts import covering_shifts, daily_shifts
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, RECORD_KEY, Feed
 from millwright.session import materialize, run_together
-from millwright.sources.tables import Table, distinct_hours
+from millwright.sources.tables import Table, distinct_hours, touched_minutes
 from millwright.sources.topics import decode_records, feed_rows, record_origin, undecodable_cause
 
 
@@ -38,14 +38,13 @@ def merge_events(lake: Lake, records: DataFrame, machines: DataFrame) -> None:
     if lake.gold.exists() and not any(lake.silver(feed).exists() for feed in (EVENTS, INSPECTIONS)):
         raise ValueError(f"Gold in {lake.root} has no Silver events to be recomputed from; refresh it first.")
     decoded = materialize(decode_records(records.dropDuplicates(RECORD_KEY)))
-    lineage = (F.lit("broker").alias("route"), record_origin())
     notes = {feed: lake.unmerged_hours(feed) for feed in FEEDS}
     loaded = {feed: distinct_hours(note.read()) if note.exists() else set() for feed, note in notes.items()}
 
     def merged(feed: Feed) -> DataFrame:
         """Store a feed's events, and return all its rows that the derived tables may lack."""
-        arrivals = accepted_rows(feed_rows(decoded, feed, *lineage), feed)
-        _merge_into_silver(lake.silver(feed), arrivals, feed)
+        arrivals = delivered_events(decoded, feed)
+        merge_into_silver(lake.silver(feed), arrivals, feed)
         return arrivals.unionByName(lake.silver(feed).read(loaded[feed]))
 
     def merge_production() -> None:
@@ -60,7 +59,7 @@ def merge_events(lake: Lake, records: DataFrame, machines: DataFrame) -> None:
         )
 
     run_together(
-        lambda: lake.rejected_records.append_new(_unusable(decoded), RECORD_KEY),
+        lambda: lake.rejected_records.append_new(unusable_records(decoded), RECORD_KEY),
         lambda: _update_rollup(lake, merged(READINGS)),
         merge_production,
     )
@@ -75,20 +74,26 @@ def merge_and_compare(lake: Lake, records: DataFrame, machines: DataFrame) -> Da
     return with_change_kind(lake.gold.read(), before)
 
 
-def _unusable(decoded: DataFrame) -> DataFrame:
+def unusable_records(decoded: DataFrame) -> DataFrame:
+    """The decoded records that give no clean event, with their ``cause``."""
     unclean = (F.when(F.col("topic") == feed.topic, rejection_cause(feed)) for feed in FEEDS)
     caused = decoded.withColumn("cause", F.coalesce(undecodable_cause(), *unclean))
     return caused.where(F.col("cause").isNotNull())
 
 
-def _merge_into_silver(table: Table, arrivals: DataFrame, feed: Feed) -> None:
+def delivered_events(decoded: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's usable events in decoded records, with their route and origin. Replays stay."""
+    return accepted_rows(feed_rows(decoded, feed, F.lit("broker").alias("route"), record_origin()), feed)
+
+
+def merge_into_silver(table: Table, arrivals: DataFrame, feed: Feed) -> None:
     """Append new events. Hours are rewritten only if a record takes precedence over a stored copy."""
     events = first_per_key(arrivals, feed.key, ORIGIN.name)
     table.apply_pending_update()
     if not table.exists():
         table.append(events)
         return
-    stored = table.read(table.hours_of(arrivals)).join(events, feed.key, "semi")
+    stored = table.near(arrivals).join(events, feed.key, "semi")
     known = stored.select(*feed.key, F.struct("route", ORIGIN.name).alias("_stored"))
     compared = materialize(events.join(known, feed.key, "left"))
     is_earlier = F.col(ORIGIN.name) < F.col("_stored")[ORIGIN.name]
@@ -99,13 +104,13 @@ def _merge_into_silver(table: Table, arrivals: DataFrame, feed: Feed) -> None:
 
 
 def _update_rollup(lake: Lake, arrivals: DataFrame) -> None:
-    """Recompute the longest windows that got a reading, and the shorter ones inside them."""
-    silver = lake.silver(READINGS)
-    period = bucket_no("ts", max(WINDOW_MINUTES) * MINUTE).alias("_period")
-    touched = arrivals.select("machine_id", period).distinct()
-    readings = silver.read(silver.hours_of(arrivals)).select("*", period)
-    affected = readings.join(touched, touched.columns, "semi")
-    lake.sensor_rollup.upsert(sensor_rollup(affected), ROLLUP_KEY)
+    """Recompute the minutes that got a reading, and merge the longer windows from stored ones."""
+    rollup, touched = lake.sensor_rollup, touched_minutes(arrivals)
+    senders = materialize(arrivals.select("machine_id").distinct())
+    rollup.apply_pending_update()
+    stored = join_lookup(rollup.read(touched.hours), senders, "semi", spread_by="window_start", count=True)
+    readings = join_lookup(lake.silver(READINGS).during(touched), senders, "semi", count=True)
+    rollup.upsert(recomputed_windows(stored, readings, touched), ROLLUP_KEY)
 
 
 def _with_restart(changes: DataFrame, machines: DataFrame) -> DataFrame:

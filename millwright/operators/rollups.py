@@ -1,12 +1,15 @@
 """Sensor statistics per machine and window of time."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import MINUTE, bucket_start
+from millwright.functions.clock import MINUTE, Minutes, bucket_start
+from millwright.functions.columns import any_of
 from millwright.functions.numbers import ratio
+from millwright.operators.frames import union_all
 from millwright.rules import SENSORS
 
 WINDOW_MINUTES = (1, 5, 60)
@@ -31,8 +34,28 @@ def sensor_rollup(readings: DataFrame, minutes: Sequence[int] = WINDOW_MINUTES)
     lengths = sorted(set(minutes))
     if any(longer % shorter for shorter, longer in zip(lengths, lengths[1:])):
         raise ValueError(f"Each window length must divide the next: {lengths}")
-    means = {f"{s}_mean": ratio(f"{s}_sum", f"{s}_count") for s in SENSORS}
-    return _stepwise(readings, lengths).withColumns(means).select(*ROLLUP_KEY, "readings", *_MEASURES)
+    finest = _finest(readings, lengths[0])
+    return _with_means(finest.unionByName(_merged(finest, lengths[1:])) if lengths[1:] else finest)
+
+
+def recomputed_windows(stored: DataFrame, readings: DataFrame, touched: Minutes) -> DataFrame:
+    """The windows of ``sensor_rollup`` that overlap the ``touched`` minutes, given all their ``readings``.
+
+    No other reading is needed. Each length is merged from the next shorter windows: the recomputed ones,
+    and the ``stored`` ones beside them.
+    """
+    levels = [_finest(readings, WINDOW_MINUTES[0])]
+    for shorter, length in pairwise(WINDOW_MINUTES):
+        is_stale, is_needed = (touched.aligned(n).hold("window_start") for n in (shorter, length))
+        beside = stored.where((F.col("window_minutes") == shorter) & is_needed & ~is_stale)
+        levels.append(_merged(union_all([levels[-1], beside]), [length]))
+    return _with_means(union_all(levels))
+
+
+def is_recomputed(touched: Minutes) -> Column:
+    """Whether a stored window is one that ``recomputed_windows`` replaces."""
+    length = F.col("window_minutes")
+    return any_of((length == n) & touched.aligned(n).hold("window_start") for n in WINDOW_MINUTES)
 
 
 def sliding_means(readings: DataFrame, minutes: int = SLIDING_MINUTES, step_minutes: int = 1) -> DataFrame:
@@ -46,23 +69,27 @@ def sliding_means(readings: DataFrame, minutes: int = SLIDING_MINUTES, step_minu
     )
 
 
-def _stepwise(readings: DataFrame, lengths: list[int]) -> DataFrame:
-    shortest, *longer = lengths
-    finest = (
-        readings.groupBy("machine_id", bucket_start("ts", shortest * MINUTE).alias("window_start"))
+def _finest(readings: DataFrame, length: int) -> DataFrame:
+    return (
+        readings.groupBy("machine_id", bucket_start("ts", length * MINUTE).alias("window_start"))
         .agg(*_from_readings())
-        .withColumn("window_minutes", F.lit(shortest))
+        .withColumn("window_minutes", F.lit(length))
     )
-    if not longer:
-        return finest
-    merged = (
-        finest.drop("window_minutes")
+
+
+def _merged(windows: DataFrame, lengths: list[int]) -> DataFrame:
+    return (
+        windows.drop("window_minutes")
         .withColumnRenamed("window_start", "ts")
-        .select("*", _windows_around(longer))
+        .select("*", _windows_around(lengths))
         .groupBy(*ROLLUP_KEY)
         .agg(*_from_windows())
     )
-    return finest.unionByName(merged)
+
+
+def _with_means(windows: DataFrame) -> DataFrame:
+    means = {f"{s}_mean": ratio(f"{s}_sum", f"{s}_count") for s in SENSORS}
+    return windows.withColumns(means).select(*ROLLUP_KEY, "readings", *_MEASURES)
 
 
 def _windows_around(lengths: list[int]) -> Column:

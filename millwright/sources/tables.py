@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.functions.clock import ALL_HOURS, HOUR, Hours, bucket_no, date_of_hour, first_hour
+from millwright.functions.clock import (
+    ALL_HOURS,
+    HOUR,
+    MINUTE,
+    Hours,
+    Minutes,
+    bucket_no,
+    date_of_hour,
+    first_hour,
+)
 from millwright.functions.columns import ColumnOrName
 from millwright.functions.numbers import floor_div, round_down
 from millwright.session import materialize
@@ -34,6 +43,11 @@ def distinct_hours(rows: DataFrame, instant: ColumnOrName = "ts") -> set[int]:
     return _distinct(rows, bucket_no(instant, HOUR))
 
 
+def touched_minutes(rows: DataFrame, instant: ColumnOrName = "ts") -> Minutes:
+    """Minutes that cover the instants. The calendar bounds their number too."""
+    return Minutes.covering(_distinct(rows, bucket_no(instant, MINUTE)))
+
+
 def save(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``rows``, and read it back."""
     writer = rows.write.partitionBy(folder_per) if folder_per else rows.write
@@ -46,6 +60,7 @@ class Table:
 
     ``date_column`` names the date folders. With an ``instant``, rows are filed under its date, and under
     its hour too unless ``hourly`` is off. Without one, ``date_column`` is a column of the schema.
+    ``subfolder`` names a column of the schema that divides each of those folders further.
     Methods are told which folders to touch by hour numbers; a date's folder goes by its first hour.
     """
 
@@ -57,6 +72,7 @@ class Table:
         date_column: str | None = None,
         instant: ColumnOrName | None = None,
         hourly: bool = True,
+        subfolder: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -64,6 +80,7 @@ class Table:
         self.date_column = date_column
         self.instant = instant
         self.hourly = hourly and instant is not None
+        self.subfolder = subfolder
 
     def exists(self, hours: Hours = ALL_HOURS) -> bool:
         """Whether anything has been stored for these hours."""
@@ -77,6 +94,17 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*stored).select(*self.schema.names)
 
+    def during(self, minutes: Minutes) -> DataFrame:
+        """The stored rows whose instant lies in these minutes. Files of other minutes are skipped."""
+        hours = minutes.aligned(1 if self.hourly else 24 * 60).hours
+        return self.read(hours).where(minutes.hold(self.instant))
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """Few stored rows, but all that could share an instant, or else a folder, with these rows."""
+        if self.instant is None:
+            return self.read(self.hours_of(rows))
+        return self.during(touched_minutes(rows, self.instant))
+
     def hours_of(self, rows: DataFrame) -> Hours:
         """The hours under which these rows are stored."""
         return _distinct(rows, self._hour(self.instant)) if self.date_column else ALL_HOURS
@@ -94,12 +122,12 @@ class Table:
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that is not stored yet. A key must determine its folder."""
+        """Add one row for each key that is not stored yet. A key must determine its instant or date."""
         self.apply_pending_update()
         fresh = rows.dropDuplicates(list(keys))
         if self.exists():
             key = F.struct(*keys).alias("_key")
-            stored = self.read(self.hours_of(rows)).select(key)
+            stored = self.near(rows).select(key)
             # Looking the few new keys up first lets Spark scan the stored ones without a shuffle.
             known = stored.join(fresh.select(key), "_key", "semi")
             fresh = fresh.select("*", key).join(known, "_key", "anti")
@@ -134,11 +162,14 @@ class Table:
             self.hours_of(rows),
         )
 
-    def update(self, change: Callable[[DataFrame], DataFrame], hours: Hours = ALL_HOURS) -> None:
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], hours: Hours = ALL_HOURS, compare: bool = True
+    ) -> None:
         """Replace the rows of these hours by ``change`` of them, which must stay in these hours.
 
         Overwriting Parquet is not atomic. The new content is therefore first written beside the
         table, and the folders that differ are noted, so that the next write can finish a stopped copy.
+        Without ``compare``, just those folders and subfolders are replaced in which the result has rows.
         """
         self.apply_pending_update()
         if not hours:
@@ -149,7 +180,8 @@ class Table:
             return
         staging = self._staging()
         staging.replace(change(stored))
-        changed = self._differing_hours(stored, staging.read()) if self.date_column else [ALL_HOURS.start]
+        is_compared = compare and self.date_column
+        changed = self._differing_hours(stored, staging.read()) if is_compared else staging._stored_hours()
         folders.write_text(self.spark, self._pending_note, json.dumps(changed))
         self.apply_pending_update()
 
@@ -183,7 +215,7 @@ class Table:
         return f"{self.path}.pending"
 
     def _staging(self) -> "Table":
-        layout = (self.date_column, self.instant, self.hourly)
+        layout = (self.date_column, self.instant, self.hourly, self.subfolder)
         return Table(self.spark, f"{self.path}.next", self.schema, *layout)
 
     def _hour(self, instant: ColumnOrName | None) -> Column:
@@ -208,11 +240,15 @@ class Table:
         levels = {self.date_column: F.date_from_unix_date(floor_div(hour, 24).cast("int"))}
         if self.hourly:
             levels[HOUR_COLUMN] = F.pmod(hour, F.lit(24))
+        if self.subfolder:
+            levels[self.subfolder] = F.col(self.subfolder)
         filed = rows.withColumns(levels)
         # Rebalancing merges small folders and splits large ones, so files come out at a useful size.
         # Without adaptive execution it would put each folder in one task.
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             filed = filed.hint("rebalance", *levels)
+        if self.hourly:
+            filed = filed.sortWithinPartitions(*levels, self.instant)
         return filed.write.partitionBy(*levels)
 
     def _paths(self, hours: Hours) -> list[str]:

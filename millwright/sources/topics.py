@@ -13,7 +13,7 @@ from millwright.functions.payloads import parse_payload, payload_field, to_paylo
 from millwright.operators.frames import union_all
 from millwright.operators.series import SLICE, Series
 from millwright.rules import LATE_SECONDS
-from millwright.schemas import DOUBLE, FEEDS, RECORD_KEY, TEXT, Feed, record
+from millwright.schemas import DOUBLE, FEEDS, RECORD_KEY, TEXT, Feed, record, wire_name
 
 TOPICS = [feed.topic for feed in FEEDS]
 
@@ -68,6 +68,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def payload_stamps() -> tuple[Column, Column]:
+    """The instant and the machine of a record's event, at a glance that does not check its payload."""
+    sent, sender = (F.get_json_object("payload", f"$.{wire_name(n)}") for n in ("event_time", "machine_id"))
+    return parse_instant(sent), sender
+
+
 def record_origin() -> Column:
     """The ``origin`` of the event that a record carries."""
     return F.struct(*ORIGIN_FIELDS).alias("origin")

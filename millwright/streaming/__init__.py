@@ -6,5 +6,5 @@ resumes without losing or doubling a row. Results equal those of the batch opera
 that are still open show their values so far.
 
 No job has a lateness limit or keeps rows in Spark's state. Replays are found by comparing with the
-stored keys of their hour, and a batch recomputes only the hours that it touches.
+stored keys of their minute, and a batch recomputes only the time that it touches.
 """

@@ -4,15 +4,13 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.clock import parse_instant
 from millwright.lake.layout import Lake
 from millwright.lake.loads import load_feed
 from millwright.lake.merges import merge_events
-from millwright.schemas import FEEDS, RECORD_KEY, Feed, wire_name
-from millwright.session import run_together
+from millwright.schemas import FEEDS, RECORD_KEY, Feed
+from millwright.sources.topics import payload_stamps
 from millwright.streaming.runner import DRAIN, Pacer, StreamOptions, start_batches, wait_for
 
 
@@ -26,32 +24,24 @@ def ingest_bronze(records: DataFrame, lake: Lake, options: StreamOptions = DRAIN
 
 
 def ingest_feeds(raw: Mapping[Feed, DataFrame], lake: Lake, options: StreamOptions = DRAIN) -> None:
-    """Append each clean event of the feeds to its Silver table once."""
+    """Append each clean event of the feeds to its Silver table once, in its own batch however late it is."""
 
-    def paced(feed: Feed) -> Pacer:
-        load, sent = partial(load_feed, lake, feed), parse_instant("event_time")
-        return Pacer(raw[feed], f"{lake.root}/waiting/{feed.table}", options, load, sent)
+    def start(feed: Feed) -> StreamingQuery:
+        def load(batch: DataFrame, _: int) -> None:
+            load_feed(lake, feed, batch)
 
-    def start(feed: Feed, pacer: Pacer) -> StreamingQuery:
         appended = [lake.silver(feed), lake.rejected_rows(feed), lake.unmerged_hours(feed)]
-        return start_batches(raw[feed], f"{lake.root}/checkpoints/{feed.table}", options, pacer, appended)
+        return start_batches(raw[feed], f"{lake.root}/checkpoints/{feed.table}", options, load, appended)
 
-    pacers = [paced(feed) for feed in raw]
-    wait_for(*map(start, raw, pacers))
-    run_together(*(pacer.catch_up for pacer in pacers))
+    wait_for(*map(start, raw))
 
 
 def broker_to_gold(
     records: DataFrame, machines: DataFrame, lake: Lake, options: StreamOptions = DRAIN
 ) -> None:
     """Keep Bronze, Silver, the sensor rollup and Gold up to date from a stream of records."""
-    sent = parse_instant(F.get_json_object("payload", f"$.{wire_name('event_time')}"))
     merge = partial(merge_events, lake, machines=machines)
-    pacer = Pacer(records, f"{lake.root}/waiting/records", options, merge, sent)
-
-    def land_and_merge(batch: DataFrame, batch_id: int) -> None:
-        run_together(lambda: lake.bronze.append_new(batch, RECORD_KEY), lambda: pacer(batch, batch_id))
-
+    land = partial(lake.bronze.append_new, keys=RECORD_KEY)
     appended = [lake.bronze, lake.rejected_records, *map(lake.silver, FEEDS)]
-    wait_for(start_batches(records, f"{lake.root}/checkpoints/layers", options, land_and_merge, appended))
-    pacer.catch_up()
+    pacer = Pacer(records, f"{lake.root}/waiting/records", options, merge, *payload_stamps())
+    pacer.run(f"{lake.root}/checkpoints/layers", appended, land)

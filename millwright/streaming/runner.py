@@ -1,16 +1,22 @@
 """Starting streaming queries, pacing their late rows, and waiting for them."""
 
 import logging
-import time
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.clock import HOUR, bucket_no
-from millwright.functions.columns import ColumnOrName, is_true
+from millwright.functions.clock import SECOND, shifted
+from millwright.functions.columns import ColumnOrName, as_column, is_true
+from millwright.operators.frames import join_lookup, union_all
+from millwright.rules import LATE_SECONDS
+from millwright.session import materialize, run_together
 from millwright.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -20,19 +26,21 @@ _POLL_SECONDS = 0.1
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a streaming job runs. No option changes the table that it leaves when it stops.
+    """How a streaming job runs. No option changes the rows that it leaves when it stops.
 
     Attributes:
         every: The pause between batches of a live job, such as ``"1 minute"``. Without it, the job
             works off the input that is there and stops.
         files_per_batch: The most input files to take into one batch.
-        catch_up_after: The number of batches for which rows of long-closed hours may wait.
+        late_seconds: How far a row must lie behind its own machine's latest to count as a straggler.
+        catch_up_seconds: The longest that a straggler waits in a busy live job; 0 means not at all.
         compact_after: The number of batches after which the small files that they left are merged.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    catch_up_after: int = 15
+    late_seconds: int = LATE_SECONDS
+    catch_up_seconds: int = 300
     compact_after: int = 100
 
 
@@ -41,12 +49,14 @@ LIVE = StreamOptions(every="1 minute")
 
 
 class Pacer:
-    """Hands a batch's rows to ``absorb`` at once, but those of closed hours only now and then.
+    """Runs a stream whose current rows go to ``absorb`` at once, and whose stragglers go together.
 
-    A few stragglers can touch every hour of the last days, and would make each batch as costly as
-    those days. They wait in a table instead, so that they share one rebuild of their hours. An hour
-    counts as closed if most of the batch is at least two hours further. ``absorb`` must be safe to
-    repeat and indifferent to order.
+    A few stragglers can touch every minute of the last days, and would make each batch as costly as
+    those days. In a live job they wait in a table instead: until ``catch_up_seconds`` have passed since
+    the last catch-up, until the job finds no new input, or until it stops. A row is judged only against
+    the rows of its own machine in its batch, so no machine's clock delays another.
+
+    ``absorb`` must be safe to repeat and indifferent to order. It is never called twice at a time.
     """
 
     def __init__(
@@ -56,30 +66,63 @@ class Pacer:
         options: StreamOptions,
         absorb: Callable[[DataFrame], None],
         instant: ColumnOrName = "ts",
+        machine: ColumnOrName = "machine_id",
     ):
+        self._rows, self._options, self._absorb = rows, options, absorb
+        self._stamps = {"_sent": as_column(instant), "_sender": as_column(machine)}
         self._waiting = Table(rows.sparkSession, path, rows.schema)
-        self._absorb = absorb
-        self._hour = bucket_no(instant, HOUR)
-        # A job that takes all its input as one batch has nothing to wait for.
-        self._period = options.catch_up_after if options.every or options.files_per_batch else 1
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if (batch_id + 1) % self._period == 0:
-            self._absorb(batch.unionByName(self._waiting.read()))
-            self._waiting.clear()
+        self._holds_rows = self._waiting.exists() and not self._waiting.read().isEmpty()
+        self._caught_up_at: float | None = None
+        self._turn = Lock()
+
+    def __call__(self, batch: DataFrame) -> None:
+        """Take a batch. The first one after a start is taken whole, with whatever a stop left waiting."""
+        if not self._options.every or self._caught_up_at is None or self._is_overdue():
+            self.catch_up(batch)
+            return
+        stamped = batch.withColumns(self._stamps)
+        punctual = shifted(F.max("_sent"), -self._options.late_seconds * SECOND).alias("_punctual")
+        senders = stamped.groupBy("_sender").agg(punctual, F.min("_sent").alias("_earliest"))
+        lagging = materialize(senders.where("_earliest < _punctual").drop("_earliest"))
+        if lagging.isEmpty():
+            self._absorb(batch)
             return
-        earliest, usual = batch.agg(F.min(self._hour), F.percentile_approx(self._hour, 0.5)).first()
-        if usual is not None and earliest < usual - 1:
-            is_straggler = is_true(self._hour < usual - 1)
-            self._waiting.append(batch.where(is_straggler))
-            batch = batch.where(~is_straggler)
-        self._absorb(batch)
-
-    def catch_up(self) -> None:
-        """Absorb the rows that are still waiting."""
-        if self._waiting.exists() and not self._waiting.read().isEmpty():
-            self._absorb(self._waiting.read())
+        judged = materialize(join_lookup(stamped, lagging, "left", ["_sender"], "_sent", count=True))
+        is_straggler = is_true(F.col("_sent") < F.col("_punctual"))
+        self._waiting.append(judged.where(is_straggler))
+        self._holds_rows = True
+        self._absorb(judged.where(~is_straggler).select(*batch.columns))
+
+    def catch_up(self, *batches: DataFrame) -> None:
+        """Absorb the waiting rows, together with any batch."""
+        if self._holds_rows:
+            self._absorb(union_all([*batches, self._waiting.read()]))
             self._waiting.clear()
+        elif batches:
+            self._absorb(union_all(batches))
+        self._holds_rows, self._caught_up_at = False, monotonic()
+
+    def run(
+        self, checkpoint: str, appended: Sequence[Table] = (), *unpaced: Callable[[DataFrame], None]
+    ) -> None:
+        """Run the stream to its end. The ``unpaced`` steps get each whole batch at the same time."""
+
+        def on_batch(batch: DataFrame, _: int) -> None:
+            run_together(*(partial(step, batch) for step in (self, *unpaced)))
+
+        def between_batches() -> None:
+            if self._holds_rows and (self._is_overdue() or _has_no_input(query)):
+                with self._turn:
+                    self.catch_up()
+
+        query = start_batches(self._rows, checkpoint, self._options, on_batch, appended, self._turn)
+        wait_for(query, meanwhile=between_batches)
+        with self._turn:
+            self.catch_up()
+
+    def _is_overdue(self) -> bool:
+        since = self._caught_up_at
+        return since is not None and monotonic() - since >= self._options.catch_up_seconds
 
 
 def start_batches(
@@ -88,17 +131,20 @@ def start_batches(
     options: StreamOptions,
     on_batch: Callable[[DataFrame, int], None],
     appended: Sequence[Table] = (),
+    turn: AbstractContextManager = nullcontext(),
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``on_batch``, which must be safe to repeat.
 
-    The tables that it has ``appended`` to are compacted now and then, between two batches.
+    The tables that it has ``appended`` to are compacted now and then, between two batches. Both
+    happen inside ``turn``, a lock that other writers of the tables may share.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        on_batch(batch, batch_id)
-        if (batch_id + 1) % options.compact_after == 0:
-            for table in appended:
-                table.compact(min_writes=max(2, options.compact_after // 2))
+        with turn:
+            on_batch(batch, batch_id)
+            if (batch_id + 1) % options.compact_after == 0:
+                for table in appended:
+                    table.compact(min_writes=max(2, options.compact_after // 2))
 
     pace = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(**pace)
@@ -123,25 +169,30 @@ def run_paced(
     absorb: Callable[[DataFrame], None],
     appended: Sequence[Table] = (),
 ) -> None:
-    """Like ``run_batches`` through a ``Pacer``, which catches up before the job returns."""
-    pacer = Pacer(rows, f"{folder}/waiting", options, absorb)
-    run_batches(rows, folder, options, pacer, appended)
-    pacer.catch_up()
+    """Like ``run_batches``, through a ``Pacer``."""
+    Pacer(rows, f"{folder}/waiting", options, absorb).run(f"{folder}/checkpoint", appended)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. An error in one, or an interrupt, stops them all."""
+def wait_for(*queries: StreamingQuery, meanwhile: Callable[[], None] = lambda: None) -> None:
+    """Call ``meanwhile`` until all queries have ended. An error, or an interrupt, stops them all."""
     running = list(queries)
     try:
         while running:
             # An interrupt arrives cleanly during a sleep, but not during a wait inside the JVM.
-            time.sleep(_POLL_SECONDS)
+            sleep(_POLL_SECONDS)
             for ended in [query for query in running if not query.isActive]:
                 if error := ended.exception():
                     raise error
                 running.remove(ended)
+            meanwhile()
     except KeyboardInterrupt:
         logger.warning("Interrupted; the next start resumes after the last finished batch")
     finally:
         for query in queries:
             query.stop()
+
+
+def _has_no_input(query: StreamingQuery) -> bool:
+    """Whether the query has looked for input, and found none the last time."""
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]

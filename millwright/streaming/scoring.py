@@ -15,7 +15,7 @@ from millwright.operators.features import with_spec_ratios
 from millwright.schemas import READINGS
 from millwright.session import materialize
 from millwright.sources.tables import Table
-from millwright.streaming.runner import DRAIN, StreamOptions, run_paced
+from millwright.streaming.runner import DRAIN, StreamOptions, run_batches
 
 SCORE_SCHEMA = "metric_id string, machine_id string, ts timestamp, score double, predicted boolean"
 
@@ -44,12 +44,12 @@ def track_scores(
     detector = load_model(raw.sparkSession, PipelineModel, model_path)
     scores = Table(raw.sparkSession, f"{folder}/scores", SCORE_SCHEMA, "event_date", "ts")
 
-    def absorb(batch: DataFrame) -> None:
+    def absorb(batch: DataFrame, _: int) -> None:
         scored = score_readings(batch.dropDuplicates(READINGS.key), machines, detector)
         scores.append_new(materialize(scored), READINGS.key)
 
     recent = accepted_rows(raw.where(DateRange(date_of(since)).holds_text("event_time")), READINGS)
-    run_paced(recent.where(F.col("ts") >= F.lit(since)), folder, options, absorb, [scores])
+    run_batches(recent.where(F.col("ts") >= F.lit(since)), folder, options, absorb, [scores])
     return scores.read()
 
 

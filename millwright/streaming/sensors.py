@@ -1,22 +1,30 @@
 """Live sensor windows, alerts and fault episodes."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import HOUR, MINUTE, SECOND, bucket_no, shifted
+from millwright.functions.clock import SECOND, shifted
 from millwright.functions.columns import is_true
 from millwright.operators.anomalies import FAULT_KEY, flag_bursts, merge_bursts, over_limit_flags
 from millwright.operators.cleaning import accepted_rows
 from millwright.operators.frames import union_all
-from millwright.operators.rollups import ROLLUP_SCHEMA, SLIDING_MINUTES, sensor_rollup, sliding_means
+from millwright.operators.rollups import (
+    ROLLUP_SCHEMA,
+    SLIDING_MINUTES,
+    is_recomputed,
+    recomputed_windows,
+    sliding_means,
+)
 from millwright.operators.sensors import ALERT_KEY, distinct_alerts
 from millwright.rules import EPISODE_GAP_SECONDS, SENSORS, WARNING_SHARES
 from millwright.schemas import READINGS
 from millwright.session import materialize
-from millwright.sources.tables import Table, distinct_hours
+from millwright.sources.tables import Table, distinct_hours, touched_minutes
 from millwright.streaming.runner import DRAIN, StreamOptions, run_batches, run_paced
+from millwright.streaming.windows import WindowTable
 
 _READING_KEY_SCHEMA = "metric_id string, machine_id string, ts timestamp"
 ALERT_SCHEMA = (
@@ -30,13 +38,19 @@ EPISODE_SCHEMA = (
 
 
 def track_sensor_rollup(raw: DataFrame, folder: str, options: StreamOptions = DRAIN) -> DataFrame:
-    """Keep sensor statistics per machine in windows of 1, 5 and 60 minutes."""
+    """Keep sensor statistics per machine in windows of 1, 5 and 60 minutes.
+
+    A batch reads only the readings of the minutes that it touches, and merges the rest from stored windows.
+    """
     arrivals, readings = _stored_readings(raw, folder)
-    windows = Table(raw.sparkSession, f"{folder}/windows", ROLLUP_SCHEMA, "window_date", "window_start")
+    is_long = F.col("window_minutes") > 1
+    windows = WindowTable(raw.sparkSession, f"{folder}/windows", ROLLUP_SCHEMA, options, is_long)
 
     def absorb(batch: DataFrame) -> None:
         readings.append_new(batch, READINGS.key)
-        windows.overwrite_folders(sensor_rollup(readings.read(distinct_hours(batch))))
+        touched = touched_minutes(batch)
+        fresh = partial(recomputed_windows, readings=readings.during(touched), touched=touched)
+        windows.refresh(touched, is_recomputed(touched), fresh)
 
     run_paced(arrivals, folder, options, absorb, [readings])
     return windows.read()
@@ -45,16 +59,15 @@ def track_sensor_rollup(raw: DataFrame, folder: str, options: StreamOptions = DR
 def track_sliding_means(raw: DataFrame, folder: str, options: StreamOptions = DRAIN) -> DataFrame:
     """Keep five-minute moving means per machine, advancing every minute."""
     arrivals, readings = _stored_readings(raw, folder)
-    schema = sliding_means(readings.read(())).schema
-    windows = Table(raw.sparkSession, f"{folder}/windows", schema, "window_date", "window_start")
-    # A reading's windows may start in the hour before its own, and an hour's may end in the next.
-    first_and_last = F.explode(F.array(shifted("ts", (1 - SLIDING_MINUTES) * MINUTE), "ts")).alias("ts")
+    schema = sliding_means(readings.read(())).schema.toDDL()
+    windows = WindowTable(raw.sparkSession, f"{folder}/windows", schema, options)
 
     def absorb(batch: DataFrame) -> None:
         readings.append_new(batch, READINGS.key)
-        hours = distinct_hours(batch.select(first_and_last))
-        means = sliding_means(readings.read(hours | {hour + 1 for hour in hours}))
-        windows.overwrite_folders(means.where(bucket_no("window_start", HOUR).isin(hours)))
+        starts = touched_minutes(batch).widened(before=SLIDING_MINUTES - 1)
+        is_stale = starts.hold("window_start")
+        means = sliding_means(readings.during(starts.widened(after=SLIDING_MINUTES - 1)))
+        windows.refresh(starts, is_stale, lambda _: means.where(is_stale))
 
     run_paced(arrivals, folder, options, absorb, [readings])
     return windows.read()

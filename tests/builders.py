@@ -118,7 +118,9 @@ def write_plant(folder: Path, part: int = 0, **tables: list[dict]) -> str:
     for name, schema in INPUT_TABLES.items():
         table_dir = Path(folder, f"{name}.parquet")
         table_dir.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(tables.get(name, []), schema), table_dir / f"{part}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow_table(tables.get(name, []), schema), table_dir / "_incoming")
+        Path(table_dir, "_incoming").replace(table_dir / f"{part}.parquet")
     return str(folder)
 
 

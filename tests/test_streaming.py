@@ -16,7 +16,7 @@ from millwright.plans.plant import Plant
 from millwright.plans.sql import statement, statement_over_records
 from millwright.sources.tables import Table
 from millwright.streaming import ingestion, runner
-from millwright.streaming.runner import Pacer, StreamOptions
+from millwright.streaming.runner import StreamOptions
 from tests import awkward_plant
 from tests.builders import (
     DAY,
@@ -25,7 +25,6 @@ from tests.builders import (
     broker_record,
     data_files,
     event,
-    frame,
     inspection,
     machine,
     reading,
@@ -95,13 +94,13 @@ def second_batch_twice():
     """Repeat a batch, as Spark does when a job stops before it has recorded the batch."""
     start_batches = runner.start_batches
 
-    def start_repeating(rows, checkpoint, options, on_batch, appended):
+    def start_repeating(rows, checkpoint, options, on_batch, *others):
         def twice(batch, batch_id):
             on_batch(batch, batch_id)
             if batch_id == 1:
                 on_batch(batch, batch_id)
 
-        return start_batches(rows, checkpoint, options, twice, appended)
+        return start_batches(rows, checkpoint, options, twice, *others)
 
     with pytest.MonkeyPatch.context() as patch:
         for module in (runner, ingestion):
@@ -214,31 +213,12 @@ def test_one_late_row_leaves_the_files_of_other_hours_untouched(spark, tmp_path,
         history = delivery(*(hour * HOUR + minute * 60 for hour in range(7, 12) for minute in (10, 50)))
         parts = [history | {"machine_registry": [machine()]}, delivery(9 * HOUR + 1800)]
         before, after = (data_files(f"{folder}/out") for _ in run_in_parts(spark, job, folder, parts))
-        changed = {path.parent.name for path in before ^ after}
+        changed = {name for path in before ^ after for name in path.parts}
         assert {name for name in changed if name.startswith("utc_hour")} == {"utc_hour=9"}
 
     side_by_side(check)
 
 
-def test_stragglers_wait_for_their_turn_and_none_is_left_behind(spark, tmp_path):
-    def batch(*hours: int):
-        return frame(spark, "hour int, ts timestamp", [{"hour": n, "ts": at(n * HOUR)} for n in hours])
-
-    absorbed = []
-    options = StreamOptions(every="1 minute", catch_up_after=3)
-
-    def pacer():
-        path = f"{tmp_path}/waiting"
-        return Pacer(batch(), path, options, lambda rows: absorbed.append(rows_of(rows, "hour")))
-
-    for batch_id, hours in enumerate([(1, 8, 9, 9, 9000), (2, 9, 9), (3, 9, 9), (4, 9, 9)]):
-        pacer()(batch(*hours), batch_id)
-    for _ in range(2):
-        pacer().catch_up()
-    expected = [[8, 9, 9, 9000], [9, 9], [1, 2, 3, 9, 9], [9, 9], [4]]
-    assert [[hour for (hour,) in rows] for rows in absorbed] == expected
-
-
 def test_quality_alert_is_withdrawn_when_the_yield_recovers(spark, tmp_path):
     parts = [
         {"quality_events": [inspection(10, "nok")]},
