@@ -1,6 +1,6 @@
 """As-of join: what was the latest thing a machine reported at a given moment?"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import bucket_no
@@ -9,7 +9,7 @@ from millwright.operators.frames import union_all
 from millwright.operators.series import SLICE, per_machine, slice_width, sliced, up_to_here
 
 
-def asof_join(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
+def asof_join(rows: DataFrame, first_slice: Column | None = None, **lookups: DataFrame) -> DataFrame:
     """Add to each row, for each lookup, its machine's latest lookup row at or before ``ts``.
 
     All frames need ``machine_id`` and ``ts``. The match is a struct column named like the lookup,
@@ -18,11 +18,12 @@ def asof_join(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
 
     No pairs are formed. Both sides are sorted together per machine and slice of time, and each
     slice is seeded with the latest lookup rows of all earlier slices. Any number of lookups costs
-    ``rows`` one shuffle.
+    ``rows`` one shuffle. Rows from ``crowds.balanced`` must come with its ``first_slice``.
     """
     probes = sliced(rows).withColumn("_is_probe", F.lit(True))
     entries = union_all(_packed(lookup, name) for name, lookup in lookups.items())
-    entries = entries.withColumn(SLICE, bucket_no("ts", slice_width(rows)))
+    by_time = bucket_no("ts", slice_width(rows))
+    entries = entries.withColumn(SLICE, by_time if first_slice is None else first_slice)
     seeds = _slice_seeds(probes, entries, list(lookups))
     so_far = up_to_here(per_machine("ts", "_is_probe").inside)
     return (

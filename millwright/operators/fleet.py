@@ -10,6 +10,7 @@ from millwright.functions.columns import ColumnOrName, grouping_level, message,
 from millwright.functions.numbers import or_zero, ratio
 from millwright.functions.wear import wear
 from millwright.operators.counters import has_counter
+from millwright.operators.crowds import balanced
 from millwright.operators.frames import union_all
 from millwright.operators.quality import is_reject
 from millwright.operators.series import per_machine
@@ -155,7 +156,7 @@ def event_timeline(events: DataFrame, readings: DataFrame, inspections: DataFram
         ]
     )
     history = per_machine("ts", "kind", "id")
-    numbered = history.with_row_number(history.without_replays(timeline), "seq")
+    numbered = history.with_row_number(history.without_replays(balanced(timeline, history).rows), "seq")
     return numbered.select("machine_id", "seq", "ts", "kind", "id", "message", *SENSORS)
 
 

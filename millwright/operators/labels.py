@@ -16,18 +16,24 @@ from millwright.schemas import READINGS
 _LARGEST_INT = 2**31 - 1
 
 
+def episode_starts(episodes: DataFrame) -> DataFrame:
+    """The episodes that last any time, as an as-of lookup."""
+    lasting = episodes.where(F.col("end_ts") > F.col("start_ts"))
+    return lasting.select("machine_id", F.col("start_ts").alias("ts"), "log_id", "anomaly_type", "end_ts")
+
+
 def with_labels(
-    readings: DataFrame, episodes: DataFrame, events: DataFrame | None = None
+    readings: DataFrame,
+    episodes: DataFrame,
+    events: DataFrame | None = None,
+    first_slice: Column | None = None,
 ) -> DataFrame:
     """Add ``is_anomaly`` and the type, id and start of the logged episode covering each reading.
 
     A machine's episodes must not overlap. Given ``events``, the same pass adds ``status``.
+    ``first_slice`` is as for ``asof_join``.
     """
-    lookups = {
-        "episode": episodes.where(F.col("end_ts") > F.col("start_ts")).select(
-            "machine_id", F.col("start_ts").alias("ts"), "log_id", "anomaly_type", "end_ts"
-        )
-    }
+    lookups = {"episode": episode_starts(episodes)}
     covers = F.col("ts") < F.col("episode.end_ts")
     added = {
         "is_anomaly": is_true(covers),
@@ -38,7 +44,7 @@ def with_labels(
     if events is not None:
         lookups["report"] = status_reports(events)
         added["status"] = F.col("report.status")
-    return asof_join(readings, **lookups).withColumns(added).drop(*lookups)
+    return asof_join(readings, first_slice, **lookups).withColumns(added).drop(*lookups)
 
 
 def inject_faults(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import SECOND
 from millwright.functions.numbers import round_down
 from millwright.operators.frames import with_buckets
-from millwright.operators.series import CARRY, SLICE, before_here, per_machine
+from millwright.operators.series import CARRY, before_here, per_machine
 from millwright.rules import SENSORS
 from millwright.schemas import READINGS
 
@@ -21,9 +21,8 @@ def resample_readings(readings: DataFrame, step_seconds: int = 60, max_gap_secon
     history, step = per_machine("ts"), step_seconds * SECOND
     at, grid = F.unix_micros("ts"), F.col("_grid")
     instants = (
-        per_machine("ts", "metric_id")
-        .without_replays(readings.select(*READINGS.key, *SENSORS))
-        .groupBy(SLICE, "machine_id", "ts")
+        readings.dropDuplicates(READINGS.key)
+        .groupBy("machine_id", "ts")
         .agg(*(F.avg(sensor).alias(sensor) for sensor in SENSORS))
     )
 

@@ -83,7 +83,8 @@ class Series:
         """One of the rows at each place in the order, with ``SLICE``. Needs only the shuffle by slice.
 
         The smallest row wins. As that takes every column, all later uses of the result read the same
-        shuffle, whichever columns they need. Rows without a key or an instant are left out.
+        shuffle, whichever columns they need. Rows without a key or an instant are left out. Pass rows from
+        ``crowds.balanced``, which has removed any replays that would overfill a task.
         """
         # Joins would add this filter to some uses only, and so keep them from sharing the shuffle.
         placed = sliced(rows, self.order[0]).where(all_of(map(F.isnotnull, (SLICE, *self.keys))))

@@ -221,6 +221,12 @@ def status_reports(events: DataFrame) -> DataFrame:
     return events.select("machine_id", "ts", "event_id", "status")
 
 
+def decisive_reports(events: DataFrame) -> DataFrame:
+    """``status_reports`` with only the winner of each instant, so that no crowd of them is shuffled."""
+    winner = F.max(F.struct("event_id", "status")).alias("_winner")
+    return events.groupBy("machine_id", "ts").agg(winner).select("machine_id", "ts", "_winner.*")
+
+
 def with_status(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Add the ``status`` in force at each row's ``ts``, and when it was reported."""
     return asof_join(rows, report=status_reports(events)).select(
