@@ -1,3 +1,3 @@
 """Factory telemetry analytics on PySpark: effectiveness, reliability, faults and live tables."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

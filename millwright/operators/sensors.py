@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import HOUR, SECOND, micros_between, utc_date
@@ -10,13 +10,15 @@ from millwright.functions.columns import first_that_holds
 from millwright.functions.numbers import or_zero
 from millwright.operators.frames import join_lookup
 from millwright.operators.medians import histogram, middle_values
-from millwright.operators.series import per_machine, sliced
+from millwright.operators.series import Series, per_machine, sliced
 from millwright.operators.states import with_status
 from millwright.rules import SENSORS, WARNING_SHARES
 from millwright.schemas import READINGS
 from millwright.session import fits_in_a_broadcast
 
 ALERT_KEY = [*READINGS.key, "sensor"]
+ALL_CLEAR = "info"
+SENSOR_HISTORY = Series(("machine_id", "sensor"), ("ts", "metric_id"))
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -41,13 +43,20 @@ def sensor_alerts(
 
     ``shares`` names the sensors to watch, each with the share of its limit at which warnings begin.
     """
+    return sensor_levels(readings, machines, shares).where(F.col("alert_level") != ALL_CLEAR)
+
+
+def sensor_levels(
+    readings: DataFrame, machines: DataFrame, shares: Mapping[str, float] = WARNING_SHARES
+) -> DataFrame:
+    """Like ``sensor_alerts``, and with the level ``ALL_CLEAR`` for every other value of a watched sensor."""
 
     def alert(sensor: str, share: float) -> Column:
         value, limit = F.col(sensor), F.col(f"max_{sensor}")
         level = first_that_holds({"critical": value > limit, "warning": value >= share * limit})
         return F.struct(
             F.lit(sensor).alias("sensor"),
-            level.alias("alert_level"),
+            F.coalesce(level, F.lit(ALL_CLEAR)).alias("alert_level"),
             value.alias("sensor_value"),
             limit.alias("max_value"),
         )
@@ -56,10 +65,25 @@ def sensor_alerts(
     return (
         join_lookup(readings, sensor_limits(machines, shares))
         .select(*READINGS.key, F.inline(alerts))
-        .where(F.col("alert_level").isNotNull())
+        .where(F.col("sensor_value").isNotNull())
     )
 
 
+def level_changes(levels: DataFrame) -> DataFrame:
+    """The ``sensor_levels`` that differ from the one before, which is all clear at first.
+
+    A row that comes with a ``previous_level`` keeps it, so an earlier change can stand in for its past.
+    """
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        return {"_before": F.lag("alert_level", default=ALL_CLEAR).over(window)}
+
+    given = [name for name in levels.columns if name == "previous_level"]
+    linked = SENSOR_HISTORY.with_neighbours(levels, previous, before=1)
+    changes = linked.withColumn("previous_level", F.coalesce(*given, "_before")).drop("_before")
+    return changes.where(F.col("previous_level") != F.col("alert_level"))
+
+
 def distinct_alerts(
     readings: DataFrame, machines: DataFrame, shares: Mapping[str, float] = WARNING_SHARES
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.lake import consolidation, loads, merges
+from millwright.lake import audit, consolidation, loads, merges
 from millwright.lake.layout import Lake
 from millwright.operators.frames import union_all
 from millwright.operators.oee import oee_by_shift
@@ -109,6 +109,12 @@ def merge_records(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return merges.merge_and_compare(lake, plant.table("topic_records"), machines)
 
 
+def reconcile_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Account for every broker record per topic and day, and list where Bronze or Silver differ from that."""
+    plant, lake = Plant(spark, data_dir), Lake(spark, work_dir(spark, output_dir))
+    return audit.audit_lake(lake, plant.table("topic_records"), plant.machines)
+
+
 def consolidate_plant_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

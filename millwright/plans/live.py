@@ -16,7 +16,7 @@ from millwright.plans.plant import Plant
 from millwright.rules import WARNING_SHARES, WARNING_YIELD
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS
 from millwright.session import work_dir
-from millwright.streaming import fleet, ingestion, production, quality, sensors
+from millwright.streaming import fleet, ingestion, notices, production, quality, sensors
 from millwright.streaming.runner import DRAIN, StreamOptions
 
 
@@ -101,6 +101,15 @@ def stream_sensor_alerts(
     return sensors.raise_sensor_alerts(readings, plant.machines, folder, options, shares)
 
 
+def broker_alert_notices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = DRAIN
+) -> DataFrame:
+    """Publish a keyed record whenever a machine's alert is raised, changes its level or clears."""
+    plant, folder = Plant(spark, data_dir), _folder(spark, output_dir, "alert_notices")
+    records = plant.stream("topic_records", options)
+    return notices.publish_alert_notices(records, plant.machines, folder, options)
+
+
 def stream_anomaly_episodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = DRAIN
 ) -> DataFrame:

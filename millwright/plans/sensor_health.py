@@ -1,9 +1,11 @@
 """Jobs on sensor readings: their context, their gaps, and values that are out of line."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import envelopes, nominal, outliers, resampling, sensors
-from millwright.operators.states import with_progress
+from millwright.operators import charts, envelopes, nominal, outliers, resampling, sensors, stability
+from millwright.operators.states import is_running, with_progress
 from millwright.plans.plant import Plant
 from millwright.rules import SENSORS, WARNING_SHARES
 from millwright.schemas import READINGS
@@ -73,3 +75,19 @@ def energy_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy drawn per machine, day and status, which shows what is spent while not producing."""
     plant = Plant(spark, data_dir)
     return sensors.energy_by_state(plant.readings, plant.events)
+
+
+def sensor_control_chart(
+    spark: SparkSession, data_dir: str, allowance: float = 0.5, limit: float = 5.0
+) -> DataFrame:
+    """Creep in heat or vibration that wear does not explain, per production run, and the notice it gave."""
+    plant = Plant(spark, data_dir)
+    return charts.control_charts(plant.readings, plant.intervals, plant.episodes, allowance, limit)
+
+
+def model_input_drift(
+    spark: SparkSession, data_dir: str, *, split: datetime, limit: float = stability.DRIFT_LIMIT
+) -> DataFrame:
+    """Whether each day's running sensor values still resemble those before the split, per machine type."""
+    plant = Plant(spark, data_dir)
+    return stability.input_drift(plant.readings_with_status.where(is_running()), plant.machines, split, limit)

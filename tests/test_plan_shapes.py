@@ -32,7 +32,8 @@ def test_job_neither_pairs_rows_nor_gathers_them_nor_forces_a_broadcast(
     def check(job):
         session = spark.newSession()
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        plan = physical_plan(job(session, awkward_dir))
+        split = {"split": at(72 * HOUR)} if "split" in job.__annotations__ else {}
+        plan = physical_plan(job(session, awkward_dir, **split))
         assert not re.findall("Cartesian|Broadcast|SinglePartition|BatchEvalPython", plan)
 
     side_by_side(check)
