@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import computed_once
+from millwright.llm.text import let
 
 BLOCKS, BLOCK_BITS = 4, 32
 
@@ -34,15 +35,18 @@ _LOOK_AHEAD = 10
 # Lines that meet by chance have hardly any other voter in common. Similar ones must have this share of
 # what typos spread evenly over the line would leave.
 _LEAST_SURVIVORS = 0.6
+# Unrelated texts differ in at least this share of their characters. What two lines share may reach this many
+# of the usual gaps between their common voters beyond the outermost ones.
+_UNRELATED_EDITS, _GAPS_OF_DOUBT = 0.7, 5
 
 
 def sketches(lines: DataFrame, extra_width: float = 0) -> DataFrame:
     """For each ``node`` with its ``length`` and ``line``: its SimHash ``blocks``, and its voters.
 
-    The voters are ``grams`` at ``starts``. Their mean ``width`` is about three characters in a line of 20 and
-    six in one of 250, plus ``extra_width``.
+    The voters are ``grams`` at ``starts``. Their mean ``width`` is four characters in a line of 32 and eight
+    in one of 1,024, plus ``extra_width``.
     """
-    width = _WIDTH_PER_DOUBLING * (F.log2("length") - 0.5) + extra_width
+    width = _WIDTH_PER_DOUBLING * F.log2("length") + extra_width
     voters = _voters(lines.select("node", "length", "line").repartition("node").withColumn("width", width))
     ballots = {f"ballot_{block}": F.xxhash64("gram", F.lit(block)) for block in range(BLOCKS)}
     votes = (
@@ -97,11 +101,36 @@ def buckets(sketched: DataFrame, voter_pairs: int, part: int = 0, parts: int = 1
 
 
 def resemble(a: Column, b: Column, min_similarity: float) -> Column:
-    """Whether two sketches, as structs, agree in a block or in enough voters to be worth verifying."""
+    """Whether two sketches, as structs, agree in a block or else in enough voters to be worth verifying.
+
+    Those voters must also reach far enough towards both ends, unlike those of a quoted passage.
+    """
+    width, length = (F.greatest(a[name], b[name]) for name in ("width", "length"))
     fewest = F.least(*(F.size(F.array_distinct(sketch["grams"])) for sketch in (a, b)))
-    needed = F.floor(_LEAST_SURVIVORS * fewest * F.pow(min_similarity, F.greatest(a["width"], b["width"])))
-    common = F.size(F.array_intersect(a["grams"], b["grams"]))
-    return F.arrays_overlap(a["blocks"], b["blocks"]) | (common >= needed)
+    needed = F.floor(_LEAST_SURVIVORS * fewest * F.pow(min_similarity, width))
+
+    def suffice(common: Column) -> Column:
+        def are_short(margins: Column) -> Column:
+            outside = margins[0] + margins[1]
+            gap = (length - outside) / F.greatest(F.size(common) - 1, F.lit(1))
+            unrelated = outside - _STRIDE * width - _GAPS_OF_DOUBT * gap
+            return _UNRELATED_EDITS * unrelated <= (1 - min_similarity) * length
+
+        widest = F.zip_with(_margins(a, common), _margins(b, common), lambda x, y: F.greatest(x, y))
+        return (F.size(common) >= needed) & let(widest, are_short)
+
+    share_a_block = F.arrays_overlap(a["blocks"], b["blocks"])
+    return share_a_block | let(F.array_intersect(a["grams"], b["grams"]), suffice)
+
+
+def _margins(sketch: Column, grams: Column) -> Column:
+    """How many characters of a line stand before the first of these voters, and from the last on."""
+
+    def start_if_among(gram: Column, start: Column) -> Column:
+        return F.when(F.array_contains(grams, gram), start)
+
+    starts = F.zip_with(sketch["grams"], sketch["starts"], start_if_among)
+    return let(starts, lambda own: F.array(F.array_min(own), sketch["length"] - F.array_max(own)))
 
 
 def _voters(lines: DataFrame) -> DataFrame:

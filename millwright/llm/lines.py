@@ -28,22 +28,23 @@ _KEY = ["key_high", "key_low"]
 _PLACE = ["doc_id", "line_no"]
 
 # Buckets are searched in passes, so that only one pass's shuffle is on disk at a time.
-_PASSES = 3
+_PASSES = 4
 # Larger buckets are cut into tiles. Their sizes are estimated from one line in so many.
 _TILE_MEMBERS = 512
 _SAMPLING = 64
 
 
 def repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, voter_pairs: int = 28, extra_width: float = 0
+    docs: DataFrame, min_similarity: float = 0.8, voter_pairs: int = 34, extra_width: float = 0
 ) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of each line to remove, with ``kept_doc_id`` and ``kept_line_no``.
 
     Similarity is one minus the Levenshtein distance of the normalised lines over the longer one's length.
     Every link is verified. Lines whose SimHashes differ in at most three bits are always compared, and
-    others if they share one of their ``voter_pairs``; more pairs find more of those at the threshold.
-    Unrelated lines meet by chance with the square of the corpus. Each unit of ``extra_width`` makes that
-    some fifty times rarer, and loses some of the lines that have a typo in most words.
+    others if they share one of their ``voter_pairs`` and their sketches resemble each other; more pairs
+    find more of those at the threshold. Unrelated lines meet by chance with the square of the corpus. Each
+    unit of ``extra_width`` makes that some fifty times rarer, and loses some of the lines that have a typo
+    in most words. A crowd of lines that just miss the threshold is compared pair by pair, in tiles.
 
     The smallest id, and then the smallest line number, stays. Lines without a letter or digit always
     stay. Rows without an id take no part, and a repeated row does not count as a repeat of its lines.
@@ -57,7 +58,7 @@ def repeated_lines(
         lines = store(_distinct(occurrences), compression="zstd")
         sketched = store(sketches(lines, extra_width))
         members = _sharing_a_bucket(sketched, voter_pairs, store)
-        groups = _similar_groups(members, partial(_verified, lines, sketched, min_similarity), store)
+        groups = _similar_groups(members, partial(_verified, lines, sketched, min_similarity, store), store)
         keepers = _keepers(lines, groups, store)
         store.release(lines, sketched)
         surplus = occurrences.join(keepers, _KEY).where(F.struct(*_PLACE) != F.col("kept"))
@@ -139,7 +140,9 @@ def _sharing_a_bucket(sketched: DataFrame, voter_pairs: int, store: Store) -> Da
     return reduce(DataFrame.unionByName, map(searched, range(_PASSES)))
 
 
-def _verified(lines: DataFrame, sketched: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFrame:
+def _verified(
+    lines: DataFrame, sketched: DataFrame, min_similarity: float, store: Store, pairs: DataFrame
+) -> DataFrame:
     """The similar ones among pairs of nodes ``a`` and ``b``, which come with their lengths."""
     limit = allowed_edits(F.col("length_a"), F.col("length_b"), min_similarity)
     is_possible = (F.col("a") != F.col("b")) & (F.abs(F.col("length_a") - F.col("length_b")) <= limit)
@@ -149,8 +152,8 @@ def _verified(lines: DataFrame, sketched: DataFrame, min_similarity: float, pair
         both = rows.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
         return both.where(test(F.col("of_a"), F.col("of_b"))).select(*rows.columns)
 
-    digests = sketched.select("node", F.struct("blocks", "grams", "width"))
-    likely = passing(pairs, digests, partial(resemble, min_similarity=min_similarity))
+    digests = sketched.select("node", F.struct("*"))
+    likely = store(passing(pairs, digests, partial(resemble, min_similarity=min_similarity)))
     return passing(likely, lines.select("node", "line"), partial(within_edits, limit=F.col("limit")))
 
 

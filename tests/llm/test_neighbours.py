@@ -62,7 +62,6 @@ def test_the_defaults_skip_most_products_and_blocks_of_clustered_vectors(spark,
     firsts = found.where("query_id < 1000").orderBy("query_id", "rank").toArrow()["vec_id"]
     assert firsts.to_pylist() == np.argsort(-scores, kind="stable")[:, :20].ravel().tolist()
     asked = len(points[::20])
-    print(effort.products.value / asked / rows, effort.visits.value / asked)
     assert effort.products.value < asked * rows / 5 and effort.visits.value <= most_visits * asked
 
 

@@ -114,6 +114,5 @@ def test_held_out_documents_of_the_larger_sample(spark, sample_dir):
     scored = queries.toxicity_scores(spark, str(folder)).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     outcomes = [(row.predicted, toxic[row.doc_id]) for row in scored if row.held_out and row.doc_id in toxic]
-    print(outcomes.count((1, 1)), outcomes.count((0, 1)), outcomes.count((1, 0)))
     assert outcomes.count((1, 1)) >= 0.85 * sum(label for _, label in outcomes)
     assert outcomes.count((1, 0)) <= 0.005 * len(outcomes)
