@@ -73,7 +73,7 @@ def sketches(lines: DataFrame, extra_width: float = 0) -> DataFrame:
 def buckets(sketched: DataFrame, voter_pairs: int, part: int = 0, parts: int = 1) -> DataFrame:
     """``bucket``, ``node`` and ``length`` for each block of a sketch and about so many of its pairs.
 
-    The buckets can be had in several ``parts``, each of them whole in one.
+    Beyond some 60 pairs, ever fewer are added. The buckets can be had in ``parts``, each whole in one.
     """
     length, number, ahead = F.col("length"), F.col("number"), F.col("ahead")
     first, second = F.col("first"), F.get("grams", number + ahead).cast("long")

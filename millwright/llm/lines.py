@@ -5,8 +5,7 @@ A line is normalised to its lower-cased runs of letters and digits. Lines that s
 first occurrence stays.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,7 +57,7 @@ def repeated_lines(
         lines = store(_distinct(occurrences), compression="zstd")
         sketched = store(sketches(lines, extra_width))
         members = _sharing_a_bucket(sketched, voter_pairs, store)
-        groups = _similar_groups(members, partial(_verified, lines, sketched, min_similarity, store), store)
+        groups = _similar_groups(members, lines, sketched, min_similarity, store)
         keepers = _keepers(lines, groups, store)
         store.release(lines, sketched)
         surplus = occurrences.join(keepers, _KEY).where(F.struct(*_PLACE) != F.col("kept"))
@@ -140,52 +139,55 @@ def _sharing_a_bucket(sketched: DataFrame, voter_pairs: int, store: Store) -> Da
     return reduce(DataFrame.unionByName, map(searched, range(_PASSES)))
 
 
-def _verified(
-    lines: DataFrame, sketched: DataFrame, min_similarity: float, store: Store, pairs: DataFrame
+def _similar_groups(
+    members: DataFrame, lines: DataFrame, sketched: DataFrame, min_similarity: float, store: Store
 ) -> DataFrame:
-    """The similar ones among pairs of nodes ``a`` and ``b``, which come with their lengths."""
-    limit = allowed_edits(F.col("length_a"), F.col("length_b"), min_similarity)
-    is_possible = (F.col("a") != F.col("b")) & (F.abs(F.col("length_a") - F.col("length_b")) <= limit)
-    pairs = pairs.where(is_possible).withColumn("limit", limit).drop("length_a", "length_b").distinct()
-
-    def passing(rows: DataFrame, values: DataFrame, test: Callable[[Column, Column], Column]) -> DataFrame:
-        both = rows.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
-        return both.where(test(F.col("of_a"), F.col("of_b"))).select(*rows.columns)
-
-    digests = sketched.select("node", F.struct("*"))
-    likely = store(passing(pairs, digests, partial(resemble, min_similarity=min_similarity)))
-    return passing(likely, lines.select("node", "line"), partial(within_edits, limit=F.col("limit")))
-
-
-def _similar_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], store: Store) -> DataFrame:
     """The components that verifying all pairs in each bucket would give, without forming those pairs.
 
     Members are first compared with their pivot, which connects a crowd of near copies in linear time.
     Then only those outside a bucket's largest group are compared with those of other groups.
     """
+    limit = allowed_edits(F.col("length_a"), F.col("length_b"), min_similarity)
+    is_possible = (F.col("a") != F.col("b")) & (F.abs(F.col("length_a") - F.col("length_b")) <= limit)
+    is_likely = is_possible & resemble(F.col("sketch_a"), F.col("sketch_b"), min_similarity)
+    packed = sketched.select("node", F.struct("*").alias("sketch"))
+
+    def with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+        of_a, of_b = (values.select("node", name).toDF(end, f"{name}_{end}") for end in "ab")
+        return pairs.join(of_a, "a").join(of_b, "b")
+
+    def verified(pairs: DataFrame, *carried: str) -> DataFrame:
+        likely = store(pairs.where(is_likely).select("a", "b", limit.alias("limit"), *carried).distinct())
+        worded = with_both(likely, lines, "line")
+        return worded.where(within_edits(F.col("line_a"), F.col("line_b"), F.col("limit")))
+
     with_pivots = members.select("pivot.*", "node", "length").toDF("a", "length_a", "b", "length_b")
-    groups = connected_components(verify(with_pivots), store)
+    first_pairs = with_both(with_pivots.where(is_possible).distinct(), packed, "sketch")
+    groups = connected_components(verified(first_pairs), store)
 
     followers = members.where("NOT is_pair AND node != pivot.node").select("bucket", "node", "length")
     placed = store(relabel(followers.withColumn("group", F.col("node")), "group", groups))
-    bridges = verify(_open_pairs(placed, store)).select("group_a", "group_b").toDF("a", "b")
-    merged = connected_components(bridges, store)
+    bridges = verified(_open_pairs(placed, packed, store), "group_a", "group_b")
+    merged = connected_components(bridges.select("group_a", "group_b").toDF("a", "b"), store)
     return relabel(groups, "component", merged).unionByName(merged).dropDuplicates(["node"])
 
 
-def _open_pairs(placed: DataFrame, store: Store) -> DataFrame:
-    """The members outside their bucket's largest group, each with those of other groups, tile by tile."""
+def _open_pairs(placed: DataFrame, packed: DataFrame, store: Store) -> DataFrame:
+    """The members outside their bucket's largest group, each with those of other groups, tile by tile.
+
+    Members bring their sketches along, so a pair that these rule out never leaves its task.
+    """
     sizes = placed.groupBy("bucket", "group").count().groupBy("bucket")
     summary = sizes.agg(
         F.max_by("group", "count").alias("largest"),
         F.ceil(F.sum("count") / _TILE_MEMBERS).alias("tiles"),
         F.count("*").alias("groups"),
     )
-    mixed = store(placed.join(store(summary.where("groups > 1")), "bucket"))
+    mixed = store(placed.join(store(summary.where("groups > 1")), "bucket").join(packed, "node"))
 
     def side(rows: DataFrame, end: str, tile: Column) -> DataFrame:
-        chosen = rows.select("bucket", "largest", tile, "node", "length", "group")
-        return chosen.toDF("bucket", "largest", "tile", end, f"length_{end}", f"group_{end}")
+        chosen = rows.select("bucket", "largest", tile, "node", "length", "group", "sketch")
+        return chosen.toDF("bucket", "largest", "tile", end, f"length_{end}", f"group_{end}", f"sketch_{end}")
 
     strays = side(mixed.where("group != largest"), "a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     others = side(mixed, "b", F.pmod(F.xxhash64("node"), F.col("tiles")))
