@@ -18,10 +18,13 @@ from millwright.functions.clock import (
 from millwright.functions.columns import ColumnOrName, as_column, look_up
 from millwright.functions.numbers import or_zero, ratio
 from millwright.operators.asof import asof_join
+from millwright.operators.crowds import balanced
 from millwright.operators.frames import join_lookup, union_all, with_buckets
-from millwright.operators.series import CARRY, before_here, per_machine, sliced, throughout
+from millwright.operators.series import CARRY, SLICE, before_here, per_machine, sliced, throughout
 from millwright.operators.shifts import SHIFT_KEY, UTC, daily_shifts, with_overlapping_shifts
 
+EVENT_HISTORY = per_machine("ts", "event_id")
+
 
 def duration_us() -> Column:
     """The length of an interval row in whole microseconds, for exact sums."""
@@ -75,13 +78,14 @@ def state_intervals(events: DataFrame, carried: Sequence[str] = ("reason",)) ->
 
     Runs of equal status are found within each slice of time, which discards most events after a
     single shuffle. A slice's first run is then dropped if it only continues the previous slice.
+    Replays make no difference, as they change no status.
     """
-    history = per_machine("ts", "event_id")
-    inside = history.inside
+    inside = EVENT_HISTORY.inside
     opening = F.struct("ts", "status")
     is_change = ~F.col("_before").eqNullSafe(F.col("status"))
     runs = (
-        sliced(events.select("machine_id", "ts", "event_id", "status", *carried))
+        sliced(events)
+        .select("machine_id", SLICE, "ts", "event_id", "status", *carried)
         .withColumns(
             {"_before": F.lag("status").over(inside), "_seen": F.max("ts").over(throughout(inside))}
         )
@@ -93,7 +97,7 @@ def state_intervals(events: DataFrame, carried: Sequence[str] = ("reason",)) ->
         status_before = F.lag("_closing_status").over(slices)
         continues = status_before.eqNullSafe(F.col("status"))
         first_change = F.when(continues, F.col("_after")).otherwise(opening)
-        later_slices = before_here(slices.orderBy(F.desc("ts")))
+        later_slices = before_here(slices.orderBy(F.desc(SLICE)))
         begun_earlier = F.sum(F.col("_runs") - continues.cast("int")).over(before_here(slices))
         return F.struct(
             status_before.alias("before"),
@@ -105,7 +109,7 @@ def state_intervals(events: DataFrame, carried: Sequence[str] = ("reason",)) ->
     carry = F.col(CARRY)
     end = F.coalesce("_after.ts", carry["seen"])
     return (
-        history.with_carry(runs, {"_runs": F.count("*"), "_closing_status": F.last("status")}, seam)
+        EVENT_HISTORY.with_carry(runs, {"_runs": F.count("*"), "_closing_status": F.last("status")}, seam)
         .withColumns(
             {
                 "_before": F.coalesce("_before", carry["before"]),
@@ -128,6 +132,11 @@ def state_intervals(events: DataFrame, carried: Sequence[str] = ("reason",)) ->
     )
 
 
+def balanced_intervals(events: DataFrame, carried: Sequence[str] = ("reason",)) -> DataFrame:
+    """``state_intervals`` after a narrow counting scan, so that no stuck clock or replay overfills a task."""
+    return state_intervals(balanced(events, EVENT_HISTORY).rows, carried)
+
+
 def split_intervals(intervals: DataFrame, width: int = HOUR) -> DataFrame:
     """Cut intervals at the edges of UTC windows of ``width`` microseconds, keeping total time."""
     start_us, end_us = F.unix_micros("start_ts"), F.unix_micros("end_ts")

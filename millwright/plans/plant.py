@@ -12,7 +12,7 @@ from millwright.operators.labels import with_labels
 from millwright.operators.production import production_signals
 from millwright.operators.registry import machine_dimension
 from millwright.operators.sensors import distinct_alerts
-from millwright.operators.states import state_intervals, with_status
+from millwright.operators.states import balanced_intervals, with_status
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, Feed
 from millwright.sources.console import fault_episodes
 from millwright.sources.inputs import has_input, read_input
@@ -84,7 +84,7 @@ class Plant:
     @cached_property
     def intervals(self) -> DataFrame:
         """The machines' state intervals."""
-        return state_intervals(self.events)
+        return balanced_intervals(self.accepted(EVENTS))
 
     @cached_property
     def deltas(self) -> DataFrame:

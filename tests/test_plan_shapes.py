@@ -43,7 +43,7 @@ def test_job_neither_pairs_rows_nor_gathers_them_nor_forces_a_broadcast(
     "job, shuffles",
     [
         (effectiveness.oee_local_shifts, 3),
-        (machine_states.state_intervals, 4),
+        (machine_states.state_intervals, 3),
         (fleet_reports.fleet_snapshot, 1),
         (sensor_health.sensor_alerts, 1),
     ],
