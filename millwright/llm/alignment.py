@@ -7,9 +7,9 @@ inside the other, so the two directions together give all links. Where both side
 
 import json
 import os
-import re
 from array import array
 from collections.abc import Iterable, Sequence
+from itertools import islice
 from operator import invert
 from pathlib import Path
 
@@ -32,8 +32,7 @@ from millwright.operators.frames import join_lookup
 DEFAULT_BYTE_MODEL = "byte_bpe_50k.json"
 
 _SPACE = "▁"
-# No token of either side reaches across a space that follows a word, so the parts between encode alone.
-_CUT = re.compile(r" (?<=\S )")
+_LAST_BLANK = 0x3000
 _CACHED_CHARACTERS = 1 << 22
 _ID_BITS = 32
 # What precedes an id inside one side of a group, at side B, at a further group, and at a text's first.
@@ -71,35 +70,56 @@ class TokenizerPair:
         # Every id after every separator, so that the text of many groups is a single lookup.
         ids = range(max(map(len, self._surfaces)))
         self.written = pa.array([f"{mark}{n}" for n in ids for mark in _MARKS], pa.large_string())
-        self._forget()
+        self._ends_blank = _blank_endings()
+        # Side B adds no space to an empty text, which is what a space at the end of a text leaves it.
+        space = _packed(self._a.encode(" ", add_special_tokens=False).ids, [self._b.piece_to_id(_SPACE)])
+        self._known, self._characters = {" ": space}, 0
 
     def encode(self, texts: Sequence[str]) -> list[pa.ListArray]:
         """Both sides' ids of a space and each text. Neither has any unless both spell exactly that."""
-        if self._characters > _CACHED_CHARACTERS:
-            self._forget()
-        cut = [_CUT.split(text) if text else () for text in texts]
-        self._learn(list(set().union(*cut).difference(self._known)))
-        packed = [b"".join(map(self._known.__getitem__, parts)) for parts in cut]
+        self._make_room()
+        expected = pa.array([f" {text}".encode() if text else b"" for text in texts], pa.large_binary())
+        parts, per_text = self._cut(expected)
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
+        self._learn([part for part in distinct if part not in self._known])
+        of_distinct = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        packed = _joined(of_distinct.take(parts.indices), per_text).to_pylist()
         mixed = np.frombuffer(b"".join(packed), np.int32)
         doc = np.arange(len(texts)).repeat([len(own) // mixed.itemsize for own in packed])
         sides = [
             (ids[ids >= 0], np.bincount(doc[ids >= 0], minlength=len(texts))) for ids in (mixed, ~mixed)
         ]
-        expected = pa.array([f" {text}".encode() for text in texts], pa.large_binary())
         spelled = (_joined(own.take(ids), sizes) for own, (ids, sizes) in zip(self._surfaces, sides))
         is_faithful = np.all([pc.equal(side, expected) for side in spelled], axis=0)
         return [list_column(ids[is_faithful.repeat(sizes)], sizes * is_faithful) for ids, sizes in sides]
 
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts in parts that begin with a space, and how many each has.
+
+        No token of either side reaches across a space that follows a word, so the parts encode alone.
+        """
+        _, offsets, content = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        codes = np.frombuffer(content, np.uint8, bounds[-1])
+        spaces = np.flatnonzero(codes == ord(" "))
+        is_cut = np.zeros(len(codes) + 1, bool)
+        is_cut[spaces] = ~self._ends_blank[codes[spaces - 2], codes[spaces - 1]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+        return parts.dictionary_encode(), np.diff(cuts.searchsorted(bounds))
+
     def _learn(self, parts: list[str]) -> None:
-        encodings = self._a.encode_batch_fast([f" {part}" for part in parts], add_special_tokens=False)
-        a_ids, b_ids = (encoding.ids for encoding in encodings), self._b.encode(parts, num_threads=1)
+        a_ids = (encoding.ids for encoding in self._a.encode_batch_fast(parts, add_special_tokens=False))
+        b_ids = self._b.encode([part[1:] for part in parts], num_threads=1)
         self._known.update(zip(parts, map(_packed, a_ids, b_ids)))
         self._characters += sum(map(len, parts))
 
-    def _forget(self) -> None:
-        # Side B adds no space to an empty part, which is what a space at the end of a text leaves.
-        space = _packed(self._a.encode(" ", add_special_tokens=False).ids, [self._b.piece_to_id(_SPACE)])
-        self._known, self._characters = {"": space}, 0
+    def _make_room(self) -> None:
+        """Forget the parts that were learned last. Frequent ones come early, and so stay."""
+        while self._characters > _CACHED_CHARACTERS:
+            self._known = dict(islice(self._known.items(), (len(self._known) + 1) // 2))
+            self._characters = sum(map(len, self._known))
 
 
 def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: str | None = None) -> DataFrame:
@@ -164,6 +184,15 @@ def with_link_support(aligned: DataFrame, max_broadcast_pairs: int = 1_000_000)
         return keep(supported.select("own.*", *(or_zero(name).alias(name) for name in weights)))
 
 
+def _blank_endings() -> np.ndarray:
+    """For any two bytes, whether the UTF-8 of a white-space character can end with them."""
+    endings = np.zeros((256, 256), bool)
+    for blank in filter(str.isspace, map(chr, range(_LAST_BLANK + 1))):
+        *before, last = blank.encode()
+        endings[before[-1] if before else slice(None), last] = True
+    return endings
+
+
 def _packed(a_ids: list[int], b_ids: list[int]) -> bytes:
     """Both sides in one value, so that a part is looked up once. The ids of side B are inverted."""
     return array("i", [*a_ids, *map(invert, b_ids)]).tobytes()

@@ -80,6 +80,14 @@ def test_tokens_links_and_groups(spark):
         assert sorted(zip(row.pairs, row.pair_links)) == sorted(pairs.items())
 
 
+def test_a_full_cache_changes_no_token(monkeypatch):
+    monkeypatch.setattr(alignment, "_CACHED_CHARACTERS", 40)
+    byte_model = model_file(alignment.DEFAULT_BYTE_MODEL).read_text(encoding="utf-8")
+    tokenizers = alignment.TokenizerPair(byte_model, model_file(alignment.DEFAULT_MODEL).read_bytes())
+    for text in ["", "x" * 100, "ends with a space ", " ", *(text for _, text in awkward_texts(300))]:
+        assert [side[0].as_py() for side in tokenizers.encode([text])] == list(plain_alignment(text)[:2])
+
+
 def test_support_is_the_same_without_a_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
