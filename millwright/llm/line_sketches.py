@@ -93,9 +93,9 @@ def buckets(sketched: DataFrame, voter_pairs: int, part: int = 0, parts: int = 1
     return (
         sketched.withColumn("closeness", closeness)
         .select("*", F.posexplode(firsts).alias("number", "first"))
-        .where(F.pmod(F.coalesce(first, F.lit(0)), F.lit(parts)) == part)
+        .where(F.pmod(F.coalesce(first, F.lit(part)), F.lit(parts)) == part)
         .withColumn("ahead", F.explode(F.lit(list(range(_LOOK_AHEAD)))))
-        .where(F.when(first.isNull(), ahead < BLOCKS).otherwise(is_drawn))
+        .where(F.when(first.isNull(), (ahead < BLOCKS) & (ahead % parts == part)).otherwise(is_drawn))
         .select(bucket.alias("bucket"), "node", "length")
     )
 

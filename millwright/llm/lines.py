@@ -57,9 +57,14 @@ def repeated_lines(
         lines = store(_distinct(occurrences), compression="zstd")
         sketched = store(sketches(lines, extra_width))
         members = _sharing_a_bucket(sketched, voter_pairs, store)
-        groups = _similar_groups(members, lines, sketched, min_similarity, store)
-        keepers = _keepers(lines, groups, store)
-        store.release(lines, sketched)
+        met, places = store(members.select("node").distinct()), store(lines.drop("line"))
+        # Most lines meet no other. Each wide table is cut down and freed before the next is shuffled.
+        met_lines = store(lines.select("node", "line").join(met, "node", "semi"))
+        store.release(lines)
+        met_sketches = store(sketched.join(met, "node", "semi"))
+        store.release(sketched)
+        groups = _similar_groups(members, met_lines, met_sketches, min_similarity, store)
+        keepers = _keepers(places, groups, store)
         surplus = occurrences.join(keepers, _KEY).where(F.struct(*_PLACE) != F.col("kept"))
         return keep(surplus.select(*_PLACE, *(F.col("kept")[name].alias(f"kept_{name}") for name in _PLACE)))
 
@@ -154,7 +159,8 @@ def _similar_groups(
 
     def with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
         of_a, of_b = (values.select("node", name).toDF(end, f"{name}_{end}") for end in "ab")
-        return pairs.join(of_a, "a").join(of_b, "b")
+        # The shuffle by b spreads a pivot's comparisons over the tasks, as a broadcast would not.
+        return pairs.join(of_a, "a").join(of_b.hint("merge"), "b")
 
     def verified(pairs: DataFrame, *carried: str) -> DataFrame:
         likely = store(pairs.where(is_likely).select("a", "b", limit.alias("limit"), *carried).distinct())
@@ -183,7 +189,8 @@ def _open_pairs(placed: DataFrame, packed: DataFrame, store: Store) -> DataFrame
         F.ceil(F.sum("count") / _TILE_MEMBERS).alias("tiles"),
         F.count("*").alias("groups"),
     )
-    mixed = store(placed.join(store(summary.where("groups > 1")), "bucket").join(packed, "node"))
+    mixed = placed.join(store(summary.where("groups > 1")), "bucket")
+    mixed = store(mixed.join(packed.hint("merge"), "node"))
 
     def side(rows: DataFrame, end: str, tile: Column) -> DataFrame:
         chosen = rows.select("bucket", "largest", tile, "node", "length", "group", "sketch")
