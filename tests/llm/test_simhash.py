@@ -68,3 +68,11 @@ def test_a_long_chain_and_a_hub_take_few_steps(spark):
         )
         assert_same(found, [(n, 0) for n in range(3001)] + [(n, 5000) for n in [*range(5000, 8000), 9000]])
     assert len(written) < 50
+
+
+def test_signatures_are_not_broadcast_however_small_their_stored_tiles_are(spark):
+    prints = spark.range(500).selectExpr("xxhash64(id) AS fingerprint", "id AS component_id")
+    with scratch(spark) as store:
+        pairs = simhash._neighbouring_tiles(store(simhash._tiles(prints, 2, 1024, store)))
+        pairs.collect()
+        assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
