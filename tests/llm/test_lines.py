@@ -191,3 +191,30 @@ def test_the_sample_against_all_pairs_of_its_shorter_lines(spark, sample_dir, sa
     fuzzy = sum(group in whole for group in groups.values()) - len(whole)
     assert set(staying) == whole
     assert fuzzy > 30 and len(staying) - len(whole) <= 0.02 * fuzzy
+
+
+def test_masks_never_undercount_common_voters_and_dismiss_most_unrelated_lines(spark):
+    rng = random.Random(7)
+    originals = [normalised(prose(rng, rng.choice([8, 15, 60]))) for _ in range(40)]
+    texts = [*originals, *(mistyped(rng, line, 0.03) for line in originals), "same " * 900]
+    rows = [(n, len(line), line) for n, line in enumerate(texts)]
+    sketches = line_sketches.sketches(spark.createDataFrame(rows, "node long, length int, line string"))
+    packed = line_sketches.with_masks(sketches).select(F.struct("*"))
+    bound = line_sketches.most_common_voters(F.col("a"), F.col("b"))
+    pairs = packed.toDF("a").crossJoin(packed.toDF("b")).select("a.grams", "b.grams", bound).collect()
+    counts = [(len(set(a) & set(b)), most) for a, b, most in pairs]
+    assert all(common <= most for common, most in counts)
+    assert np.mean([most < 5 for common, most in counts if not common]) > 0.8
+
+
+@pytest.mark.parametrize("most_words", [0, 1000])
+def test_lines_are_picked_by_bits_without_a_shuffle_while_those_are_few(spark, monkeypatch, most_words):
+    monkeypatch.setattr(lines, "_MOST_BROADCAST_WORDS", most_words)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    nodes = [(task << 33) + n for task in range(3) for n in range(200)]
+    rows = session.createDataFrame([(node,) for node in nodes], "node long")
+    chosen = session.createDataFrame([(node,) for node in nodes[::3] * 2], "node long")
+    picked = lines._among(rows, lines._as_bits(chosen))
+    assert sorted(row.node for row in picked.collect()) == nodes[::3]
+    assert ("BroadcastHashJoin" in picked._jdf.queryExecution().executedPlan().toString()) == bool(most_words)
