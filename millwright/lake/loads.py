@@ -15,6 +15,7 @@ from millwright.operators.oee import oee_by_shift
 from millwright.operators.production import SIGNAL_KEY, production_signals
 from millwright.operators.registry import machine_dimension, rejected_entries
 from millwright.operators.rollups import sensor_rollup
+from millwright.operators.shards import sharded
 from millwright.operators.states import split_intervals, state_intervals
 from millwright.schemas import EVENTS, INSPECTIONS, READINGS, Feed
 from millwright.session import materialize, run_together
@@ -63,15 +64,15 @@ def refresh_layers(
         return rows if dates is None else rows.where(day.isin(list(dates)))
 
     def replace_feed(feed: Feed) -> None:
-        rows = raw[feed]
+        rows, only = raw[feed], None
         if dates is not None:
             rows = rows.where(DateRange(min(dates), max(dates)).holds_text("event_time"))
-        clean = in_scope(clean_rows(rows, feed), utc_date("ts"))
-        lake.silver(feed).replace(_from_tables(clean), scope)
+            only = utc_date("ts").isin(list(dates))
+        lake.silver(feed).replace(_from_tables(clean_rows(rows, feed, only, in_shards=True)), scope)
 
     def replace_readings() -> None:
         replace_feed(READINGS)
-        lake.sensor_rollup.replace(sensor_rollup(lake.silver(READINGS).read(scope)), scope)
+        lake.sensor_rollup.replace(sensor_rollup(sharded(lake.silver(READINGS).read(scope))), scope)
 
     def replace_signals() -> None:
         run_together(lambda: replace_feed(EVENTS), lambda: replace_feed(INSPECTIONS))
