@@ -5,13 +5,15 @@ from uuid import uuid4
 import pytest
 
 from millwright.lake.layout import Lake
-from millwright.operators import shards
+from millwright.ml import failures
+from millwright.operators import crowds, shards
 from millwright.operators.cleaning import clean_rows
 from millwright.operators.rollups import sensor_rollup
+from millwright.operators.series import SLICE, per_machine
 from millwright.plans import layers
 from millwright.plans.plant import Plant
 from millwright.plans.sql import statement
-from millwright.schemas import READINGS
+from millwright.schemas import EVENTS, READINGS
 from tests.builders import MINUTE, event, machine, reading, write_plant
 from tests.comparison import assert_same_rows, duckdb_over
 
@@ -90,3 +92,31 @@ def test_small_shards_and_overfull_hours_give_the_same_windows(
     assert (shards.SHARD in readings.columns) == is_sharded
     assert_same_rows(sensor_rollup(readings).drop(shards.SHARD), expected(plant_dir, "sensor_rollup"))
     assert sensor_rollup(readings, minutes=[24 * 60]).count() == 2 * len(NAMES)
+
+
+def check_failure_examples(session, folder: str, monkeypatch, make, inputs: str) -> None:
+    def examples():
+        plant = Plant(session, folder)
+        rows = make(plant.accepted(READINGS), plant.accepted(EVENTS), plant.machines)
+        return rows.withColumn(inputs, rows[inputs].cast("string"))
+
+    # The registry fits under this threshold, but a copy of it for every salt does not.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    by_day, stages = with_stages(session, examples)
+    assert shuffles_per_reading(stages) < 1.4
+    # Running minutes, less the last half hour before each machine's last event.
+    assert by_day.num_rows == len(NAMES) * (3 * 190 - 30)
+    monkeypatch.setattr(crowds, "_QUIET_PER_TASK", 1000)
+    assert_same_rows(by_day, examples())
+
+
+def test_sequences_take_one_shuffle_and_do_not_depend_on_the_slices(session, plant_dir, monkeypatch):
+    check_failure_examples(session, plant_dir, monkeypatch, failures.sequence_examples, "steps")
+
+
+def test_a_machine_that_is_busy_in_another_table_keeps_its_narrow_slices(session, plant_dir):
+    readings = Plant(session, plant_dir).accepted(READINGS)
+    chatter = session.range(5000).selectExpr("'M1' AS machine_id", "timestamp_seconds(id) AS ts")
+    spread = crowds.balanced(readings, per_machine("ts", READINGS.id), widen=True, beside=[chatter]).rows
+    slices = dict(spread.select("machine_id", SLICE).distinct().groupBy("machine_id").count().collect())
+    assert slices == dict.fromkeys(NAMES, 2) | {"M1": len(MINUTES) // 10}
