@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 
 from millwright.lake.layout import Lake
-from millwright.ml import failures
+from millwright.ml import failures, forests
 from millwright.operators import crowds, shards
 from millwright.operators.cleaning import clean_rows
 from millwright.operators.rollups import sensor_rollup
@@ -120,3 +120,21 @@ def test_a_machine_that_is_busy_in_another_table_keeps_its_narrow_slices(session
     spread = crowds.balanced(readings, per_machine("ts", READINGS.id), widen=True, beside=[chatter]).rows
     slices = dict(spread.select("machine_id", SLICE).distinct().groupBy("machine_id").count().collect())
     assert slices == dict.fromkeys(NAMES, 2) | {"M1": len(MINUTES) // 10}
+
+
+def test_failure_features_take_one_shuffle_and_do_not_depend_on_the_slices(session, plant_dir, monkeypatch):
+    check_failure_examples(session, plant_dir, monkeypatch, failures.tabular_examples, "features")
+
+
+def test_a_forest_shuffles_its_examples_once(session, plant_dir):
+    readings = Plant(session, plant_dir).accepted(READINGS)
+    features = forests.feature_vector({"temperature": readings["temperature"]})
+    examples = readings.select(*READINGS.key, features, (readings["temperature"] > 60).alias("is_hot"))
+
+    def mistakes():
+        scored = forests.with_chance(examples, forests.fit_chance(examples, "is_hot"))
+        return scored.where("predicted != is_hot").drop("features")
+
+    rows, stages = with_stages(session, mistakes)
+    assert rows.num_rows == 0
+    assert shuffles_per_reading(stages) < 1.5
