@@ -12,6 +12,7 @@ from millwright.operators.cleaning import accepted_rows, rejected_rows
 from millwright.operators.frames import first_per_key, union_all
 from millwright.operators.oee import oee_by_shift
 from millwright.operators.rollups import sensor_rollup
+from millwright.operators.shards import in_shard, sharded
 from millwright.schemas import EVENTS, FEEDS, INSPECTIONS, READINGS, Feed
 from millwright.session import run_together
 from millwright.sources.routes import ROUTES, Route
@@ -25,11 +26,12 @@ def consolidate(lake: Lake, routes: Sequence[Route], machines: DataFrame) -> Non
         copies = (accepted_rows(r.feeds[feed], feed).withColumn("route", F.lit(r.name)) for r in carriers)
         rank = F.array_position(F.lit(list(ROUTES)), F.col("route"))
         precedence = (name for route in carriers for name in route.precedence)
-        table.replace(first_per_key(union_all([table.read(()), *copies]), feed.key, rank, *precedence))
+        dealt = sharded(union_all([table.read(()), *copies]))
+        table.replace(first_per_key(dealt, in_shard(dealt, feed.key), rank, *precedence))
 
     def replace_readings() -> None:
         replace_feed(READINGS)
-        lake.sensor_rollup.replace(sensor_rollup(lake.silver(READINGS).read()))
+        lake.sensor_rollup.replace(sensor_rollup(sharded(lake.silver(READINGS).read())))
 
     def replace_production() -> None:
         run_together(lambda: replace_feed(EVENTS), lambda: replace_feed(INSPECTIONS))

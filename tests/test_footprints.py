@@ -138,3 +138,12 @@ def test_a_forest_shuffles_its_examples_once(session, plant_dir):
     rows, stages = with_stages(session, mistakes)
     assert rows.num_rows == 0
     assert shuffles_per_reading(stages) < 1.5
+
+
+def test_consolidating_shuffles_readings_once_for_silver_and_once_for_the_rollup(
+    session, plant_dir, tmp_path
+):
+    root = str(tmp_path)
+    rows, stages = with_stages(session, lambda: layers.consolidate_plant_events(session, plant_dir, root))
+    assert_same_rows(rows, expected(plant_dir, "consolidated_events"))
+    assert shuffles_per_reading(stages) < 2.5
