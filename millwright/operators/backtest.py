@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from millwright.functions.clock import MINUTE, seconds_between, shifted
 from millwright.functions.columns import any_of, is_true, named
-from millwright.functions.numbers import ratio
+from millwright.functions.numbers import or_zero, ratio
 from millwright.operators.asof import asof_join
 from millwright.operators.frames import join_lookup, union_all
 from millwright.operators.spans import aggregate_spans
 from millwright.operators.states import is_failure, is_running, status_reports
 from millwright.rules import WARNING_SHARES
+from millwright.schemas import READINGS
 from millwright.session import materialize
 
 CANDIDATE_PERCENTS = tuple(range(50, 101, 5))
@@ -32,6 +33,7 @@ def threshold_backtest(
     A running machine's reading alerts from the threshold on, and announces the unplanned stops that
     follow within ``minutes``. The best threshold has the highest harmonic mean of precision and recall,
     and is the highest of equals. Candidates are columns until the end, so more of them add no rows.
+    Replays among the readings make no difference.
     """
     candidates = {f"_{sensor}_{pct}": (sensor, pct) for sensor, pct in product(WARNING_SHARES, percents)}
     alerting = {name: F.col(s) >= pct / 100 * F.col(f"max_{s}") for name, (s, pct) in candidates.items()}
@@ -43,26 +45,35 @@ def threshold_backtest(
     # A reading that reaches any threshold reaches one of the two outermost.
     outermost = (name for name, (_, pct) in candidates.items() if pct in (min(percents), max(percents)))
     upcoming = stops.select("machine_id", lookback.alias("ts"), "start_ts")
-    placed = asof_join(readings, report=status_reports(events), stop=upcoming)
+    passed = stops.select("machine_id", F.col("start_ts").alias("ts"))
+    reports = status_reports(events)
+    placed = asof_join(readings, row_id=READINGS.id, report=reports, stop=upcoming, last=passed)
+    # Until a stop comes into view or passes, a machine's alerts announce the same stops. One row holds them.
+    stretch = {"_next": F.col("stop.start_ts"), "_last": F.col("last.ts")}
+    counts = {name: F.count_if(reached) for name, reached in alerting.items()}
+    firsts = {f"{name}_at": F.min(F.when(reached, F.col("ts"))) for name, reached in alerting.items()}
     alerts = materialize(
         join_lookup(placed.where(is_running("report.status")), limits)
         .where(any_of(map(alerting.get, outermost)))
-        .withColumn("_announces", F.col("stop.start_ts") > F.col("ts"))
-        .select("machine_id", "ts", "machine_type", "_announces", *named(alerting))
+        .groupBy("machine_id", "machine_type", *named(stretch))
+        .agg(F.min("ts").alias("ts"), *named(counts), *named(firsts))
+        .withColumn("_announces", F.col("_next") > F.col("ts"))
+        .drop(*stretch)
     )
-    earliest = {f"{name}_first": (F.min, F.when(F.col(name), F.col("ts"))) for name in candidates}
+    earliest = {f"{name}_first": (F.min, F.col(f"{name}_at")) for name in candidates}
     announced = aggregate_spans(stops, alerts, ["machine_id", "seq"], lookback, minutes * MINUTE, earliest)
 
     def outcome(name: str) -> Column:
         sensor, pct = candidates[name]
+        raised, borne_out = or_zero(F.sum(name)), or_zero(F.sum(F.when(F.col("_announces"), F.col(name))))
         return F.struct(
             F.lit(sensor).alias("sensor"),
             F.lit(pct).alias("threshold_pct"),
-            F.count_if(name).alias("alerts"),
-            F.count_if(F.col(name) & F.col("_announces")).alias("true_alerts"),
+            raised.alias("alerts"),
+            borne_out.alias("true_alerts"),
             F.count("seq").alias("stops"),
             F.count(f"{name}_first").alias("caught_stops"),
-            ratio(F.count_if(F.col(name) & F.col("_announces")), F.count_if(name)).alias("precision"),
+            ratio(borne_out, raised).alias("precision"),
             ratio(F.count(f"{name}_first"), F.count("seq")).alias("recall"),
             F.avg(seconds_between(f"{name}_first", "start_ts")).alias("mean_notice_s"),
         )

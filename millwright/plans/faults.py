@@ -75,7 +75,7 @@ def alert_threshold_backtest(
     """Which warning threshold would best have announced each machine type's unplanned stops."""
     plant = Plant(spark, data_dir)
     return backtest.threshold_backtest(
-        plant.readings, plant.accepted(EVENTS), plant.intervals, plant.machines, percents, minutes
+        plant.accepted(READINGS), plant.accepted(EVENTS), plant.intervals, plant.machines, percents, minutes
     )
 
 

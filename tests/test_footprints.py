@@ -10,7 +10,7 @@ from millwright.operators import crowds, shards
 from millwright.operators.cleaning import clean_rows
 from millwright.operators.rollups import sensor_rollup
 from millwright.operators.series import SLICE, per_machine
-from millwright.plans import layers
+from millwright.plans import faults, layers
 from millwright.plans.plant import Plant
 from millwright.plans.sql import statement
 from millwright.schemas import EVENTS, READINGS
@@ -72,6 +72,10 @@ def shuffles_per_reading(stages) -> float:
     return sum(stage.shuffleWriteRecords() for stage in stages) / DISTINCT_READINGS
 
 
+def shuffles_of_most_readings(stages) -> int:
+    return sum(stage.shuffleWriteRecords() > DISTINCT_READINGS / 2 for stage in stages)
+
+
 def expected(folder: str, name: str):
     return duckdb_over(folder).sql(statement(name)).to_arrow_table()
 
@@ -147,3 +151,9 @@ def test_consolidating_shuffles_readings_once_for_silver_and_once_for_the_rollup
     rows, stages = with_stages(session, lambda: layers.consolidate_plant_events(session, plant_dir, root))
     assert_same_rows(rows, expected(plant_dir, "consolidated_events"))
     assert shuffles_per_reading(stages) < 2.5
+
+
+def test_the_backtest_sorts_readings_once_and_single_alerts_never(session, plant_dir):
+    rows, stages = with_stages(session, lambda: faults.alert_threshold_backtest(session, plant_dir))
+    assert_same_rows(rows, expected(plant_dir, "threshold_backtest"))
+    assert shuffles_of_most_readings(stages) == 1
