@@ -83,7 +83,7 @@ def sensor_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the feature table for fault models: ratios, lags, trailing statistics and label."""
     plant = Plant(spark, data_dir)
     readings, events = plant.accepted(READINGS), plant.accepted(EVENTS)
-    rows = features.sensor_features(readings, events, plant.episodes, plant.machines)
+    rows = features.sensor_features(readings, events, plant.episodes, features.specifications(plant.machines))
     table = rows.select(*features.FEATURE_TABLE_COLUMNS)
     return save(table, f"{work_dir(spark, output_dir)}/sensor_features")
 

@@ -157,3 +157,9 @@ def test_the_backtest_sorts_readings_once_and_single_alerts_never(session, plant
     rows, stages = with_stages(session, lambda: faults.alert_threshold_backtest(session, plant_dir))
     assert_same_rows(rows, expected(plant_dir, "threshold_backtest"))
     assert shuffles_of_most_readings(stages) == 1
+
+
+def test_features_of_quiet_machines_pass_little_between_slices(session, plant_dir):
+    rows, stages = with_stages(session, lambda: faults.sensor_features(session, plant_dir))
+    assert_same_rows(rows, expected(plant_dir, "sensor_features"))
+    assert shuffles_per_reading(stages) < 1.3
