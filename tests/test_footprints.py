@@ -6,6 +6,7 @@ import pytest
 
 from millwright.lake.layout import Lake
 from millwright.ml import failures, forests
+from millwright.ml.statuses import status_examples
 from millwright.operators import crowds, shards
 from millwright.operators.cleaning import clean_rows
 from millwright.operators.rollups import sensor_rollup
@@ -163,3 +164,14 @@ def test_features_of_quiet_machines_pass_little_between_slices(session, plant_di
     rows, stages = with_stages(session, lambda: faults.sensor_features(session, plant_dir))
     assert_same_rows(rows, expected(plant_dir, "sensor_features"))
     assert shuffles_per_reading(stages) < 1.3
+
+
+def test_status_examples_of_quiet_machines_pass_little_between_slices(session, plant_dir):
+    def examples():
+        plant = Plant(session, plant_dir)
+        rows = status_examples(plant.accepted(READINGS), plant.machines, plant.accepted(EVENTS))
+        return rows.withColumn("features", rows["features"].cast("string"))
+
+    rows, stages = with_stages(session, examples)
+    assert rows.num_rows == DISTINCT_READINGS
+    assert shuffles_per_reading(stages) < 1.3
