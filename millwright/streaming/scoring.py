@@ -11,7 +11,7 @@ from millwright.ml.forests import feature_vector, fit_chance, with_chance
 from millwright.ml.inputs import single_reading_inputs
 from millwright.ml.storage import load_model
 from millwright.operators.cleaning import accepted_rows
-from millwright.operators.features import with_spec_ratios
+from millwright.operators.features import specifications, with_spec_ratios
 from millwright.schemas import READINGS
 from millwright.session import materialize
 from millwright.sources.tables import Table
@@ -45,8 +45,8 @@ def track_scores(
     scores = Table(raw.sparkSession, f"{folder}/scores", SCORE_SCHEMA, "event_date", "ts")
 
     def absorb(batch: DataFrame, _: int) -> None:
-        scored = score_readings(batch.dropDuplicates(READINGS.key), machines, detector)
-        scores.append_new(materialize(scored), READINGS.key)
+        # Replays score alike, so they are dropped only once, as narrow rows of scores.
+        scores.append_new(materialize(score_readings(batch, machines, detector)), READINGS.key)
 
     recent = accepted_rows(raw.where(DateRange(date_of(since)).holds_text("event_time")), READINGS)
     run_batches(recent.where(F.col("ts") >= F.lit(since)), folder, options, absorb, [scores])
@@ -54,6 +54,6 @@ def track_scores(
 
 
 def _with_features(readings: DataFrame, machines: DataFrame) -> DataFrame:
-    return with_spec_ratios(readings, machines).select(
+    return with_spec_ratios(readings, specifications(machines)).select(
         *readings.columns, feature_vector(single_reading_inputs())
     )

@@ -11,11 +11,11 @@ from millwright.operators import crowds, shards
 from millwright.operators.cleaning import clean_rows
 from millwright.operators.rollups import sensor_rollup
 from millwright.operators.series import SLICE, per_machine
-from millwright.plans import faults, layers
+from millwright.plans import faults, layers, models
 from millwright.plans.plant import Plant
 from millwright.plans.sql import statement
 from millwright.schemas import EVENTS, READINGS
-from tests.builders import MINUTE, event, machine, reading, write_plant
+from tests.builders import MINUTE, at, event, machine, reading, write_plant
 from tests.comparison import assert_same_rows, duckdb_over
 
 NAMES = [f"M{number}" for number in range(40)]
@@ -175,3 +175,10 @@ def test_status_examples_of_quiet_machines_pass_little_between_slices(session, p
     rows, stages = with_stages(session, examples)
     assert rows.num_rows == DISTINCT_READINGS
     assert shuffles_per_reading(stages) < 1.3
+
+
+def test_live_scoring_drops_replays_without_shuffles_of_their_own(session, plant_dir):
+    half = at(MINUTES[len(MINUTES) // 2] * MINUTE)
+    rows, stages = with_stages(session, lambda: models.stream_anomaly_scoring(session, plant_dir, split=half))
+    assert rows.num_rows == DISTINCT_READINGS / 2
+    assert shuffles_per_reading(stages) < 1.5
