@@ -19,7 +19,14 @@ from millwright.sources.tables import save
 def publish_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every raw event as a keyed JSON record, in one folder per broker topic."""
     records = topics.encode_topics(Plant(spark, data_dir).feeds())
-    return save(records, f"{work_dir(spark, output_dir)}/json_topics", folder_per="topic")
+    folder = f"{work_dir(spark, output_dir)}/json_topics"
+
+    # One write for all folders would have each task hold and sort all its payloads by their one topic.
+    def publish(topic: str) -> DataFrame:
+        stored = save(records.where(F.col("topic") == topic).drop("topic"), f"{folder}/topic={topic}")
+        return stored.withColumn("topic", F.lit(topic)).select(*records.columns)
+
+    return union_all(run_together(*(partial(publish, topic) for topic in topics.TOPICS)))
 
 
 def publish_avro_topics(

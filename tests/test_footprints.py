@@ -11,7 +11,7 @@ from millwright.operators import crowds, shards
 from millwright.operators.cleaning import clean_rows
 from millwright.operators.rollups import sensor_rollup
 from millwright.operators.series import SLICE, per_machine
-from millwright.plans import faults, layers, models
+from millwright.plans import faults, ingestion, layers, models
 from millwright.plans.plant import Plant
 from millwright.plans.sql import statement
 from millwright.schemas import EVENTS, READINGS
@@ -182,3 +182,10 @@ def test_live_scoring_drops_replays_without_shuffles_of_their_own(session, plant
     rows, stages = with_stages(session, lambda: models.stream_anomaly_scoring(session, plant_dir, split=half))
     assert rows.num_rows == DISTINCT_READINGS / 2
     assert shuffles_per_reading(stages) < 1.5
+
+
+def test_publishing_holds_no_records_in_memory(session, plant_dir, tmp_path):
+    rows, stages = with_stages(session, lambda: ingestion.publish_topics(session, plant_dir, str(tmp_path)))
+    assert rows.num_rows == sum(feed.count() for feed in Plant(session, plant_dir).feeds().values())
+    assert_same_rows(session.read.parquet(f"{tmp_path}/json_topics").select(*rows.column_names), rows)
+    assert not any(stage.peakExecutionMemory() for stage in stages)
