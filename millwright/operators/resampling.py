@@ -1,12 +1,13 @@
 """Irregular readings on a regular grid of time."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import SECOND
 from millwright.functions.numbers import round_down
+from millwright.operators.crowds import gathered
 from millwright.operators.frames import with_buckets
-from millwright.operators.series import CARRY, before_here, per_machine
+from millwright.operators.series import CARRY, SLICE, before_here, per_machine
 from millwright.rules import SENSORS
 from millwright.schemas import READINGS
 
@@ -20,9 +21,11 @@ def resample_readings(readings: DataFrame, step_seconds: int = 60, max_gap_secon
     """
     history, step = per_machine("ts"), step_seconds * SECOND
     at, grid = F.unix_micros("ts"), F.col("_grid")
+    one_slice = [SLICE, "machine_id"]
     instants = (
-        readings.dropDuplicates(READINGS.key)
-        .groupBy("machine_id", "ts")
+        gathered(readings, history)
+        .dropDuplicates([SLICE, *READINGS.key])
+        .groupBy(*one_slice, "ts")
         .agg(*(F.avg(sensor).alias(sensor) for sensor in SENSORS))
     )
 
@@ -30,8 +33,11 @@ def resample_readings(readings: DataFrame, step_seconds: int = 60, max_gap_secon
         value = F.col(sensor)
         return F.max(F.when(value.isNotNull(), F.struct(at.alias("at"), value.alias("value"))))
 
-    def from_earlier(slices: WindowSpec) -> Column:
-        return F.struct(*(F.max(f"_last_{s}").over(before_here(slices)).alias(s) for s in SENSORS))
+    # Only each slice's last points are sent ahead. The instants stay in their tasks.
+    closing = instants.groupBy(*one_slice).agg(*(latest_point(s).alias(f"_last_{s}") for s in SENSORS))
+    earlier = before_here(Window.partitionBy("machine_id").orderBy(SLICE))
+    carry = F.struct(*(F.max(f"_last_{s}").over(earlier).alias(s) for s in SENSORS))
+    carries = closing.select(*one_slice, carry.alias(CARRY))
 
     def bridge(sensor: str) -> Column:
         before = F.coalesce(latest_point(sensor).over(before_here(history.inside)), F.col(CARRY)[sensor])
@@ -45,7 +51,7 @@ def resample_readings(readings: DataFrame, step_seconds: int = 60, max_gap_secon
     # Each instant answers for the grid from just after the earliest value that it bridges to, up to itself.
     first = round_down(F.least(at - 1, *(f"_before_{sensor}.at" for sensor in SENSORS)), step) + step
     bridged = (
-        history.with_carry(instants, {f"_last_{s}": latest_point(s) for s in SENSORS}, from_earlier)
+        instants.join(carries.hint("merge"), one_slice, "left")
         .withColumns({f"_before_{sensor}": bridge(sensor) for sensor in SENSORS})
         .where(first <= at)
     )

@@ -11,7 +11,7 @@ from millwright.operators import crowds, shards
 from millwright.operators.cleaning import clean_rows
 from millwright.operators.rollups import sensor_rollup
 from millwright.operators.series import SLICE, per_machine
-from millwright.plans import faults, ingestion, layers, models
+from millwright.plans import faults, ingestion, layers, models, sensor_health
 from millwright.plans.plant import Plant
 from millwright.plans.sql import statement
 from millwright.schemas import EVENTS, READINGS
@@ -189,3 +189,9 @@ def test_publishing_holds_no_records_in_memory(session, plant_dir, tmp_path):
     assert rows.num_rows == sum(feed.count() for feed in Plant(session, plant_dir).feeds().values())
     assert_same_rows(session.read.parquet(f"{tmp_path}/json_topics").select(*rows.column_names), rows)
     assert not any(stage.peakExecutionMemory() for stage in stages)
+
+
+def test_resampling_shuffles_the_readings_once_and_the_grid_once(session, plant_dir):
+    rows, stages = with_stages(session, lambda: sensor_health.resample_readings(session, plant_dir))
+    assert_same_rows(rows, expected(plant_dir, "resampled_readings"))
+    assert shuffles_of_most_readings(stages) == 2
