@@ -24,14 +24,15 @@ def fault_episodes_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the logged fault episode that covers it, if any."""
     plant = Plant(spark, data_dir)
-    labelled = labels.with_labels(plant.readings.select(*READINGS.key), plant.episodes)
+    keys = plant.accepted(READINGS).select(*READINGS.key)
+    labelled = labels.with_labels(keys, plant.episodes, row_id=READINGS.id)
     return labelled.drop("episode_start")
 
 
 def fault_rate_vs_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often faults start on each machine, against the rate that its registry entry declares."""
     plant = Plant(spark, data_dir)
-    labelled = labels.with_labels(plant.readings, plant.episodes)
+    labelled = labels.with_labels(plant.accepted(READINGS), plant.episodes, row_id=READINGS.id)
     return nominal.fault_rate_vs_declared(labelled, plant.episodes, plant.machines)
 
 

@@ -195,3 +195,9 @@ def test_resampling_shuffles_the_readings_once_and_the_grid_once(session, plant_
     rows, stages = with_stages(session, lambda: sensor_health.resample_readings(session, plant_dir))
     assert_same_rows(rows, expected(plant_dir, "resampled_readings"))
     assert shuffles_of_most_readings(stages) == 2
+
+
+def test_statuses_and_replays_are_found_by_one_sort(session, plant_dir):
+    rows, stages = with_stages(session, lambda: sensor_health.readings_with_status(session, plant_dir))
+    assert_same_rows(rows, expected(plant_dir, "readings_with_status"))
+    assert shuffles_of_most_readings(stages) == 1
