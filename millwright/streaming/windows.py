@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import MINUTE, Minutes, bucket_no
+from millwright.operators.frames import union_all
 from millwright.sources.tables import Table, distinct_hours
 from millwright.streaming.runner import StreamOptions
 
@@ -51,7 +52,7 @@ class WindowTable:
                 .when(self._is_long, _LONG_WINDOWS)
                 .otherwise(F.concat(F.lit("from_"), minute.cast("string")))
             )
-            return beside.unionByName(fresh(windows)).withColumn(_PART, part)
+            return union_all([beside, fresh(windows)]).withColumn(_PART, part)
 
         self._table.update(changed_parts, touched.hours, compare=False)
 

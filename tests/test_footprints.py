@@ -11,7 +11,7 @@ from millwright.operators import crowds, shards
 from millwright.operators.cleaning import clean_rows
 from millwright.operators.rollups import sensor_rollup
 from millwright.operators.series import SLICE, per_machine
-from millwright.plans import faults, ingestion, layers, models, sensor_health
+from millwright.plans import faults, ingestion, layers, live, models, sensor_health
 from millwright.plans.plant import Plant
 from millwright.plans.sql import statement
 from millwright.schemas import EVENTS, READINGS
@@ -201,3 +201,9 @@ def test_statuses_and_replays_are_found_by_one_sort(session, plant_dir):
     rows, stages = with_stages(session, lambda: sensor_health.readings_with_status(session, plant_dir))
     assert_same_rows(rows, expected(plant_dir, "readings_with_status"))
     assert shuffles_of_most_readings(stages) == 1
+
+
+def test_a_backlog_is_shuffled_once_to_be_stored_and_once_for_its_windows(session, plant_dir):
+    rows, stages = with_stages(session, lambda: live.stream_sensor_rollup(session, plant_dir))
+    assert_same_rows(rows, expected(plant_dir, "sensor_rollup"))
+    assert shuffles_per_reading(stages) < 2.5
