@@ -62,7 +62,7 @@ def silver_sensor_rollup(
 ) -> DataFrame:
     """Rebuild the Silver table of sensor statistics in windows of 1, 5 and 60 minutes."""
     table = Lake(spark, work_dir(spark, output_dir)).sensor_rollup
-    table.replace(sensor_rollup(Plant(spark, data_dir).readings))
+    table.replace(sensor_rollup(Plant(spark, data_dir).clean(READINGS, in_shards=True)))
     return table.read()
 
 

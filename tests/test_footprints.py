@@ -207,3 +207,9 @@ def test_a_backlog_is_shuffled_once_to_be_stored_and_once_for_its_windows(sessio
     rows, stages = with_stages(session, lambda: live.stream_sensor_rollup(session, plant_dir))
     assert_same_rows(rows, expected(plant_dir, "sensor_rollup"))
     assert shuffles_per_reading(stages) < 2.5
+
+
+def test_the_rollup_goes_from_raw_readings_to_its_folders_in_one_shuffle(session, plant_dir):
+    rows, stages = with_stages(session, lambda: layers.silver_sensor_rollup(session, plant_dir))
+    assert_same_rows(rows, expected(plant_dir, "sensor_rollup"))
+    assert shuffles_per_reading(stages) < 1.2
