@@ -39,7 +39,7 @@ def fault_rate_vs_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_faults(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Recorded readings with the effects of the planned faults applied and labelled."""
     plant = Plant(spark, data_dir)
-    return labels.inject_faults(plant.readings, plant.table("fault_plans"), plant.machines, seed)
+    return labels.inject_faults(plant.accepted(READINGS), plant.table("fault_plans"), plant.machines, seed)
 
 
 def classify_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

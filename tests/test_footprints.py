@@ -213,3 +213,9 @@ def test_the_rollup_goes_from_raw_readings_to_its_folders_in_one_shuffle(session
     rows, stages = with_stages(session, lambda: layers.silver_sensor_rollup(session, plant_dir))
     assert_same_rows(rows, expected(plant_dir, "sensor_rollup"))
     assert shuffles_per_reading(stages) < 1.2
+
+
+def test_planned_faults_and_replays_are_found_by_one_sort(session, plant_dir):
+    rows, stages = with_stages(session, lambda: faults.inject_faults(session, plant_dir))
+    assert rows.num_rows == DISTINCT_READINGS
+    assert shuffles_of_most_readings(stages) == 1
