@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.llm import line_sketches, lines, queries
+from millwright.llm import line_sketches, lines, queries, staging
 from millwright.llm.edits import within_edits
 from tests.llm.corpus import altered, assert_same, components, frame, prose, stored_rows
 
@@ -218,3 +218,40 @@ def test_lines_are_picked_by_bits_without_a_shuffle_while_those_are_few(spark, m
     picked = lines._among(rows, lines._as_bits(chosen))
     assert sorted(row.node for row in picked.collect()) == nodes[::3]
     assert ("BroadcastHashJoin" in picked._jdf.queryExecution().executedPlan().toString()) == bool(most_words)
+
+
+@pytest.fixture
+def table_sizes(monkeypatch) -> list[int]:
+    """The number of rows of each intermediate table."""
+    sizes, written = [], staging._written
+
+    def counted(rows, path, **options):
+        stored = written(rows, path, **options)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(staging, "_written", counted)
+    return sizes
+
+
+def test_lines_that_quote_one_passage_make_no_table_of_their_pairs(spark, table_sizes):
+    # Made up for the test: each line has 105 letters that no other has, where 101 edits are allowed.
+    passage = normalised(prose(random.Random(8), 80))[:400] + "a"
+    texts = [passage + "".join(chr(0x4E00 + 35 * n + at % 35) for at in range(105)) for n in range(300)]
+    # This line is similar to two of them, and is their only connection.
+    between = texts[7][:450] + texts[250][450:]
+    surplus = lines.repeated_lines(frame(spark, enumerate([*texts, between])))
+    assert_same(surplus, [(250, 0, 7, 0), (300, 0, 7, 0)])
+    assert max(table_sizes) < 60 * len(texts)
+
+
+def test_near_copies_that_miss_their_pivot_are_not_linked_pair_by_pair(spark, monkeypatch, table_sizes):
+    def one_bucket(rows, _, part=0, parts=1):
+        return rows.where(F.lit(part == 0)).select(F.lit(0).cast("long").alias("bucket"), "node", "length")
+
+    monkeypatch.setattr(lines, "buckets", one_bucket)
+    rng = random.Random(9)
+    originals = [prose(rng, 20), prose(rng, 20)]
+    rows = [(n, f"{originals[n % 2]} {n}") for n in range(800)]
+    assert_same(lines.repeated_lines(frame(spark, rows)), [(n, 0, n % 2, 0) for n in range(2, 800)])
+    assert max(table_sizes) < 40 * len(rows)
