@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.llm import line_sketches, lines, queries, staging
+from millwright.llm import edits, line_sketches, lines, queries, staging
 from millwright.llm.edits import within_edits
 from tests.llm.corpus import altered, assert_same, components, frame, prose, stored_rows
 
@@ -255,3 +255,37 @@ def test_near_copies_that_miss_their_pivot_are_not_linked_pair_by_pair(spark, mo
     rows = [(n, f"{originals[n % 2]} {n}") for n in range(800)]
     assert_same(lines.repeated_lines(frame(spark, rows)), [(n, 0, n % 2, 0) for n in range(2, 800)])
     assert max(table_sizes) < 40 * len(rows)
+
+
+def test_bounds_settle_long_lines_that_repeat_themselves(spark):
+    # Made up for the test: one word or one sentence over and over.
+    rng = random.Random(10)
+    looped = " ".join([prose(rng, 60)] * 20)
+    similar = [(looped, mistyped(rng, looped, 0.01, True)), ("ba " * 3000, "nu" + "ba " * 2900 + "li")]
+    a, b = F.col("a"), F.col("b")
+    limit = edits.allowed_edits(F.length(a), F.length(b), 0.8)
+    unlike = ("mok " * 3000, "mos " * 3000)
+    rows = spark.createDataFrame([*similar, unlike], "a string, b string")
+    assert_same(rows.where(edits._piece_by_piece(a, b, limit) <= limit), similar)
+    fewest = edits.surplus_letters(edits.letter_counts(a), edits.letter_counts(b))
+    assert_same(rows.where(fewest > limit), [unlike])
+
+
+def test_repeats_and_common_ends_never_change_a_verdict(spark):
+    # Made up for the test: runs of repeated words and prose, with typos.
+    rng = random.Random(11)
+
+    def part() -> str:
+        repeated = rng.choice([prose(rng, rng.choice([1, 5])) + " ", "𠀀é ", "a"]) * rng.randint(1, 60)
+        return rng.choice([repeated, repeated, prose(rng, 40), ""])
+
+    pairs = []
+    for _ in range(150):
+        start, middle, end = part(), "x" + part() + part(), part()
+        other = rng.choice([part() + "y", middle * 2, part() + middle, mistyped(rng, middle, 0.03, True)])
+        a, b = rng.sample([start + middle + end, start + other + end], 2)
+        distance = int(levenshtein(a, b))
+        pairs += [(a, b, limit, limit >= distance) for limit in (abs(distance - 1), distance, 2 * distance)]
+    rows = spark.createDataFrame(pairs, "a string, b string, limit int, expected boolean")
+    verdict = within_edits(F.col("a"), F.col("b"), F.col("limit"))
+    assert rows.where(~verdict.eqNullSafe(F.col("expected"))).isEmpty()
