@@ -289,3 +289,30 @@ def test_repeats_and_common_ends_never_change_a_verdict(spark):
     rows = spark.createDataFrame(pairs, "a string, b string, limit int, expected boolean")
     verdict = within_edits(F.col("a"), F.col("b"), F.col("limit"))
     assert rows.where(~verdict.eqNullSafe(F.col("expected"))).isEmpty()
+
+
+def test_long_lines_are_dismissed_by_either_end_but_never_when_similar(spark):
+    rng = random.Random(12)
+    pairs = []
+    for _ in range(20):
+        shared, own, other = (normalised(prose(rng, 300)) for _ in range(3))
+        a, b = shared[:500] + own[:500], shared[:500] + other[: rng.randint(300, 340)]
+        pairs += [(a, b, 200, True), (b[::-1], a[::-1], 200, True)]
+        near = mistyped(rng, rng.choice([a[160:], a[:840], a[:400] + a[560:]]), 0.02, True)
+        pairs += [(x, y, int(levenshtein(a, near)), False) for x, y in ((a, near), (near, a))]
+    assert all((levenshtein(a, b) > limit) == expected for a, b, limit, expected in pairs)
+    rows = spark.createDataFrame(pairs, "a string, b string, limit int, expected boolean")
+    verdict = edits._an_end_is_too_far(F.col("a"), F.col("b"), F.col("limit"))
+    assert rows.where(~verdict.eqNullSafe(F.col("expected"))).isEmpty()
+
+
+def test_tiles_of_few_bytes_are_still_compared_in_many_tasks(spark):
+    session = spark.newSession()
+    nodes = session.range(400).withColumnRenamed("id", "node")
+    members = nodes.selectExpr("*", "node AS group", "node % 40 AS bucket", "10 AS size", "true AS is_probe")
+    details = nodes.withColumn("line", F.lit("a line"))
+    with staging.scratch(session) as store:
+        links = lines._bridges(members, details, F.lit(True), store)
+        tasks = [row.task for row in links.withColumn("task", F.spark_partition_id()).collect()]
+    assert len(tasks) == 40 * 45
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
